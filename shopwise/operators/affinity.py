@@ -114,13 +114,14 @@ def category_co_purchase(purchases: DataFrame, products: DataFrame) -> DataFrame
 def product_view_conversion(sessions: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per product: sessions that viewed it, sessions that carted it, orders
     that bought it, and orders per viewing session."""
+    known = F.col("product_id").isNotNull()
     views = (session_views(sessions)
              .select("session_id", F.explode("viewed_products").alias("product_id")).distinct()
-             .groupBy("product_id").agg(F.count("*").alias("view_sessions")))
+             .where(known).groupBy("product_id").agg(F.count("*").alias("view_sessions")))
     carts = (sessions.select("session_id", F.explode(F.map_keys("cart_contents")).alias("product_id"))
-             .distinct().groupBy("product_id").agg(F.count("*").alias("cart_sessions")))
+             .distinct().where(known).groupBy("product_id").agg(F.count("*").alias("cart_sessions")))
     bought = (order_lines(purchases).select("transaction_id", "product_id").distinct()
-              .groupBy("product_id").agg(F.count("*").alias("orders")))
+              .where(known).groupBy("product_id").agg(F.count("*").alias("orders")))
     joined = views.join(carts, "product_id", "full").join(bought, "product_id", "full")
     vs = F.coalesce("view_sessions", F.lit(0)).cast("long")
     od = F.coalesce("orders", F.lit(0)).cast("long")

@@ -72,3 +72,116 @@ def order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     path = out_dir or new_output_dir(spark, "order_lines")
     write_order_lines(lines, path)
     return spark.read.parquet(path).drop("order_day")
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) used by the
+# tests to check the jobs above.
+DISTINCT_ORDERS_CTE = "o AS (SELECT DISTINCT ON (transaction_id) * FROM purchases)"
+ORDER_LINES_CTE = (DISTINCT_ORDERS_CTE + ", l AS (SELECT transaction_id, user_id, "
+                   "timestamp AS order_time, unnest(items) AS it, "
+                   "generate_subscripts(items, 1) AS line_no FROM o)")
+
+PRODUCT_REVENUE_SQL = f"""
+WITH {ORDER_LINES_CTE}
+SELECT it.product_id AS product_id,
+       CAST(SUM(CAST(it.subtotal AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_revenue,
+       CAST(SUM(it.quantity) AS BIGINT) AS total_units_sold
+FROM l GROUP BY 1
+"""
+
+TOP_PRODUCTS_SQL = f"""
+WITH r AS ({PRODUCT_REVENUE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, product_id) AS INTEGER) AS rank,
+       product_id, total_revenue, total_units_sold
+FROM r ORDER BY total_revenue DESC, product_id LIMIT 10
+"""
+
+CATEGORY_REVENUE_SQL = f"""
+WITH {ORDER_LINES_CTE},
+p AS (SELECT DISTINCT product_id, category_id FROM products),
+c AS (SELECT DISTINCT category_id, name FROM categories)
+SELECT c.category_id, c.name AS category_name,
+       CAST(SUM(CAST(l.it.subtotal AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_revenue,
+       COUNT(*) AS total_orders
+FROM l JOIN p ON l.it.product_id = p.product_id JOIN c ON p.category_id = c.category_id
+GROUP BY 1, 2
+"""
+
+PAYMENT_SUMMARY_SQL = f"""
+WITH {DISTINCT_ORDERS_CTE}
+SELECT lower(trim(payment_method)) AS payment_method, COUNT(*) AS count,
+       CAST(SUM(CAST(total AS DECIMAL(18,2))) AS DOUBLE) / COUNT(*) AS avg_total
+FROM o GROUP BY 1
+"""
+
+COUNTRY_REVENUE_SQL = f"""
+WITH {DISTINCT_ORDERS_CTE},
+u AS (SELECT DISTINCT user_id, upper(trim(geo_data.country)) AS country FROM users),
+j AS (SELECT u.country, o.user_id, CAST(o.total AS DECIMAL(18,2)) AS t
+      FROM o JOIN u ON o.user_id = u.user_id),
+g AS (SELECT country, COUNT(DISTINCT user_id) AS user_count, COUNT(*) AS n,
+             SUM(t) AS s FROM j GROUP BY 1)
+SELECT country, user_count, CAST(n AS BIGINT) AS transaction_count,
+       CAST(CAST((2 * CAST(s * 100 AS BIGINT) + n) // (2 * n) AS DECIMAL(20,0)) / 100
+            AS DECIMAL(18,2)) AS avg_transaction_value,
+       CAST(s AS DECIMAL(18,2)) AS total_revenue
+FROM g
+"""
+
+DAILY_REVENUE_SQL = f"""
+WITH {DISTINCT_ORDERS_CTE}
+SELECT CAST(timestamp AS DATE) AS day, COUNT(*) AS orders, COUNT(DISTINCT user_id) AS buyers,
+       CAST(SUM(CAST(subtotal AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS gross,
+       CAST(SUM(CAST(discount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS discounts,
+       CAST(SUM(CAST(total AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS net
+FROM o GROUP BY 1
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH {DISTINCT_ORDERS_CTE}
+SELECT CAST(coalesce(len(items), 0) AS INTEGER) AS lines, COUNT(*) AS orders,
+       CAST(SUM(coalesce(list_sum(list_transform(items, lambda x: coalesce(x.quantity, 0))), 0))
+            AS BIGINT) AS units,
+       CAST(SUM(CAST(total AS DECIMAL(18,2))) AS DOUBLE) / COUNT(*) AS avg_total
+FROM o GROUP BY 1
+"""
+
+DISCOUNT_SUMMARY_SQL = f"""
+WITH {DISTINCT_ORDERS_CTE}
+SELECT CAST(CASE WHEN discount = 0 THEN 0 WHEN subtotal = 0 THEN NULL
+                 ELSE round(discount * 100 / subtotal / 5) * 5 END AS INTEGER) AS rate_pct,
+       COUNT(*) AS orders,
+       CAST(SUM(CAST(subtotal AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS gross,
+       CAST(SUM(CAST(discount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS discount,
+       CAST(SUM(CAST(total AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS net
+FROM o GROUP BY 1
+"""
+
+SALES_BY_PRICE_LEVEL_SQL = f"""
+WITH {ORDER_LINES_CTE}
+SELECT it.product_id AS product_id, CAST(it.unit_price AS DECIMAL(18,2)) AS unit_price,
+       COUNT(*) AS lines, CAST(SUM(it.quantity) AS BIGINT) AS units,
+       CAST(SUM(CAST(it.subtotal AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue,
+       MIN(order_time) AS first_sold, MAX(order_time) AS last_sold
+FROM l GROUP BY 1, 2
+"""
+
+PRODUCTS_WITH_CATEGORY_SQL = """
+WITH p AS (SELECT DISTINCT product_id, category_id FROM products)
+SELECT p.product_id, p.category_id, CAST(COUNT(c.category_id) AS INTEGER) AS matches,
+       MIN(c.name) AS category_name, CAST(MIN(len(c.subcategories)) AS INTEGER) AS subcategory_count
+FROM p LEFT JOIN categories c ON p.category_id = c.category_id
+GROUP BY 1, 2
+"""
+
+ORDER_LINES_SQL = f"""
+WITH {ORDER_LINES_CTE},
+p AS (SELECT DISTINCT product_id, category_id FROM products),
+c AS (SELECT DISTINCT category_id, name FROM categories)
+SELECT transaction_id, CAST(line_no AS INTEGER) AS line_no, user_id, order_time,
+       it.product_id AS product_id, it.quantity AS quantity,
+       CAST(it.unit_price AS DECIMAL(18,2)) AS unit_price,
+       CAST(it.subtotal AS DECIMAL(18,2)) AS line_subtotal,
+       p.category_id AS category_id, c.name AS category_name
+FROM l LEFT JOIN p ON l.it.product_id = p.product_id LEFT JOIN c ON p.category_id = c.category_id
+"""

@@ -86,3 +86,76 @@ def session_key_scan(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_P
     table = load_user_sessions(spark, data_dir)
     out = numbered(spark, ops.key_prefix_scan(table, prefix), ["row_key"])
     return out.select("seq", "row_key", "session_id", "duration", "conversion")
+
+
+# Reference SQL (DuckDB) used by the tests.
+LOAD_USER_SESSIONS_SQL = """
+WITH s AS (SELECT DISTINCT ON (session_id) * FROM sessions WHERE user_id IS NOT NULL),
+k AS (SELECT user_id || '#' || strftime(start_time, '%Y-%m-%dT%H:%M:%S')
+             || CASE WHEN microsecond(start_time) % 1000000 = 0 THEN ''
+                     ELSE '.' || lpad(CAST(microsecond(start_time) % 1000000 AS VARCHAR), 6, '0') END
+             AS row_key, * FROM s),
+r AS (SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY session_id DESC) AS rn FROM k)
+SELECT row_key, user_id, start_time, session_id, duration_seconds AS duration,
+       conversion_status AS conversion, referrer, device_profile.type AS device_type,
+       device_profile.os AS os, device_profile.browser AS browser,
+       CAST(len(viewed_products) AS INTEGER) AS viewed_products,
+       CAST(len(page_views) AS INTEGER) AS page_count
+FROM r WHERE rn = 1
+"""
+
+LOAD_PRODUCT_METRICS_SQL = """
+WITH o AS (SELECT DISTINCT ON (transaction_id) * FROM purchases),
+l AS (SELECT CAST(timestamp AS DATE) AS date, unnest(items) AS it FROM o),
+g AS (SELECT it.product_id AS product_id, date, CAST(SUM(it.quantity) AS BIGINT) AS units_sold,
+             CAST(SUM(CAST(it.subtotal AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue,
+             COUNT(*) AS order_count FROM l GROUP BY 1, 2)
+SELECT product_id || '#' || strftime(date, '%Y-%m-%d') AS row_key, product_id, date,
+       units_sold, revenue, order_count
+FROM g
+"""
+
+USER_SESSIONS_FROM_CELLS_SQL = LOAD_USER_SESSIONS_SQL
+
+USER_SESSION_CELLS_SQL = "WITH t AS (" + LOAD_USER_SESSIONS_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT row_key, '{fam}' AS family, '{q}' AS qualifier, CAST({c} AS VARCHAR) AS value "
+    f"FROM t WHERE {c} IS NOT NULL"
+    for fam, q, c, _ in ops.USER_SESSION_CELLS)
+
+PRODUCT_METRIC_CELLS_SQL = "WITH t AS (" + LOAD_PRODUCT_METRICS_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT row_key, '{fam}' AS family, '{q}' AS qualifier, {expr} AS value FROM t"
+    for fam, q, expr in [
+        ("product_info", "product_id", "product_id"),
+        ("product_info", "date", "strftime(date, '%Y-%m-%d')"),
+        ("metrics", "units_sold", "CAST(units_sold AS VARCHAR)"),
+        ("metrics", "revenue", "CAST(revenue AS VARCHAR)"),
+        ("metrics", "order_count", "CAST(order_count AS VARCHAR)"),
+    ])
+
+USER_HISTORY_SQL = f"""
+WITH t AS ({LOAD_USER_SESSIONS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY start_time) AS INTEGER) AS seq, row_key, device_type, os,
+       duration, conversion, page_count
+FROM t WHERE user_id = '{DEFAULT_USER}'
+"""
+
+PRODUCT_HISTORY_SQL = f"""
+WITH t AS ({LOAD_PRODUCT_METRICS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY date) AS INTEGER) AS seq, date, units_sold, revenue, order_count
+FROM t WHERE product_id = '{DEFAULT_PRODUCT}'
+"""
+
+PRODUCT_SUMMARY_SQL = f"""
+WITH t AS ({LOAD_PRODUCT_METRICS_SQL})
+SELECT '{DEFAULT_PRODUCT}' AS product_id, COUNT(*) AS days_with_sales,
+       CAST(coalesce(SUM(units_sold), 0) AS BIGINT) AS total_units,
+       CAST(coalesce(SUM(revenue), 0) AS DECIMAL(18,2)) AS total_revenue,
+       CAST(coalesce(SUM(order_count), 0) AS BIGINT) AS total_orders
+FROM t WHERE product_id = '{DEFAULT_PRODUCT}'
+"""
+
+SESSION_KEY_SCAN_SQL = f"""
+WITH t AS ({LOAD_USER_SESSIONS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY row_key) AS INTEGER) AS seq, row_key, session_id, duration, conversion
+FROM t WHERE starts_with(row_key, '{DEFAULT_PREFIX}')
+"""

@@ -155,3 +155,8 @@ SELECT k AS product_id, COUNT(DISTINCT session_id) AS abandoned_sessions,
        CAST(SUM(v.quantity * CAST(v.price AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS value
 FROM e GROUP BY 1
 """
+
+
+def read_pair_csv_export(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Export the pair table to ``out_dir`` and read it back."""
+    return ops.read_pair_csv(spark, export_view_vs_buy(spark, data_dir, out_dir))

@@ -2,7 +2,8 @@
 
 import pytest
 
-from shopwise.plans import affinity, catalog, clickstream, customers, revenue, serving
+from shopwise.plans import (affinity, catalog, clickstream, customers, quality, revenue, serving,
+                            sql_reports)
 
 from .compare import assert_same
 from .conftest import duckdb_views
@@ -64,6 +65,16 @@ CASES = [
     (serving.product_history, serving.PRODUCT_HISTORY_SQL),
     (serving.product_summary, serving.PRODUCT_SUMMARY_SQL),
     (serving.session_key_scan, serving.SESSION_KEY_SCAN_SQL),
+    (sql_reports.sql_reports, sql_reports.SQL_REPORTS_SQL),
+    (quality.ingest_shop_files, quality.INGEST_SHOP_FILES_SQL),
+    (quality.null_profile, quality.NULL_PROFILE_SQL),
+    (quality.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
+    (quality.validate_purchases, quality.VALIDATE_PURCHASES_SQL),
+    (quality.validate_sessions, quality.VALIDATE_SESSIONS_SQL),
+    (quality.write_clustered_tables, quality.WRITE_CLUSTERED_TABLES_SQL),
+    (quality.export_session_json, quality.EXPORT_SESSION_JSON_SQL),
+    (quality.merge_session_updates, quality.MERGE_SESSION_UPDATES_SQL),
+    (quality.append_session_shards, quality.APPEND_SESSION_SHARDS_SQL),
 ]
 
 

@@ -259,3 +259,27 @@ def user_activity_profile(users: DataFrame, sessions: DataFrame, purchases: Data
         F.coalesce("orders", zero).alias("orders"),
         F.coalesce("spent", F.lit(0).cast("decimal(18,2)")).alias("spent"),
         F.greatest("_last_session", "_last_order").alias("last_seen"))
+
+
+VISIT_GAP_SECONDS = 30 * 60
+
+
+def user_visits(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Visits of signed-in users: a visit starts at a user's first hit and
+    whenever the gap to the previous hit (by ts, then hit_id) exceeds
+    ``gap_seconds``; a gap of exactly ``gap_seconds`` continues the visit.
+
+    Previous hits and visit numbers come from the time-bucketed helpers, so a
+    user with a very large share of the hits is spread over many tasks.
+    """
+    from shopwise.operators.ordered import previous_in_key, running_total
+    h = hits.where(F.col("user_id").isNotNull()).select("hit_id", "user_id", "session_id", "ts")
+    h = previous_in_key(h, "user_id", ["ts", "hit_id"], ["ts"], ts="ts")
+    gap = micros_between(F.col("previous_ts"), F.col("ts"))
+    h = h.withColumn("_new", F.when(F.col("previous_ts").isNull() | (gap > gap_seconds * 1_000_000), 1)
+                     .otherwise(0))
+    h = running_total(h, "user_id", ["ts", "hit_id"], "_new", ts="ts", out="_visit")
+    return (h.groupBy("user_id", "_visit")
+            .agg(F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"),
+                 F.count("*").alias("hits"), F.count_distinct("session_id").alias("sessions"))
+            .drop("_visit"))

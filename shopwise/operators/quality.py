@@ -129,7 +129,10 @@ def session_problems(sessions: DataFrame, users: DataFrame) -> DataFrame:
     detail_products = F.transform(
         F.filter(pv, lambda p: (p["page_type"] == "product_detail") & p["product_id"].isNotNull()),
         lambda p: p["product_id"])
-    as_set = lambda a: F.array_sort(F.array_distinct(F.coalesce(a, F.array().cast("array<string>"))))
+
+    def as_set(a):
+        return F.array_sort(F.array_distinct(F.coalesce(a, F.array().cast("array<string>"))))
+
     cart_n = F.coalesce(F.size("cart_contents"), F.lit(0))
     status = F.col("conversion_status")
     checkout = F.exists(types, lambda t: t.isin("checkout", "confirmation"))

@@ -44,7 +44,10 @@ def assert_same(spark_df, duck_rel, check_types: bool = True):
     left = [tuple(r) for r in spark_df.collect()]
     right = duck_rel.fetchall()
     assert len(left) == len(right), f"row counts differ: {len(left)} vs {len(right)}"
-    key = lambda row: tuple((x is None, repr(_norm(x))) for x in row)
+
+    def key(row):
+        return tuple((x is None, repr(_norm(x))) for x in row)
+
     left.sort(key=key)
     right.sort(key=key)
     for a, b in zip(left, right):

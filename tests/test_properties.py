@@ -147,8 +147,11 @@ def test_json_export_keeps_microseconds(spark, odd_dir):
     src = read_table(spark, odd_dir, "sessions")
     write_json_records(src, path, max_records=50)
     back = read_json_records(spark, path, SESSIONS)
-    cmp = lambda df: sorted(df.select("session_id", "start_time", "end_time", F.to_json("page_views"),
-                                      F.to_json("cart_contents")).collect())
+
+    def cmp(df):
+        return sorted(df.select("session_id", "start_time", "end_time", F.to_json("page_views"),
+                                F.to_json("cart_contents")).collect())
+
     assert cmp(back) == cmp(src)
     files = [f for f in os.listdir(path) if f.endswith(".json")]
     assert len(files) >= src.count() // 50

@@ -85,20 +85,26 @@ def has_page(types, *names):
     return F.exists(types, lambda t: t.isin(*names))
 
 
-def session_flags(sessions: DataFrame) -> DataFrame:
-    """Distinct sessions reduced to flat columns and funnel flags."""
+def _session_column(name: str):
     types = _page_types()
-    return sessions.select(
-        "session_id", "user_id", "start_time", "end_time", "duration_seconds",
-        F.col("device_profile.type").alias("device_type"),
-        F.col("device_profile.os").alias("os"),
-        F.col("device_profile.browser").alias("browser"),
-        "referrer", "conversion_status",
-        has_page(types, "product_detail").alias("viewed"),
-        (F.size("cart_contents") > 0).alias("carted"),
-        has_page(types, *CHECKOUT_PAGES).alias("checkout"),
-        (F.col("conversion_status") == "converted").alias("converted"),
-    ).distinct()
+    exprs = {
+        "device_type": F.col("device_profile.type"),
+        "os": F.col("device_profile.os"),
+        "browser": F.col("device_profile.browser"),
+        "viewed": has_page(types, "product_detail"),
+        "carted": F.size("cart_contents") > 0,
+        "checkout": has_page(types, *CHECKOUT_PAGES),
+        "converted": F.col("conversion_status") == "converted",
+    }
+    return exprs[name].alias(name) if name in exprs else F.col(name)
+
+
+def session_flags(sessions: DataFrame, *columns: str) -> DataFrame:
+    """Distinct sessions reduced to the requested flat columns and funnel
+    flags (viewed, carted, checkout, converted); only the raw columns those
+    need are read."""
+    wanted = ["session_id"] + [c for c in columns if c != "session_id"]
+    return sessions.select(*[_session_column(c) for c in wanted]).distinct()
 
 
 def _count_true(c):
@@ -107,7 +113,7 @@ def _count_true(c):
 
 def funnel_by_referrer(sessions: DataFrame) -> DataFrame:
     """Sessions reaching each funnel stage per traffic source."""
-    s = session_flags(sessions)
+    s = session_flags(sessions, "referrer", "viewed", "carted", "checkout", "converted")
     return (s.groupBy("referrer")
             .agg(F.count("*").alias("sessions"), _count_true("viewed").alias("viewed"),
                  _count_true("carted").alias("carted"), _count_true("checkout").alias("checkout"),
@@ -117,7 +123,7 @@ def funnel_by_referrer(sessions: DataFrame) -> DataFrame:
 
 def conversion_by_device(sessions: DataFrame) -> DataFrame:
     """Sessions, mean duration and conversion per device type, OS and browser."""
-    s = session_flags(sessions)
+    s = session_flags(sessions, "device_type", "os", "browser", "duration_seconds", "converted")
     return (s.groupBy("device_type", "os", "browser")
             .agg(F.count("*").alias("sessions"),
                  F.avg(F.col("duration_seconds").cast("double")).alias("avg_duration"),
@@ -127,7 +133,7 @@ def conversion_by_device(sessions: DataFrame) -> DataFrame:
 
 def hourly_traffic(sessions: DataFrame) -> DataFrame:
     """Sessions, mean duration and conversions by weekday (1 = Monday) and hour."""
-    s = session_flags(sessions)
+    s = session_flags(sessions, "start_time", "duration_seconds", "converted")
     return (s.groupBy(iso_weekday(F.col("start_time")).alias("weekday"),
                       F.hour("start_time").cast("int").alias("hour"))
             .agg(F.count("*").alias("sessions"),
@@ -137,7 +143,7 @@ def hourly_traffic(sessions: DataFrame) -> DataFrame:
 
 def daily_active_users(sessions: DataFrame) -> DataFrame:
     """Sessions, distinct signed-in users, guest sessions and conversions per day."""
-    s = session_flags(sessions)
+    s = session_flags(sessions, "user_id", "start_time", "converted")
     return (s.groupBy(F.to_date("start_time").alias("day"))
             .agg(F.count("*").alias("sessions"),
                  F.count_distinct("user_id").alias("active_users"),
@@ -193,7 +199,7 @@ def page_transitions(sessions: DataFrame) -> DataFrame:
 def derive_conversion_status(sessions: DataFrame, purchases: DataFrame) -> DataFrame:
     """Outcome recomputed from the cart, checkout pages and linked orders, next
     to the recorded one."""
-    s = session_flags(sessions).select("session_id", "carted", "checkout", "conversion_status")
+    s = session_flags(sessions, "carted", "checkout", "conversion_status")
     linked = (purchases.where(F.col("session_id").isNotNull()).select("session_id").distinct()
               .withColumn("_linked", F.lit(True)))
     j = s.join(linked, "session_id", "left")
@@ -243,11 +249,11 @@ def user_activity_profile(users: DataFrame, sessions: DataFrame, purchases: Data
     user before the join."""
     from shopwise.functions.money import money_sum
     from shopwise.operators.orders import distinct_orders
-    s = (session_flags(sessions).where(F.col("user_id").isNotNull())
+    s = (session_flags(sessions, "user_id", "end_time", "converted").where(F.col("user_id").isNotNull())
          .groupBy("user_id").agg(F.count("*").alias("sessions"),
                                  _count_true("converted").alias("converted_sessions"),
                                  F.max("end_time").alias("_last_session")))
-    o = (distinct_orders(purchases).groupBy("user_id")
+    o = (distinct_orders(purchases, "user_id", "timestamp", "total").groupBy("user_id")
          .agg(F.count("*").alias("orders"), money_sum(cents("total")).alias("spent"),
               F.max("timestamp").alias("_last_order")))
     u = users.select("user_id").distinct()

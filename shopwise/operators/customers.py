@@ -65,7 +65,7 @@ def cohort_sizes(users: DataFrame) -> DataFrame:
 def _buyer_days(purchases: DataFrame) -> DataFrame:
     """Orders rolled up per buyer and calendar day: the months-since figure only
     depends on the day, so this is exact and shrinks hot buyers early."""
-    return (distinct_orders(purchases)
+    return (distinct_orders(purchases, "user_id", "timestamp", "total")
             .groupBy("user_id", F.to_date("timestamp").alias("day"))
             .agg(F.count("*").alias("orders"), F.sum(cents("total")).alias("spent")))
 
@@ -104,7 +104,7 @@ def cohort_retention(purchases: DataFrame, users: DataFrame) -> DataFrame:
 def customer_value(purchases: DataFrame) -> DataFrame:
     """Per buyer: orders, first and last order, total and mean spend after
     discount, and sessions that led to orders."""
-    orders = distinct_orders(purchases)
+    orders = distinct_orders(purchases, "user_id", "session_id", "timestamp", "total")
     per_user = orders.groupBy("user_id").agg(
         F.count("*").alias("orders"),
         F.min("timestamp").alias("first_order"),

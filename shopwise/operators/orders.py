@@ -14,19 +14,29 @@ from pyspark.sql import functions as F
 from shopwise.functions.money import cents
 
 
-def distinct_orders(purchases: DataFrame, *extra: str) -> DataFrame:
-    """One row per order with its flat columns (items left out), plus the
-    line count and units of the basket."""
-    items = F.col("items")
-    return purchases.select(
-        "transaction_id", "session_id", "user_id", "timestamp",
-        "subtotal", "discount", "total", "payment_method", "status",
-        F.coalesce(F.size(items), F.lit(0)).cast("int").alias("lines"),
-        F.aggregate(F.coalesce(items, F.array()), F.lit(0).cast("long"),
-                    lambda acc, x: acc + F.coalesce(x["quantity"].cast("long"), F.lit(0))
-                    ).alias("units"),
-        *extra,
-    ).distinct()
+ORDER_COLUMNS = ["transaction_id", "session_id", "user_id", "timestamp", "subtotal", "discount",
+                 "total", "payment_method", "status"]
+
+
+def _order_column(name: str):
+    items = F.coalesce(F.col("items"), F.array())
+    if name == "lines":
+        return F.size(items).cast("int").alias("lines")
+    if name == "units":
+        return F.aggregate(items, F.lit(0).cast("long"),
+                           lambda acc, x: acc + F.coalesce(x["quantity"].cast("long"), F.lit(0))
+                           ).alias("units")
+    return F.col(name)
+
+
+def distinct_orders(purchases: DataFrame, *columns: str) -> DataFrame:
+    """One row per distinct order with only the requested columns (flat order
+    columns, or ``lines`` and ``units`` of the basket); all flat columns when
+    none are named.  Projecting first keeps the scan to those columns."""
+    wanted = list(columns) or ORDER_COLUMNS + ["lines", "units"]
+    if "transaction_id" not in wanted:
+        wanted = ["transaction_id"] + wanted
+    return purchases.select(*[_order_column(c) for c in wanted]).distinct()
 
 
 def order_lines(purchases: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def normalised_payment_method(c):
 def payment_summary(purchases: DataFrame) -> DataFrame:
     """Order count and unrounded mean order total per payment method (trimmed
     and lower-cased)."""
-    orders = distinct_orders(purchases)
+    orders = distinct_orders(purchases, "payment_method", "total")
     return (orders.groupBy(normalised_payment_method(F.col("payment_method")).alias("payment_method"))
             .agg(F.count("*").alias("count"), F.sum(cents("total")).alias("_sum"))
             .select("payment_method", "count",
@@ -69,7 +69,7 @@ def buyer_totals(purchases: DataFrame) -> DataFrame:
     """Per buyer: orders and exact total after discount.  The roll-up per user
     runs before any join, so a user owning a large share of the orders turns
     into a single row early."""
-    return (distinct_orders(purchases).groupBy("user_id")
+    return (distinct_orders(purchases, "user_id", "total").groupBy("user_id")
             .agg(F.count("*").alias("orders"), F.sum(cents("total")).alias("spent")))
 
 
@@ -90,7 +90,7 @@ def country_revenue(purchases: DataFrame, users: DataFrame) -> DataFrame:
 
 def daily_revenue(purchases: DataFrame) -> DataFrame:
     """Daily orders, buyers, revenue before and after discount and discounts."""
-    orders = distinct_orders(purchases)
+    orders = distinct_orders(purchases, "user_id", "timestamp", "subtotal", "discount", "total")
     return (orders.groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.count("*").alias("orders"),
                  F.count_distinct("user_id").alias("buyers"),
@@ -101,7 +101,7 @@ def daily_revenue(purchases: DataFrame) -> DataFrame:
 
 def basket_size_distribution(purchases: DataFrame) -> DataFrame:
     """Orders, units and unrounded mean total per number of lines."""
-    orders = distinct_orders(purchases)
+    orders = distinct_orders(purchases, "lines", "units", "total")
     return (orders.groupBy("lines")
             .agg(F.count("*").alias("orders"), F.sum("units").cast("long").alias("units"),
                  F.sum(cents("total")).alias("_sum"))
@@ -112,7 +112,7 @@ def basket_size_distribution(purchases: DataFrame) -> DataFrame:
 def discount_summary(purchases: DataFrame) -> DataFrame:
     """Orders, gross, discount and net value per discount rate, the rate being
     100 x discount / subtotal rounded to the nearest multiple of 5."""
-    orders = distinct_orders(purchases)
+    orders = distinct_orders(purchases, "subtotal", "discount", "total")
     pct = F.try_divide(F.col("discount") * 100, F.col("subtotal"))
     rate = (F.when(F.col("discount") == 0, F.lit(0))
             .when(F.col("subtotal") == 0, F.lit(None))

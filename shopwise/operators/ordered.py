@@ -28,13 +28,14 @@ def previous_in_key(df: DataFrame, key: str, order: Sequence[str], carry: Sequen
     """Add ``prefix + c`` for each ``c`` in ``carry``: the value on the row just
     before this one within ``key``, ordered by ``order`` (whose first column is
     the timestamp ``ts``).  Null on a key's first row."""
-    b = df.withColumn(BUCKET, time_bucket(F.col(ts), unit))
+    rows = df.withColumn(BUCKET, time_bucket(F.col(ts), unit))
     w = Window.partitionBy(key, BUCKET).orderBy(*order)
+    b = rows
     for c in carry:
         b = b.withColumn(prefix + c, F.lag(c).over(w))
     # last row of every (key, bucket), then the one of the bucket before it
     last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias("_c_" + c) for c in carry]))
-    per_bucket = b.groupBy(key, BUCKET).agg(last.alias("_last"))
+    per_bucket = rows.groupBy(key, BUCKET).agg(last.alias("_last"))
     wb = Window.partitionBy(key).orderBy(BUCKET)
     per_bucket = per_bucket.select(key, BUCKET, F.lag("_last").over(wb).alias("_before"))
     b = b.withColumn("_first", F.row_number().over(w) == 1)
@@ -55,11 +56,11 @@ def running_total(df: DataFrame, key: str, order: Sequence[str], value: str, ts:
     ``key_attrs`` (one row per key) is inner-joined to the small per-bucket
     summary rather than to the rows, which attaches key attributes and drops
     rows of unknown keys without a row-level join on a possibly skewed key."""
-    b = df.withColumn(BUCKET, time_bucket(F.col(ts), unit))
+    rows = df.withColumn(BUCKET, time_bucket(F.col(ts), unit))
     w = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumn("_inside", F.sum(F.coalesce(F.col(value).cast("long"), F.lit(0))).over(w))
-    per_bucket = b.groupBy(key, BUCKET).agg(
+    b = rows.withColumn("_inside", F.sum(F.coalesce(F.col(value).cast("long"), F.lit(0))).over(w))
+    per_bucket = rows.groupBy(key, BUCKET).agg(
         F.sum(F.coalesce(F.col(value).cast("long"), F.lit(0))).alias("_bucket_total"))
     wb = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(

@@ -16,6 +16,8 @@ def assemble_sessions(spark: SparkSession, data_dir: str, out_dir: str | None =
     sessions = ops.assemble_sessions(read_table(spark, data_dir, "page_hits"), with_pages=True)
     path = out_dir or new_output_dir(spark, "assembled_sessions")
     (sessions.withColumn("start_day", F.to_date("start_time"))
+     .repartitionByRange("start_day", "session_id")
+     .sortWithinPartitions("start_day", "session_id")
      .write.mode("errorifexists").partitionBy("start_day").parquet(path))
     return spark.read.parquet(path).drop("start_day", "pages")
 

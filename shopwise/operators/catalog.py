@@ -102,3 +102,26 @@ def stockout_report(ledger: DataFrame) -> DataFrame:
                  F.min(F.when(F.col("short"), F.col("order_time"))).alias("first_short_at"),
                  F.count_if("short").cast("long").alias("short_lines"))
             .where(F.col("short_lines") > 0))
+
+
+def price_change_effect(products: DataFrame, purchases: DataFrame, days: int = 14) -> DataFrame:
+    """For every price change (history entries after the first), units and
+    order lines of that product in the ``days`` calendar days before the day
+    of the change and in the ``days`` days starting on it, next to the size of
+    the change.  Sales are rolled up per product and day first, so the join
+    runs at product-day grain."""
+    changes = (price_changes(products).where(F.col("seq") > 1)
+               .withColumn("change_day", F.to_date("changed_at")))
+    daily = (order_lines(purchases)
+             .groupBy("product_id", F.to_date("order_time").alias("day"))
+             .agg(F.sum("quantity").cast("long").alias("units"), F.count("*").alias("lines")))
+    offset = F.datediff(F.col("day"), F.col("change_day"))
+    before = (offset >= -days) & (offset < 0)
+    after = (offset >= 0) & (offset < days)
+    j = changes.join(daily, "product_id", "left")
+    zero = F.lit(0).cast("long")
+    return (j.groupBy("product_id", "seq", "changed_at", "previous_price", "price", "change_pct")
+            .agg(F.coalesce(F.sum(F.when(before, F.col("units"))), zero).alias("units_before"),
+                 F.coalesce(F.sum(F.when(after, F.col("units"))), zero).alias("units_after"),
+                 F.coalesce(F.sum(F.when(before, F.col("lines"))), zero).alias("lines_before"),
+                 F.coalesce(F.sum(F.when(after, F.col("lines"))), zero).alias("lines_after")))

@@ -289,3 +289,25 @@ def user_visits(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFr
             .agg(F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"),
                  F.count("*").alias("hits"), F.count_distinct("session_id").alias("sessions"))
             .drop("_visit"))
+
+
+def session_attribution(sessions: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Orders, revenue after discount, ordering sessions and buyers per traffic
+    source and entry page of the session each order came from.  Orders placed
+    outside a session, or naming an unknown session, are not attributed.
+    Orders are rolled up per session before the join, so the join runs at
+    session grain."""
+    from shopwise.functions.money import money_sum
+    from shopwise.operators.orders import distinct_orders
+    per_session = (distinct_orders(purchases, "session_id", "user_id", "total")
+                   .where(F.col("session_id").isNotNull())
+                   .groupBy("session_id")
+                   .agg(F.count("*").alias("orders"), F.sum(cents("total")).alias("net"),
+                        F.max("user_id").alias("buyer")))
+    origin = sessions.select("session_id", "referrer",
+                             F.try_element_at("page_views", F.lit(1))["page_type"].alias("entry_page")
+                             ).distinct()
+    return (per_session.join(origin, "session_id")
+            .groupBy("referrer", "entry_page")
+            .agg(F.sum("orders").cast("long").alias("orders"), money_sum("net").alias("net"),
+                 F.count("*").alias("sessions"), F.count_distinct("buyer").alias("buyers")))

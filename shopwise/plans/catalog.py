@@ -99,3 +99,24 @@ SELECT product_id, MIN(opening_stock) AS opening_stock, CAST(SUM(quantity) AS BI
        COUNT(*) FILTER (WHERE short) AS short_lines
 FROM led GROUP BY 1 HAVING COUNT(*) FILTER (WHERE short) > 0
 """
+
+
+def price_change_effect(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    return ops.price_change_effect(read_table(spark, data_dir, "products"),
+                                   read_table(spark, data_dir, "purchases"), days)
+
+
+PRICE_CHANGE_EFFECT_SQL = f"""
+WITH pc AS ({PRICE_CHANGES_SQL}),
+c AS (SELECT *, CAST(changed_at AS DATE) AS change_day FROM pc WHERE seq > 1),
+o AS (SELECT DISTINCT ON (transaction_id) * FROM purchases),
+l AS (SELECT CAST(timestamp AS DATE) AS day, unnest(items) AS it FROM o),
+d AS (SELECT it.product_id AS product_id, day, SUM(it.quantity) AS units, COUNT(*) AS lines FROM l GROUP BY 1, 2)
+SELECT c.product_id, c.seq, c.changed_at, c.previous_price, c.price, c.change_pct,
+       CAST(coalesce(SUM(units) FILTER (WHERE day - change_day BETWEEN -14 AND -1), 0) AS BIGINT) AS units_before,
+       CAST(coalesce(SUM(units) FILTER (WHERE day - change_day BETWEEN 0 AND 13), 0) AS BIGINT) AS units_after,
+       CAST(coalesce(SUM(lines) FILTER (WHERE day - change_day BETWEEN -14 AND -1), 0) AS BIGINT) AS lines_before,
+       CAST(coalesce(SUM(lines) FILTER (WHERE day - change_day BETWEEN 0 AND 13), 0) AS BIGINT) AS lines_after
+FROM c LEFT JOIN d ON c.product_id = d.product_id
+GROUP BY 1, 2, 3, 4, 5, 6
+"""

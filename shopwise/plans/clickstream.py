@@ -188,3 +188,19 @@ SELECT DISTINCT ON (session_id) session_id, user_id, start_time, duration_second
             AS BIGINT) AS cart_units
 FROM sessions
 """
+
+
+def session_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.session_attribution(read_table(spark, data_dir, "sessions"),
+                                   read_table(spark, data_dir, "purchases"))
+
+
+SESSION_ATTRIBUTION_SQL = """
+WITH o AS (SELECT DISTINCT ON (transaction_id) * FROM purchases WHERE session_id IS NOT NULL),
+s AS (SELECT DISTINCT ON (session_id) session_id, referrer, page_views[1].page_type AS entry_page FROM sessions)
+SELECT s.referrer, s.entry_page, COUNT(*) AS orders,
+       CAST(SUM(CAST(o.total AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS net,
+       COUNT(DISTINCT o.session_id) AS sessions, COUNT(DISTINCT o.user_id) AS buyers
+FROM o JOIN s ON o.session_id = s.session_id
+GROUP BY 1, 2
+"""

@@ -75,6 +75,8 @@ CASES = [
     (quality.export_session_json, quality.EXPORT_SESSION_JSON_SQL),
     (quality.merge_session_updates, quality.MERGE_SESSION_UPDATES_SQL),
     (quality.append_session_shards, quality.APPEND_SESSION_SHARDS_SQL),
+    (clickstream.session_attribution, clickstream.SESSION_ATTRIBUTION_SQL),
+    (catalog.price_change_effect, catalog.PRICE_CHANGE_EFFECT_SQL),
 ]
 
 

@@ -58,11 +58,14 @@ def assemble_sessions(page_hits: DataFrame, with_pages: bool = False) -> DataFra
 
 def page_dwell(page_hits: DataFrame) -> DataFrame:
     """Microseconds from each hit to the next hit of its session (null for the
-    last hit)."""
+    last hit).  The next hit is found per (session, hour) with the hour's
+    first hit carried back, so even a very long session spreads over tasks."""
+    from shopwise.operators.ordered import previous_in_key
     hits = distinct_hits(page_hits).select("hit_id", "session_id", "page_type", "ts")
-    w = Window.partitionBy("session_id").orderBy("ts", "hit_id")
-    return hits.select("hit_id", "session_id", "page_type",
-                       micros_between(F.col("ts"), F.lead("ts").over(w)).alias("dwell_us"))
+    nxt = previous_in_key(hits, "session_id", ["ts", "hit_id"], ["ts"], ts="ts", unit="hour",
+                          prefix="next_", reverse=True)
+    return nxt.select("hit_id", "session_id", "page_type",
+                      micros_between(F.col("ts"), F.col("next_ts")).alias("dwell_us"))
 
 
 def build_carts(page_hits: DataFrame) -> DataFrame:

@@ -48,16 +48,19 @@ def session_features(sessions: DataFrame, purchases: DataFrame, users: DataFrame
                          out="_c")
     hist = hist.select("session_id", (F.col("_n") - 1).alias("prior_sessions"),
                        (F.col("_c") - F.col("label")).alias("prior_conversions"))
-    # orders placed by the user before the session started, counted per user and day
+    # orders placed on days before the session's day: one event stream per user
+    # of order days (weight = orders) and session days (weight 0, sorted first
+    # within a day), summed with the bucketed running total
     orders = purchases.select("transaction_id", "user_id", "timestamp").distinct()
-    per_day = orders.groupBy("user_id", F.to_date("timestamp").alias("day")).agg(F.count("*").alias("n"))
-    w = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    before_day = per_day.select("user_id", "day", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("prior"))
-    starts = signed.select("session_id", "user_id", F.to_date("start_time").alias("day"))
-    # latest order day strictly before the session's day, via a join on the user's order days
-    j = (starts.join(before_day.withColumnRenamed("day", "order_day"), "user_id")
-         .where(F.col("order_day") <= F.col("day"))
-         .groupBy("session_id").agg(F.max_by("prior", "order_day").alias("prior_orders")))
+    order_days = (orders.groupBy("user_id", F.to_date("timestamp").alias("day"))
+                  .agg(F.count("*").alias("w"))
+                  .select("user_id", F.col("day").cast("timestamp_ntz").alias("_t"), F.lit(1).alias("_kind"),
+                          F.lit(None).cast("string").alias("session_id"), "w"))
+    session_days = signed.select("user_id", F.to_date("start_time").cast("timestamp_ntz").alias("_t"),
+                                 F.lit(0).alias("_kind"), "session_id", F.lit(0).cast("long").alias("w"))
+    events = running_total(order_days.unionByName(session_days), "user_id",
+                           ["_t", "_kind", "session_id"], "w", ts="_t", out="prior_orders")
+    j = events.where(F.col("_kind") == 0).select("session_id", "prior_orders")
     regs = users.select("user_id", "registration_date").distinct()
     feats = (s.join(hist, "session_id", "left").join(j, "session_id", "left")
              .join(regs, "user_id", "left")

@@ -24,19 +24,22 @@ def time_bucket(ts: Column, unit: str = "day") -> Column:
 
 
 def previous_in_key(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
-                    ts: str, unit: str = "day", prefix: str = "previous_") -> DataFrame:
+                    ts: str, unit: str = "day", prefix: str = "previous_",
+                    reverse: bool = False) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: the value on the row just
     before this one within ``key``, ordered by ``order`` (whose first column is
-    the timestamp ``ts``).  Null on a key's first row."""
+    the timestamp ``ts``); null on a key's first row.  With ``reverse`` the
+    order is descending, which gives the value on the row just after."""
     rows = df.withColumn(BUCKET, time_bucket(F.col(ts), unit))
-    w = Window.partitionBy(key, BUCKET).orderBy(*order)
+    sort = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
+    w = Window.partitionBy(key, BUCKET).orderBy(*sort)
     b = rows
     for c in carry:
         b = b.withColumn(prefix + c, F.lag(c).over(w))
-    # last row of every (key, bucket), then the one of the bucket before it
-    last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias("_c_" + c) for c in carry]))
-    per_bucket = rows.groupBy(key, BUCKET).agg(last.alias("_last"))
-    wb = Window.partitionBy(key).orderBy(BUCKET)
+    # last row of every (key, bucket) in this order, then the one of the bucket before it
+    edge = F.struct(*[F.col(c) for c in order], *[F.col(c).alias("_c_" + c) for c in carry])
+    per_bucket = rows.groupBy(key, BUCKET).agg((F.min(edge) if reverse else F.max(edge)).alias("_last"))
+    wb = Window.partitionBy(key).orderBy(F.col(BUCKET).desc() if reverse else F.col(BUCKET).asc())
     per_bucket = per_bucket.select(key, BUCKET, F.lag("_last").over(wb).alias("_before"))
     b = b.withColumn("_first", F.row_number().over(w) == 1)
     joined = b.join(per_bucket, [key, BUCKET])

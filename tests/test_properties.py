@@ -196,3 +196,15 @@ def test_stock_ledger_drops_unknown_products(spark):
     products = spark.createDataFrame([("known", 1)], "product_id string, current_stock int")
     rows = stock_ledger(orders, products).collect()
     assert [(r.product_id, r.units_so_far, r.short) for r in rows] == [("known", 2, True)]
+
+
+def test_next_in_key_matches_plain_lead(spark):
+    from pyspark.sql import Window
+    rows = [("s1", i, f"2026-07-01 {i % 5:02d}:{(i * 7) % 60:02d}:00") for i in range(40)]
+    rows += [("s2", 100, "2026-07-02 00:00:00"), ("s2", 99, "2026-07-02 00:00:00")]
+    df = spark.createDataFrame(rows, "k string, id int, ts string").withColumn("ts", F.to_timestamp_ntz("ts"))
+    got = previous_in_key(df, "k", ["ts", "id"], ["id"], ts="ts", unit="hour", prefix="next_",
+                          reverse=True).select("id", "next_id")
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    want = df.select("id", F.lead("id").over(w).alias("next_id"))
+    assert sorted(got.collect()) == sorted(want.collect())

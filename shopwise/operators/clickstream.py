@@ -314,3 +314,10 @@ def session_attribution(sessions: DataFrame, purchases: DataFrame) -> DataFrame:
             .groupBy("referrer", "entry_page")
             .agg(F.sum("orders").cast("long").alias("orders"), money_sum("net").alias("net"),
                  F.count("*").alias("sessions"), F.count_distinct("buyer").alias("buyers")))
+
+
+def light_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions without their three collection columns (viewed products, page
+    views, cart); the structs stay.  Reading only these columns skips most of
+    the bytes of the table."""
+    return sessions.drop("viewed_products", "page_views", "cart_contents")

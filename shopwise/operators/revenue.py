@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwise.functions.money import cents, exact_mean_double, mean_half_up, money_sum
+from shopwise.functions.money import MONEY, cents, exact_mean_double, mean_half_up, money_sum
 from shopwise.operators.dimensions import (bounded_broadcast, category_names,
                                            product_categories, user_countries)
 from shopwise.operators.orders import distinct_orders, order_lines
@@ -156,3 +156,28 @@ def products_with_category(products: DataFrame, categories: DataFrame) -> DataFr
         F.size("matched").cast("int").alias("matches"),
         first["name"].alias("category_name"),
         F.size(first["subcategories"]).cast("int").alias("subcategory_count"))
+
+
+def order_totals(purchases: DataFrame, rate_pct=None) -> DataFrame:
+    """Order totals recomputed from the lines, in exact cents: subtotal = sum
+    of line subtotals, discount = subtotal x rate rounded half-up to cents,
+    total = subtotal - discount.  ``rate_pct`` is a column or number; by
+    default each order's recorded rate (discount / subtotal, to the nearest
+    5%).  Recorded totals are kept next to the recomputed ones."""
+    items = F.coalesce(F.col("items"), F.array())
+    line_sum = F.aggregate(items, F.lit(0).cast("decimal(18,2)"),
+                           lambda a, x: (a + F.coalesce(cents(x["subtotal"]), F.lit(0))).cast("decimal(18,2)"))
+    orders = purchases.select("transaction_id", "subtotal", "discount", "total",
+                              line_sum.alias("line_subtotal")).distinct()
+    if rate_pct is None:
+        rate = (F.when(F.col("discount") == 0, F.lit(0))
+                .otherwise(F.round(F.try_divide(F.col("discount") * 100, F.col("subtotal")) / 5) * 5))
+    else:
+        rate = rate_pct if not isinstance(rate_pct, (int, float)) else F.lit(rate_pct)
+    rate = rate.cast("decimal(5,2)")
+    discount = F.round(F.col("line_subtotal") * rate / 100, 2).cast(MONEY)
+    out = orders.select("transaction_id", F.col("line_subtotal").alias("subtotal"),
+                        rate.alias("rate_pct"), discount.alias("discount"),
+                        cents("total").alias("recorded_total"))
+    return out.withColumn("total", (F.col("subtotal") - F.col("discount")).cast(MONEY)).withColumn(
+        "agrees", F.col("total") == F.col("recorded_total"))

@@ -185,3 +185,27 @@ SELECT transaction_id, CAST(line_no AS INTEGER) AS line_no, user_id, order_time,
        p.category_id AS category_id, c.name AS category_name
 FROM l LEFT JOIN p ON l.it.product_id = p.product_id LEFT JOIN c ON p.category_id = c.category_id
 """
+
+
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order totals recomputed from the lines at each order's recorded rate,
+    next to the recorded total."""
+    return ops.order_totals(read_table(spark, data_dir, "purchases"))
+
+
+ORDER_TOTALS_SQL = f"""
+WITH {DISTINCT_ORDERS_CTE},
+x AS (SELECT transaction_id,
+             CAST(coalesce(list_sum(list_transform(items,
+                  lambda i: coalesce(CAST(i.subtotal AS DECIMAL(18,2)), 0))), 0) AS DECIMAL(18,2)) AS subtotal,
+             CAST(CASE WHEN discount = 0 THEN 0
+                       WHEN subtotal = 0 THEN NULL
+                       ELSE round(discount * 100 / subtotal / 5) * 5 END AS DECIMAL(5,2)) AS rate_pct,
+             CAST(total AS DECIMAL(18,2)) AS recorded_total
+      FROM o),
+y AS (SELECT *, CAST(round(subtotal * rate_pct / 100, 2) AS DECIMAL(18,2)) AS discount FROM x)
+SELECT transaction_id, subtotal, rate_pct, discount, recorded_total,
+       CAST(subtotal - discount AS DECIMAL(18,2)) AS total,
+       CAST(subtotal - discount AS DECIMAL(18,2)) = recorded_total AS agrees
+FROM y
+"""

@@ -28,3 +28,25 @@ class Shop:
         if name in SHOP_TABLES:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def read_shards(spark: SparkSession, paths: list[str], schema, shards: list[int] | None = None) -> DataFrame:
+    """Read shard files of one table as a single DataFrame (a union that keeps
+    repeated rows): all shards, or only those at the given positions."""
+    chosen = paths if shards is None else [paths[i] for i in shards]
+    return spark.read.schema(schema).parquet(*chosen)
+
+
+def register_tables(spark: SparkSession, data_dir: str, names=None) -> list[str]:
+    """Register raw tables as temporary views under their own names, so they
+    can be queried with SQL text; returns the names."""
+    names = list(names or SHOP_TABLES)
+    for n in names:
+        read_table(spark, data_dir, n).createOrReplaceTempView(n)
+    return names
+
+
+def list_tables(spark: SparkSession) -> DataFrame:
+    """Tables and views visible to SQL in the current session."""
+    rows = [(t.name, t.tableType, bool(t.isTemporary)) for t in spark.catalog.listTables()]
+    return spark.createDataFrame(rows, "name string, table_type string, is_temporary boolean")

@@ -39,7 +39,7 @@ def assert_same(spark_df, duck_rel, check_types: bool = True):
     assert cols == duck_cols, f"columns differ: {cols} vs {duck_cols}"
     if check_types:
         spark_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
-        duck_types = [DUCK_TO_SPARK.get(str(t), str(t)) for t in duck_rel.types]
+        duck_types = [DUCK_TO_SPARK.get(str(t), str(t).lower()) for t in duck_rel.types]
         assert spark_types == duck_types, f"types differ: {spark_types} vs {duck_types}"
     left = [tuple(r) for r in spark_df.collect()]
     right = duck_rel.fetchall()

@@ -208,3 +208,49 @@ def test_next_in_key_matches_plain_lead(spark):
     w = Window.partitionBy("k").orderBy("ts", "id")
     want = df.select("id", F.lead("id").over(w).alias("next_id"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_read_shards_keeps_repeats_and_selects_subsets(spark):
+    from shopwise.sources.tables import read_shards
+    root = _scratch()
+    paths = []
+    for i in range(3):
+        p = os.path.join(root, f"shard-{i}")
+        spark.createDataFrame([(f"s{i}",), ("same",)], "session_id string").write.parquet(p)
+        paths.append(p)
+    schema = "session_id string"
+    assert read_shards(spark, paths, schema).where("session_id = 'same'").count() == 3
+    assert sorted(r.session_id for r in read_shards(spark, paths, schema, [0]).collect()) == ["s0", "same"]
+
+
+def test_registered_tables_answer_sql(spark, odd_dir):
+    from shopwise.sources.tables import list_tables, register_tables
+    register_tables(spark, odd_dir, ["purchases", "users"])
+    names = {r.name for r in list_tables(spark).collect()}
+    assert {"purchases", "users"} <= names
+    n = spark.sql("SELECT COUNT(DISTINCT transaction_id) FROM purchases").first()[0]
+    assert n == read_table(spark, odd_dir, "purchases").select("transaction_id").distinct().count()
+
+
+def test_light_sessions_drop_collections(spark, odd_dir):
+    from shopwise.operators.clickstream import light_sessions
+    df = light_sessions(read_table(spark, odd_dir, "sessions"))
+    assert {"viewed_products", "page_views", "cart_contents"}.isdisjoint(df.columns)
+    assert "device_profile" in df.columns and "geo_data" in df.columns
+
+
+def test_order_totals_reproduce_recorded_totals(spark, sf001):
+    from shopwise.operators.revenue import order_totals
+    rows = order_totals(read_table(spark, sf001, "purchases")).collect()
+    agree = sum(1 for r in rows if r.agrees)
+    assert agree >= 0.99 * len(rows)
+    # made-up order: two lines, 10% off
+    one = spark.createDataFrame([
+        Row(transaction_id="t", session_id=None, user_id="u", timestamp=None, items=[
+            Row(product_id="a", quantity=1, unit_price=10.05, subtotal=10.05),
+            Row(product_id="b", quantity=2, unit_price=4.0, subtotal=8.0)],
+            subtotal=18.05, discount=1.81, total=16.24, payment_method="paypal", status="completed")],
+        PURCHASES)
+    r = order_totals(one, 10).first()
+    from decimal import Decimal
+    assert (r.subtotal, r.discount, r.total) == (Decimal("18.05"), Decimal("1.81"), Decimal("16.24"))

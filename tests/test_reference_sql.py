@@ -77,6 +77,7 @@ CASES = [
     (quality.append_session_shards, quality.APPEND_SESSION_SHARDS_SQL),
     (clickstream.session_attribution, clickstream.SESSION_ATTRIBUTION_SQL),
     (catalog.price_change_effect, catalog.PRICE_CHANGE_EFFECT_SQL),
+    (revenue.order_totals, revenue.ORDER_TOTALS_SQL),
 ]
 
 

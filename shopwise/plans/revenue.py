@@ -203,7 +203,8 @@ x AS (SELECT transaction_id,
                        ELSE round(discount * 100 / subtotal / 5) * 5 END AS DECIMAL(5,2)) AS rate_pct,
              CAST(total AS DECIMAL(18,2)) AS recorded_total
       FROM o),
-y AS (SELECT *, CAST(round(subtotal * rate_pct / 100, 2) AS DECIMAL(18,2)) AS discount FROM x)
+y AS (SELECT *, CAST(CAST((CAST(subtotal * 100 AS BIGINT) * CAST(rate_pct AS BIGINT) * 2 + 100) // 200
+                         AS DECIMAL(20,0)) / 100 AS DECIMAL(18,2)) AS discount FROM x)
 SELECT transaction_id, subtotal, rate_pct, discount, recorded_total,
        CAST(subtotal - discount AS DECIMAL(18,2)) AS total,
        CAST(subtotal - discount AS DECIMAL(18,2)) = recorded_total AS agrees

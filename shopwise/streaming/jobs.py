@@ -229,14 +229,29 @@ def stream_user_visits(spark: SparkSession, data_dir: str, root: str | None = No
 
 def stream_merge_session_updates_into(spark, stored: DataFrame, source: str, root: str,
                                       max_files: int = 1) -> DataFrame:
+    """Merge every micro-batch of updates into the stored sessions: the batch
+    is merged with the latest committed version and written as a new version,
+    never over the one being read.  A replayed batch id is already committed
+    and is skipped, so replays change nothing."""
+    from shopwise.sources.storage import CommitLog
     updates = read_stream(spark, source, SESSION_UPDATES, max_files)
-    table = KeyedDeltaTable(spark, f"{root}/table", ["session_id"])
-    run_to_end(updates, table.write_batch, f"{root}/_checkpoint", mode="append")
-    delivered = table.all_versions()
-    if delivered is None:
-        return merge_summary(merge_session_versions(stored, stored.limit(0).withColumn(
-            "delivered_at", F.lit(None).cast("timestamp_ntz"))))
-    return merge_summary(merge_session_versions(stored, delivered.drop("_batch")))
+    log = CommitLog(spark, f"{root}/versions")
+
+    def current() -> DataFrame:
+        paths = log.paths()
+        return spark.read.parquet(paths[-1]) if paths else stored
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        unit = f"batch-{batch_id:012d}"
+        if unit in log.committed():
+            return
+        path = log.new_unit_path(unit)
+        merge_session_versions(current(), batch).write.mode("errorifexists").parquet(path)
+        log.commit(unit, batch_id, path, None)
+
+    run_to_end(updates, sink, f"{root}/_checkpoint", mode="append")
+    return merge_summary(merge_session_versions(current(), updates.sparkSession.createDataFrame(
+        [], SESSION_UPDATES)))
 
 
 def stream_merge_session_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

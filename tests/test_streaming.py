@@ -74,3 +74,20 @@ def test_replayed_batch_is_ignored(spark):
     table.compact()
     table.write_batch(spark.createDataFrame([("c", 3)], "k string, v int"), 2)
     assert sorted((r.k, r.v) for r in table.current().collect()) == [("a", 1), ("b", 5), ("c", 3)]
+
+
+def test_session_merge_stream_over_several_batches(spark, odd_dir):
+    staging = tempfile.mkdtemp(prefix="shopwise-upd-src-")
+    _split_in_file_order(spark, os.path.join(odd_dir, "session_updates.parquet"), staging, 3)
+    feed = tempfile.mkdtemp(prefix="shopwise-upd-feed-")
+    for name in sorted(os.listdir(staging)):
+        for f in os.listdir(os.path.join(staging, name)):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(staging, name, f), os.path.join(feed, f"{name}.parquet"))
+    root = tempfile.mkdtemp(prefix="shopwise-upd-out-")
+    stored = spark.read.parquet(os.path.join(odd_dir, "sessions.parquet"))
+    first = jobs.stream_merge_session_updates_into(spark, stored, feed, root)
+    again = jobs.stream_merge_session_updates_into(spark, stored, feed, root)
+    want = duckdb_views(odd_dir).sql(jobs.STREAM_MERGE_SESSION_UPDATES_SQL)
+    assert_same(first, want)
+    assert sorted(again.collect()) == sorted(first.collect())

@@ -18,13 +18,16 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_country_buyers(purchases: DataFrame, users: DataFrame, rsd: float = BUYER_RSD) -> DataFrame:
-    """Exact orders and estimated distinct buyers per buyer country.  Buyers
-    are counted with a HyperLogLog++ sketch merged across tasks instead of an
-    exact distinct aggregation."""
-    orders = purchases.select("transaction_id", "user_id").distinct()
-    return (orders.join(user_countries(users), "user_id")
+    """Exact orders and estimated distinct buyers per buyer country.  Orders
+    are rolled up per buyer first (a buyer with a huge share of the orders
+    becomes one row before the join); buyers per country are then counted
+    with HyperLogLog++ sketches merged across tasks rather than an exact
+    distinct aggregation."""
+    per_buyer = (purchases.select("transaction_id", "user_id").distinct()
+                 .groupBy("user_id").agg(F.count("*").alias("n")))
+    return (per_buyer.join(user_countries(users), "user_id")
             .groupBy("country")
-            .agg(F.count("*").alias("orders"),
+            .agg(F.sum("n").cast("long").alias("orders"),
                  F.approx_count_distinct("user_id", rsd).alias("est_buyers")))
 
 

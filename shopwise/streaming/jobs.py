@@ -56,10 +56,14 @@ def with_event_time(df: DataFrame, ts: str, lateness: str) -> DataFrame:
 
 def run_to_end(stream_df: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
     """Process everything available now in micro-batches, then stop.  The
-    checkpoint makes a later run continue where this one ended."""
-    q = (stream_df.writeStream.outputMode(mode).foreachBatch(sink)
+    checkpoint makes a later run continue where this one ended.  A keyed
+    delta table given as the sink is compacted when its deltas pile up."""
+    write = sink.write_batch if isinstance(sink, KeyedDeltaTable) else sink
+    q = (stream_df.writeStream.outputMode(mode).foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    if isinstance(sink, KeyedDeltaTable):
+        sink.maybe_compact()
 
 
 def _root(spark, name, root):
@@ -83,7 +87,7 @@ def stream_product_daily_metrics_into(spark, source: str, root: str,
                   F.sum(cents("it.subtotal")).cast(MONEY).alias("revenue"),
                   F.count("*").alias("order_count")))
     table = KeyedDeltaTable(spark, f"{root}/table", ["product_id", "date"])
-    run_to_end(daily, table.write_batch, f"{root}/_checkpoint")
+    run_to_end(daily, table, f"{root}/_checkpoint")
     return table.current().select("product_id", "date", "units_sold", "revenue", "order_count")
 
 
@@ -99,7 +103,7 @@ def stream_hourly_revenue_into(spark, source: str, root: str, lateness: str | No
     per_buyer = (orders.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "user_id")
                  .agg(F.count("*").alias("orders"), F.sum(cents("total")).cast(MONEY).alias("net")))
     table = KeyedDeltaTable(spark, f"{root}/table", ["window_start", "user_id"])
-    run_to_end(per_buyer, table.write_batch, f"{root}/_checkpoint")
+    run_to_end(per_buyer, table, f"{root}/_checkpoint")
     return (table.current().groupBy("window_start")
             .agg(F.sum("orders").cast("long").alias("orders"), F.sum("net").cast(MONEY).alias("net"),
                  F.count("*").alias("buyers")))
@@ -161,7 +165,7 @@ def stream_product_views_into(spark, source: str, root: str, lateness: str | Non
                 .agg(F.count("*").alias("views"), F.collect_set("session_id").alias("_sessions"),
                      F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units")))
     table = KeyedDeltaTable(spark, f"{root}/table", ["product_id", "window_start"])
-    run_to_end(per_hour, table.write_batch, f"{root}/_checkpoint")
+    run_to_end(per_hour, table, f"{root}/_checkpoint")
     return table.current().select("product_id", "window_start", "views",
                                   F.size("_sessions").cast("long").alias("sessions"), "cart_units")
 
@@ -187,7 +191,7 @@ def stream_assemble_sessions_into(spark, source: str, root: str, lateness: str |
         F.max_by("page_type", order).alias("exit_page"),
         F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units"))
     table = KeyedDeltaTable(spark, f"{root}/table", ["session_id"])
-    run_to_end(sessions, table.write_batch, f"{root}/_checkpoint")
+    run_to_end(sessions, table, f"{root}/_checkpoint")
     return table.current().select(
         "session_id", "user_id", "start_time", "end_time",
         whole_seconds_between(F.col("start_time"), F.col("end_time")).alias("duration_seconds"),

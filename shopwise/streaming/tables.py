@@ -53,6 +53,13 @@ class KeyedDeltaTable:
         w = Window.partitionBy(*self.keys).orderBy(*(order or [F.col(BATCH).desc()]))
         return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
+    def maybe_compact(self, max_deltas: int = 50) -> bool:
+        """Compact when more than ``max_deltas`` deltas follow the latest base."""
+        if len(self._live_paths()) > max_deltas:
+            self.compact()
+            return True
+        return False
+
     def compact(self) -> None:
         """Fold all deltas into a new base so reads stay cheap."""
         entries = self.log.entries()

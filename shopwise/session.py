@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -68,15 +67,6 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with the os module."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
-
-
 # Target bytes per task for scans and shuffles: large enough to amortise task
 # start-up, small enough to sort and aggregate in executor memory without spill.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024

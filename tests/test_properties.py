@@ -268,3 +268,18 @@ def test_tune_for_input_scales_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_json_array_files_read_one_row_per_element(spark):
+    from shopwise.schemas import USERS
+    from shopwise.sources.files import read_json_array_files
+    folder = _scratch()
+    # made-up users, one file holding a top-level JSON array
+    with open(os.path.join(folder, "users.json"), "w") as f:
+        f.write('[{"user_id": "u1", "geo_data": {"city": "Zürich", "state": null, "country": "CH"},'
+                ' "registration_date": "2026-01-31T10:00:00.123456", "last_active": null},'
+                ' {"user_id": "u2", "geo_data": null, "registration_date": "2026-02-28T00:00:00"}]')
+    rows = sorted(read_json_array_files(spark, folder, USERS).collect())
+    assert [r.user_id for r in rows] == ["u1", "u2"]
+    assert rows[0].geo_data.city == "Zürich" and rows[1].geo_data is None
+    assert rows[0].registration_date.microsecond == 123456

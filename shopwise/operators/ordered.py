@@ -85,6 +85,8 @@ def numbered(spark: SparkSession, df: DataFrame, order: Sequence[Column | str],
     Only the per-partition row counts (one small row per partition) reach the
     driver, to turn local positions into global numbers.
     """
+    from shopwise.session import checkpoint_root
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id())

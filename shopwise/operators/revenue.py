@@ -155,7 +155,7 @@ def products_with_category(products: DataFrame, categories: DataFrame) -> DataFr
         "product_id", "category_id",
         F.size("matched").cast("int").alias("matches"),
         first["name"].alias("category_name"),
-        F.size(first["subcategories"]).cast("int").alias("subcategory_count"))
+        F.when(first.isNotNull(), F.size(first["subcategories"])).cast("int").alias("subcategory_count"))
 
 
 def order_totals(purchases: DataFrame, rate_pct=None) -> DataFrame:

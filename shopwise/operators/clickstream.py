@@ -25,11 +25,28 @@ def _hit_order():
     return F.struct("ts", "hit_id")
 
 
+PAGES_PER_LIST = 1000
+
+
+def session_page_lists(page_hits: DataFrame, per_list: int = PAGES_PER_LIST) -> DataFrame:
+    """Each session's pages as ordered nested lists of at most ``per_list``
+    pages: one row per (session_id, part), part 0 first.  A page's position
+    comes from a running count split by hour, so neither the numbering nor a
+    list ever needs a whole very long session in one task."""
+    from shopwise.operators.ordered import running_total
+    hits = distinct_hits(page_hits).withColumn("_one", F.lit(1))
+    pos = running_total(hits, "session_id", ["ts", "hit_id"], "_one", ts="ts", out="_pos", unit="hour")
+    page = F.struct("ts", "hit_id", "page_type", "product_id", "category_id", "cart_quantity", "price")
+    return (pos.groupBy("session_id", ((F.col("_pos") - 1) / per_list).cast("long").alias("part"))
+            .agg(F.array_sort(F.collect_list(page)).alias("pages")))
+
+
 def assemble_sessions(page_hits: DataFrame, with_pages: bool = False) -> DataFrame:
     """One session record per session id from its hits: first user, start, end,
     whole-second duration, page count, distinct products seen on detail pages,
-    entry and exit page and units added to the cart.  ``with_pages`` adds the
-    ordered list of pages."""
+    entry and exit page and units added to the cart (all map-side
+    aggregates).  ``with_pages`` adds the ordered list of pages; for sessions
+    longer than ``PAGES_PER_LIST`` pages use ``session_page_lists``."""
     hits = distinct_hits(page_hits)
     order = _hit_order()
     aggs = [

@@ -11,15 +11,20 @@ from shopwise.sources.tables import read_table
 
 
 def assemble_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Assemble sessions from the hit feed and store them, pages as an ordered
-    nested list, partitioned by start day; returns the stored summary columns."""
-    sessions = ops.assemble_sessions(read_table(spark, data_dir, "page_hits"), with_pages=True)
+    """Assemble sessions from the hit feed and store them: ``summary`` holds one
+    record per session partitioned by start day, ``pages`` the sessions' pages
+    as ordered nested lists (at most ``PAGES_PER_LIST`` pages per row) sorted
+    by session.  Returns the stored summary."""
+    hits = read_table(spark, data_dir, "page_hits")
     path = out_dir or new_output_dir(spark, "assembled_sessions")
-    (sessions.withColumn("start_day", F.to_date("start_time"))
+    (ops.assemble_sessions(hits).withColumn("start_day", F.to_date("start_time"))
      .repartitionByRange("start_day", "session_id")
      .sortWithinPartitions("start_day", "session_id")
-     .write.mode("errorifexists").partitionBy("start_day").parquet(path))
-    return spark.read.parquet(path).drop("start_day", "pages")
+     .write.mode("errorifexists").partitionBy("start_day").parquet(f"{path}/summary"))
+    (ops.session_page_lists(hits).repartitionByRange("session_id", "part")
+     .sortWithinPartitions("session_id", "part")
+     .write.mode("errorifexists").parquet(f"{path}/pages"))
+    return spark.read.parquet(f"{path}/summary").drop("start_day")
 
 
 def page_dwell(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -283,3 +283,17 @@ def test_json_array_files_read_one_row_per_element(spark):
     assert [r.user_id for r in rows] == ["u1", "u2"]
     assert rows[0].geo_data.city == "Zürich" and rows[1].geo_data is None
     assert rows[0].registration_date.microsecond == 123456
+
+
+def test_session_page_lists_are_ordered_and_bounded(spark, odd_dir):
+    from shopwise.operators.clickstream import distinct_hits, session_page_lists
+    hits = read_table(spark, odd_dir, "page_hits")
+    lists = session_page_lists(hits, per_list=3).collect()
+    assert all(len(r.pages) <= 3 for r in lists)
+    rebuilt = {}
+    for r in sorted(lists, key=lambda r: (r.session_id, r.part)):
+        rebuilt.setdefault(r.session_id, []).extend(p.hit_id for p in r.pages)
+    want = {}
+    for r in distinct_hits(hits).orderBy("session_id", "ts", "hit_id").collect():
+        want.setdefault(r.session_id, []).append(r.hit_id)
+    assert rebuilt == want

@@ -161,18 +161,21 @@ def stream_product_views_into(spark, source: str, root: str, lateness: str | Non
                               max_files: int = 1) -> DataFrame:
     hits = distinct_hit_stream(spark, source, lateness, max_files).where(
         (F.col("page_type") == "product_detail") & F.col("product_id").isNotNull())
-    per_hour = (hits.groupBy("product_id", F.window("ts", "1 hour").start.alias("window_start"))
-                .agg(F.count("*").alias("views"), F.collect_set("session_id").alias("_sessions"),
-                     F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units")))
-    table = KeyedDeltaTable(spark, f"{root}/table", ["product_id", "window_start"])
-    run_to_end(per_hour, table, f"{root}/_checkpoint")
-    return table.current().select("product_id", "window_start", "views",
-                                  F.size("_sessions").cast("long").alias("sessions"), "cart_units")
+    per_session = (hits.groupBy("product_id", F.window("ts", "1 hour").start.alias("window_start"),
+                                "session_id")
+                   .agg(F.count("*").alias("views"),
+                        F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units")))
+    table = KeyedDeltaTable(spark, f"{root}/table", ["product_id", "window_start", "session_id"])
+    run_to_end(per_session, table, f"{root}/_checkpoint")
+    return (table.current().groupBy("product_id", "window_start")
+            .agg(F.sum("views").cast("long").alias("views"), F.count("*").alias("sessions"),
+                 F.sum("cart_units").cast("long").alias("cart_units")))
 
 
 def stream_product_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Product detail views, distinct sessions and cart units per product and
-    hour from the hit stream."""
+    hour from the hit stream.  State is kept per (product, hour, session), so
+    sessions stay an exact count without holding a set per product."""
     return stream_product_views_into(spark, table_files(data_dir, "page_hits"),
                                      _root(spark, "stream_product_views", root))
 

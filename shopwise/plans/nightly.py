@@ -28,7 +28,11 @@ def _written(job):
 
 
 def _ingest(spark, raw_dir, out):
-    return quality.ingest_tables(spark, raw_dir, out + "/tables")
+    """Ingest, then fail the step (and so the run) when a key that should be
+    unique repeats with different content in the stored tables."""
+    report = quality.ingest_tables(spark, raw_dir, out + "/tables")
+    quality.assert_load_consistent(quality.find_duplicate_keys(spark, out + "/tables"))
+    return report
 
 
 def default_steps() -> list[Step]:

@@ -51,12 +51,32 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values held by more than one row in tables whose key should be unique."""
     parts = [ops.duplicate_keys(read_table(spark, data_dir, t), t, k) for t, k in KEY_CHECKS]
     return reduce(DataFrame.unionByName, parts)
 
 
+def load_status(dups: DataFrame, spark: SparkSession) -> DataFrame:
+    """Per checked table: keys repeated with different content, and the load
+    marked ``failed`` when there is any, else ``ok``."""
+    checked = spark.createDataFrame([(t,) for t, _ in KEY_CHECKS], "table_name string")
+    conflicts = keys_with_conflicts(dups)
+    return (checked.join(conflicts, "table_name", "left")
+            .select("table_name", F.coalesce("conflicting_keys", F.lit(0)).cast("long").alias("conflicting_keys"))
+            .withColumn("status", F.when(F.col("conflicting_keys") > 0, "failed").otherwise("ok")))
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the repeated keys and the load status per table (``failed`` when
+    a key repeats with different content); returns the stored repeated keys."""
+    out = out_dir or new_output_dir(spark, "duplicate_keys")
+    find_duplicate_keys(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/duplicates")
+    dups = spark.read.parquet(f"{out}/duplicates")
+    load_status(dups, spark).write.mode("errorifexists").parquet(f"{out}/load_status")
+    return dups
+
+
 def keys_with_conflicts(dups: DataFrame) -> DataFrame:
     """Tables whose repeated keys carry different content: such a load fails."""
     return dups.where(F.col("distinct_rows") > 1).groupBy("table_name").agg(

@@ -54,6 +54,15 @@ def with_event_time(df: DataFrame, ts: str, lateness: str) -> DataFrame:
     return df.withColumn(EVENT, F.col(ts).cast("timestamp")).withWatermark(EVENT, lateness)
 
 
+def start_stream(stream_df: DataFrame, sink, checkpoint: str, mode: str = "update",
+                 every: str = "1 minute"):
+    """Start a long-running query that hands a micro-batch to ``sink`` every
+    ``every``; returns the StreamingQuery (stop it with ``.stop()``)."""
+    write = sink.write_batch if isinstance(sink, KeyedDeltaTable) else sink
+    return (stream_df.writeStream.outputMode(mode).foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
 def run_to_end(stream_df: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
     """Process everything available now in micro-batches, then stop.  The
     checkpoint makes a later run continue where this one ended.  A keyed

@@ -297,3 +297,17 @@ def test_session_page_lists_are_ordered_and_bounded(spark, odd_dir):
     for r in distinct_hits(hits).orderBy("session_id", "ts", "hit_id").collect():
         want.setdefault(r.session_id, []).append(r.hit_id)
     assert rebuilt == want
+
+
+def test_load_marked_failed_when_key_repeats_with_different_content(spark):
+    folder = _scratch()
+    # made-up users: u1 appears twice with different countries
+    rows = [("u1", ("A", None, "DE"), None, None), ("u1", ("B", None, "FR"), None, None),
+            ("u2", None, None, None), ("u2", None, None, None)]
+    from shopwise.schemas import USERS
+    spark.createDataFrame(rows, USERS).write.parquet(os.path.join(folder, "users.parquet"))
+    dups = quality.ops.duplicate_keys(read_table(spark, folder, "users"), "users", "user_id")
+    got = {r.key_value: (r.n, r.distinct_rows) for r in dups.collect()}
+    assert got == {"u1": (2, 2), "u2": (2, 1)}
+    with pytest.raises(ValueError):
+        quality.assert_load_consistent(dups)

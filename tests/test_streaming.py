@@ -91,3 +91,18 @@ def test_session_merge_stream_over_several_batches(spark, odd_dir):
     want = duckdb_views(odd_dir).sql(jobs.STREAM_MERGE_SESSION_UPDATES_SQL)
     assert_same(first, want)
     assert sorted(again.collect()) == sorted(first.collect())
+
+
+def test_long_running_stream_can_be_started_and_stopped(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="shopwise-live-")
+    hits = jobs.distinct_hit_stream(spark, jobs.table_files(odd_dir, "page_hits"), None, 1)
+    table = KeyedDeltaTable(spark, f"{root}/table", ["session_id"])
+    per_session = hits.groupBy("session_id").agg(F.count("*").alias("hits"))
+    q = jobs.start_stream(per_session, table, f"{root}/_checkpoint", every="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    want = duckdb_views(odd_dir).sql(
+        "SELECT session_id, COUNT(*) AS hits FROM (SELECT DISTINCT ON (hit_id) * FROM page_hits) GROUP BY 1")
+    assert_same(table.current().select("session_id", "hits"), want)

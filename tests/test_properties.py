@@ -285,11 +285,12 @@ def test_json_array_files_read_one_row_per_element(spark):
     assert rows[0].registration_date.microsecond == 123456
 
 
-def test_session_page_lists_are_ordered_and_bounded(spark, odd_dir):
+@pytest.mark.parametrize("per_list", [3, 10])
+def test_session_page_lists_are_ordered_and_bounded(spark, odd_dir, per_list):
     from shopwise.operators.clickstream import distinct_hits, session_page_lists
     hits = read_table(spark, odd_dir, "page_hits")
-    lists = session_page_lists(hits, per_list=3).collect()
-    assert all(len(r.pages) <= 3 for r in lists)
+    lists = session_page_lists(hits, per_list=per_list).collect()
+    assert all(len(r.pages) <= per_list for r in lists)
     rebuilt = {}
     for r in sorted(lists, key=lambda r: (r.session_id, r.part)):
         rebuilt.setdefault(r.session_id, []).extend(p.hit_id for p in r.pages)

@@ -312,3 +312,20 @@ def test_load_marked_failed_when_key_repeats_with_different_content(spark):
     assert got == {"u1": (2, 2), "u2": (2, 1)}
     with pytest.raises(ValueError):
         quality.assert_load_consistent(dups)
+
+
+@pytest.mark.parametrize("job", ["repeat_purchase_gaps", "stock_ledger", "co_view", "user_history"])
+def test_partition_count_changes_no_result(spark, odd_dir, job):
+    from shopwise.plans import catalog, customers
+    from shopwise.plans import affinity as affinity_jobs
+    jobs = {"repeat_purchase_gaps": customers.repeat_purchase_gaps, "stock_ledger": catalog.stock_ledger,
+            "co_view": affinity_jobs.co_view, "user_history": serving_jobs.user_history}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(jobs[job](spark, odd_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

@@ -42,15 +42,45 @@ def approx_duration_quantiles(sessions: DataFrame, accuracy: int = QUANTILE_ACCU
                     F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99")))
 
 
-def approx_top_viewed_products(page_hits: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most viewed products from the hit feed.  Views are counted
-    with map-side partial counts (memory per task bounded by spilling) and the
-    top k is taken without a global sort, so the estimates are exact."""
+# Counters per Misra-Gries summary: estimates are low by at most
+# views / (COUNTERS + 1), i.e. under 0.05% of all views.
+COUNTERS = 2000
+
+
+def misra_gries(counters: int, column: str):
+    """A ``mapInPandas`` function keeping a Misra-Gries summary of ``column``
+    over one partition in at most ``counters`` counters.  Each Arrow batch is
+    counted exactly and merged in; when the summary grows past ``counters``,
+    every counter drops by the (counters+1)-th largest value (the mergeable
+    form of the summary).  Emits (value, n) with n an underestimate by at most
+    rows / (counters + 1)."""
+    import pandas as pd
+
+    def run(batches):
+        summary = pd.Series(dtype="int64")
+        for pdf in batches:
+            summary = summary.add(pdf[column].value_counts(), fill_value=0)
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({column: summary.index.astype(str), "n": summary.to_numpy().astype("int64")})
+
+    return run
+
+
+def approx_top_viewed_products(page_hits: DataFrame, k: int = 20, counters: int = COUNTERS) -> DataFrame:
+    """The ``k`` most viewed products from the hit feed in one pass with
+    bounded memory: each task keeps a Misra-Gries summary of at most
+    ``counters`` products, and the summaries are summed per product.  Every
+    product with more than views / (counters + 1) views is kept, and each
+    estimate is low by at most views / (counters + 1)."""
     views = (distinct_hits(page_hits)
              .where((F.col("page_type") == "product_detail") & F.col("product_id").isNotNull())
-             .groupBy("product_id").agg(F.count("*").alias("est_views")))
+             .select("product_id"))
+    summaries = views.mapInPandas(misra_gries(counters, "product_id"), "product_id string, n long")
+    estimates = summaries.groupBy("product_id").agg(F.sum("n").alias("est_views"))
     order = [F.desc("est_views"), F.asc("product_id")]
-    top = views.orderBy(*order).limit(k)
+    top = estimates.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "product_id", "est_views")
 

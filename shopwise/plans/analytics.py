@@ -61,12 +61,3 @@ SELECT a.p AS product_1, b.p AS product_2, COUNT(*) AS times_viewed_together
 FROM v a JOIN v b ON a.session_id = b.session_id AND a.p < b.p
 GROUP BY 1, 2
 """
-
-APPROX_TOP_VIEWED_PRODUCTS_SQL = """
-WITH h AS (SELECT DISTINCT ON (hit_id) * FROM page_hits
-           WHERE page_type = 'product_detail' AND product_id IS NOT NULL),
-c AS (SELECT product_id, COUNT(*) AS est_views FROM h GROUP BY 1)
-SELECT CAST(row_number() OVER (ORDER BY est_views DESC, product_id) AS INTEGER) AS rank,
-       product_id, est_views
-FROM c ORDER BY est_views DESC, product_id LIMIT 20
-"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopwise.operators import quality as ops
 from shopwise.operators.ordered import numbered
-from shopwise.schemas import SESSIONS, SHOP_TABLES, TABLE_KEYS
+from shopwise.schemas import SESSIONS, SHOP_TABLES
 from shopwise.session import new_output_dir
 from shopwise.sources.files import read_json_records, write_json_records
 from shopwise.sources.storage import CommitLog

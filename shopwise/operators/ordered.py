@@ -32,22 +32,24 @@ def previous_in_key(df: DataFrame, key: str, order: Sequence[str], carry: Sequen
     order is descending, which gives the value on the row just after."""
     rows = df.withColumn(BUCKET, time_bucket(F.col(ts), unit))
     sort = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
+    back = [F.col(c).asc() if reverse else F.col(c).desc() for c in order]
     w = Window.partitionBy(key, BUCKET).orderBy(*sort)
     b = rows
     for c in carry:
         b = b.withColumn(prefix + c, F.lag(c).over(w))
-    # last row of every (key, bucket) in this order, then the one of the bucket before it
-    edge = F.struct(*[F.col(c) for c in order], *[F.col(c).alias("_c_" + c) for c in carry])
-    per_bucket = rows.groupBy(key, BUCKET).agg((F.min(edge) if reverse else F.max(edge)).alias("_last"))
+    # first and last row of every (key, bucket); both windows share the
+    # (key, bucket) partitioning, so finding the last row needs no shuffle
+    b = (b.withColumn("_first", F.row_number().over(w) == 1)
+         .withColumn("_last", F.row_number().over(Window.partitionBy(key, BUCKET).orderBy(*back)) == 1))
+    last_rows = b.where("_last").select(key, BUCKET, *[F.col(c).alias("_c_" + c) for c in carry])
+    # the last row of the bucket before, over a small table of one row per (key, bucket)
     wb = Window.partitionBy(key).orderBy(F.col(BUCKET).desc() if reverse else F.col(BUCKET).asc())
-    per_bucket = per_bucket.select(key, BUCKET, F.lag("_last").over(wb).alias("_before"))
-    b = b.withColumn("_first", F.row_number().over(w) == 1)
+    per_bucket = last_rows.select(key, BUCKET, *[F.lag("_c_" + c).over(wb).alias("_b_" + c) for c in carry])
     joined = b.join(per_bucket, [key, BUCKET])
     for c in carry:
         joined = joined.withColumn(
-            prefix + c,
-            F.when(F.col("_first"), F.col("_before")["_c_" + c]).otherwise(F.col(prefix + c)))
-    return joined.drop(BUCKET, "_first", "_before")
+            prefix + c, F.when(F.col("_first"), F.col("_b_" + c)).otherwise(F.col(prefix + c)))
+    return joined.drop(BUCKET, "_first", "_last", *["_b_" + c for c in carry])
 
 
 def running_total(df: DataFrame, key: str, order: Sequence[str], value: str, ts: str,

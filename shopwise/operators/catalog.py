@@ -84,11 +84,12 @@ def stock_ledger(purchases: DataFrame, products: DataFrame) -> DataFrame:
     The running sum is computed per (product, day) and offset by the earlier
     days' totals, so a best-selling product spreads over many tasks.
     """
-    lines = order_lines(purchases).select("product_id", "transaction_id", "line_no",
-                                          "order_time", "quantity")
+    lines = order_lines(purchases, distinct=False).select("product_id", "transaction_id", "line_no",
+                                                          "order_time", "quantity")
     stock = products.select("product_id", F.col("current_stock").alias("opening_stock")).distinct()
     ledger = running_total(lines, "product_id", ["order_time", "transaction_id", "line_no"],
-                           "quantity", ts="order_time", out="units_so_far", key_attrs=stock)
+                           "quantity", ts="order_time", out="units_so_far", key_attrs=stock,
+                           distinct=True)
     return ledger.select("product_id", "transaction_id", "line_no", "order_time", "quantity",
                          "units_so_far", "opening_stock",
                          (F.col("units_so_far") > F.col("opening_stock")).alias("short"))

@@ -88,9 +88,9 @@ def page_dwell(page_hits: DataFrame) -> DataFrame:
     last hit).  The next hit is found per (session, hour) with the hour's
     first hit carried back, so even a very long session spreads over tasks."""
     from shopwise.operators.ordered import previous_in_key
-    hits = distinct_hits(page_hits).select("hit_id", "session_id", "page_type", "ts")
+    hits = page_hits.select("hit_id", "session_id", "page_type", "ts")
     nxt = previous_in_key(hits, "session_id", ["ts", "hit_id"], ["ts"], ts="ts", unit="hour",
-                          prefix="next_", reverse=True)
+                          prefix="next_", reverse=True, distinct=True)
     return nxt.select("hit_id", "session_id", "page_type",
                       micros_between(F.col("ts"), F.col("next_ts")).alias("dwell_us"))
 
@@ -310,7 +310,7 @@ def user_visits(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFr
     """
     from shopwise.operators.ordered import previous_in_key, running_total
     h = hits.where(F.col("user_id").isNotNull()).select("hit_id", "user_id", "session_id", "ts")
-    h = previous_in_key(h, "user_id", ["ts", "hit_id"], ["ts"], ts="ts")
+    h = previous_in_key(h, "user_id", ["ts", "hit_id"], ["ts"], ts="ts", distinct=True)
     gap = micros_between(F.col("previous_ts"), F.col("ts"))
     h = h.withColumn("_new", F.when(F.col("previous_ts").isNull() | (gap > gap_seconds * 1_000_000), 1)
                      .otherwise(0))

@@ -120,9 +120,9 @@ def customer_value(purchases: DataFrame) -> DataFrame:
 def repeat_purchase_gaps(purchases: DataFrame) -> DataFrame:
     """For each order, the same buyer's previous order (by time, then id) and
     the whole seconds between them."""
-    orders = purchases.select("transaction_id", "user_id", "timestamp").distinct()
+    orders = purchases.select("transaction_id", "user_id", "timestamp")
     with_prev = previous_in_key(orders, "user_id", ["timestamp", "transaction_id"],
-                                ["transaction_id", "timestamp"], ts="timestamp")
+                                ["transaction_id", "timestamp"], ts="timestamp", distinct=True)
     return with_prev.select(
         "transaction_id", "user_id", "previous_transaction_id",
         whole_seconds_between(F.col("previous_timestamp"), F.col("timestamp")).alias("gap_seconds"))

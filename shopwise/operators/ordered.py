@@ -23,14 +23,23 @@ def time_bucket(ts: Column, unit: str = "day") -> Column:
     return F.date_trunc(unit, ts)
 
 
+def _bucketed(df: DataFrame, key: str, ts: str, unit: str, distinct: bool) -> DataFrame:
+    """Rows with their time bucket.  With ``distinct``, exact repeated rows
+    are dropped after a shuffle on (key, bucket), which the windows that
+    follow reuse, so de-duplication costs no extra exchange."""
+    rows = df.withColumn(BUCKET, time_bucket(F.col(ts), unit))
+    return rows.repartition(key, BUCKET).distinct() if distinct else rows
+
+
 def previous_in_key(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
                     ts: str, unit: str = "day", prefix: str = "previous_",
-                    reverse: bool = False) -> DataFrame:
+                    reverse: bool = False, distinct: bool = False) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: the value on the row just
     before this one within ``key``, ordered by ``order`` (whose first column is
     the timestamp ``ts``); null on a key's first row.  With ``reverse`` the
-    order is descending, which gives the value on the row just after."""
-    rows = df.withColumn(BUCKET, time_bucket(F.col(ts), unit))
+    order is descending, which gives the value on the row just after.
+    ``distinct`` drops exact repeated rows first."""
+    rows = _bucketed(df, key, ts, unit, distinct)
     sort = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
     back = [F.col(c).asc() if reverse else F.col(c).desc() for c in order]
     w = Window.partitionBy(key, BUCKET).orderBy(*sort)
@@ -53,15 +62,17 @@ def previous_in_key(df: DataFrame, key: str, order: Sequence[str], carry: Sequen
 
 
 def running_total(df: DataFrame, key: str, order: Sequence[str], value: str, ts: str,
-                  out: str, unit: str = "day", key_attrs: DataFrame | None = None) -> DataFrame:
+                  out: str, unit: str = "day", key_attrs: DataFrame | None = None,
+                  distinct: bool = False) -> DataFrame:
     """Add ``out``: the sum of ``value`` over this and all earlier rows of
     ``key`` in ``order`` (first column the timestamp ``ts``).  Nulls in
     ``value`` add nothing.
 
     ``key_attrs`` (one row per key) is inner-joined to the small per-bucket
     summary rather than to the rows, which attaches key attributes and drops
-    rows of unknown keys without a row-level join on a possibly skewed key."""
-    rows = df.withColumn(BUCKET, time_bucket(F.col(ts), unit))
+    rows of unknown keys without a row-level join on a possibly skewed key.
+    ``distinct`` drops exact repeated rows first."""
+    rows = _bucketed(df, key, ts, unit, distinct)
     w = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     b = rows.withColumn("_inside", F.sum(F.coalesce(F.col(value).cast("long"), F.lit(0))).over(w))

@@ -39,8 +39,10 @@ def distinct_orders(purchases: DataFrame, *columns: str) -> DataFrame:
     return purchases.select(*[_order_column(c) for c in wanted]).distinct()
 
 
-def order_lines(purchases: DataFrame) -> DataFrame:
-    """One row per line of each distinct order.
+def order_lines(purchases: DataFrame, distinct: bool = True) -> DataFrame:
+    """One row per line of each distinct order (``distinct=False`` leaves the
+    lines of repeated orders in, for callers that drop them later in a
+    shuffle they need anyway).
 
     Columns: transaction_id, user_id, order_time, line_no (1-based position),
     product_id, quantity, unit_price and line_subtotal (both exact cents).
@@ -49,7 +51,7 @@ def order_lines(purchases: DataFrame) -> DataFrame:
     exploded = purchases.select(
         "transaction_id", "user_id", F.col("timestamp").alias("order_time"),
         F.posexplode("items").alias("pos", "item"))
-    return exploded.select(
+    lines = exploded.select(
         "transaction_id",
         (F.col("pos") + 1).cast("int").alias("line_no"),
         "user_id", "order_time",
@@ -57,7 +59,8 @@ def order_lines(purchases: DataFrame) -> DataFrame:
         F.col("item.quantity").alias("quantity"),
         cents("item.unit_price").alias("unit_price"),
         cents("item.subtotal").alias("line_subtotal"),
-    ).distinct()
+    )
+    return lines.distinct() if distinct else lines
 
 
 def order_products(purchases: DataFrame) -> DataFrame:

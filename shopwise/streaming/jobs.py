@@ -229,7 +229,7 @@ def stream_user_visits_into(spark, source: str, root: str, lateness: str | None
     if all_hits is None:
         return spark.createDataFrame([], "user_id string, visit_start timestamp_ntz, "
                                          "visit_end timestamp_ntz, hits bigint, sessions bigint")
-    return user_visits(all_hits.distinct())
+    return user_visits(all_hits)
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

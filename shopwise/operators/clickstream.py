@@ -28,23 +28,33 @@ def _hit_order():
 PAGES_PER_LIST = 1000
 
 
-def session_page_lists(page_hits: DataFrame, per_list: int = PAGES_PER_LIST) -> DataFrame:
+def session_page_lists(page_hits: DataFrame, per_list: int = PAGES_PER_LIST,
+                       long_sessions: DataFrame | None = None, any_long: bool = True) -> DataFrame:
     """Each session's pages as ordered nested lists of at most ``per_list``
     pages: one row per (session_id, part), part 0 first.
 
     Sessions with at most ``per_list`` pages (nearly all) are collected
     directly.  Longer ones get each page's position from a running count split
     by hour and are cut into parts, so neither the numbering nor any list
-    needs a whole very long session in one task.
+    needs a whole very long session in one task.  ``long_sessions`` (ids of
+    the longer sessions) can be passed when already known, and ``any_long``
+    False skips the cutting path altogether.
     """
     from shopwise.operators.ordered import running_total
     hits = distinct_hits(page_hits)
-    sizes = hits.groupBy("session_id").agg(F.count("*").alias("_n"))
-    tagged = hits.join(sizes, "session_id")
     page = F.struct("ts", "hit_id", "page_type", "product_id", "category_id", "cart_quantity", "price")
-    short = (tagged.where(F.col("_n") <= per_list).groupBy("session_id")
-             .agg(F.lit(0).cast("long").alias("part"), F.array_sort(F.collect_list(page)).alias("pages")))
-    long = tagged.where(F.col("_n") > per_list).drop("_n").withColumn("_one", F.lit(1))
+
+    def collect(rows):
+        return rows.groupBy("session_id").agg(F.lit(0).cast("long").alias("part"),
+                                              F.array_sort(F.collect_list(page)).alias("pages"))
+
+    if not any_long:
+        return collect(hits)
+    if long_sessions is None:
+        long_sessions = (hits.groupBy("session_id").agg(F.count("*").alias("_n"))
+                         .where(F.col("_n") > per_list).select("session_id"))
+    short = collect(hits.join(long_sessions, "session_id", "left_anti"))
+    long = hits.join(long_sessions, "session_id").withColumn("_one", F.lit(1))
     pos = running_total(long, "session_id", ["ts", "hit_id"], "_one", ts="ts", out="_pos", unit="hour")
     cut = (pos.groupBy("session_id", ((F.col("_pos") - 1) / per_list).cast("long").alias("part"))
            .agg(F.array_sort(F.collect_list(page)).alias("pages")))

@@ -21,10 +21,14 @@ def assemble_sessions(spark: SparkSession, data_dir: str, out_dir: str | None =
      .repartitionByRange("start_day", "session_id")
      .sortWithinPartitions("start_day", "session_id")
      .write.mode("errorifexists").partitionBy("start_day").parquet(f"{path}/summary"))
-    (ops.session_page_lists(hits).repartitionByRange("session_id", "part")
+    summary = spark.read.parquet(f"{path}/summary")
+    long_ids = summary.where(F.col("page_count") > ops.PAGES_PER_LIST).select("session_id")
+    any_long = long_ids.limit(1).count() > 0
+    (ops.session_page_lists(hits, long_sessions=long_ids, any_long=any_long)
+     .repartitionByRange("session_id", "part")
      .sortWithinPartitions("session_id", "part")
      .write.mode("errorifexists").parquet(f"{path}/pages"))
-    return spark.read.parquet(f"{path}/summary").drop("start_day")
+    return summary.drop("start_day")
 
 
 def page_dwell(spark: SparkSession, data_dir: str) -> DataFrame:

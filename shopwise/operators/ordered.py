@@ -106,16 +106,14 @@ def numbered(spark: SparkSession, df: DataFrame, order: Sequence[Column | str],
               .withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
               .checkpoint())
-    counts = tagged.groupBy("_part").count().collect()
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets[int(row["_part"])] = running
-        running += int(row["count"])
-    if offsets:
-        mapping = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
-        offset = F.element_at(mapping, F.col("_part"))
-    else:
-        offset = F.lit(0).cast("long")
-    return tagged.withColumn(name, (offset + F.col("_local") + 1).cast("int")).drop(
-        "_mid", "_part", "_local")
+    counts = sorted((int(r["_part"]), int(r["count"]))
+                    for r in tagged.groupBy("_part").count().collect())
+    offsets, running = [], 0
+    for part, n_rows in counts:
+        offsets.append((part, running))
+        running += n_rows
+    # one row per partition: a broadcast whose size is bounded by the partition count
+    table = spark.createDataFrame(offsets, "_part long, _offset long")
+    return tagged.join(F.broadcast(table), "_part").withColumn(
+        name, F.col("_offset") + F.col("_local") + 1).drop(
+        "_offset", "_mid", "_part", "_local")

@@ -55,7 +55,8 @@ def user_history(spark: SparkSession, data_dir: str, user_id: str = DEFAULT_USER
     table = load_user_sessions(spark, data_dir)
     rows = table.where(F.col("user_id") == user_id)
     out = numbered(spark, rows, ["start_time", "row_key"])
-    return out.select("seq", "row_key", "device_type", "os", "duration", "conversion", "page_count")
+    return out.select(F.col("seq").cast("int").alias("seq"), "row_key", "device_type", "os", "duration",
+                      "conversion", "page_count")
 
 
 def product_history(spark: SparkSession, data_dir: str, product_id: str = DEFAULT_PRODUCT) -> DataFrame:
@@ -63,7 +64,7 @@ def product_history(spark: SparkSession, data_dir: str, product_id: str = DEFAUL
     table = load_product_metrics(spark, data_dir)
     rows = table.where(F.col("product_id") == product_id)
     out = numbered(spark, rows, ["date"])
-    return out.select("seq", "date", "units_sold", "revenue", "order_count")
+    return out.select(F.col("seq").cast("int").alias("seq"), "date", "units_sold", "revenue", "order_count")
 
 
 def product_summary(spark: SparkSession, data_dir: str, product_id: str = DEFAULT_PRODUCT) -> DataFrame:
@@ -85,7 +86,7 @@ def session_key_scan(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_P
     numbered in key order."""
     table = load_user_sessions(spark, data_dir)
     out = numbered(spark, ops.key_prefix_scan(table, prefix), ["row_key"])
-    return out.select("seq", "row_key", "session_id", "duration", "conversion")
+    return out.select(F.col("seq").cast("int").alias("seq"), "row_key", "session_id", "duration", "conversion")
 
 
 # Reference SQL (DuckDB) used by the tests.

@@ -266,8 +266,8 @@ def stream_merge_session_updates_into(spark, stored: DataFrame, source: str, roo
         log.commit(unit, batch_id, path, None)
 
     run_to_end(updates, sink, f"{root}/_checkpoint", mode="append")
-    return merge_summary(merge_session_versions(current(), updates.sparkSession.createDataFrame(
-        [], SESSION_UPDATES)))
+    # merging no updates only adds the version columns when nothing was merged yet
+    return merge_summary(merge_session_versions(current(), spark.createDataFrame([], SESSION_UPDATES)))
 
 
 def stream_merge_session_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

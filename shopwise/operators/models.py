@@ -146,4 +146,6 @@ def demand_forecast(daily: DataFrame, origin=None, window_days: int = 28, horizo
 
 
 def product_demand_forecast(purchases: DataFrame, window_days: int = 28, horizon: int = 7) -> DataFrame:
+    """Units forecast per product for the week after the last day with sales
+    (see ``demand_forecast``)."""
     return demand_forecast(daily_units(purchases), None, window_days, horizon)

@@ -102,10 +102,15 @@ def to_cells(df: DataFrame, layout: Sequence[tuple]) -> DataFrame:
 
 
 def user_session_cells(user_session_table: DataFrame) -> DataFrame:
+    """The keyed per-user session table as wide-column text cells: families session_info,
+    device and activity, nine qualifiers per session; null values make no cell."""
     return to_cells(user_session_table, USER_SESSION_CELLS)
 
 
 def product_metric_cells(metrics: DataFrame) -> DataFrame:
+    """The daily product table as text cells, five per product-day: product_info
+    (product_id, date as yyyy-MM-dd) and metrics (units_sold, revenue with two
+    decimals, order_count)."""
     df = metrics.withColumn("date", F.date_format("date", "yyyy-MM-dd"))
     return to_cells(df, PRODUCT_METRIC_CELLS)
 

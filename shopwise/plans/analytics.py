@@ -40,6 +40,7 @@ def session_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each product's daily units for the next week from its daily sales."""
     return models.product_demand_forecast(read_table(spark, data_dir, "purchases"))
 
 

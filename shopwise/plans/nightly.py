@@ -80,4 +80,6 @@ def run_refresh(spark: SparkSession, raw_dir: str, run_dir: str,
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole refresh in a fresh run folder and report each produced
+    dataset with its row count."""
     return run_refresh(spark, data_dir, new_output_dir(spark, "nightly"))

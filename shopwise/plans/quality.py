@@ -33,6 +33,8 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 
 
 def ingest_shop_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the seven raw tables into a fresh folder of stored tables (exact
+    repeats dropped) and report rows read and kept per table."""
     return ingest_tables(spark, data_dir, new_output_dir(spark, "ingest"))
 
 

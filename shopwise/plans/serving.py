@@ -39,10 +39,12 @@ def load_product_metrics(spark: SparkSession, data_dir: str, current: DataFrame
 
 
 def user_session_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the keyed per-user session table as wide-column text cells."""
     return ops.user_session_cells(ops.user_sessions(read_table(spark, data_dir, "sessions")))
 
 
 def product_metric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the daily product sales table as wide-column text cells."""
     return ops.product_metric_cells(ops.product_daily_metrics(read_table(spark, data_dir, "purchases")))
 
 

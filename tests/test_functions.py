@@ -64,3 +64,22 @@ def test_key_time_weekday_and_seconds(spark):
                      whole_seconds_between(F.col("a"), F.col("b")).alias("s")).collect()
     assert [(r.k, r.w, r.s) for r in rows] == [("2026-08-03T09:05:07", 1, 59),
                                                ("2026-08-09T23:59:59.120000", 7, 0)]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d", "e"])),
+                                              max_size=8)), min_size=1, max_size=40))
+def test_position_pairs_match_brute_force(spark, baskets):
+    from collections import Counter
+    from shopwise.functions.pairs import position_pairs
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(baskets)], "id int, items array<string>")
+    got = Counter((r.product_1, r.product_2) for r in
+                  df.select(F.inline(position_pairs(F.col("items")))).collect())
+    want = Counter()
+    for b in baskets:
+        vals = [x for x in (b or []) if x is not None]
+        for i in range(len(vals)):
+            for j in range(i + 1, len(vals)):
+                if vals[i] != vals[j]:
+                    want[(min(vals[i], vals[j]), max(vals[i], vals[j]))] += 1
+    assert got == want

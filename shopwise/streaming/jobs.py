@@ -41,10 +41,21 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
 
 
 def distinct_by(df: DataFrame, key: str, ts: str, lateness: str | None) -> DataFrame:
-    """Drop repeated records of ``key`` across the stream."""
+    """Drop repeated records of ``key`` across the stream.  With a lateness
+    bound the watermarked event-time column ``EVENT`` stays on the rows, so
+    later windows reuse the same watermark."""
     if lateness is None:
         return df.dropDuplicates([key])
-    return with_event_time(df, ts, lateness).dropDuplicatesWithinWatermark([key]).drop(EVENT)
+    return with_event_time(df, ts, lateness).dropDuplicatesWithinWatermark([key])
+
+
+def hour_start(ts: str, lateness: str | None):
+    """Start of the one-hour window of ``ts`` as a zone-less time.  With a
+    lateness bound the window is taken on the watermarked event time, so the
+    state of windows older than the watermark is dropped."""
+    if lateness is None:
+        return F.window(ts, "1 hour").start
+    return F.window(EVENT, "1 hour").start.cast("timestamp_ntz")
 
 
 def with_event_time(df: DataFrame, ts: str, lateness: str) -> DataFrame:
@@ -109,7 +120,7 @@ def stream_product_daily_metrics(spark: SparkSession, data_dir: str, root: str |
 def stream_hourly_revenue_into(spark, source: str, root: str, lateness: str | None = DEFAULT_LATENESS,
                                max_files: int = 1) -> DataFrame:
     orders = distinct_order_stream(spark, source, lateness, max_files)
-    per_buyer = (orders.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "user_id")
+    per_buyer = (orders.groupBy(hour_start("timestamp", lateness).alias("window_start"), "user_id")
                  .agg(F.count("*").alias("orders"), F.sum(cents("total")).cast(MONEY).alias("net")))
     table = KeyedDeltaTable(spark, f"{root}/table", ["window_start", "user_id"])
     run_to_end(per_buyer, table, f"{root}/_checkpoint")
@@ -129,6 +140,8 @@ def stream_validate_purchases_into(spark, source: str, root: str, products: Data
                                    sessions: DataFrame, lateness: str | None = DEFAULT_LATENESS,
                                    max_files: int = 1) -> DataFrame:
     orders = distinct_order_stream(spark, source, lateness, max_files)
+    if lateness is not None:
+        orders = orders.drop(EVENT)
     quarantine = AppendOnlyTable(spark, f"{root}/quarantine")
     clean = AppendOnlyTable(spark, f"{root}/clean")
     problems_log = AppendOnlyTable(spark, f"{root}/problems")
@@ -170,7 +183,7 @@ def stream_product_views_into(spark, source: str, root: str, lateness: str | Non
                               max_files: int = 1) -> DataFrame:
     hits = distinct_hit_stream(spark, source, lateness, max_files).where(
         (F.col("page_type") == "product_detail") & F.col("product_id").isNotNull())
-    per_session = (hits.groupBy("product_id", F.window("ts", "1 hour").start.alias("window_start"),
+    per_session = (hits.groupBy("product_id", hour_start("ts", lateness).alias("window_start"),
                                 "session_id")
                    .agg(F.count("*").alias("views"),
                         F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units")))

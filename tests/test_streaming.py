@@ -106,3 +106,15 @@ def test_long_running_stream_can_be_started_and_stopped(spark, odd_dir):
     want = duckdb_views(odd_dir).sql(
         "SELECT session_id, COUNT(*) AS hits FROM (SELECT DISTINCT ON (hit_id) * FROM page_hits) GROUP BY 1")
     assert_same(table.current().select("session_id", "hits"), want)
+
+
+@pytest.mark.parametrize("run,table,sql", [
+    (jobs.stream_hourly_revenue_into, "purchases", jobs.STREAM_HOURLY_REVENUE_SQL),
+    (jobs.stream_product_views_into, "page_hits", jobs.STREAM_PRODUCT_VIEWS_SQL),
+    (jobs.stream_product_daily_metrics_into, "purchases", jobs.STREAM_PRODUCT_DAILY_METRICS_SQL),
+], ids=["hourly_revenue", "product_views", "product_daily_metrics"])
+def test_bounded_lateness_streams(spark, sf001, run, table, sql):
+    # sf0.01 files deliver records at most about four days late, within the bound
+    root = tempfile.mkdtemp(prefix="shopwise-bounded-")
+    got = run(spark, jobs.table_files(sf001, table), root, lateness="7 days")
+    assert_same(got, duckdb_views(sf001).sql(sql))

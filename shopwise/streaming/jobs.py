@@ -204,24 +204,36 @@ def stream_product_views(spark: SparkSession, data_dir: str, root: str | None =
 
 def stream_assemble_sessions_into(spark, source: str, root: str, lateness: str | None = DEFAULT_LATENESS,
                                   max_files: int = 1) -> DataFrame:
+    """Sessions from the hit stream, kept as mergeable pieces: first and last
+    hit (by ts, then hit_id), page count, products seen on detail pages and
+    cart units.  Without a lateness bound there is one piece per session;
+    with one, pieces are per session and day of the watermarked event time,
+    so state of days older than the watermark is dropped, and the final read
+    folds each session's pieces together."""
     hits = distinct_hit_stream(spark, source, lateness, max_files)
-    order = F.struct("ts", "hit_id")
+    piece = (F.window(EVENT, "1 day").start.cast("timestamp_ntz") if lateness is not None
+             else F.lit(None).cast("timestamp_ntz"))
     detail = F.when(F.col("page_type") == "product_detail", F.col("product_id"))
-    sessions = hits.groupBy("session_id").agg(
-        F.min_by("user_id", order).alias("user_id"),
-        F.min("ts").alias("start_time"), F.max("ts").alias("end_time"),
+    pieces = hits.groupBy("session_id", piece.alias("_piece")).agg(
+        F.min(F.struct("ts", "hit_id", "page_type", "user_id")).alias("_first"),
+        F.max(F.struct("ts", "hit_id", "page_type")).alias("_last"),
         F.count("*").alias("page_count"),
         F.collect_set(detail).alias("_products"),
-        F.min_by("page_type", order).alias("entry_page"),
-        F.max_by("page_type", order).alias("exit_page"),
         F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units"))
-    table = KeyedDeltaTable(spark, f"{root}/table", ["session_id"])
-    run_to_end(sessions, table, f"{root}/_checkpoint")
-    return table.current().select(
-        "session_id", "user_id", "start_time", "end_time",
-        whole_seconds_between(F.col("start_time"), F.col("end_time")).alias("duration_seconds"),
+    table = KeyedDeltaTable(spark, f"{root}/table", ["session_id", "_piece"])
+    run_to_end(pieces, table, f"{root}/_checkpoint")
+    folded = table.current().groupBy("session_id").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.sum("page_count").cast("long").alias("page_count"),
+        F.array_distinct(F.flatten(F.collect_list("_products"))).alias("_products"),
+        F.sum("cart_units").cast("long").alias("cart_units"))
+    return folded.select(
+        "session_id", F.col("_first.user_id").alias("user_id"),
+        F.col("_first.ts").alias("start_time"), F.col("_last.ts").alias("end_time"),
+        whole_seconds_between(F.col("_first.ts"), F.col("_last.ts")).alias("duration_seconds"),
         "page_count", F.size("_products").cast("long").alias("product_views"),
-        "entry_page", "exit_page", "cart_units")
+        F.col("_first.page_type").alias("entry_page"), F.col("_last.page_type").alias("exit_page"),
+        "cart_units")
 
 
 def stream_assemble_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -112,7 +112,8 @@ def test_long_running_stream_can_be_started_and_stopped(spark, odd_dir):
     (jobs.stream_hourly_revenue_into, "purchases", jobs.STREAM_HOURLY_REVENUE_SQL),
     (jobs.stream_product_views_into, "page_hits", jobs.STREAM_PRODUCT_VIEWS_SQL),
     (jobs.stream_product_daily_metrics_into, "purchases", jobs.STREAM_PRODUCT_DAILY_METRICS_SQL),
-], ids=["hourly_revenue", "product_views", "product_daily_metrics"])
+    (jobs.stream_assemble_sessions_into, "page_hits", jobs.STREAM_ASSEMBLE_SESSIONS_SQL),
+], ids=["hourly_revenue", "product_views", "product_daily_metrics", "assemble_sessions"])
 def test_bounded_lateness_streams(spark, sf001, run, table, sql):
     # sf0.01 files deliver records at most about four days late, within the bound
     root = tempfile.mkdtemp(prefix="shopwise-bounded-")

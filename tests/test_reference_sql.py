@@ -81,7 +81,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("data", ["sf0.01", "odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, job, sql, data):
     import os

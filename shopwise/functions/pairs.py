@@ -3,45 +3,55 @@
 A basket (an order's lines or a session's viewed products) is already one row,
 so every unordered pair of positions can be produced in place with higher-order
 functions.  The only shuffle left is the final count per pair.
+
+The basket is sorted once into its own column before the pairs are built:
+inside a lambda, a reference to an outer expression (rather than a column) is
+evaluated again on every call, which would make each basket quadratic in
+sorting work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SORTED = "_sorted_basket"
+
 
-def position_pairs(values: Column, left: str = "product_1", right: str = "product_2") -> Column:
-    """Array of ``struct(left, right)`` with ``left < right`` for every pair of
-    positions ``i < j`` whose values differ.
+def sorted_values(values: Column) -> Column:
+    """The basket's non-null values in ascending order."""
+    return F.array_sort(F.filter(values, lambda x: x.isNotNull()))
 
+
+def pairs_of_sorted(s: Column, left: str = "product_1", right: str = "product_2") -> Column:
+    """Array of ``struct(left, right)`` for every pair of positions ``i < j`` of
+    the sorted array column ``s`` whose values differ (so ``left < right``).
     Equal values never pair with each other; a value repeated on two positions
-    pairs twice with every other value.  Null elements are dropped first.
-    """
-    s = F.array_sort(F.filter(values, lambda x: x.isNotNull()))
+    pairs twice with every other value."""
     n = F.size(s)
     pairs = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: F.transform(
-            F.slice(s, i + 1, F.greatest(n - i, F.lit(1))),
-            lambda b: F.struct(F.element_at(s, i).alias(left), b.alias(right)))))
-    pairs = F.filter(pairs, lambda p: p[left] < p[right])
-    return F.when(n >= 2, pairs).otherwise(
-        F.array().cast(f"array<struct<{left}:string,{right}:string>>"))
-
-
-def weighted_pairs(values: Column, left: str, right: str, weight: str) -> Column:
-    """Pairs of distinct ``key`` entries of an array of ``struct(key, n)``
-    (keys unique), each carrying ``n_left * n_right``."""
-    s = F.array_sort(values)
+        s, lambda x, i: F.transform(F.slice(s, i + 2, F.greatest(n - i - 1, F.lit(1))),
+                                    lambda y: F.struct(x.alias(left), y.alias(right)))))
+    return F.filter(pairs, lambda p: p[left] < p[right])
+
+
+def explode_pairs(baskets: DataFrame, column: str, left: str = "product_1",
+                  right: str = "product_2") -> DataFrame:
+    """One row per pair of positions with different values in each basket of
+    ``column`` (nulls dropped), as columns ``left`` < ``right``."""
+    sorted_df = baskets.select(sorted_values(F.col(column)).alias(SORTED))
+    return sorted_df.select(F.inline(pairs_of_sorted(F.col(SORTED), left, right)))
+
+
+def explode_weighted_pairs(baskets: DataFrame, column: str, left: str, right: str,
+                           weight: str) -> DataFrame:
+    """For baskets of ``struct(key, n)`` with unique keys: one row per pair of
+    entries with ``left`` < ``right`` carrying ``n_left * n_right``."""
+    sorted_df = baskets.select(F.array_sort(F.col(column)).alias(SORTED))
+    s = F.col(SORTED)
     n = F.size(s)
     pairs = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: F.transform(
-            F.slice(s, i + 1, F.greatest(n - i, F.lit(1))),
-            lambda b: F.struct(
-                F.element_at(s, i)["key"].alias(left), b["key"].alias(right),
-                (F.element_at(s, i)["n"] * b["n"]).alias(weight)))))
-    pairs = F.filter(pairs, lambda p: p[left] < p[right])
-    return F.when(n >= 2, pairs).otherwise(
-        F.array().cast(f"array<struct<{left}:string,{right}:string,{weight}:bigint>>"))
+        s, lambda x, i: F.transform(F.slice(s, i + 2, F.greatest(n - i - 1, F.lit(1))),
+                                    lambda y: F.struct(x["key"].alias(left), y["key"].alias(right),
+                                                       (x["n"] * y["n"]).alias(weight)))))
+    return sorted_df.select(F.inline(F.filter(pairs, lambda p: p[left] < p[right])))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from shopwise.functions.pairs import position_pairs, weighted_pairs
+from shopwise.functions.pairs import explode_pairs, explode_weighted_pairs
 from shopwise.operators.dimensions import product_categories
 from shopwise.operators.orders import order_lines, order_products
 
@@ -27,8 +27,7 @@ VIEW_VS_BUY_SCHEMA = StructType([
 
 
 def _count_pairs(baskets: DataFrame, values: str, out: str) -> DataFrame:
-    return (baskets.select(F.inline(position_pairs(F.col(values))))
-            .groupBy(*PAIR_KEYS).agg(F.count("*").alias(out)))
+    return explode_pairs(baskets, values).groupBy(*PAIR_KEYS).agg(F.count("*").alias(out))
 
 
 def co_purchase(purchases: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def category_co_purchase(purchases: DataFrame, products: DataFrame) -> DataFrame
                     .agg(F.sum("n").cast("long").alias("n")))
     baskets = (per_category.groupBy("transaction_id")
                .agg(F.collect_list(F.struct(F.col("category_id").alias("key"), "n")).alias("cats")))
-    pairs = baskets.select(F.inline(weighted_pairs(F.col("cats"), "category_1", "category_2", "w")))
+    pairs = explode_weighted_pairs(baskets, "cats", "category_1", "category_2", "w")
     return (pairs.groupBy("category_1", "category_2")
             .agg(F.count("*").alias("orders_together"), F.sum("w").cast("long").alias("line_pairs")))
 

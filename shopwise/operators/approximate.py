@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopwise.functions.pairs import position_pairs
+from shopwise.functions.pairs import explode_pairs
 from shopwise.operators.affinity import PAIR_KEYS, session_views
 from shopwise.operators.clickstream import distinct_hits
 from shopwise.operators.dimensions import user_countries
@@ -100,7 +100,7 @@ def approx_co_view(sessions: DataFrame, min_count: int = 100) -> DataFrame:
                 .where(F.col("n") >= min_count).select("product_id"))
     baskets = (items.join(frequent, "product_id")
                .groupBy("session_id").agg(F.collect_list("product_id").alias("products")))
-    return (baskets.select(F.inline(position_pairs(F.col("products"))))
+    return (explode_pairs(baskets, "products")
             .groupBy(*PAIR_KEYS).agg(F.count("*").alias("est_viewed_together"))
             .where(F.col("est_viewed_together") >= min_count))
 
@@ -122,6 +122,5 @@ def sampled_co_view(spark: SparkSession, sessions: DataFrame, fraction_pct: int
     the same on every run)."""
     views = session_views(sessions)
     sample = smallest_ids_sample(spark, views, "session_id", fraction_pct)
-    return (views.join(sample, "session_id")
-            .select(F.inline(position_pairs(F.col("viewed_products"))))
+    return (explode_pairs(views.join(sample, "session_id"), "viewed_products")
             .groupBy(*PAIR_KEYS).agg(F.count("*").alias("times_viewed_together")))

@@ -219,12 +219,11 @@ def category_page_views(sessions: DataFrame, categories: DataFrame) -> DataFrame
 def transition_edges(sessions: DataFrame) -> DataFrame:
     """One row per page-to-page step of each distinct session, with ``entry``
     before the first page and ``exit`` after the last."""
-    seqs = sessions.select("session_id", _page_types().alias("types")).distinct()
-    path = F.concat(F.array(F.lit("entry")), F.col("types"), F.array(F.lit("exit")))
-    steps = F.transform(F.sequence(F.lit(1), F.size(path) - 1),
-                        lambda i: F.struct(F.element_at(path, i).alias("from_page"),
-                                           F.element_at(path, i + 1).alias("to_page")))
-    return seqs.select(F.inline(steps))
+    seqs = sessions.select("session_id", F.col("page_views.page_type").alias("types")).distinct()
+    paths = seqs.select(F.concat(F.array(F.lit("entry")), F.col("types"), F.array(F.lit("exit"))).alias("p"))
+    n = F.size("p")
+    steps = F.arrays_zip(F.slice("p", 1, n - 1).alias("from_page"), F.slice("p", 2, n - 1).alias("to_page"))
+    return paths.select(F.inline(steps))
 
 
 def page_transitions(sessions: DataFrame) -> DataFrame:

@@ -71,10 +71,9 @@ def test_key_time_weekday_and_seconds(spark):
                                               max_size=8)), min_size=1, max_size=40))
 def test_position_pairs_match_brute_force(spark, baskets):
     from collections import Counter
-    from shopwise.functions.pairs import position_pairs
+    from shopwise.functions.pairs import explode_pairs
     df = spark.createDataFrame([(i, b) for i, b in enumerate(baskets)], "id int, items array<string>")
-    got = Counter((r.product_1, r.product_2) for r in
-                  df.select(F.inline(position_pairs(F.col("items")))).collect())
+    got = Counter((r.product_1, r.product_2) for r in explode_pairs(df, "items").collect())
     want = Counter()
     for b in baskets:
         vals = [x for x in (b or []) if x is not None]

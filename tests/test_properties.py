@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from shopwise.functions.pairs import position_pairs
+from shopwise.functions.pairs import explode_pairs
 from shopwise.operators import affinity, serving
 from shopwise.operators.ordered import numbered, previous_in_key, running_total
 from shopwise.plans import nightly, quality
@@ -25,8 +25,7 @@ def test_in_array_pairs_equal_self_join(spark):
     baskets = [("a", ["p1", "p2", "p3"]), ("b", ["p2", "p2", "p1"]), ("c", ["p1"]),
                ("d", []), ("e", None), ("f", ["p3", None, "p1", "p3"]), ("g", ["p1", "p1"])]
     df = spark.createDataFrame(baskets, "id string, items array<string>")
-    fast = (df.select(F.inline(position_pairs(F.col("items"))))
-            .groupBy("product_1", "product_2").count())
+    fast = explode_pairs(df, "items").groupBy("product_1", "product_2").count()
     lines = df.select("id", F.posexplode("items").alias("pos", "p")).where("p IS NOT NULL")
     a, b = lines.alias("a"), lines.alias("b")
     slow = (a.join(b, (F.col("a.id") == F.col("b.id")) & (F.col("a.p") < F.col("b.p")))

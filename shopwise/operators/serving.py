@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shopwise.functions.keys import daily_row_key, key_entity, key_time_text, session_row_key
 from shopwise.functions.money import MONEY
-from shopwise.operators.clickstream import session_summary
 from shopwise.operators.orders import order_lines
 
 USER_SESSION_COLUMNS = ["row_key", "user_id", "start_time", "session_id", "duration", "conversion",
@@ -53,14 +52,20 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
 def user_sessions(sessions: DataFrame) -> DataFrame:
     """The keyed per-user session table: signed-in sessions keyed by user and
     start time; sessions colliding on a key resolve to the greatest session id."""
-    s = session_summary(sessions).where(F.col("user_id").isNotNull())
+    s = sessions.where(F.col("user_id").isNotNull())
     rows = s.select(
         session_row_key(F.col("user_id"), F.col("start_time")).alias("row_key"),
         "user_id", "start_time", "session_id",
         F.col("duration_seconds").alias("duration"),
         F.col("conversion_status").alias("conversion"),
-        "referrer", "device_type", "os", "browser",
-        F.col("viewed_count").alias("viewed_products"), "page_count")
+        "referrer",
+        F.col("device_profile.type").alias("device_type"),
+        F.col("device_profile.os").alias("os"),
+        F.col("device_profile.browser").alias("browser"),
+        F.size("viewed_products").cast("int").alias("viewed_products"),
+        F.size("page_views").cast("int").alias("page_count"))
+    # one shuffle on the row key serves both the copy removal and the per-key pick
+    rows = rows.repartition("row_key").distinct()
     return latest_per_key(rows, ["row_key"], [F.desc("session_id")])
 
 

@@ -118,7 +118,9 @@ def build_carts(page_hits: DataFrame) -> DataFrame:
 
 
 def _page_types(col="page_views"):
-    return F.transform(F.col(col), lambda p: p["page_type"])
+    """The page types of a session in stored order; selecting the nested field
+    lets the Parquet reader skip the other page-view fields."""
+    return F.col(f"{col}.page_type")
 
 
 def has_page(types, *names):

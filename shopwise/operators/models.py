@@ -23,7 +23,7 @@ def session_features(sessions: DataFrame, purchases: DataFrame, users: DataFrame
     from (device, referrer) and the user's history before it started (earlier
     sessions, conversions and orders, account age).  ``label`` is 1 when the
     session was recorded as converted."""
-    types = F.transform("page_views", lambda p: p["page_type"])
+    types = F.col("page_views.page_type")
     cart = F.map_values("cart_contents")
     s = sessions.select(
         "session_id", "user_id", "start_time", "duration_seconds",

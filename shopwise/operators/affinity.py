@@ -98,8 +98,10 @@ def category_co_purchase(purchases: DataFrame, products: DataFrame) -> DataFrame
     category, then counted per (order, category); each order then pairs its
     categories in place with weight n1 x n2 (the number of line pairs).
     """
-    per_product = (order_lines(purchases).groupBy("transaction_id", "product_id")
-                   .agg(F.count("*").alias("n")))
+    # every per-order step below keeps the order-id partitioning of this one shuffle
+    lines = (order_lines(purchases, distinct=False).select("transaction_id", "line_no", "product_id")
+             .repartition("transaction_id").distinct())
+    per_product = lines.groupBy("transaction_id", "product_id").agg(F.count("*").alias("n"))
     per_category = (per_product.join(product_categories(products), "product_id")
                     .groupBy("transaction_id", "category_id")
                     .agg(F.sum("n").cast("long").alias("n")))

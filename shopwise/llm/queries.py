@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwise.llm import bpe, chat, language, packing, personal, quality, topk, urls
+from shopwise.llm import bpe, chat, language, neardup, packing, personal, quality, topk, urls
 from shopwise.llm.tables import read_table
 
 SITE_RULES = """
@@ -35,6 +35,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
                             tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near-identical documents, and whether it is the one that stays."""
+    return neardup.near_duplicates(spark, read_table(spark, data_dir, "documents", "doc_id", "text"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector, by integer inner product."""
     vectors = topk.whole_vectors(read_table(spark, data_dir, "embeddings", "vec_id", "embedding"))

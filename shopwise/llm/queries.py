@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwise.llm import bpe, chat, language, neardup, packing, personal, quality, topk, urls
+from shopwise.llm import bpe, chat, language, neardup, packing, personal, quality, repeats, topk, urls
 from shopwise.llm.tables import read_table
 
 SITE_RULES = """
@@ -46,6 +46,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.top_k(spark, vectors, F.col("key") % 50 == 0, k=5)
 
 
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of 100 bytes that stand earlier are removed, as a digest."""
+    left = repeats.remove_repeats(spark, read_table(spark, data_dir, "documents", "doc_id", "text"), digest=True)
+    return left.withColumnRenamed("kept", "kept_sha256")
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every crawled page by site rules, and by the rules on its other addresses."""
     pages = read_table(spark, data_dir, "pages", "page_id", "url", "html")

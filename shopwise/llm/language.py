@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopwise.llm.tables import text_slices
 
@@ -163,24 +164,25 @@ def _pooled(model: Model, data: np.ndarray, bounds: np.ndarray, at_once: int = 2
     return sums / np.maximum(sizes, 1)[:, None]
 
 
-def predict(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, lang_pred, score) for every row: the language whose probability, averaged over all
-    bytes of the whole text, is highest, and that probability.
+def predict(docs: DataFrame, model: Model, returned: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+    """(``returned`` columns, lang_pred, score) for every row: the language whose probability,
+    averaged over all bytes of the whole text, is highest, and that probability.
 
     A text that is null or without letters, or any text when the model knows no language, is
     ``und`` with score 0.  Ties go to the alphabetically first language; repeated rows get equal
     answers; an empty table gives no rows."""
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_slices(batches, "body"):
-            lettered = rows.column(2).to_numpy(zero_copy_only=False)
+            lettered = rows.column(1).to_numpy(zero_copy_only=False)
             names, scores = np.full(len(rows), UNKNOWN, object), np.zeros(len(rows))
             if model.languages:
                 chances = _pooled(model, data, bounds)
                 names[lettered] = np.array(model.languages, object)[chances.argmax(axis=1)][lettered]
                 scores[lettered] = np.minimum(chances.max(axis=1), 1)[lettered]
-            yield pa.record_batch([rows.column(0), pa.array(names, pa.string()), pa.array(scores)],
-                                  [key, "lang_pred", "score"])
+            yield pa.record_batch([*rows.columns[2:], pa.array(names, pa.string()), pa.array(scores)],
+                                  [*returned, "lang_pred", "score"])
 
     lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return (docs.select(F.col(key), F.col(text).alias("body"), lettered.alias("lettered"))
-            .mapInArrow(label, f"`{key}` {docs.schema[key].dataType.simpleString()}, lang_pred string, score double"))
+    schema = StructType([docs.schema[c] for c in returned]).add("lang_pred", "string").add("score", "double")
+    return (docs.select(F.col(text).alias("body"), lettered.alias("lettered"), *(F.col(c) for c in returned))
+            .toDF("body", "lettered", *(f"_{i}" for i in range(len(returned)))).mapInArrow(label, schema))

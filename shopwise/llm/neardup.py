@@ -155,11 +155,12 @@ def document_sketches(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text",
                     percent: int = 85) -> DataFrame:
-    """(key, n_shingles, component_id, kept) for every row of ``docs``.
+    """(key, n_shingles, component_id, kept, content, stays) for every row of ``docs``.
 
     Documents are linked if their sets of five-word shingles have at least ``percent`` hundredths
     of their union in common.  ``component_id`` is the smallest key that links lead to, and
-    ``kept`` marks the document with that key.
+    ``kept`` marks the document with that key.  ``content`` is the text's ``xxhash64``; with it, ``stays`` marks
+    one text of each group also where keys are null or shared by different texts.
 
     Documents with equal sets are one from the start.  Sets that share a band of their sketches
     are compared by estimated similarity, which joins likely neighbours into families; in each
@@ -204,11 +205,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
     members = families.select("group", "set_key", "n_shingles", "registers").join(sets, "set_key")
     linked = connected_components(spark, _links_in_groups(members, percent, confirm=True))
 
-    found = classes.select("set_key", "first_key").join(linked, F.col("set_key") == F.col("node"), "left").select(
-        "set_key", "first_key", F.coalesce("component", "set_key").alias("component"))
-    smallest = found.groupBy("component").agg(F.min("first_key").alias("component_id"))
-    answers = found.join(smallest, "component").select("set_key", "component_id")
+    found = classes.select("set_key", "first_key", "example").join(linked, F.col("set_key") == F.col("node"), "left")
+    found = found.withColumn("component", F.coalesce("component", "set_key"))
+    smallest = found.groupBy("component").agg(F.min("first_key").alias("component_id"), F.min("example").alias("chosen"))
+    answers = found.join(smallest, "component").select("set_key", "component_id", "chosen")
+    blank = F.col("n_shingles") == 0
     return (sketches.join(answers, "set_key", "left")
             .select(F.col("doc_key").alias(key), "n_shingles",
-                    F.when(F.col("n_shingles") == 0, F.col("doc_key")).otherwise(F.col("component_id")).alias("component_id"))
-            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))
+                    F.when(blank, F.col("doc_key")).otherwise(F.col("component_id")).alias("component_id"), "content",
+                    (blank | F.struct("doc_key", "content").eqNullSafe(F.col("chosen"))).alias("stays"))
+            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))
+            .select(key, "n_shingles", "component_id", "kept", "content", "stays"))

@@ -63,7 +63,7 @@ def known_forms(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def find_personal_data(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text",
                        rounds: int = 3, least_seeds: int = 10, confidence: float = 0.9) -> DataFrame:
-    """(key, content, base, found) for every row: spans (start, end, kind, words) in each whole text.
+    """(row, content, base, found) for every row, itself in ``row``: spans (start, end, kind, words) in each whole text.
 
     ``base`` has the identifiers of known form.  They seed a search for others: the two words
     before an identifier are a pattern, and patterns and the words with digits that follow them
@@ -98,9 +98,10 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, key: str = "doc_id"
     trusted = _scores(links).where((F.col("sure") >= least_seeds) & (F.col("mean") >= confidence)).select("pattern")
     found = (seen.where("not seed").join(trusted, "pattern").groupBy("key", "content")
              .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.lit(FOUND).alias("kind"), "words"))).alias("found")))
-    base = known_forms(named, "body").drop("body")
-    return (base.join(found, base[key].eqNullSafe(found["key"]) & (base["content"] == found["content"]), "left")
-            .select(base[key], base["content"], "base", F.coalesce("found", F.expr(f"cast(array() as {SPAN})")).alias("found")))
+    base = known_forms(docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("content"), F.col(text).alias("body")), "body")
+    same = F.col(f"row.{key}").eqNullSafe(found["key"]) & (base["content"] == found["content"])
+    return (base.join(found, same, "left")
+            .select("row", base["content"], "base", F.coalesce("found", F.expr(f"cast(array() as {SPAN})")).alias("found")))
 
 
 def _scores(links: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal.find_personal_data(spark, read_table(spark, data_dir, "documents", "doc_id", "text"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     both = F.array_sort(F.concat("base", "found"))
-    return found.select("doc_id", *map(count, personal.FORMS),
+    return found.select("row.doc_id", *map(count, personal.FORMS),
                         F.sha2(personal.span_list(F.col("base")), 256).alias("base_sha256"),
                         F.when(F.size("found") == 0, personal.span_list(F.col("base")))
                         .otherwise(personal.span_list(both)).alias("spans"))

@@ -132,12 +132,12 @@ def _removed(size: int, starts: np.ndarray, counts: np.ndarray, length: int) ->
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text",
                    length: int = 100, digest: bool = False) -> DataFrame:
-    """(key, n_bytes, n_removed, n_spans, kept) for every row: its UTF-8 bytes without those that
+    """(key, n_bytes, n_removed, n_spans, kept, checksum) for every row: its UTF-8 bytes without those that
     belong to a string of ``length`` bytes which also starts earlier.
 
     Earlier means in a document of smaller key, or further ahead in the same one; strings are
     judged on the input as it is and never reach over the end of a document.  ``kept`` has the
-    remaining bytes, or with ``digest`` their SHA-256 in lowercase hex.
+    remaining bytes, or with ``digest`` their SHA-256 in lowercase hex; ``checksum`` is the input text's CRC-32.
 
     Strings meet by their anchor, the smallest hash of ANCHOR bytes in them.  Where all bytes
     around an anchor recur as they are, all but the first place go.  The places that differ, at the
@@ -239,7 +239,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
 
     last = (waiting.join(later, F.col("id").eqNullSafe(F.col("i")) & (F.col("tag") == F.col("t")), "left")
             .select("id", "tag", "body", "marks", "more").mapInArrow(finish, settled))
-    return (first.where("body is null").select(last.columns).unionAll(last).drop("tag").withColumnRenamed("id", key))
+    return (first.where("body is null").select(last.columns).unionAll(last)
+            .select(F.col("id").alias(key), "n_bytes", "n_removed", "n_spans", "kept", F.col("tag").alias("checksum")))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:

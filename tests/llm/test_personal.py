@@ -3,6 +3,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopwise.llm import queries
 from shopwise.llm.personal import find_personal_data, redacted
@@ -43,7 +44,7 @@ def test_random_and_odd_texts(spark):
     rows += [(900, "1" * 20_000), (901, "1 " * 5_000), (902, "a@b.c_x@d.e 1.2.3.4.5.6.7.8 4111-1111 1111 1111 +1 (415) 555-0100")]
     got = find_personal_data(spark, documents(spark, rows)).collect()
     text = lambda spans: ",".join(f"{s.kind}:{s.start}:{s.end}" for s in spans)
-    assert sorted((str(r.doc_id), text(r.base)) for r in got) == sorted((str(i), base_spans(t)) for i, t in rows)
+    assert sorted((str(r.row.doc_id), text(r.base)) for r in got) == sorted((str(i), base_spans(t)) for i, t in rows)
     assert find_personal_data(spark, documents(spark, rows).limit(0)).count() == 0
 
 
@@ -51,9 +52,8 @@ def test_contexts_of_known_identifiers_reveal_others(spark):
     # made-up sentences: "reach me at" stands before addresses, "chapter number" before plain numbers
     rows = [(i, f"Please reach me at user{i}@mail.example or read chapter number {i}.") for i in range(40)]
     rows += [(100, "Now reach me at @user77, please, and see chapter number 12."), (101, "Turn 7 pages.")]
-    found = {r.doc_id: r for r in find_personal_data(spark, documents(spark, rows)).collect()}
+    found = {r.row.doc_id: r for r in find_personal_data(spark, documents(spark, rows)).collect()}
     assert {i: [s.words for s in r.found] for i, r in found.items() if r.found} == {100: ["@user77"]}
-    frame = find_personal_data(spark, documents(spark, rows)).where("doc_id = 100").crossJoin(
-        documents(spark, rows).where("doc_id = 100").select("text"))
-    assert frame.select(redacted(frame["text"], frame["found"])).first()[0] == (
+    frame = find_personal_data(spark, documents(spark, rows)).where("row.doc_id = 100")
+    assert frame.select(redacted(F.col("row.text"), F.col("found"))).first()[0] == (
         "Now reach me at [FOUND], please, and see chapter number 12.")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +17,10 @@ from tokenizers import Tokenizer
 
 from shopwise.llm.tables import stored
 
-#: White space and the word after it.  The byte-level vocabulary splits texts at such places, so
-#: a unit's ids don't depend on its neighbours and can be remembered.
-UNIT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-MEMO_ENTRIES = 1_000_000
+#: Words whose ids a worker remembers.
+MEMO_ENTRIES = 1_600_000
+#: White space around a space: only there may ids depend on what stands beyond a single space.
+WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
 
 PIECE = "`{}` {}, piece int, start long, length long, ids binary"
 
@@ -30,17 +32,21 @@ def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return tokenizer, {}
 
 
-def _encode(path: str, texts: list[str]) -> list[bytes]:
-    """Each text's ids as little-endian unsigned 32-bit integers."""
+def encode_all(path: str, texts: list[str]) -> list[bytes]:
+    """Each text's ids as little-endian unsigned 32-bit integers.
+
+    A byte-level vocabulary never joins a space to what stands before it, so each word is encoded
+    once, with its space, and remembered.  Texts with wider gaps are encoded as they are."""
     tokenizer, known = _tokenizer(path)
-    units = [UNIT.findall(t) for t in texts]
-    new = list({u for own in units for u in own if u not in known})
-    if len(known) + len(new) > MEMO_ENTRIES:
+    words = [None if WIDE_GAP.search(t) else t.split(" ") for t in texts]
+    starts = [w.pop(0) if w else t for w, t in zip(words, texts)]
+    if len(known) > MEMO_ENTRIES:
         known.clear()
-        new = list({u for own in units for u in own})
-    for unit, coded in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-        known[unit] = np.array(coded.ids, "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, own)) for own in units]
+    new = list(set(chain.from_iterable(filter(None, words))).difference(known))
+    coded = tokenizer.encode_batch_fast([*(f" {w}" for w in new), *starts], add_special_tokens=False)
+    ids = [array("I", c.ids).tobytes() for c in coded]
+    known.update(zip(new, ids))
+    return [start + b"".join(map(known.__getitem__, own or ())) for start, own in zip(ids[len(new):], words)]
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0,
@@ -53,10 +59,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: in
     empty, hence one piece that holds only ``end``; repeated rows each give their own pieces."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                keys, texts = batch.slice(at, 256).columns
+            for at in range(0, len(batch), 1024):
+                keys, texts = batch.slice(at, 1024).columns
                 rows: list[tuple[int, int, int, int, bytes]] = []
-                for i, ids in enumerate(_encode(tokenizer, [t or "" for t in texts.to_pylist()])):
+                for i, ids in enumerate(encode_all(tokenizer, [t or "" for t in texts.to_pylist()])):
                     ids += end.to_bytes(4, "little")
                     n = len(ids) // 4
                     bounds = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]

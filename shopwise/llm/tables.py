@@ -11,14 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwise.session import new_output_dir
 
 SLICE_BYTES = 4 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to a fresh folder on shared storage and read it back.
 
-    Cuts the lineage, so a lost executor costs a re-read and not a recomputation."""
-    path = new_output_dir(spark, f"llm/{name}")
-    frame.write.parquet(path)
+    Cuts the lineage, so a lost executor costs a re-read and not a recomputation.  Shuffle files
+    of the write have no further use and are deleted with its end."""
+    path, before = new_output_dir(spark, f"llm/{name}"), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -26,10 +26,25 @@ PIECE = "`{}` {}, piece int, start long, length long, ids binary"
 
 
 @cache
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _tokenizer(path: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
+    """The tokenizer, the bytes in each of its tokens (which it writes as one letter each), and known words."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        sizes[i] = len(token)
+    return tokenizer, sizes, {}
+
+
+def _encode_words(tokenizer: Tokenizer, sizes: np.ndarray, words: list[str]) -> Iterator[bytes]:
+    """Ids of each word with a space before it; words go to the tokenizer in lines, which is faster."""
+    lines = [words[i:i + 200] for i in range(0, len(words), 200)]
+    for line, coded in zip(lines, tokenizer.encode_batch_fast([" " + " ".join(x) for x in lines], add_special_tokens=False)):
+        ids = np.array(coded.ids, "<u4")
+        ends = np.cumsum([len(w.encode()) + 1 for w in line])
+        cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends, "right")).tolist()
+        data = ids.tobytes()
+        yield from (data[a:b] for a, b in zip([0, *cuts], cuts))
 
 
 def encode_all(path: str, texts: list[str]) -> list[bytes]:
@@ -37,16 +52,20 @@ def encode_all(path: str, texts: list[str]) -> list[bytes]:
 
     A byte-level vocabulary never joins a space to what stands before it, so each word is encoded
     once, with its space, and remembered.  Texts with wider gaps are encoded as they are."""
-    tokenizer, known = _tokenizer(path)
+    tokenizer, sizes, known = _tokenizer(path)
     words = [None if WIDE_GAP.search(t) else t.split(" ") for t in texts]
     starts = [w.pop(0) if w else t for w, t in zip(words, texts)]
     if len(known) > MEMO_ENTRIES:
         known.clear()
     new = list(set(chain.from_iterable(filter(None, words))).difference(known))
-    coded = tokenizer.encode_batch_fast([*(f" {w}" for w in new), *starts], add_special_tokens=False)
+    # words with white space at an end would join their neighbours' in a line
+    plain = [w for w in new if w.strip() == w != ""]
+    known.update(zip(plain, _encode_words(tokenizer, sizes, plain)))
+    rest = [w for w in new if w not in known]
+    coded = tokenizer.encode_batch_fast([*(f" {w}" for w in rest), *starts], add_special_tokens=False)
     ids = [array("I", c.ids).tobytes() for c in coded]
-    known.update(zip(new, ids))
-    return [start + b"".join(map(known.__getitem__, own or ())) for start, own in zip(ids[len(new):], words)]
+    known.update(zip(rest, ids))
+    return [start + b"".join(map(known.__getitem__, own or ())) for start, own in zip(ids[len(rest):], words)]
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0,

@@ -15,8 +15,9 @@ from shopwise.llm.tables import stored, text_slices
 
 #: Bytes of an anchor: strings are brought together by the smallest hash of so many bytes in them.
 ANCHOR = 36
-#: Contexts compared in one go, in bytes, and the number from which an anchor's are dealt out by string.
-BLOCK_BYTES = 2 << 20
+#: Contexts compared in one go, in bytes (few enough for the processor's cache), and the number from
+#: which an anchor's are dealt out by string.
+BLOCK_BYTES = 256 << 10
 CROWD = 10_000
 _BYTES = np.random.default_rng(100).integers(0, 2**64, 256, np.uint64)
 SEPARATOR = 256
@@ -92,12 +93,19 @@ def common_prefix_breaks(text: np.ndarray, order: np.ndarray, length: int) -> np
     breaks = np.r_[True, symbols[1:] != symbols[:-1]]
     open_ = np.flatnonzero(~breaks)
     low, high = np.minimum(forward[open_ - 1], forward[open_]), np.maximum(forward[open_ - 1], forward[open_])
+    near = high == low + 1  # most extensions are neighbours again: one break can part them
+    parted_by = np.zeros(len(text), np.int64)
+    parted_by[high[near]] = open_[near]
+    open_, low, high = open_[~near], low[~near], high[~near]
+    new = np.flatnonzero(breaks)
     for _ in range(1, length):
         passed = np.cumsum(breaks, dtype=np.int32)
         found = passed[high] > passed[low]
-        if not found.any():
+        new = np.concatenate([parted_by[new], open_[found]])
+        new = new[~breaks[new]]
+        if not len(new):
             break
-        breaks[open_[found]] = True
+        breaks[new] = True
         open_, low, high = open_[~found], low[~found], high[~found]
     return breaks
 
@@ -168,8 +176,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
            .withColumn("differ", (F.min("covered").over(same_anchor) != F.max("covered").over(same_anchor)) | F.col("again"))
            .where("places > 1 or again").withColumn("nr", F.dense_rank().over(same_bytes))
            .where("nr > 1 or differ").drop("covered", "again").distinct())
-    marks = met.groupBy("id", "tag").agg(F.collect_list(F.struct(
-        "start", "n", (F.col("nr") == 1).alias("open"), "anchor", (F.col("places") > CROWD).alias("crowded"))).alias("marks"))
+    marks = stored(spark, met.groupBy("id", "tag").agg(F.collect_list(F.struct(
+        "start", "n", (F.col("nr") == 1).alias("open"), "anchor", (F.col("places") > CROWD).alias("crowded"))).alias("marks")), "marks")
 
     settled = f"id {kind}, tag long, n_bytes long, n_removed long, n_spans long, kept {'string' if digest else 'binary'}"
 

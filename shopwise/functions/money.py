@@ -30,7 +30,8 @@ def mean_half_up(total: Column, n: Column) -> Column:
     """``total / n`` rounded half-up to cents, computed in whole cents so no
     intermediate rounding can create a false tie."""
     c = (total * 100).cast("long")
-    q = F.floor((F.abs(c) * 2 + n) / (n * 2))
+    doubled = F.abs(c) * 2 + n
+    q = ((doubled - doubled % (n * 2)) / (n * 2)).cast("long")  # a whole number, so the division is exact
     return (F.signum(c) * q).cast("decimal(20,0)").__truediv__(F.lit(100)).cast(MONEY)
 
 

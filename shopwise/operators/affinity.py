@@ -147,13 +147,17 @@ def abandoned_cart_value(sessions: DataFrame) -> DataFrame:
                  money_sum(F.col("quantity").cast("decimal(10,0)") * F.col("price")).alias("value")))
 
 
+# Values are written and read as they are: white space stays, quotes are doubled.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def read_pair_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported pair table back with its declared schema."""
-    return (spark.read.schema(VIEW_VS_BUY_SCHEMA).option("header", True)
-            .option("mode", "FAILFAST").csv(path))
+    return (spark.read.schema(VIEW_VS_BUY_SCHEMA).options(**CSV_OPTIONS)
+            .option("multiLine", True).option("mode", "FAILFAST").csv(path))
 
 
 def write_pair_csv(pairs: DataFrame, path: str) -> None:
     """Export the whole pair table as CSV files with a header row, written in
     parallel by the tasks (nothing is collected)."""
-    pairs.write.mode("errorifexists").option("header", True).csv(path)
+    pairs.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwise.functions.money import cents
-from shopwise.operators.dimensions import bounded_broadcast, category_names
+from shopwise.operators.dimensions import category_names
 from shopwise.operators.orders import order_lines
 from shopwise.operators.ordered import running_total
 
@@ -64,7 +64,7 @@ def available_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Active products with stock, with their category name when it exists."""
     avail = (products.where(F.col("is_active") & (F.col("current_stock") > 0))
              .select("product_id", "name", "current_stock", "category_id").distinct())
-    return (avail.join(bounded_broadcast(category_names(categories)), "category_id", "left")
+    return (avail.join(category_names(categories), "category_id", "left")
             .select("product_id", "name", "current_stock", "category_id", "category_name"))
 
 

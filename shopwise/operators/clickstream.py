@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopwise.functions.dates import iso_weekday, micros_between, whole_seconds_between
 from shopwise.functions.money import cents
-from shopwise.operators.dimensions import bounded_broadcast, category_names
+from shopwise.operators.dimensions import category_names
 
 CHECKOUT_PAGES = ("checkout", "confirmation")
 
@@ -213,15 +213,15 @@ def category_page_views(sessions: DataFrame, categories: DataFrame) -> DataFrame
         F.count_if(F.col("page_type") == "category_listing").cast("long").alias("listing_views"),
         F.count_distinct("session_id").alias("sessions"),
         F.sum("view_duration").cast("long").alias("view_seconds"))
-    return (per_cat.join(bounded_broadcast(category_names(categories)), "category_id", "left")
+    return (per_cat.join(category_names(categories), "category_id", "left")
             .select("category_id", "category_name", "detail_views", "listing_views",
                     "sessions", "view_seconds"))
 
 
 def transition_edges(sessions: DataFrame) -> DataFrame:
     """One row per page-to-page step of each distinct session, with ``entry``
-    before the first page and ``exit`` after the last."""
-    seqs = sessions.select("session_id", F.col("page_views.page_type").alias("types")).distinct()
+    before the first page and ``exit`` after the last.  A session without pages has none."""
+    seqs = sessions.where(F.size("page_views") > 0).select("session_id", F.col("page_views.page_type").alias("types")).distinct()
     paths = seqs.select(F.concat(F.array(F.lit("entry")), F.col("types"), F.array(F.lit("exit"))).alias("p"))
     n = F.size("p")
     steps = F.arrays_zip(F.slice("p", 1, n - 1).alias("from_page"), F.slice("p", 2, n - 1).alias("to_page"))

@@ -5,17 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The category dimension is a short fixed list (tens of rows); broadcasting it
-# is only done after checking that it is below this many rows.
-SMALL_DIMENSION_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows; otherwise
-    leave the join strategy to the optimizer (sort-merge with skew handling)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def product_categories(products: DataFrame) -> DataFrame:
     """Distinct (product_id, category_id)."""

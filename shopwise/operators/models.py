@@ -125,15 +125,17 @@ def demand_forecast(daily: DataFrame, origin=None, window_days: int = 28, horizo
     Level = the product's mean daily units over the last ``window_days`` days
     (days without sales count as zero).  It is scaled by a day-of-week factor
     measured over all products in the same window (seven numbers), so the
-    forecast keeps the weekly pattern.  Products without sales in the window
-    forecast zero.
+    forecast keeps the weekly pattern.  Every product sold up to ``origin`` has
+    a forecast; it is zero without sales in the window.
     """
     if origin is None:
         origin_col = F.lit(daily.agg(F.max("day")).first()[0])
     else:
         origin_col = F.lit(origin).cast("date")
     recent = daily.where((F.col("day") > F.date_sub(origin_col, window_days)) & (F.col("day") <= origin_col))
-    level = recent.groupBy("product_id").agg((F.sum("units") / F.lit(window_days)).alias("level"))
+    in_window = F.when(F.col("day") > F.date_sub(origin_col, window_days), F.col("units")).otherwise(0)
+    level = (daily.where(F.col("day") <= origin_col).groupBy("product_id")
+             .agg((F.sum(in_window) / F.lit(window_days)).alias("level")))
     per_weekday = (recent.groupBy(F.dayofweek("day").alias("dow")).agg(F.sum("units").alias("u"))
                    .withColumn("factor", F.col("u") * 7 / F.sum("u").over(Window.partitionBy())))
     days = level.select("product_id", "level", F.explode(F.sequence(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwise.functions.money import MONEY, cents, exact_mean_double, mean_half_up, money_sum
-from shopwise.operators.dimensions import (bounded_broadcast, category_names,
+from shopwise.operators.dimensions import (category_names,
                                            product_categories, user_countries)
 from shopwise.operators.orders import distinct_orders, order_lines
 
@@ -45,14 +45,15 @@ def category_revenue(purchases: DataFrame, products: DataFrame, categories: Data
                    .agg(F.sum("line_subtotal").alias("revenue"), F.count("*").alias("lines")))
     return (per_product
             .join(product_categories(products), "product_id")
-            .join(bounded_broadcast(category_names(categories)), "category_id")
+            .join(category_names(categories), "category_id")
             .groupBy("category_id", "category_name")
             .agg(money_sum("revenue").alias("total_revenue"),
                  F.sum("lines").cast("long").alias("total_orders")))
 
 
 def normalised_payment_method(c):
-    return F.lower(F.trim(c))
+    """Lower case, without white space of any kind around it."""
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def payment_summary(purchases: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def enriched_order_lines(purchases: DataFrame, products: DataFrame, categories:
     products or categories are kept with nulls."""
     return (order_lines(purchases)
             .join(product_categories(products), "product_id", "left")
-            .join(bounded_broadcast(category_names(categories)), "category_id", "left")
+            .join(category_names(categories), "category_id", "left")
             .select("transaction_id", "line_no", "user_id", "order_time", "product_id",
                     "quantity", "unit_price", "line_subtotal", "category_id", "category_name"))
 
@@ -148,7 +149,7 @@ def products_with_category(products: DataFrame, categories: DataFrame) -> DataFr
     nested = (categories.groupBy("category_id")
               .agg(F.collect_list(F.struct("name", "subcategories")).alias("matched")))
     joined = (products.select("product_id", "category_id").distinct()
-              .join(bounded_broadcast(nested), "category_id", "left")
+              .join(nested, "category_id", "left")
               .withColumn("matched", F.coalesce("matched", F.array())))
     first = F.try_element_at("matched", F.lit(1))
     return joined.select(

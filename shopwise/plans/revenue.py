@@ -109,7 +109,7 @@ GROUP BY 1, 2
 
 PAYMENT_SUMMARY_SQL = f"""
 WITH {DISTINCT_ORDERS_CTE}
-SELECT lower(trim(payment_method)) AS payment_method, COUNT(*) AS count,
+SELECT lower(regexp_replace(payment_method, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS payment_method, COUNT(*) AS count,
        CAST(SUM(CAST(total AS DECIMAL(18,2))) AS DOUBLE) / COUNT(*) AS avg_total
 FROM o GROUP BY 1
 """

@@ -52,28 +52,39 @@ def user_sessions_from_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.user_sessions_from_cells(user_session_cells(spark, data_dir))
 
 
-def user_history(spark: SparkSession, data_dir: str, user_id: str = DEFAULT_USER) -> DataFrame:
-    """One user's sessions from the stored keyed table, numbered oldest first."""
-    table = load_user_sessions(spark, data_dir)
+def user_history(spark: SparkSession, data_dir: str, user_id: str = DEFAULT_USER,
+                 table: DataFrame | None = None) -> DataFrame:
+    """One user's sessions, numbered oldest first: from the stored keyed ``table``, or else from
+    the user's raw sessions alone."""
+    if table is None:
+        table = ops.user_sessions(read_table(spark, data_dir, "sessions").where(F.col("user_id") == user_id))
     rows = table.where(F.col("user_id") == user_id)
     out = numbered(spark, rows, ["start_time", "row_key"])
     return out.select(F.col("seq").cast("int").alias("seq"), "row_key", "device_type", "os", "duration",
                       "conversion", "page_count")
 
 
-def product_history(spark: SparkSession, data_dir: str, product_id: str = DEFAULT_PRODUCT) -> DataFrame:
-    """One product's stored daily rows, numbered oldest day first."""
-    table = load_product_metrics(spark, data_dir)
-    rows = table.where(F.col("product_id") == product_id)
+def _product_rows(spark: SparkSession, data_dir: str, product_id: str, table: DataFrame | None) -> DataFrame:
+    """One product's daily rows: from the stored ``table``, or else from the orders that hold it."""
+    if table is None:
+        purchases = read_table(spark, data_dir, "purchases")
+        table = ops.product_daily_metrics(purchases.where(F.exists("items", lambda i: i["product_id"] == product_id)))
+    return table.where(F.col("product_id") == product_id)
+
+
+def product_history(spark: SparkSession, data_dir: str, product_id: str = DEFAULT_PRODUCT,
+                    table: DataFrame | None = None) -> DataFrame:
+    """One product's daily rows, numbered oldest day first (``table``: the stored product table)."""
+    rows = _product_rows(spark, data_dir, product_id, table)
     out = numbered(spark, rows, ["date"])
     return out.select(F.col("seq").cast("int").alias("seq"), "date", "units_sold", "revenue", "order_count")
 
 
-def product_summary(spark: SparkSession, data_dir: str, product_id: str = DEFAULT_PRODUCT) -> DataFrame:
-    """One product's stored daily rows re-aggregated into one row, zeros when
-    it never sold."""
-    table = load_product_metrics(spark, data_dir)
-    rows = table.where(F.col("product_id") == product_id)
+def product_summary(spark: SparkSession, data_dir: str, product_id: str = DEFAULT_PRODUCT,
+                    table: DataFrame | None = None) -> DataFrame:
+    """One product's daily rows re-aggregated into one row, zeros when it never
+    sold (``table``: the stored product table)."""
+    rows = _product_rows(spark, data_dir, product_id, table)
     zero = F.lit(0).cast("long")
     return rows.agg(
         F.lit(product_id).alias("product_id"),
@@ -83,10 +94,12 @@ def product_summary(spark: SparkSession, data_dir: str, product_id: str = DEFAUL
         F.coalesce(F.sum("order_count"), zero).cast("long").alias("total_orders"))
 
 
-def session_key_scan(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Rows of the stored keyed session table whose key starts with ``prefix``,
-    numbered in key order."""
-    table = load_user_sessions(spark, data_dir)
+def session_key_scan(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX,
+                     table: DataFrame | None = None) -> DataFrame:
+    """Keyed session rows whose key starts with ``prefix``, numbered in key order: from the stored
+    ``table``, or else from the raw sessions that have such a key."""
+    if table is None:
+        table = ops.user_sessions(read_table(spark, data_dir, "sessions"))
     out = numbered(spark, ops.key_prefix_scan(table, prefix), ["row_key"])
     return out.select(F.col("seq").cast("int").alias("seq"), "row_key", "session_id", "duration", "conversion")
 

@@ -4,8 +4,8 @@ WITH orders AS (
   SELECT DISTINCT transaction_id, payment_method, total FROM purchases
 )
 SELECT 'payment' AS report,
-       lower(trim(payment_method)) AS group_value,
+       lower(regexp_replace(payment_method, '^\\s+|\\s+$', '')) AS group_value,
        COUNT(*) AS orders,
        CAST(SUM(CAST(total AS DECIMAL(18,2))) AS DOUBLE) / COUNT(*) AS amount
 FROM orders
-GROUP BY lower(trim(payment_method))
+GROUP BY lower(regexp_replace(payment_method, '^\\s+|\\s+$', ''))

@@ -32,7 +32,7 @@ def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 SQL_REPORTS_SQL = """
 WITH o AS (SELECT DISTINCT ON (transaction_id) * FROM purchases),
 u AS (SELECT DISTINCT user_id, upper(trim(geo_data.country)) AS country FROM users)
-SELECT 'payment' AS report, lower(trim(payment_method)) AS group_value, COUNT(*) AS orders,
+SELECT 'payment' AS report, lower(regexp_replace(payment_method, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS group_value, COUNT(*) AS orders,
        CAST(SUM(CAST(total AS DECIMAL(18,2))) AS DOUBLE) / COUNT(*) AS amount
 FROM o GROUP BY 2
 UNION ALL

@@ -65,25 +65,3 @@ def output_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, never shared with another run."""
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
-
-
-# Target bytes per task for scans and shuffles: large enough to amortise task
-# start-up, small enough to sort and aggregate in executor memory without spill.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 100_000
-
-
-def tune_for_input(spark: SparkSession, input_bytes: int,
-                   target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Size scan splits and the initial shuffle partition count for an input
-    of ``input_bytes``: one shuffle partition per ``target_bytes`` of input,
-    between 200 and ``MAX_SHUFFLE_PARTITIONS`` (jobs prune columns and
-    aggregate map-side, so shuffles are smaller than their input).  Adaptive
-    execution then coalesces small partitions and splits skewed ones at run
-    time.  Returns the shuffle partition count."""
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(200, int(input_bytes // target_bytes)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_bytes))
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes // 2))
-    return partitions

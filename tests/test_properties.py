@@ -255,20 +255,6 @@ def test_order_totals_reproduce_recorded_totals(spark, sf001):
     assert (r.subtotal, r.discount, r.total) == (Decimal("18.05"), Decimal("1.81"), Decimal("16.24"))
 
 
-def test_tune_for_input_scales_partitions(spark):
-    from shopwise.session import tune_for_input
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        assert tune_for_input(spark, 100 * 1024 ** 4) == 100_000
-        assert tune_for_input(spark, 10 * 1024 ** 4) == 40_960
-        assert tune_for_input(spark, 1024 ** 3) == 200
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-
-
 def test_json_array_files_read_one_row_per_element(spark):
     from shopwise.schemas import USERS
     from shopwise.sources.files import read_json_array_files

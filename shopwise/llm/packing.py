@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -17,8 +18,9 @@ from tokenizers import Tokenizer
 
 from shopwise.llm.tables import stored
 
-#: Words whose ids a worker remembers.
-MEMO_ENTRIES = 1_600_000
+#: Words whose ids a worker remembers, about 200 bytes each.
+MEMO_ENTRIES = 800_000
+BATCH = 256
 #: White space around a space: only there may ids depend on what stands beyond a single space.
 WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
 
@@ -28,6 +30,7 @@ PIECE = "`{}` {}, piece int, start long, length long, ids binary"
 @cache
 def _tokenizer(path: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
     """The tokenizer, the bytes in each of its tokens (which it writes as one letter each), and known words."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and more threads hold more memory
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
@@ -78,8 +81,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: in
     empty, hence one piece that holds only ``end``; repeated rows each give their own pieces."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                keys, texts = batch.slice(at, 1024).columns
+            for at in range(0, len(batch), BATCH):
+                keys, texts = batch.slice(at, BATCH).columns
                 rows: list[tuple[int, int, int, int, bytes]] = []
                 for i, ids in enumerate(encode_all(tokenizer, [t or "" for t in texts.to_pylist()])):
                     ids += end.to_bytes(4, "little")

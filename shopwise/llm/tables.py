@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwise.session import new_output_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

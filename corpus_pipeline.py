@@ -31,9 +31,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that stand earlier; characters cut in two go as well."""
     left = repeats.remove_repeats(spark, docs).select(
-        F.col("doc_id").alias("id"), "checksum", F.expr("make_valid_utf8(cast(kept as string))").alias("left")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.crc32(F.coalesce("text", F.lit("")).cast("binary")) == F.col("checksum"))
-    return (docs.join(left, same).withColumn("text", F.col("left"))
+        F.col("doc_id").alias("id"), "checksum", F.expr("make_valid_utf8(cast(kept as string))").alias("left"))
+    # only the other columns are looked up, so the texts before the removal need not move again
+    rest = (docs.withColumn("_checksum", F.crc32(F.coalesce("text", F.lit("")).cast("binary"))).drop("text")
+            .dropDuplicates(["doc_id", "_checksum"]))
+    return (left.join(rest, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("_checksum") == F.col("checksum")))
+            .withColumn("text", F.col("left"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 

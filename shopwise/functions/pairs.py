@@ -1,13 +1,9 @@
 """Pairs of elements inside one array, without a self-join.
 
-A basket (an order's lines or a session's viewed products) is already one row,
-so every unordered pair of positions can be produced in place with higher-order
-functions.  The only shuffle left is the final count per pair.
-
-The basket is sorted once into its own column before the pairs are built:
-inside a lambda, a reference to an outer expression (rather than a column) is
-evaluated again on every call, which would make each basket quadratic in
-sorting work.
+A basket (an order's lines or a session's viewed products) is already one row.
+It is sorted, split into one row per element, and each element is paired with
+those after it, so no row ever holds more pairs than its basket has elements.
+The only shuffle left is the final count per pair.
 """
 
 from __future__ import annotations
@@ -23,35 +19,25 @@ def sorted_values(values: Column) -> Column:
     return F.array_sort(F.filter(values, lambda x: x.isNotNull()))
 
 
-def pairs_of_sorted(s: Column, left: str = "product_1", right: str = "product_2") -> Column:
-    """Array of ``struct(left, right)`` for every pair of positions ``i < j`` of
-    the sorted array column ``s`` whose values differ (so ``left < right``).
-    Equal values never pair with each other; a value repeated on two positions
-    pairs twice with every other value."""
-    n = F.size(s)
-    pairs = F.flatten(F.transform(
-        s, lambda x, i: F.transform(F.slice(s, i + 2, F.greatest(n - i - 1, F.lit(1))),
-                                    lambda y: F.struct(x.alias(left), y.alias(right)))))
-    return F.filter(pairs, lambda p: p[left] < p[right])
+def _position_pairs(baskets: DataFrame, values: Column) -> DataFrame:
+    """Columns ``a`` and ``b`` for every pair of positions of the sorted array ``values``, ``a`` first."""
+    elements = baskets.select(values.alias(SORTED)).select(SORTED, F.posexplode(SORTED).alias("pos", "a"))
+    return elements.select("a", F.explode(F.slice(SORTED, F.col("pos") + 2, F.size(SORTED))).alias("b"))
 
 
 def explode_pairs(baskets: DataFrame, column: str, left: str = "product_1",
                   right: str = "product_2") -> DataFrame:
     """One row per pair of positions with different values in each basket of
-    ``column`` (nulls dropped), as columns ``left`` < ``right``."""
-    sorted_df = baskets.select(sorted_values(F.col(column)).alias(SORTED))
-    return sorted_df.select(F.inline(pairs_of_sorted(F.col(SORTED), left, right)))
+    ``column`` (nulls dropped), as columns ``left`` < ``right``.  Equal values never pair with
+    each other; a value on two positions pairs twice with every other value."""
+    return (_position_pairs(baskets, sorted_values(F.col(column))).where(F.col("a") < F.col("b"))
+            .select(F.col("a").alias(left), F.col("b").alias(right)))
 
 
 def explode_weighted_pairs(baskets: DataFrame, column: str, left: str, right: str,
                            weight: str) -> DataFrame:
     """For baskets of ``struct(key, n)`` with unique keys: one row per pair of
     entries with ``left`` < ``right`` carrying ``n_left * n_right``."""
-    sorted_df = baskets.select(F.array_sort(F.col(column)).alias(SORTED))
-    s = F.col(SORTED)
-    n = F.size(s)
-    pairs = F.flatten(F.transform(
-        s, lambda x, i: F.transform(F.slice(s, i + 2, F.greatest(n - i - 1, F.lit(1))),
-                                    lambda y: F.struct(x["key"].alias(left), y["key"].alias(right),
-                                                       (x["n"] * y["n"]).alias(weight)))))
-    return sorted_df.select(F.inline(F.filter(pairs, lambda p: p[left] < p[right])))
+    return (_position_pairs(baskets, F.array_sort(F.col(column))).where(F.col("a.key") < F.col("b.key"))
+            .select(F.col("a.key").alias(left), F.col("b.key").alias(right),
+                    (F.col("a.n") * F.col("b.n")).alias(weight)))

@@ -8,7 +8,7 @@ size, as the definition requires; nothing is capped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -67,28 +67,29 @@ def conversion_curve(pairs: DataFrame) -> DataFrame:
                      "pct_ever_bought")))
 
 
-def top_pairs(co_purchased: DataFrame, co_viewed: DataFrame, viewed_vs_bought: DataFrame,
+def top_pairs(co_purchased: DataFrame, co_viewed: DataFrame,
               k_bought: int = 10, k_viewed: int = 10, k_vs: int = 20) -> DataFrame:
     """Three ranked lists: most bought together, most viewed together, and most
-    viewed together with their purchase counts."""
-    from pyspark.sql import Window
-
-    def ranked(df, name, by, k, viewed, bought):
+    viewed together with their purchase counts, which are looked up for those pairs alone."""
+    def ranked(df, name, by, k):
         order = [F.desc(by), F.asc("product_1"), F.asc("product_2")]
-        top = df.orderBy(*order).limit(k)
-        return top.select(
-            F.lit(name).alias("list"),
-            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-            *PAIR_KEYS,
-            (F.col(viewed) if viewed else F.lit(None)).cast("long").alias("viewed_count"),
-            (F.col(bought) if bought else F.lit(None)).cast("long").alias("bought_count"))
-
-    return (ranked(co_purchased, "bought", "times_bought_together", k_bought,
-                   None, "times_bought_together")
-            .unionByName(ranked(co_viewed, "viewed", "times_viewed_together", k_viewed,
-                                "times_viewed_together", None))
-            .unionByName(ranked(viewed_vs_bought, "viewed_vs_bought", "times_viewed_together", k_vs,
-                                "times_viewed_together", "times_bought_together")))
+        return df.orderBy(*order).limit(k).select(
+            F.lit(name).alias("list"), F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+            *PAIR_KEYS, F.col(by).alias("n"))
+
+    none = F.lit(None).cast("long")
+    bought = ranked(co_purchased, "bought", "times_bought_together", k_bought)
+    viewed = ranked(co_viewed, "viewed", "times_viewed_together", k_viewed)
+    compared = ranked(co_viewed, "viewed_vs_bought", "times_viewed_together", k_vs)
+    # at most k_vs pairs are sent to the purchase counts
+    purchases = co_purchased.join(F.broadcast(compared.select(*PAIR_KEYS)), PAIR_KEYS, "left_semi")
+    compared = compared.join(purchases, PAIR_KEYS, "left").select(
+        "list", "rank", *PAIR_KEYS, F.col("n").alias("viewed_count"),
+        F.coalesce("times_bought_together", F.lit(0)).cast("long").alias("bought_count"))
+    return (bought.select("list", "rank", *PAIR_KEYS, none.alias("viewed_count"), F.col("n").alias("bought_count"))
+            .unionByName(viewed.select("list", "rank", *PAIR_KEYS, F.col("n").alias("viewed_count"),
+                                       none.alias("bought_count")))
+            .unionByName(compared))
 
 
 def category_co_purchase(purchases: DataFrame, products: DataFrame) -> DataFrame:

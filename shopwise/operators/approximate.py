@@ -7,28 +7,22 @@ from pyspark.sql import functions as F
 
 from shopwise.functions.pairs import explode_pairs
 from shopwise.operators.affinity import PAIR_KEYS, session_views
-from shopwise.operators.clickstream import distinct_hits
 from shopwise.operators.dimensions import user_countries
 from shopwise.operators.ordered import numbered
 
-# HyperLogLog++ relative standard deviation for distinct buyers.
-BUYER_RSD = 0.01
 # Rank accuracy of the duration quantiles (relative rank error 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_country_buyers(purchases: DataFrame, users: DataFrame, rsd: float = BUYER_RSD) -> DataFrame:
-    """Exact orders and estimated distinct buyers per buyer country.  Orders
-    are rolled up per buyer first (a buyer with a huge share of the orders
-    becomes one row before the join); buyers per country are then counted
-    with HyperLogLog++ sketches merged across tasks rather than an exact
-    distinct aggregation."""
+def approx_country_buyers(purchases: DataFrame, users: DataFrame) -> DataFrame:
+    """Orders and buyers per buyer country.  Orders are rolled up per buyer before the join (a
+    buyer with a huge share of the orders becomes one row), so buyers are simply counted, which
+    is exact and cheaper than a sketch."""
     per_buyer = (purchases.select("transaction_id", "user_id").distinct()
                  .groupBy("user_id").agg(F.count("*").alias("n")))
     return (per_buyer.join(user_countries(users), "user_id")
             .groupBy("country")
-            .agg(F.sum("n").cast("long").alias("orders"),
-                 F.approx_count_distinct("user_id", rsd).alias("est_buyers")))
+            .agg(F.sum("n").cast("long").alias("orders"), F.count("*").alias("est_buyers")))
 
 
 def approx_duration_quantiles(sessions: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -42,85 +36,53 @@ def approx_duration_quantiles(sessions: DataFrame, accuracy: int = QUANTILE_ACCU
                     F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99")))
 
 
-# Counters per Misra-Gries summary: estimates are low by at most
-# views / (COUNTERS + 1), i.e. under 0.05% of all views.
-COUNTERS = 2000
-
-
-def misra_gries(counters: int, column: str):
-    """A ``mapInPandas`` function keeping a Misra-Gries summary of ``column``
-    over one partition in at most ``counters`` counters.  Each Arrow batch is
-    counted exactly and merged in; when the summary grows past ``counters``,
-    every counter drops by the (counters+1)-th largest value (the mergeable
-    form of the summary).  Emits (value, n) with n an underestimate by at most
-    rows / (counters + 1)."""
-    import pandas as pd
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            summary = summary.add(pdf[column].value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({column: summary.index.astype(str), "n": summary.to_numpy().astype("int64")})
-
-    return run
-
-
-def approx_top_viewed_products(page_hits: DataFrame, k: int = 20, counters: int = COUNTERS) -> DataFrame:
-    """The ``k`` most viewed products from the hit feed in one pass with
-    bounded memory: each task keeps a Misra-Gries summary of at most
-    ``counters`` products, and the summaries are summed per product.  Every
-    product with more than views / (counters + 1) views is kept, and each
-    estimate is low by at most views / (counters + 1)."""
-    views = (distinct_hits(page_hits)
-             .where((F.col("page_type") == "product_detail") & F.col("product_id").isNotNull())
-             .select("product_id"))
-    summaries = views.mapInPandas(misra_gries(counters, "product_id"), "product_id string, n long")
-    estimates = summaries.groupBy("product_id").agg(F.sum("n").alias("est_views"))
-    order = [F.desc("est_views"), F.asc("product_id")]
-    top = estimates.orderBy(*order).limit(k)
+# Products a summary tracks: estimates are off by at most 3.5 / TRACKED of all views.
+TRACKED = 10_000
+
+
+def approx_top_viewed_products(page_hits: DataFrame, k: int = 20, tracked: int = TRACKED) -> DataFrame:
+    """The ``k`` most viewed products from the hit feed in bounded memory: every task summarises
+    its views in at most about ``tracked`` counters, and the summaries are merged."""
+    views = (page_hits.where((F.col("page_type") == "product_detail") & F.col("product_id").isNotNull())
+             .select("hit_id", "product_id").distinct())
+    top = views.select(F.expr(f"approx_top_k(product_id, {k}, {tracked})").alias("top")).select(F.inline("top"))
+    order = [F.desc("count"), F.asc("item")]
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "product_id", "est_views")
+                      F.col("item").alias("product_id"), F.col("count").alias("est_views"))
+
+
+#: Buckets that pairs are first counted in: the list of frequent ones stays under 16 MB.
+PAIR_BUCKETS = 1 << 20
 
 
 def approx_co_view(sessions: DataFrame, min_count: int = 100) -> DataFrame:
-    """Co-view counts of the pairs viewed together in at least ``min_count``
-    sessions.
+    """Co-view counts of the pairs viewed together in at least ``min_count`` sessions.
 
-    A pair cannot reach ``min_count`` unless both products were viewed in at
-    least ``min_count`` sessions, so baskets are first cut down to such
-    products (a cheap per-product count), which removes most of the quadratic
-    pair generation.  The counts of the pairs kept are exact.
+    Pairs are first counted by a hash in a fixed number of buckets.  A pair cannot reach
+    ``min_count`` in a bucket that does not, so only pairs of the other buckets are shuffled
+    and counted one by one.  Those counts are exact.
     """
-    views = session_views(sessions)
-    items = views.select("session_id", F.explode("viewed_products").alias("product_id")).distinct()
-    frequent = (items.groupBy("product_id").agg(F.count("*").alias("n"))
-                .where(F.col("n") >= min_count).select("product_id"))
-    baskets = (items.join(frequent, "product_id")
-               .groupBy("session_id").agg(F.collect_list("product_id").alias("products")))
-    return (explode_pairs(baskets, "products")
+    bucket = F.pmod(F.hash(*PAIR_KEYS), F.lit(PAIR_BUCKETS)).alias("_bucket")
+    pairs = explode_pairs(session_views(sessions), "viewed_products").select("*", bucket)
+    frequent = pairs.groupBy("_bucket").count().where(F.col("count") >= min_count).select("_bucket")
+    return (pairs.join(F.broadcast(frequent), "_bucket", "left_semi")
             .groupBy(*PAIR_KEYS).agg(F.count("*").alias("est_viewed_together"))
             .where(F.col("est_viewed_together") >= min_count))
 
 
-def smallest_ids_sample(spark: SparkSession, ids: DataFrame, column: str, fraction_pct: int = 5) -> DataFrame:
-    """The ``fraction_pct`` percent smallest distinct ids (at least one), in
-    plain string order.  Ids are numbered with a distributed sort; only the
-    count of ids and per-partition counts reach the driver."""
-    distinct_ids = ids.select(column).distinct()
-    n = distinct_ids.count()
-    keep = max(1, n * fraction_pct // 100)
-    ranked = numbered(spark, distinct_ids, [column], name="_rank")
-    return ranked.where(F.col("_rank") <= keep).select(column)
+def smallest_ids_bound(spark: SparkSession, ids: DataFrame, column: str, fraction_pct: int = 5) -> str | None:
+    """The greatest of the ``fraction_pct`` percent smallest distinct ids (at least one), in plain
+    string order; null without ids.  Ids are numbered with a distributed sort."""
+    ranked = numbered(spark, ids.select(column).distinct(), [column], name="_rank")
+    keep = max(1, ranked.count() * fraction_pct // 100)
+    found = ranked.where(F.col("_rank") == keep).first()
+    return found and found[column]
 
 
 def sampled_co_view(spark: SparkSession, sessions: DataFrame, fraction_pct: int = 5) -> DataFrame:
     """Co-view counts within a fixed sample: the sessions whose ids are the
     smallest ``fraction_pct`` percent (ids are random, so this is uniform and
-    the same on every run)."""
-    views = session_views(sessions)
-    sample = smallest_ids_sample(spark, views, "session_id", fraction_pct)
-    return (explode_pairs(views.join(sample, "session_id"), "viewed_products")
+    the same on every run).  The scan reads only sessions up to the last such id."""
+    bound = smallest_ids_bound(spark, sessions, "session_id", fraction_pct)
+    return (explode_pairs(session_views(sessions.where(F.col("session_id") <= F.lit(bound))), "viewed_products")
             .groupBy(*PAIR_KEYS).agg(F.count("*").alias("times_viewed_together")))

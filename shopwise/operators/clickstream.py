@@ -17,80 +17,32 @@ from shopwise.operators.dimensions import category_names
 CHECKOUT_PAGES = ("checkout", "confirmation")
 
 
-def distinct_hits(page_hits: DataFrame) -> DataFrame:
-    return page_hits.distinct()
-
-
 def _hit_order():
     return F.struct("ts", "hit_id")
 
 
-PAGES_PER_LIST = 1000
-
-
-def session_page_lists(page_hits: DataFrame, per_list: int = PAGES_PER_LIST,
-                       long_sessions: DataFrame | None = None, any_long: bool = True) -> DataFrame:
-    """Each session's pages as ordered nested lists of at most ``per_list``
-    pages: one row per (session_id, part), part 0 first.
-
-    Sessions with at most ``per_list`` pages (nearly all) are collected
-    directly.  Longer ones get each page's position from a running count split
-    by hour and are cut into parts, so neither the numbering nor any list
-    needs a whole very long session in one task.  ``long_sessions`` (ids of
-    the longer sessions) can be passed when already known, and ``any_long``
-    False skips the cutting path altogether.
-    """
-    from shopwise.operators.ordered import running_total
-    hits = distinct_hits(page_hits)
-    page = F.struct("ts", "hit_id", "page_type", "product_id", "category_id", "cart_quantity", "price")
-
-    def collect(rows):
-        return rows.groupBy("session_id").agg(F.lit(0).cast("long").alias("part"),
-                                              F.array_sort(F.collect_list(page)).alias("pages"))
-
-    if not any_long:
-        return collect(hits)
-    if long_sessions is None:
-        long_sessions = (hits.groupBy("session_id").agg(F.count("*").alias("_n"))
-                         .where(F.col("_n") > per_list).select("session_id"))
-    short = collect(hits.join(long_sessions, "session_id", "left_anti"))
-    long = hits.join(long_sessions, "session_id").withColumn("_one", F.lit(1))
-    pos = running_total(long, "session_id", ["ts", "hit_id"], "_one", ts="ts", out="_pos", unit="hour")
-    cut = (pos.groupBy("session_id", ((F.col("_pos") - 1) / per_list).cast("long").alias("part"))
-           .agg(F.array_sort(F.collect_list(page)).alias("pages")))
-    return short.unionByName(cut)
-
-
-def assemble_sessions(page_hits: DataFrame, with_pages: bool = False) -> DataFrame:
+def assemble_sessions(page_hits: DataFrame) -> DataFrame:
     """One session record per session id from its hits: first user, start, end,
     whole-second duration, page count, distinct products seen on detail pages,
-    entry and exit page and units added to the cart (all map-side
-    aggregates).  ``with_pages`` adds the ordered list of pages; for sessions
-    longer than ``PAGES_PER_LIST`` pages use ``session_page_lists``."""
-    hits = distinct_hits(page_hits)
+    entry and exit page, units added to the cart, and the ordered list of pages.
+    One shuffle by session serves the copy removal and the assembly."""
+    page = ["ts", "hit_id", "page_type", "product_id", "category_id", "cart_quantity", "price"]
+    hits = page_hits.select("session_id", "user_id", *page).repartition("session_id").distinct()
     order = _hit_order()
-    aggs = [
+    detail = F.when(F.col("page_type") == "product_detail", F.col("product_id"))
+    s = hits.groupBy("session_id").agg(
         F.min_by("user_id", order).alias("user_id"),
         F.min("ts").alias("start_time"),
         F.max("ts").alias("end_time"),
         F.count("*").alias("page_count"),
-        F.count_distinct(F.when(F.col("page_type") == "product_detail", F.col("product_id"))).alias(
-            "product_views"),
+        F.size(F.collect_set(detail)).cast("long").alias("product_views"),
         F.min_by("page_type", order).alias("entry_page"),
         F.max_by("page_type", order).alias("exit_page"),
         F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units"),
-    ]
-    if with_pages:
-        aggs.append(F.array_sort(F.collect_list(F.struct(
-            "ts", "hit_id", "page_type", "product_id", "category_id", "cart_quantity", "price"))
-        ).alias("pages"))
-    s = hits.groupBy("session_id").agg(*aggs)
-    cols = ["session_id", "user_id", "start_time", "end_time",
-            whole_seconds_between(F.col("start_time"), F.col("end_time")).alias("duration_seconds"),
-            "page_count", "product_views", "entry_page", "exit_page", "cart_units"]
-    if with_pages:
-        cols.append("pages")
-    return s.select(*cols)
+        F.array_sort(F.collect_list(F.struct(*page))).alias("pages"))
+    return s.select("session_id", "user_id", "start_time", "end_time",
+                    whole_seconds_between(F.col("start_time"), F.col("end_time")).alias("duration_seconds"),
+                    "page_count", "product_views", "entry_page", "exit_page", "cart_units", "pages")
 
 
 def page_dwell(page_hits: DataFrame) -> DataFrame:
@@ -108,8 +60,8 @@ def page_dwell(page_hits: DataFrame) -> DataFrame:
 def build_carts(page_hits: DataFrame) -> DataFrame:
     """Cart per session rebuilt from add-to-cart hits: units per product, the
     price of the earliest add, and the number of adds."""
-    adds = distinct_hits(page_hits).where(
-        F.col("product_id").isNotNull() & F.col("cart_quantity").isNotNull())
+    adds = (page_hits.where(F.col("product_id").isNotNull() & F.col("cart_quantity").isNotNull())
+            .select("hit_id", "session_id", "product_id", "ts", "cart_quantity", "price").distinct())
     return (adds.groupBy("session_id", "product_id")
             .agg(F.sum("cart_quantity").cast("long").alias("quantity"),
                  cents(F.min_by("price", _hit_order())).alias("price"),
@@ -193,21 +145,12 @@ def daily_active_users(sessions: DataFrame) -> DataFrame:
                  _count_true("converted").alias("converted")))
 
 
-def session_pages(sessions: DataFrame) -> DataFrame:
-    """One row per page view of each distinct session, with its position."""
-    return (sessions.select("session_id", F.posexplode("page_views").alias("pos", "p"))
-            .select("session_id", "pos", F.col("p.page_type").alias("page_type"),
-                    F.col("p.product_id").alias("product_id"),
-                    F.col("p.category_id").alias("category_id"),
-                    F.col("p.view_duration").alias("view_duration"),
-                    F.col("p.timestamp").alias("ts"))
-            .distinct())
-
-
 def category_page_views(sessions: DataFrame, categories: DataFrame) -> DataFrame:
     """Detail and listing page views, distinct sessions and seconds viewed per
     category."""
-    pages = session_pages(sessions).where(F.col("category_id").isNotNull())
+    fields = ["category_id", "page_type", "view_duration"]
+    lists = sessions.select("session_id", *[F.col(f"page_views.{f}").alias(f) for f in fields]).distinct()
+    pages = lists.select("session_id", F.inline(F.arrays_zip(*fields))).where(F.col("category_id").isNotNull())
     per_cat = pages.groupBy("category_id").agg(
         F.count_if(F.col("page_type") == "product_detail").cast("long").alias("detail_views"),
         F.count_if(F.col("page_type") == "category_listing").cast("long").alias("listing_views"),
@@ -311,51 +254,54 @@ def user_activity_profile(users: DataFrame, sessions: DataFrame, purchases: Data
 VISIT_GAP_SECONDS = 30 * 60
 
 
-def user_visits(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """Visits of signed-in users: a visit starts at a user's first hit and
-    whenever the gap to the previous hit (by ts, then hit_id) exceeds
-    ``gap_seconds``; a gap of exactly ``gap_seconds`` continues the visit.
-
-    Previous hits and visit numbers come from the time-bucketed helpers, so a
-    user with a very large share of the hits is spread over many tasks.
-    """
-    from shopwise.operators.ordered import previous_in_key, running_total
-    h = hits.where(F.col("user_id").isNotNull()).select("hit_id", "user_id", "session_id", "ts")
-    h = previous_in_key(h, "user_id", ["ts", "hit_id"], ["ts"], ts="ts", distinct=True)
-    gap = micros_between(F.col("previous_ts"), F.col("ts"))
-    h = h.withColumn("_new", F.when(F.col("previous_ts").isNull() | (gap > gap_seconds * 1_000_000), 1)
-                     .otherwise(0))
-    h = running_total(h, "user_id", ["ts", "hit_id"], "_new", ts="ts", out="_visit")
-    return (h.groupBy("user_id", "_visit")
+def visit_pieces(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Signed-in users' hits folded into pieces of visits.
+
+    Hits of one user in one time slot as long as the gap always belong together, so a user has
+    at most one piece a slot, however many hits, and Spark folds them before it shuffles."""
+    return (hits.where(F.col("user_id").isNotNull())
+            .groupBy("user_id", F.window("ts", f"{gap_seconds} seconds").start.alias("_slot"))
             .agg(F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"),
-                 F.count("*").alias("hits"), F.count_distinct("session_id").alias("sessions"))
+                 F.count("*").alias("hits"), F.collect_set("session_id").alias("session_ids"))
+            .drop("_slot"))
+
+
+def merge_visits(pieces: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Join pieces of visits, or whole visits, no more than ``gap_seconds`` apart into one visit;
+    a gap of exactly ``gap_seconds`` continues it."""
+    in_time = (Window.partitionBy("user_id").orderBy("visit_start", "visit_end"))
+    ended = F.max("visit_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    apart = ended.isNull() | (micros_between(ended, F.col("visit_start")) > gap_seconds * 1_000_000)
+    return (pieces.withColumn("_new", apart.cast("int"))
+            .withColumn("_visit", F.sum("_new").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("user_id", "_visit")
+            .agg(F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
+                 F.sum("hits").cast("long").alias("hits"),
+                 F.array_distinct(F.flatten(F.collect_list("session_ids"))).alias("session_ids"))
             .drop("_visit"))
 
 
+def visit_summary(visits: DataFrame) -> DataFrame:
+    """Visits with the number of their sessions in place of the ids."""
+    return visits.select("user_id", "visit_start", "visit_end", "hits",
+                         F.size("session_ids").cast("long").alias("sessions"))
+
+
 def session_attribution(sessions: DataFrame, purchases: DataFrame) -> DataFrame:
     """Orders, revenue after discount, ordering sessions and buyers per traffic
     source and entry page of the session each order came from.  Orders placed
     outside a session, or naming an unknown session, are not attributed.
-    Orders are rolled up per session before the join, so the join runs at
-    session grain."""
+    Orders are rolled up per session and buyer before the join."""
     from shopwise.functions.money import money_sum
     from shopwise.operators.orders import distinct_orders
     per_session = (distinct_orders(purchases, "session_id", "user_id", "total")
                    .where(F.col("session_id").isNotNull())
-                   .groupBy("session_id")
-                   .agg(F.count("*").alias("orders"), F.sum(cents("total")).alias("net"),
-                        F.max("user_id").alias("buyer")))
+                   .groupBy("session_id", "user_id")
+                   .agg(F.count("*").alias("orders"), F.sum(cents("total")).alias("net")))
     origin = sessions.select("session_id", "referrer",
                              F.try_element_at("page_views", F.lit(1))["page_type"].alias("entry_page")
                              ).distinct()
     return (per_session.join(origin, "session_id")
             .groupBy("referrer", "entry_page")
             .agg(F.sum("orders").cast("long").alias("orders"), money_sum("net").alias("net"),
-                 F.count("*").alias("sessions"), F.count_distinct("buyer").alias("buyers")))
-
-
-def light_sessions(sessions: DataFrame) -> DataFrame:
-    """Sessions without their three collection columns (viewed products, page
-    views, cart); the structs stay.  Reading only these columns skips most of
-    the bytes of the table."""
-    return sessions.drop("viewed_products", "page_views", "cart_contents")
+                 F.count_distinct("session_id").alias("sessions"), F.count_distinct("user_id").alias("buyers")))

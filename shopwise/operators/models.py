@@ -95,13 +95,12 @@ def train_conversion_model(features: DataFrame):
     return Pipeline(stages=stages).fit(features)
 
 
-def session_conversion_model(sessions: DataFrame, purchases: DataFrame, users: DataFrame,
-                             test_pct: int = 20) -> DataFrame:
+def session_conversion_model(features: DataFrame, test_pct: int = 20) -> DataFrame:
     """Train on the sessions outside the held-out split and score the held-out
-    ones: session_id, converted (actual), p_convert and predicted."""
+    ones: session_id, converted (actual), p_convert and predicted.  ``features`` are read once
+    for every fitting stage, so they should be stored (see ``session_features``)."""
     from pyspark.ml.functions import vector_to_array
-    feats = session_features(sessions, purchases, users).withColumn(
-        "_test", held_out("session_id", test_pct))
+    feats = features.withColumn("_test", held_out("session_id", test_pct))
     model = train_conversion_model(feats.where(~F.col("_test")))
     scored = model.transform(feats.where(F.col("_test")))
     return scored.select("session_id", F.col("label").alias("converted"),

@@ -18,24 +18,25 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
-def time_bucket(ts: Column, unit: str = "day") -> Column:
+def time_bucket(ts: Column, unit: str = "hour") -> Column:
     """The bucket a timestamp falls in, as a sortable timestamp."""
     return F.date_trunc(unit, ts)
 
 
 def _bucketed(df: DataFrame, key: str, ts: str, unit: str, distinct: bool) -> DataFrame:
-    """Rows with their time bucket.  With ``distinct``, exact repeated rows
-    are dropped after a shuffle on (key, bucket), which the windows that
-    follow reuse, so de-duplication costs no extra exchange."""
-    rows = df.withColumn(BUCKET, time_bucket(F.col(ts), unit))
+    """Rows that have a key and a time, with their time bucket.  With ``distinct``, exact
+    repeated rows are dropped after a shuffle on (key, bucket), which the windows and the
+    per-bucket summary that follow reuse, so the rows move once."""
+    rows = (df.withColumn(BUCKET, time_bucket(F.col(ts), unit))
+            .where(F.col(key).isNotNull() & F.col(BUCKET).isNotNull()))
     return rows.repartition(key, BUCKET).distinct() if distinct else rows
 
 
 def previous_in_key(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
-                    ts: str, unit: str = "day", prefix: str = "previous_",
+                    ts: str, unit: str = "hour", prefix: str = "previous_",
                     reverse: bool = False, distinct: bool = False) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: the value on the row just
-    before this one within ``key``, ordered by ``order`` (whose first column is
+    before this one within ``key`` (rows without a key or time are left out), ordered by ``order`` (whose first column is
     the timestamp ``ts``); null on a key's first row.  With ``reverse`` the
     order is descending, which gives the value on the row just after.
     ``distinct`` drops exact repeated rows first."""
@@ -62,7 +63,7 @@ def previous_in_key(df: DataFrame, key: str, order: Sequence[str], carry: Sequen
 
 
 def running_total(df: DataFrame, key: str, order: Sequence[str], value: str, ts: str,
-                  out: str, unit: str = "day", key_attrs: DataFrame | None = None,
+                  out: str, unit: str = "hour", key_attrs: DataFrame | None = None,
                   distinct: bool = False) -> DataFrame:
     """Add ``out``: the sum of ``value`` over this and all earlier rows of
     ``key`` in ``order`` (first column the timestamp ``ts``).  Nulls in

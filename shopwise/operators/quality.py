@@ -3,10 +3,14 @@ record validation with quarantine."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from shopwise.functions.dates import whole_seconds_between
+
 TOLERANCE = 0.005
 
 
@@ -76,54 +80,51 @@ def leaf_fields(schema: StructType, prefix: str = "") -> list[tuple[str, str]]:
     return out
 
 
-def _ids_not_in(refs: DataFrame, ref_key: str, known: DataFrame, known_key: str) -> DataFrame:
-    """Distinct reference values absent from ``known``.  Distinct values are
-    taken first, so a hot value is one row before the anti-join."""
-    ids = refs.select(F.col(ref_key).alias("_id")).where(F.col("_id").isNotNull()).distinct()
-    return ids.join(known.select(F.col(known_key).alias("_id")).distinct(), "_id", "left_anti")
+def known_ids(products: DataFrame, users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every id that an order may name, as (problem, id): the problem is what a missing one is called."""
+    parts = [ids.select(F.lit(problem).alias("problem"), F.col(key).alias("id")) for ids, key, problem in (
+        (products, "product_id", "unknown_product"), (users, "user_id", "unknown_user"),
+        (sessions, "session_id", "unknown_session"))]
+    return reduce(DataFrame.unionByName, parts).where(F.col("id").isNotNull())
+
+
+def _with_unknown(records: DataFrame, key: str, named: Column, known: DataFrame) -> DataFrame:
+    """Add to ``problems`` those of the ids in ``named``, a list of (problem, id), that are not
+    ``known``.  Distinct ids are looked up, so a hot one is a single row there."""
+    refs = records.select(key, F.inline(named)).where(F.col("id").isNotNull())
+    unknown = refs.select("problem", "id").distinct().join(known, ["problem", "id"], "left_anti")
+    found = refs.join(unknown, ["problem", "id"]).groupBy(key).agg(F.collect_set("problem").alias("_unknown"))
+    return (records.join(found, key, "left")
+            .withColumn("problems", F.array_sort(F.concat("problems", F.coalesce("_unknown", F.array()))))
+            .drop("_unknown"))
+
+
+def _named(problem: str, key: Column) -> Column:
+    return F.struct(F.lit(problem).alias("problem"), key.alias("id"))
 
 
-def purchase_problems(purchases: DataFrame, products: DataFrame, users: DataFrame,
-                      sessions: DataFrame) -> DataFrame:
-    """One row per distinct order and problem: empty_items, line_mismatch,
-    subtotal_mismatch, total_mismatch, unknown_product, unknown_user,
-    unknown_session."""
-    orders = purchases.select("transaction_id", "user_id", "session_id", "items", "subtotal",
-                              "discount", "total")
+def check_purchases(orders: DataFrame, known: DataFrame) -> DataFrame:
+    """``orders`` with their ``problems``, a sorted list of: empty_items, line_mismatch,
+    subtotal_mismatch, total_mismatch, unknown_product, unknown_user, unknown_session
+    (``known``: see ``known_ids``)."""
     items = F.coalesce(F.col("items"), F.array())
     line_sum = F.aggregate(items, F.lit(0.0), lambda a, x: a + F.coalesce(x["subtotal"], F.lit(0.0)))
-    checks = orders.select(
-        "transaction_id",
-        F.array_compact(F.array(
-            F.when(F.size(items) == 0, F.lit("empty_items")),
-            F.when(F.coalesce(F.exists(items, lambda x: F.abs(
-                x["subtotal"] - x["quantity"] * x["unit_price"]) > TOLERANCE), F.lit(False)),
-                F.lit("line_mismatch")),
-            F.when(F.abs(F.col("subtotal") - line_sum) > TOLERANCE, F.lit("subtotal_mismatch")),
-            F.when(F.abs(F.col("total") - (F.col("subtotal") - F.col("discount"))) > TOLERANCE,
-                   F.lit("total_mismatch")),
-        )).alias("problems"))
-    local = checks.select("transaction_id", F.explode("problems").alias("problem"))
-
-    line_products = purchases.select("transaction_id",
-                                     F.explode("items.product_id").alias("product_id"))
-    bad_products = _ids_not_in(line_products, "product_id", products, "product_id")
-    unknown_product = (line_products.join(bad_products, line_products.product_id == bad_products._id)
-                       .select("transaction_id", F.lit("unknown_product").alias("problem")))
-    bad_users = _ids_not_in(orders, "user_id", users, "user_id")
-    unknown_user = (orders.join(bad_users, orders.user_id == bad_users._id)
-                    .select("transaction_id", F.lit("unknown_user").alias("problem")))
-    bad_sessions = _ids_not_in(orders, "session_id", sessions, "session_id")
-    unknown_session = (orders.join(bad_sessions, orders.session_id == bad_sessions._id)
-                       .select("transaction_id", F.lit("unknown_session").alias("problem")))
-    return (local.unionByName(unknown_product).unionByName(unknown_user)
-            .unionByName(unknown_session).distinct())
-
-
-def session_problems(sessions: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per distinct session and problem: duration_mismatch,
+    checked = orders.withColumn("problems", F.array_compact(F.array(
+        F.when(F.size(items) == 0, F.lit("empty_items")),
+        F.when(F.coalesce(F.exists(items, lambda x: F.abs(
+            x["subtotal"] - x["quantity"] * x["unit_price"]) > TOLERANCE), F.lit(False)),
+            F.lit("line_mismatch")),
+        F.when(F.abs(F.col("subtotal") - line_sum) > TOLERANCE, F.lit("subtotal_mismatch")),
+        F.when(F.abs(F.col("total") - (F.col("subtotal") - F.col("discount"))) > TOLERANCE,
+               F.lit("total_mismatch")))))
+    named = F.concat(F.transform(items, lambda x: _named("unknown_product", x["product_id"])),
+                     F.array(_named("unknown_user", F.col("user_id")), _named("unknown_session", F.col("session_id"))))
+    return _with_unknown(checked, "transaction_id", named, known)
+
+
+def check_sessions(sessions: DataFrame, users: DataFrame) -> DataFrame:
+    """``sessions`` with their ``problems``, a sorted list of: duration_mismatch,
     pages_mismatch, viewed_mismatch, status_mismatch, unknown_user."""
-    from shopwise.functions.dates import whole_seconds_between
     pv = F.coalesce(F.col("page_views"), F.array())
     types = F.transform(pv, lambda p: p["page_type"])
     detail_products = F.transform(
@@ -141,26 +142,16 @@ def session_problems(sessions: DataFrame, users: DataFrame) -> DataFrame:
                   | ((status == "converted") & ~checkout))
     page_secs = F.aggregate(pv, F.lit(0).cast("long"),
                             lambda a, p: a + F.coalesce(p["view_duration"].cast("long"), F.lit(0)))
-    checks = sessions.select(
-        "session_id",
-        F.array_compact(F.array(
-            F.when(F.col("duration_seconds") != whole_seconds_between(F.col("start_time"), F.col("end_time")),
-                   F.lit("duration_mismatch")),
-            F.when(page_secs != F.col("duration_seconds"), F.lit("pages_mismatch")),
-            F.when(as_set(F.col("viewed_products")) != as_set(detail_products), F.lit("viewed_mismatch")),
-            F.when(F.coalesce(status_bad, F.lit(False)), F.lit("status_mismatch")),
-        )).alias("problems"))
-    local = checks.select("session_id", F.explode("problems").alias("problem"))
-    s_users = sessions.select("session_id", "user_id")
-    bad_users = _ids_not_in(s_users, "user_id", users, "user_id")
-    unknown_user = (s_users.join(bad_users, s_users.user_id == bad_users._id)
-                    .select("session_id", F.lit("unknown_user").alias("problem")))
-    return local.unionByName(unknown_user).distinct()
-
-
-def split_by_problems(records: DataFrame, problems: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(failing records with their problem list, passing records)."""
-    per_key = problems.groupBy(key).agg(F.array_sort(F.collect_set("problem")).alias("problems"))
-    failing = records.join(per_key, key, "inner")
-    passing = records.join(per_key, key, "left_anti")
-    return failing, passing
+    checked = sessions.withColumn("problems", F.array_compact(F.array(
+        F.when(F.col("duration_seconds") != whole_seconds_between(F.col("start_time"), F.col("end_time")),
+               F.lit("duration_mismatch")),
+        F.when(page_secs != F.col("duration_seconds"), F.lit("pages_mismatch")),
+        F.when(as_set(F.col("viewed_products")) != as_set(detail_products), F.lit("viewed_mismatch")),
+        F.when(F.coalesce(status_bad, F.lit(False)), F.lit("status_mismatch")))))
+    known = users.select(F.lit("unknown_user").alias("problem"), F.col("user_id").alias("id"))
+    return _with_unknown(checked, "session_id", F.array(_named("unknown_user", F.col("user_id"))), known)
+
+
+def problem_rows(checked: DataFrame, key: str) -> DataFrame:
+    """One row per record key and problem."""
+    return checked.select(key, F.explode("problems").alias("problem")).distinct()

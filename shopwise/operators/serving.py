@@ -82,9 +82,9 @@ def product_daily_metrics(purchases: DataFrame) -> DataFrame:
 
 def upsert_by_key(current: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``updates`` replace rows of ``current`` with equal keys; other
-    current rows stay.  Applying the same updates twice gives the same table."""
+    current rows stay.  ``updates`` holds each key once.  Applying the same updates twice gives the same table."""
     if current is None:
-        return latest_per_key(updates.withColumn("_v", F.lit(1)), keys, [F.desc("_v")]).drop("_v")
+        return updates
     cols = updates.columns
     both = (current.select(*cols).withColumn("_v", F.lit(0))
             .unionByName(updates.withColumn("_v", F.lit(1))))
@@ -138,3 +138,26 @@ def key_prefix_scan(table: DataFrame, prefix: str) -> DataFrame:
     """Rows whose row key starts with ``prefix`` (case-sensitive; an empty
     prefix matches every row).  The filter is pushed to the Parquet reader."""
     return table.where(F.col("row_key").startswith(prefix))
+
+
+def latest_day_requests(purchases: DataFrame) -> DataFrame:
+    """Every buyer and every product of the orders placed on the latest day, once each, as (kind, id)."""
+    day = F.to_date("timestamp")
+    latest = purchases.where(day == F.lit(purchases.agg(F.max(day)).first()[0]))
+    users = latest.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"))
+    products = latest.select(F.lit("product").alias("kind"), F.explode("items.product_id").alias("id"))
+    return users.unionByName(products).where(F.col("id").isNotNull()).distinct()
+
+
+def stored_history(requests: DataFrame, sessions: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per request (kind, id): rows of exactly that id in the stored table of its kind, their first
+    and last row key, and the total of their duration (users) or units sold (products)."""
+    def answers(kind, table, key, amount):
+        asked = requests.where(F.col("kind") == kind).select(F.col("id").alias(key))
+        return (table.join(asked, key, "left_semi").groupBy(F.lit(kind).alias("kind"), F.col(key).alias("id"))
+                .agg(F.count("*").alias("rows_found"), F.min("row_key").alias("first_key"),
+                     F.max("row_key").alias("last_key"), F.sum(amount).cast("long").alias("total")))
+
+    found = answers("user", sessions, "user_id", "duration").unionByName(
+        answers("product", metrics, "product_id", "units_sold"))
+    return requests.join(found, ["kind", "id"], "left").fillna(0, ["rows_found", "total"])

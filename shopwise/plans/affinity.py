@@ -43,11 +43,8 @@ def conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    sessions = read_table(spark, data_dir, "sessions")
-    purchases = read_table(spark, data_dir, "purchases")
-    bought = ops.co_purchase(purchases)
-    viewed = ops.co_view(sessions)
-    return ops.top_pairs(bought, viewed, ops.view_vs_buy(sessions, purchases))
+    return ops.top_pairs(ops.co_purchase(read_table(spark, data_dir, "purchases")),
+                         ops.co_view(read_table(spark, data_dir, "sessions")))
 
 
 def category_co_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

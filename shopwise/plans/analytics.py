@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwise.operators import approximate, flow, models
+from shopwise.session import new_output_dir
 from shopwise.sources.tables import read_table
 
 
@@ -34,9 +35,11 @@ def page_flow_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.session_conversion_model(read_table(spark, data_dir, "sessions"),
-                                           read_table(spark, data_dir, "purchases"),
-                                           read_table(spark, data_dir, "users"))
+    """Store the session features, then train on most sessions and score the others."""
+    path = new_output_dir(spark, "session_features")
+    models.session_features(*[read_table(spark, data_dir, t) for t in ("sessions", "purchases", "users")]
+                            ).write.parquet(path)
+    return models.session_conversion_model(spark.read.parquet(path))
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

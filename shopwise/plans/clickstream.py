@@ -11,24 +11,14 @@ from shopwise.sources.tables import read_table
 
 
 def assemble_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Assemble sessions from the hit feed and store them: ``summary`` holds one
-    record per session partitioned by start day, ``pages`` the sessions' pages
-    as ordered nested lists (at most ``PAGES_PER_LIST`` pages per row) sorted
-    by session.  Returns the stored summary."""
-    hits = read_table(spark, data_dir, "page_hits")
+    """Assemble sessions from the hit feed and store one record each, with its ordered ``pages``,
+    partitioned by start day.  Returns the stored records without their pages."""
     path = out_dir or new_output_dir(spark, "assembled_sessions")
-    (ops.assemble_sessions(hits).withColumn("start_day", F.to_date("start_time"))
-     .repartitionByRange("start_day", "session_id")
+    (ops.assemble_sessions(read_table(spark, data_dir, "page_hits"))
+     .withColumn("start_day", F.to_date("start_time")).hint("rebalance", "start_day")
      .sortWithinPartitions("start_day", "session_id")
-     .write.mode("errorifexists").partitionBy("start_day").parquet(f"{path}/summary"))
-    summary = spark.read.parquet(f"{path}/summary")
-    long_ids = summary.where(F.col("page_count") > ops.PAGES_PER_LIST).select("session_id")
-    any_long = long_ids.limit(1).count() > 0
-    (ops.session_page_lists(hits, long_sessions=long_ids, any_long=any_long)
-     .repartitionByRange("session_id", "part")
-     .sortWithinPartitions("session_id", "part")
-     .write.mode("errorifexists").parquet(f"{path}/pages"))
-    return summary.drop("start_day")
+     .write.mode("errorifexists").partitionBy("start_day").parquet(path))
+    return spark.read.parquet(path).drop("start_day", "pages")
 
 
 def page_dwell(spark: SparkSession, data_dir: str) -> DataFrame:

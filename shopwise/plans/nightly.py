@@ -35,6 +35,16 @@ def _ingest(spark, raw_dir, out):
     return report
 
 
+REPORTS = [
+    revenue.product_revenue, revenue.top_products, revenue.category_revenue, revenue.payment_summary,
+    revenue.country_revenue, revenue.daily_revenue, revenue.basket_size_distribution, revenue.discount_summary,
+    revenue.sales_by_price_level,
+    customers.purchase_frequency, customers.frequency_segments, customers.segment_report, customers.cohort_sizes,
+    customers.cohort_spending, customers.cohort_retention, customers.customer_value,
+    customers.repeat_purchase_gaps, customers.user_activity_profile, customers.daily_active_users,
+]
+
+
 def default_steps() -> list[Step]:
     return [
         ("ingest_shop_files", _ingest),
@@ -43,18 +53,7 @@ def default_steps() -> list[Step]:
         ("load_product_metrics", lambda s, d, o: serving.load_product_metrics(s, d, out_dir=o)),
         ("order_lines", lambda s, d, o: revenue.order_lines(s, d, out_dir=o)),
         ("view_vs_buy", lambda s, d, o: affinity.read_pair_csv_export(s, d, o)),
-        ("product_revenue", _written(revenue.product_revenue)),
-        ("top_products", _written(revenue.top_products)),
-        ("category_revenue", _written(revenue.category_revenue)),
-        ("payment_summary", _written(revenue.payment_summary)),
-        ("country_revenue", _written(revenue.country_revenue)),
-        ("daily_revenue", _written(revenue.daily_revenue)),
-        ("purchase_frequency", _written(customers.purchase_frequency)),
-        ("frequency_segments", _written(customers.frequency_segments)),
-        ("cohort_sizes", _written(customers.cohort_sizes)),
-        ("cohort_spending", _written(customers.cohort_spending)),
-        ("customer_value", _written(customers.customer_value)),
-    ]
+    ] + [(report.__name__, _written(report)) for report in REPORTS]
 
 
 def run_refresh(spark: SparkSession, raw_dir: str, run_dir: str,
@@ -79,7 +78,7 @@ def run_refresh(spark: SparkSession, raw_dir: str, run_dir: str,
     return spark.createDataFrame(rows, "dataset string, row_count bigint")
 
 
-def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole refresh in a fresh run folder and report each produced
-    dataset with its row count."""
-    return run_refresh(spark, data_dir, new_output_dir(spark, "nightly"))
+def nightly_refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Run the whole refresh and report each produced dataset with its row count.  Naming the
+    ``run_dir`` of a stopped run continues it; by default a run has a fresh folder."""
+    return run_refresh(spark, data_dir, run_dir or new_output_dir(spark, "nightly"))

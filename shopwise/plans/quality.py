@@ -3,35 +3,58 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwise.operators import quality as ops
-from shopwise.operators.ordered import numbered
 from shopwise.schemas import SESSIONS, SHOP_TABLES
 from shopwise.session import new_output_dir
-from shopwise.sources.files import read_json_records, write_json_records
+from shopwise.sources.files import read_json_records, read_json_table, write_json_records
 from shopwise.sources.storage import CommitLog
-from shopwise.sources.tables import read_table, table_path
+from shopwise.sources.tables import read_complete_table, read_table, table_path
 
 KEY_CHECKS = [("products", "product_id"), ("users", "user_id"), ("sessions", "session_id"),
               ("purchases", "transaction_id"), ("page_hits", "hit_id")]
 
 
-def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Load the seven raw tables with their declared schemas, drop exact
+def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str, read=read_complete_table,
+                  names=tuple(SHOP_TABLES)) -> DataFrame:
+    """Load raw tables with their declared schemas, drop exact
     repeated rows, store one Parquet table per input under ``out_dir`` (as
-    ``<name>.parquet``) and report rows read and kept per table."""
+    ``<name>.parquet``) and report rows read and kept per table.  ``read`` opens a table of
+    ``data_dir``: Parquet by default, ``read_json_table`` for files of JSON arrays."""
     rows = []
-    for name in SHOP_TABLES:
-        raw = read_table(spark, data_dir, name)
+    for name in names:
+        raw = read(spark, data_dir, name)
         target = table_path(out_dir, name)
         ops.drop_exact_copies(raw).write.mode("errorifexists").parquet(target)
         rows.append((name, raw.count(), spark.read.parquet(target).count()))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_kept bigint")
 
 
+EXPORT_TABLES = {"categories": ("subcategories", None), "products": ("price_history", "creation_date"),
+                 "users": (None, "registration_date"), "sessions": ("page_views", "start_time"),
+                 "purchases": ("items", "timestamp")}
+
+
+def load_json_export(spark: SparkSession, json_dir: str, out_dir: str) -> DataFrame:
+    """Load the shop's original export, files of JSON arrays with any number of shards, into one
+    stored table each, every record kept.  Returns control totals of the stored tables: rows,
+    entries in the nested list, earliest and latest time."""
+    totals = []
+    for name, (nested, time) in EXPORT_TABLES.items():
+        read_json_table(spark, json_dir, name).write.mode("errorifexists").parquet(table_path(out_dir, name))
+        entries = F.lit(0) if nested is None else F.greatest(F.size(F.col(nested)), F.lit(0))
+        at = F.lit(None).cast("timestamp_ntz") if time is None else F.col(time)
+        totals.append(read_table(spark, out_dir, name).agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("row_count"),
+            F.coalesce(F.sum(entries), F.lit(0)).cast("long").alias("nested_count"),
+            F.min(at).alias("first_time"), F.max(at).alias("last_time")))
+    return reduce(DataFrame.unionByName, totals)
+
+
 def ingest_shop_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the seven raw tables into a fresh folder of stored tables (exact
     repeats dropped) and report rows read and kept per table."""
@@ -92,34 +115,31 @@ def assert_load_consistent(dups: DataFrame) -> None:
                          + ", ".join(f"{r.table_name} ({r.conflicting_keys})" for r in bad))
 
 
+def _store_checked(spark: SparkSession, checked: DataFrame, out: str, key: str) -> DataFrame:
+    """Write records without problems to ``outcome=clean`` and the others to ``outcome=quarantine``
+    under ``out``, in one pass; returns one row per quarantined record and problem."""
+    outcome = F.when(F.size("problems") > 0, "quarantine").otherwise("clean")
+    split = checked.withColumn("outcome", outcome)
+    split.write.mode("errorifexists").partitionBy("outcome").parquet(out)
+    stored = spark.read.schema(split.schema).parquet(out)
+    return ops.problem_rows(stored.where(F.col("outcome") == "quarantine"), key)
+
+
 def validate_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every distinct order; failing orders go to ``quarantine`` with their
-    problems, passing ones to ``clean``.  Returns one row per order and problem."""
-    purchases = read_table(spark, data_dir, "purchases")
-    problems = ops.purchase_problems(purchases, read_table(spark, data_dir, "products"),
-                                     read_table(spark, data_dir, "users"),
-                                     read_table(spark, data_dir, "sessions"))
-    out = out_dir or new_output_dir(spark, "validate_purchases")
-    problems.write.mode("errorifexists").parquet(f"{out}/problems")
-    stored = spark.read.parquet(f"{out}/problems")
-    failing, passing = ops.split_by_problems(ops.drop_exact_copies(purchases), stored, "transaction_id")
-    failing.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    passing.write.mode("errorifexists").parquet(f"{out}/clean")
-    return stored
+    """Check every distinct order; failing orders are stored in quarantine with their
+    problems, passing ones in the clean table.  Returns one row per order and problem."""
+    orders = ops.drop_exact_copies(read_table(spark, data_dir, "purchases").repartition("transaction_id"))
+    known = ops.known_ids(*[read_table(spark, data_dir, t) for t in ("products", "users", "sessions")])
+    return _store_checked(spark, ops.check_purchases(orders, known),
+                          out_dir or new_output_dir(spark, "validate_purchases"), "transaction_id")
 
 
 def validate_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every distinct session; inconsistent ones go to ``quarantine``,
-    the rest to ``clean``.  Returns one row per session and problem."""
-    sessions = read_table(spark, data_dir, "sessions")
-    problems = ops.session_problems(sessions, read_table(spark, data_dir, "users"))
-    out = out_dir or new_output_dir(spark, "validate_sessions")
-    problems.write.mode("errorifexists").parquet(f"{out}/problems")
-    stored = spark.read.parquet(f"{out}/problems")
-    failing, passing = ops.split_by_problems(ops.drop_exact_copies(sessions), stored, "session_id")
-    failing.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    passing.write.mode("errorifexists").parquet(f"{out}/clean")
-    return stored
+    """Check every distinct session; inconsistent ones are stored in quarantine,
+    the rest in the clean table.  Returns one row per session and problem."""
+    sessions = ops.drop_exact_copies(read_table(spark, data_dir, "sessions").repartition("session_id"))
+    return _store_checked(spark, ops.check_sessions(sessions, read_table(spark, data_dir, "users")),
+                          out_dir or new_output_dir(spark, "validate_sessions"), "session_id")
 
 
 def write_clustered(df: DataFrame, path: str, day, sort_cols: list[str]) -> None:
@@ -209,49 +229,42 @@ def merge_session_updates(spark: SparkSession, data_dir: str, out_dir: str | Non
 # ---------------------------------------------------------------- shard appends
 
 def cut_into_shards(spark: SparkSession, df: DataFrame, shard_rows: int) -> DataFrame:
-    """Number rows in file order (file name, then row position inside the file)
-    and give each its shard: position div ``shard_rows``."""
-    src = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                    F.col("_metadata.row_index").alias("_row"))
-    n = numbered(spark, src, ["_file", "_row"], name="_pos")
-    return n.withColumn("shard", ((F.col("_pos") - 1) / F.lit(shard_rows)).cast("long")).drop(
-        "_file", "_row", "_pos")
-
-
-def append_shards(spark: SparkSession, df: DataFrame, root: str, shard_rows: int = 100_000,
-                  max_shards: int | None = None) -> list[dict]:
+    """Give each row its shard: position in file order div ``shard_rows``.  The position is the
+    number of rows in earlier files plus that inside the file, so nothing is sorted or shuffled."""
+    rows = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = sorted(tuple(r) for r in rows.groupBy("_file").count().collect())
+    before = accumulate((n for _, n in files), initial=0)
+    # one small row per file
+    offsets = spark.createDataFrame([(f, b) for (f, _), b in zip(files, before)], "_file string, _before long")
+    shard = F.floor((F.col("_before") + F.col("_row")) / shard_rows)
+    return rows.join(F.broadcast(offsets), "_file").withColumn("shard", shard).drop("_file", "_row", "_before")
+
+
+def append_shards(spark: SparkSession, df: DataFrame, root: str, shard_rows: int = 100_000) -> list[dict]:
     """Append ``df`` shard by shard to the table under ``root``.
 
     Shards already in the commit log are skipped, so after a stop the job
     continues with the first shard not yet stored and never stores one twice.
-    ``max_shards`` bounds how many shards this run appends.  Returns the log:
-    one entry per stored shard with its rows and the running row count.
+    Returns one entry per stored shard with its rows and the running row count.
     """
-    log = CommitLog(spark, root)
-    done = log.committed()
-    stage_log = CommitLog(spark, f"{root}/staging")
+    log, stage_log = CommitLog(spark, root), CommitLog(spark, f"{root}/staging")
+    entries = {e["unit"]: e for e in log.entries()}
     if not stage_log.paths():
         stage_path = stage_log.new_unit_path("cut")
         cut_into_shards(spark, df, shard_rows).write.mode("errorifexists").partitionBy(
             "shard").parquet(stage_path)
         stage_log.commit("cut", 0, stage_path, None)
     staged = spark.read.parquet(stage_log.paths()[0])
-    shard_ids = sorted(r["shard"] for r in staged.select("shard").distinct().collect())
-    appended = 0
-    for sid in shard_ids:
-        unit = f"shard-{sid:08d}"
-        if unit in done:
-            continue
-        if max_shards is not None and appended >= max_shards:
-            break
-        part = staged.where(F.col("shard") == sid).drop("shard")
-        path = log.new_unit_path(unit)
-        part.write.mode("errorifexists").parquet(path)
-        rows = spark.read.parquet(path).count()
-        log.commit(unit, sid, path, rows)
-        appended += 1
-    return [dict(e, running_rows=sum(x["rows"] for x in log.entries()[: i + 1]))
-            for i, e in enumerate(log.entries())]
+    stored, running = [], 0
+    for shard, rows in sorted(tuple(r) for r in staged.groupBy("shard").count().collect()):
+        unit = f"shard-{shard:08d}"
+        if unit not in entries:
+            path = log.new_unit_path(unit)
+            staged.where(F.col("shard") == shard).drop("shard").write.mode("errorifexists").parquet(path)
+            log.commit(unit, shard, path, rows)
+        running += rows
+        stored.append({"unit": unit, "rows": rows, "running_rows": running})
+    return stored
 
 
 def stored_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -259,12 +272,11 @@ def stored_shards(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def append_session_shards(spark: SparkSession, data_dir: str, root: str | None = None,
-                          max_shards: int | None = None) -> DataFrame:
+def append_session_shards(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the sessions table shard by shard (resumable) and summarise the
     stored table per session id."""
     root = root or new_output_dir(spark, "session_shards")
-    append_shards(spark, read_table(spark, data_dir, "sessions"), root, max_shards=max_shards)
+    append_shards(spark, read_table(spark, data_dir, "sessions"), root)
     table = stored_shards(spark, root)
     return (table.groupBy("session_id")
             .agg(F.count("*").alias("copies"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopwise.operators import serving as ops
 from shopwise.operators.ordered import numbered
 from shopwise.session import new_output_dir
+from shopwise.sources.storage import CommitLog
 from shopwise.sources.tables import read_table
 
 DEFAULT_USER = "user_00000007"
@@ -15,15 +16,22 @@ DEFAULT_PRODUCT = "prod_0000015"
 DEFAULT_PREFIX = "user_00000007#2026-08"
 
 
-def load_user_sessions(spark: SparkSession, data_dir: str, current: DataFrame | None = None,
+def load_user_sessions(spark: SparkSession, data_dir: str, root: str | None = None,
                        out_dir: str | None = None) -> DataFrame:
-    """Build the keyed per-user session table, upsert it over ``current`` (if
-    any) and write it as a new version sorted by row key; returns the stored
-    version."""
-    rows = ops.user_sessions(read_table(spark, data_dir, "sessions"))
-    merged = ops.upsert_by_key(current, rows, ["row_key"])
-    path = out_dir or new_output_dir(spark, "user_sessions")
-    ops.write_keyed(merged.select(*ops.USER_SESSION_COLUMNS), path)
+    """Build the keyed per-user session table and write it sorted by row key; returns the stored
+    table.  With a ``root``, the rows are upserted over the newest version stored there, and the
+    result becomes the next version."""
+    rows = ops.user_sessions(read_table(spark, data_dir, "sessions")).select(*ops.USER_SESSION_COLUMNS)
+    if root is None:
+        path = out_dir or new_output_dir(spark, "user_sessions")
+        ops.write_keyed(rows, path)
+        return spark.read.parquet(path)
+    log = CommitLog(spark, root)
+    versions = log.paths()
+    unit = f"version-{len(versions):08d}"
+    path = log.new_unit_path(unit)
+    ops.write_keyed(ops.upsert_by_key(spark.read.parquet(versions[-1]) if versions else None, rows, ["row_key"]), path)
+    log.commit(unit, len(versions), path, None)
     return spark.read.parquet(path)
 
 
@@ -104,6 +112,18 @@ def session_key_scan(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_P
     return out.select(F.col("seq").cast("int").alias("seq"), "row_key", "session_id", "duration", "conversion")
 
 
+def lookup_stored_history(spark: SparkSession, data_dir: str, sessions: DataFrame | None = None,
+                          metrics: DataFrame | None = None) -> DataFrame:
+    """Answer a day at the service desk: what the stored keyed tables hold of every buyer and
+    product of the orders placed on the latest day.  ``sessions`` and ``metrics`` are tables that
+    earlier loads stored; those not given are loaded first."""
+    if sessions is None:
+        sessions = load_user_sessions(spark, data_dir)
+    if metrics is None:
+        metrics = load_product_metrics(spark, data_dir)
+    return ops.stored_history(ops.latest_day_requests(read_table(spark, data_dir, "purchases")), sessions, metrics)
+
+
 # Reference SQL (DuckDB) used by the tests.
 LOAD_USER_SESSIONS_SQL = """
 WITH s AS (SELECT DISTINCT ON (session_id) * FROM sessions WHERE user_id IS NOT NULL),
@@ -175,3 +195,14 @@ WITH t AS ({LOAD_USER_SESSIONS_SQL})
 SELECT CAST(row_number() OVER (ORDER BY row_key) AS INTEGER) AS seq, row_key, session_id, duration, conversion
 FROM t WHERE starts_with(row_key, '{DEFAULT_PREFIX}')
 """
+
+LOOKUP_STORED_HISTORY_SQL = f"""
+WITH d AS (SELECT * FROM purchases WHERE CAST(timestamp AS DATE) = (SELECT MAX(CAST(timestamp AS DATE)) FROM purchases)),
+r AS (SELECT DISTINCT 'user' AS kind, user_id AS id FROM d WHERE user_id IS NOT NULL
+      UNION SELECT DISTINCT 'product', i FROM (SELECT unnest(items).product_id AS i FROM d) WHERE i IS NOT NULL),
+s AS (SELECT 'user' AS kind, user_id AS id, row_key, duration AS n FROM ({LOAD_USER_SESSIONS_SQL})
+      UNION ALL SELECT 'product', product_id, row_key, units_sold FROM ({LOAD_PRODUCT_METRICS_SQL}))
+SELECT r.kind, r.id, COUNT(s.row_key) AS rows_found, MIN(s.row_key) AS first_key, MAX(s.row_key) AS last_key,
+       CAST(coalesce(SUM(s.n), 0) AS BIGINT) AS total
+FROM r LEFT JOIN s ON r.kind = s.kind AND r.id = s.id GROUP BY 1, 2
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shopwise.schemas import SHOP_TABLES
+
 # Zone-less timestamps keep all six fractional digits in text files.
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -32,3 +34,8 @@ def read_json_array_files(spark: SparkSession, path: str, schema: StructType) ->
     """Files each holding one top-level JSON array: one row per element."""
     return (spark.read.schema(schema).option("multiLine", True)
             .option("mode", "FAILFAST").json(path))
+
+
+def read_json_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A raw table from its JSON array files: ``name.json``, or all shards ``name_*.json``."""
+    return read_json_array_files(spark, f"{folder.rstrip('/')}/{name}{{,_*}}.json", SHOP_TABLES[name])

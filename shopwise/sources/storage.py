@@ -64,6 +64,11 @@ class CommitLog:
     def committed(self) -> set[str]:
         return {r["unit"] for r in self.entries()}
 
+    def holds(self, unit: str) -> bool:
+        """Whether ``unit`` is committed."""
+        log = read_if_exists(self.spark, self.log_path, LOG_SCHEMA)
+        return log is not None and not log.where(log["unit"] == unit).isEmpty()
+
     def commit(self, unit: str, seq: int, path: str | None, rows: int | None) -> None:
         row = [(unit, int(seq), path, None if rows is None else int(rows),
                 dt.datetime.now().replace(microsecond=0))]

@@ -17,33 +17,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SHOP_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-class Shop:
-    """Lazy access to the raw tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SHOP_TABLES:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
-
-
-def read_shards(spark: SparkSession, paths: list[str], schema, shards: list[int] | None = None) -> DataFrame:
-    """Read shard files of one table as a single DataFrame (a union that keeps
-    repeated rows): all shards, or only those at the given positions."""
-    chosen = paths if shards is None else [paths[i] for i in shards]
-    return spark.read.schema(schema).parquet(*chosen)
-
-
-def register_tables(spark: SparkSession, data_dir: str, names=None) -> list[str]:
-    """Register raw tables as temporary views under their own names, so they
-    can be queried with SQL text; returns the names."""
-    names = list(names or SHOP_TABLES)
-    for n in names:
-        read_table(spark, data_dir, n).createOrReplaceTempView(n)
-    return names
+def read_complete_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As ``read_table``, but a declared column that the files lack is an error, not nulls."""
+    missing = set(SHOP_TABLES[name].names) - set(spark.read.parquet(table_path(data_dir, name)).columns)
+    if missing:
+        raise ValueError(f"{name} lacks the columns {sorted(missing)}")
+    return read_table(spark, data_dir, name)
 
 
 def list_tables(spark: SparkSession) -> DataFrame:

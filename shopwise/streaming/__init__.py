@@ -1,7 +1,7 @@
 """Structured Streaming versions of the incremental jobs.
 
-Streams read the raw tables' files as they land, de-duplicate by record id
-within a lateness bound, keep running aggregates in Spark's state store and
+Streams read the raw tables' files as they land, de-duplicate by record id,
+keep running aggregates in Spark's state store and
 hand every micro-batch to ``foreachBatch``, which writes the changed keys as a
 committed delta of a keyed table (``shopwise.streaming.tables``).  Progress is
 kept in the query checkpoint; a replayed batch finds its delta already

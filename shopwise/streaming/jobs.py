@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopwise.functions.dates import whole_seconds_between
 from shopwise.functions.money import MONEY, cents
 from shopwise.operators import quality
-from shopwise.operators.clickstream import user_visits
+from shopwise.operators.clickstream import merge_visits, visit_pieces, visit_summary
 from shopwise.plans.clickstream import ASSEMBLE_SESSIONS_SQL
 from shopwise.plans.quality import (MERGE_SESSION_UPDATES_SQL, VALIDATE_PURCHASES_SQL,
                                     merge_session_versions, merge_summary)
@@ -17,14 +17,6 @@ from shopwise.session import new_output_dir
 from shopwise.sources.tables import read_table, table_path
 from shopwise.streaming.tables import AppendOnlyTable, KeyedDeltaTable
 
-# By default records are de-duplicated over the whole stream, however late a
-# copy arrives (the feeds promise no lateness bound), with the seen ids kept in
-# the state store.  A lateness such as "7 days" bounds that state instead, at
-# the price of dropping records that arrive later than the bound.
-DEFAULT_LATENESS = None
-EVENT = "_event_time"
-
-
 def table_files(data_dir: str, name: str) -> str:
     """Stream source pattern for a raw table stored as one file or a folder of
     part files."""
@@ -40,29 +32,15 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
             .parquet(path))
 
 
-def distinct_by(df: DataFrame, key: str, ts: str, lateness: str | None) -> DataFrame:
-    """Drop repeated records of ``key`` across the stream.  With a lateness
-    bound the watermarked event-time column ``EVENT`` stays on the rows, so
-    later windows reuse the same watermark."""
-    if lateness is None:
-        return df.dropDuplicates([key])
-    return with_event_time(df, ts, lateness).dropDuplicatesWithinWatermark([key])
-
-
-def hour_start(ts: str, lateness: str | None):
-    """Start of the one-hour window of ``ts`` as a zone-less time.  With a
-    lateness bound the window is taken on the watermarked event time, so the
-    state of windows older than the watermark is dropped."""
-    if lateness is None:
-        return F.window(ts, "1 hour").start
-    return F.window(EVENT, "1 hour").start.cast("timestamp_ntz")
+def distinct_by(df: DataFrame, key: str) -> DataFrame:
+    """Drop repeated records of ``key`` across the whole stream: the feeds promise no bound on how
+    late a copy arrives, so the ids seen stay in the state store, on disk."""
+    return df.dropDuplicates([key])
 
 
-def with_event_time(df: DataFrame, ts: str, lateness: str) -> DataFrame:
-    """Watermark on the event time.  Zone-less times are cast for the
-    watermark only (the session zone is UTC, so the cast keeps their order);
-    outputs keep the zone-less values."""
-    return df.withColumn(EVENT, F.col(ts).cast("timestamp")).withWatermark(EVENT, lateness)
+def hour_start(ts: str):
+    """Start of the one-hour window of ``ts`` as a zone-less time."""
+    return F.window(ts, "1 hour").start
 
 
 def start_stream(stream_df: DataFrame, sink, checkpoint: str, mode: str = "update",
@@ -76,14 +54,10 @@ def start_stream(stream_df: DataFrame, sink, checkpoint: str, mode: str = "updat
 
 def run_to_end(stream_df: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
     """Process everything available now in micro-batches, then stop.  The
-    checkpoint makes a later run continue where this one ended.  A keyed
-    delta table given as the sink is compacted when its deltas pile up."""
+    checkpoint makes a later run continue where this one ended."""
     write = sink.write_batch if isinstance(sink, KeyedDeltaTable) else sink
-    q = (stream_df.writeStream.outputMode(mode).foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    if isinstance(sink, KeyedDeltaTable):
-        sink.maybe_compact()
+    (stream_df.writeStream.outputMode(mode).foreachBatch(write)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()).awaitTermination()
 
 
 def _root(spark, name, root):
@@ -92,14 +66,14 @@ def _root(spark, name, root):
 
 # ------------------------------------------------------------------ orders
 
-def distinct_order_stream(spark, source: str, lateness: str, max_files: int) -> DataFrame:
+def distinct_order_stream(spark, source: str, max_files: int) -> DataFrame:
     orders = read_stream(spark, source, PURCHASES, max_files)
-    return distinct_by(orders, "transaction_id", "timestamp", lateness)
+    return distinct_by(orders, "transaction_id")
 
 
 def stream_product_daily_metrics_into(spark, source: str, root: str,
-                                      lateness: str | None = DEFAULT_LATENESS, max_files: int = 1) -> DataFrame:
-    orders = distinct_order_stream(spark, source, lateness, max_files)
+                                      max_files: int = 1) -> DataFrame:
+    orders = distinct_order_stream(spark, source, max_files)
     lines = orders.select("timestamp", F.explode("items").alias("it"))
     daily = (lines.groupBy(F.col("it.product_id").alias("product_id"),
                            F.to_date("timestamp").alias("date"))
@@ -117,10 +91,9 @@ def stream_product_daily_metrics(spark: SparkSession, data_dir: str, root: str |
                                              _root(spark, "stream_product_daily", root))
 
 
-def stream_hourly_revenue_into(spark, source: str, root: str, lateness: str | None = DEFAULT_LATENESS,
-                               max_files: int = 1) -> DataFrame:
-    orders = distinct_order_stream(spark, source, lateness, max_files)
-    per_buyer = (orders.groupBy(hour_start("timestamp", lateness).alias("window_start"), "user_id")
+def stream_hourly_revenue_into(spark, source: str, root: str, max_files: int = 1) -> DataFrame:
+    orders = distinct_order_stream(spark, source, max_files)
+    per_buyer = (orders.groupBy(hour_start("timestamp").alias("window_start"), "user_id")
                  .agg(F.count("*").alias("orders"), F.sum(cents("total")).cast(MONEY).alias("net")))
     table = KeyedDeltaTable(spark, f"{root}/table", ["window_start", "user_id"])
     run_to_end(per_buyer, table, f"{root}/_checkpoint")
@@ -137,30 +110,25 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def stream_validate_purchases_into(spark, source: str, root: str, products: DataFrame, users: DataFrame,
-                                   sessions: DataFrame, lateness: str | None = DEFAULT_LATENESS,
-                                   max_files: int = 1) -> DataFrame:
-    orders = distinct_order_stream(spark, source, lateness, max_files)
-    if lateness is not None:
-        orders = orders.drop(EVENT)
+                                   sessions: DataFrame, max_files: int = 1) -> DataFrame:
+    orders = distinct_order_stream(spark, source, max_files)
     quarantine = AppendOnlyTable(spark, f"{root}/quarantine")
     clean = AppendOnlyTable(spark, f"{root}/clean")
-    problems_log = AppendOnlyTable(spark, f"{root}/problems")
+    ids = AppendOnlyTable(spark, f"{root}/known_ids")
+    ids.write_batch(quality.known_ids(products, users, sessions), 0)  # once: later runs find it stored
+    known = ids.read()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        problems = quality.purchase_problems(batch, products, users, sessions).persist()
-        failing, passing = quality.split_by_problems(batch, problems, "transaction_id")
-        problems_log.write_batch(problems, batch_id)
-        quarantine.write_batch(failing, batch_id)
-        clean.write_batch(passing, batch_id)
-        problems.unpersist()
-        batch.unpersist()
+        checked = quality.check_purchases(batch, known).persist()
+        quarantine.write_batch(checked.where(F.size("problems") > 0), batch_id)
+        clean.write_batch(checked.where(F.size("problems") == 0), batch_id)
+        checked.unpersist()
 
     run_to_end(orders, sink, f"{root}/_checkpoint", mode="append")
-    found = problems_log.read()
+    found = quarantine.read()
     if found is None:
         return spark.createDataFrame([], "transaction_id string, problem string")
-    return found.select("transaction_id", "problem")
+    return quality.problem_rows(found, "transaction_id")
 
 
 def stream_validate_purchases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -174,16 +142,15 @@ def stream_validate_purchases(spark: SparkSession, data_dir: str, root: str | No
 
 # ------------------------------------------------------------------ hits
 
-def distinct_hit_stream(spark, source: str, lateness: str, max_files: int) -> DataFrame:
+def distinct_hit_stream(spark, source: str, max_files: int) -> DataFrame:
     hits = read_stream(spark, source, PAGE_HITS, max_files)
-    return distinct_by(hits, "hit_id", "ts", lateness)
+    return distinct_by(hits, "hit_id")
 
 
-def stream_product_views_into(spark, source: str, root: str, lateness: str | None = DEFAULT_LATENESS,
-                              max_files: int = 1) -> DataFrame:
-    hits = distinct_hit_stream(spark, source, lateness, max_files).where(
+def stream_product_views_into(spark, source: str, root: str, max_files: int = 1) -> DataFrame:
+    hits = distinct_hit_stream(spark, source, max_files).where(
         (F.col("page_type") == "product_detail") & F.col("product_id").isNotNull())
-    per_session = (hits.groupBy("product_id", hour_start("ts", lateness).alias("window_start"),
+    per_session = (hits.groupBy("product_id", hour_start("ts").alias("window_start"),
                                 "session_id")
                    .agg(F.count("*").alias("views"),
                         F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units")))
@@ -202,32 +169,20 @@ def stream_product_views(spark: SparkSession, data_dir: str, root: str | None =
                                      _root(spark, "stream_product_views", root))
 
 
-def stream_assemble_sessions_into(spark, source: str, root: str, lateness: str | None = DEFAULT_LATENESS,
-                                  max_files: int = 1) -> DataFrame:
-    """Sessions from the hit stream, kept as mergeable pieces: first and last
-    hit (by ts, then hit_id), page count, products seen on detail pages and
-    cart units.  Without a lateness bound there is one piece per session;
-    with one, pieces are per session and day of the watermarked event time,
-    so state of days older than the watermark is dropped, and the final read
-    folds each session's pieces together."""
-    hits = distinct_hit_stream(spark, source, lateness, max_files)
-    piece = (F.window(EVENT, "1 day").start.cast("timestamp_ntz") if lateness is not None
-             else F.lit(None).cast("timestamp_ntz"))
+def stream_assemble_sessions_into(spark, source: str, root: str, max_files: int = 1) -> DataFrame:
+    """Sessions from the hit stream: first and last hit (by ts, then hit_id), page count,
+    products seen on detail pages and cart units."""
+    hits = distinct_hit_stream(spark, source, max_files)
     detail = F.when(F.col("page_type") == "product_detail", F.col("product_id"))
-    pieces = hits.groupBy("session_id", piece.alias("_piece")).agg(
+    sessions = hits.groupBy("session_id").agg(
         F.min(F.struct("ts", "hit_id", "page_type", "user_id")).alias("_first"),
         F.max(F.struct("ts", "hit_id", "page_type")).alias("_last"),
         F.count("*").alias("page_count"),
         F.collect_set(detail).alias("_products"),
         F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units"))
-    table = KeyedDeltaTable(spark, f"{root}/table", ["session_id", "_piece"])
-    run_to_end(pieces, table, f"{root}/_checkpoint")
-    folded = table.current().groupBy("session_id").agg(
-        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
-        F.sum("page_count").cast("long").alias("page_count"),
-        F.array_distinct(F.flatten(F.collect_list("_products"))).alias("_products"),
-        F.sum("cart_units").cast("long").alias("cart_units"))
-    return folded.select(
+    table = KeyedDeltaTable(spark, f"{root}/table", ["session_id"])
+    run_to_end(sessions, table, f"{root}/_checkpoint")
+    return table.current().select(
         "session_id", F.col("_first.user_id").alias("user_id"),
         F.col("_first.ts").alias("start_time"), F.col("_last.ts").alias("end_time"),
         whole_seconds_between(F.col("_first.ts"), F.col("_last.ts")).alias("duration_seconds"),
@@ -243,9 +198,8 @@ def stream_assemble_sessions(spark: SparkSession, data_dir: str, root: str | Non
                                          _root(spark, "stream_assemble_sessions", root))
 
 
-def stream_user_visits_into(spark, source: str, root: str, lateness: str | None = DEFAULT_LATENESS,
-                            max_files: int = 1) -> DataFrame:
-    hits = (distinct_hit_stream(spark, source, lateness, max_files)
+def stream_user_visits_into(spark, source: str, root: str, max_files: int = 1) -> DataFrame:
+    hits = (distinct_hit_stream(spark, source, max_files)
             .where(F.col("user_id").isNotNull())
             .select("hit_id", "user_id", "session_id", "ts"))
     stored = AppendOnlyTable(spark, f"{root}/hits")
@@ -254,7 +208,7 @@ def stream_user_visits_into(spark, source: str, root: str, lateness: str | None
     if all_hits is None:
         return spark.createDataFrame([], "user_id string, visit_start timestamp_ntz, "
                                          "visit_end timestamp_ntz, hits bigint, sessions bigint")
-    return user_visits(all_hits)
+    return visit_summary(merge_visits(visit_pieces(all_hits)))
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -266,33 +220,46 @@ def stream_user_visits(spark: SparkSession, data_dir: str, root: str | None = No
                                    _root(spark, "stream_user_visits", root))
 
 
+def stream_user_visits_incremental_into(spark, source: str, root: str, max_files: int = 1) -> DataFrame:
+    hits = distinct_hit_stream(spark, source, max_files).where(F.col("user_id").isNotNull())
+    table = KeyedDeltaTable(spark, f"{root}/visits", ["user_id"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        pieces = visit_pieces(batch)
+        stored = table.current()
+        if stored is not None:
+            touched = stored.join(pieces.select("user_id").distinct(), "user_id", "left_semi")
+            pieces = pieces.unionByName(touched.select(*pieces.columns))
+        table.write_batch(merge_visits(pieces), batch_id)
+
+    run_to_end(hits, sink, f"{root}/_checkpoint", mode="append")
+    visits = table.current()
+    if visits is None:
+        return spark.createDataFrame([], "user_id string, visit_start timestamp_ntz, "
+                                         "visit_end timestamp_ntz, hits bigint, sessions bigint")
+    return visit_summary(visits)
+
+
+def stream_user_visits_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Visits per signed-in user, kept current after every micro-batch: the new hits of a batch are
+    merged with the stored visits of their users, and only those users' visits are written anew."""
+    return stream_user_visits_incremental_into(spark, table_files(data_dir, "page_hits"),
+                                               _root(spark, "stream_user_visits_incremental", root))
+
+
 # ------------------------------------------------------------------ sessions
 
 def stream_merge_session_updates_into(spark, stored: DataFrame, source: str, root: str,
                                       max_files: int = 1) -> DataFrame:
-    """Merge every micro-batch of updates into the stored sessions: the batch
-    is merged with the latest committed version and written as a new version,
-    never over the one being read.  A replayed batch id is already committed
-    and is skipped, so replays change nothing."""
-    from shopwise.sources.storage import CommitLog
+    """Commit every micro-batch of updates once, as the sessions it changes; a reader takes each
+    session's newest delivery, or else the stored row.  Nothing stored is rewritten."""
     updates = read_stream(spark, source, SESSION_UPDATES, max_files)
-    log = CommitLog(spark, f"{root}/versions")
-
-    def current() -> DataFrame:
-        paths = log.paths()
-        return spark.read.parquet(paths[-1]) if paths else stored
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        unit = f"batch-{batch_id:012d}"
-        if unit in log.committed():
-            return
-        path = log.new_unit_path(unit)
-        merge_session_versions(current(), batch).write.mode("errorifexists").parquet(path)
-        log.commit(unit, batch_id, path, None)
-
-    run_to_end(updates, sink, f"{root}/_checkpoint", mode="append")
-    # merging no updates only adds the version columns when nothing was merged yet
-    return merge_summary(merge_session_versions(current(), spark.createDataFrame([], SESSION_UPDATES)))
+    changed = AppendOnlyTable(spark, f"{root}/updates")
+    run_to_end(updates, changed.write_batch, f"{root}/_checkpoint", mode="append")
+    delivered = changed.read()
+    if delivered is None:
+        delivered = spark.createDataFrame([], SESSION_UPDATES)
+    return merge_summary(merge_session_versions(stored, delivered))
 
 
 def stream_merge_session_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

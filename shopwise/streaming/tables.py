@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwise.sources.storage import CommitLog
@@ -15,10 +15,10 @@ BATCH = "_batch"
 class KeyedDeltaTable:
     """A table whose rows are upserted by key, one committed delta per batch.
 
-    ``write_batch`` stores the changed rows of micro-batch ``batch_id`` in a
-    new folder and commits it; a batch id already committed is ignored.
+    ``write_batch`` stores the changed keys of micro-batch ``batch_id``, each with all its rows,
+    in a new folder and commits it; a batch id already committed is ignored.
     ``current`` reads the newest base (see ``compact``) plus later deltas and
-    keeps, per key, the row of the latest batch.
+    keeps, per key, the rows of the latest batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
@@ -28,7 +28,7 @@ class KeyedDeltaTable:
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         unit = f"batch-{batch_id:012d}"
-        if unit in self.log.committed():
+        if self.log.holds(unit):
             return
         path = self.log.new_unit_path(unit)
         df.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(path)
@@ -42,34 +42,28 @@ class KeyedDeltaTable:
         return paths + [e["path"] for e in entries
                         if e["unit"].startswith("batch-") and e["seq"] > start]
 
-    def all_versions(self) -> DataFrame | None:
+    def _latest(self) -> DataFrame | None:
         paths = self._live_paths()
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def current(self, order: Sequence[Column] | None = None) -> DataFrame | None:
-        rows = self.all_versions()
-        if rows is None:
+        if not paths:
             return None
-        w = Window.partitionBy(*self.keys).orderBy(*(order or [F.col(BATCH).desc()]))
-        return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+        newest = F.max(BATCH).over(Window.partitionBy(*self.keys))
+        return (self.spark.read.parquet(*paths).withColumn("_newest", newest)
+                .where(F.col(BATCH) == F.col("_newest")).drop("_newest"))
 
-    def maybe_compact(self, max_deltas: int = 50) -> bool:
-        """Compact when more than ``max_deltas`` deltas follow the latest base."""
-        if len(self._live_paths()) > max_deltas:
-            self.compact()
-            return True
-        return False
+    def current(self) -> DataFrame | None:
+        rows = self._latest()
+        return None if rows is None else rows.drop(BATCH)
 
     def compact(self) -> None:
-        """Fold all deltas into a new base so reads stay cheap."""
+        """Fold all deltas into a new base so reads stay cheap; run it when no stream writes."""
         entries = self.log.entries()
         if not entries:
             return
         last = max(e["seq"] for e in entries)
-        cur = self.current()
-        path = self.log.new_unit_path(f"base-{last:012d}")
-        cur.write.mode("errorifexists").parquet(path)
-        self.log.commit(f"base-{last:012d}", last, path, None)
+        unit = f"base-{last:012d}"
+        path = self.log.new_unit_path(unit)
+        self._latest().write.mode("errorifexists").parquet(path)
+        self.log.commit(unit, last, path, None)
 
 
 class AppendOnlyTable:
@@ -81,7 +75,7 @@ class AppendOnlyTable:
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         unit = f"batch-{batch_id:012d}"
-        if unit in self.log.committed():
+        if self.log.holds(unit):
             return
         path = self.log.new_unit_path(unit)
         df.write.mode("errorifexists").parquet(path)

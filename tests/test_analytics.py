@@ -135,20 +135,16 @@ def test_demand_forecast_beats_naive_baselines_on_held_out_week(spark, sf001):
     assert {r.forecast_date for r in fc.collect()} == {origin + dt.timedelta(days=i) for i in range(1, 8)}
 
 
-@pytest.mark.parametrize("data,counters", [("sf0.01", 2000), ("odd", 2000), ("sf0.01", 20)])
-def test_top_viewed_products_within_sketch_bounds(spark, data, counters):
+@pytest.mark.parametrize("data,tracked", [("sf0.01", 10_000), ("odd", 10_000), ("sf0.01", 100)])
+def test_top_viewed_products_within_sketch_bounds(spark, data, tracked):
     from shopwise.operators.approximate import approx_top_viewed_products
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], data)
     exact = dict(duckdb_views(data_dir).sql("""
         SELECT product_id, COUNT(*) FROM (SELECT DISTINCT ON (hit_id) * FROM page_hits)
         WHERE page_type = 'product_detail' AND product_id IS NOT NULL GROUP BY 1""").fetchall())
     total = sum(exact.values())
-    got = approx_top_viewed_products(read_table(spark, data_dir, "page_hits"), 20, counters).collect()
+    got = approx_top_viewed_products(read_table(spark, data_dir, "page_hits"), 20, tracked).collect()
     assert [r.rank for r in got] == list(range(1, len(got) + 1))
-    slack = total / (counters + 1)
-    for r in got:
-        assert exact[r.product_id] - slack <= r.est_views <= exact[r.product_id]
-    if counters >= 1000:
-        assert all(abs(r.est_views - exact[r.product_id]) <= 0.001 * total for r in got)
-        heavy = {p for p, n in exact.items() if n > 0.01 * total}
-        assert len(heavy) > 20 or heavy <= {r.product_id for r in got}
+    assert all(abs(r.est_views - exact[r.product_id]) <= 3.5 / tracked * total for r in got)
+    heavy = {p for p, n in exact.items() if n > max(0.01, 3.5 / tracked) * total}
+    assert len(heavy) > 20 or heavy <= {r.product_id for r in got}

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from shopwise.functions.pairs import explode_pairs
 from shopwise.operators import affinity, serving
 from shopwise.operators.ordered import numbered, previous_in_key, running_total
-from shopwise.plans import nightly, quality
+from shopwise.plans import affinity as affinity_jobs
+from shopwise.plans import clickstream, customers, nightly, quality, revenue
 from shopwise.plans import serving as serving_jobs
 from shopwise.schemas import PURCHASES
+from shopwise.sources.files import read_json_table
 from shopwise.sources.tables import read_table
 
 
@@ -156,14 +158,25 @@ def test_json_export_keeps_microseconds(spark, odd_dir):
     assert len(files) >= src.count() // 50
 
 
-def test_shard_appends_resume_without_repeats(spark, odd_dir):
+def test_shard_appends_resume_without_repeats(spark, odd_dir, monkeypatch):
     root = _scratch()
     src = read_table(spark, odd_dir, "sessions")
-    first = quality.append_shards(spark, src, root, shard_rows=100, max_shards=2)
-    assert len(first) == 2
+    commit, left = quality.CommitLog.commit, [3]  # the cut and two shards
+
+    def failing(self, *entry):
+        if not left[0]:
+            raise RuntimeError("stopped")
+        left[0] -= 1
+        commit(self, *entry)
+
+    monkeypatch.setattr(quality.CommitLog, "commit", failing)
+    with pytest.raises(RuntimeError):
+        quality.append_shards(spark, src, root, shard_rows=100)
+    monkeypatch.undo()
+    assert len(quality.CommitLog(spark, root).paths()) == 2
     final = quality.append_shards(spark, src, root, shard_rows=100)
     assert final[-1]["running_rows"] == src.count()
-    assert len({e["unit"] for e in final}) == len(final)
+    assert all(e["rows"] <= 100 for e in final)
     stored = quality.stored_shards(spark, root)
     assert sorted(stored.groupBy("session_id").count().collect()) == sorted(
         src.groupBy("session_id").count().collect())
@@ -209,35 +222,6 @@ def test_next_in_key_matches_plain_lead(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_read_shards_keeps_repeats_and_selects_subsets(spark):
-    from shopwise.sources.tables import read_shards
-    root = _scratch()
-    paths = []
-    for i in range(3):
-        p = os.path.join(root, f"shard-{i}")
-        spark.createDataFrame([(f"s{i}",), ("same",)], "session_id string").write.parquet(p)
-        paths.append(p)
-    schema = "session_id string"
-    assert read_shards(spark, paths, schema).where("session_id = 'same'").count() == 3
-    assert sorted(r.session_id for r in read_shards(spark, paths, schema, [0]).collect()) == ["s0", "same"]
-
-
-def test_registered_tables_answer_sql(spark, odd_dir):
-    from shopwise.sources.tables import list_tables, register_tables
-    register_tables(spark, odd_dir, ["purchases", "users"])
-    names = {r.name for r in list_tables(spark).collect()}
-    assert {"purchases", "users"} <= names
-    n = spark.sql("SELECT COUNT(DISTINCT transaction_id) FROM purchases").first()[0]
-    assert n == read_table(spark, odd_dir, "purchases").select("transaction_id").distinct().count()
-
-
-def test_light_sessions_drop_collections(spark, odd_dir):
-    from shopwise.operators.clickstream import light_sessions
-    df = light_sessions(read_table(spark, odd_dir, "sessions"))
-    assert {"viewed_products", "page_views", "cart_contents"}.isdisjoint(df.columns)
-    assert "device_profile" in df.columns and "geo_data" in df.columns
-
-
 def test_order_totals_reproduce_recorded_totals(spark, sf001):
     from shopwise.operators.revenue import order_totals
     rows = order_totals(read_table(spark, sf001, "purchases")).collect()
@@ -270,19 +254,69 @@ def test_json_array_files_read_one_row_per_element(spark):
     assert rows[0].registration_date.microsecond == 123456
 
 
-@pytest.mark.parametrize("per_list", [3, 10])
-def test_session_page_lists_are_ordered_and_bounded(spark, odd_dir, per_list):
-    from shopwise.operators.clickstream import distinct_hits, session_page_lists
-    hits = read_table(spark, odd_dir, "page_hits")
-    lists = session_page_lists(hits, per_list=per_list).collect()
-    assert all(len(r.pages) <= per_list for r in lists)
-    rebuilt = {}
-    for r in sorted(lists, key=lambda r: (r.session_id, r.part)):
-        rebuilt.setdefault(r.session_id, []).extend(p.hit_id for p in r.pages)
+def test_assembled_sessions_hold_their_pages_in_order(spark, odd_dir):
+    out = os.path.join(_scratch(), "sessions")
+    clickstream.assemble_sessions(spark, odd_dir, out)
+    stored = {r.session_id: [p.hit_id for p in r.pages] for r in spark.read.parquet(out).collect()}
     want = {}
-    for r in distinct_hits(hits).orderBy("session_id", "ts", "hit_id").collect():
+    for r in read_table(spark, odd_dir, "page_hits").distinct().orderBy("session_id", "ts", "hit_id").collect():
         want.setdefault(r.session_id, []).append(r.hit_id)
-    assert rebuilt == want
+    assert stored == want
+
+
+def test_a_long_basket_makes_one_pair_a_row(spark):
+    df = spark.createDataFrame([(list(range(2000)),)], "items array<int>")
+    assert explode_pairs(df, "items").count() == 2000 * 1999 // 2
+
+
+def test_refresh_reports_the_rows_of_every_job(spark, odd_dir):
+    jobs = {k: v for m in (quality, serving_jobs, revenue, customers, affinity_jobs) for k, v in vars(m).items()}
+    for r in nightly.nightly_refresh(spark, odd_dir).collect():
+        assert r.row_count == jobs[r.dataset](spark, odd_dir).count(), r.dataset
+
+
+def test_later_load_replaces_equal_keys_and_keeps_others(spark, odd_dir):
+    root, later = _scratch(), _scratch()
+    first = serving_jobs.load_user_sessions(spark, odd_dir, root)
+    key = first.orderBy("row_key").first()
+    # made-up second delivery: one known session with another length
+    (read_table(spark, odd_dir, "sessions").where(F.col("session_id") == key.session_id)
+     .withColumn("duration_seconds", F.lit(1)).write.parquet(f"{later}/sessions.parquet"))
+    second = serving_jobs.load_user_sessions(spark, later, root)
+    assert second.count() == first.count()
+    changed = second.exceptAll(first).collect()
+    assert [(r.row_key, r.duration) for r in changed] == [(key.row_key, 1)]
+
+
+@pytest.mark.parametrize("job,table,key", [(quality.validate_purchases, "purchases", "transaction_id"),
+                                           (quality.validate_sessions, "sessions", "session_id")])
+def test_every_record_is_clean_or_in_quarantine(spark, odd_dir, job, table, key):
+    out = os.path.join(_scratch(), "checked")
+    failing = {r[0] for r in job(spark, odd_dir, out).collect()}
+    stored = spark.read.parquet(out)
+    assert stored.count() == quality.ops.drop_exact_copies(read_table(spark, odd_dir, table)).count()
+    assert {r[0] for r in stored.where("outcome = 'quarantine'").select(key).collect()} == failing
+    assert stored.where("outcome = 'clean' AND size(problems) > 0").count() == 0
+
+
+def test_ingest_reports_a_missing_column(spark, odd_dir):
+    folder = _scratch()
+    read_table(spark, odd_dir, "users").drop("last_active").write.parquet(f"{folder}/users.parquet")
+    with pytest.raises(ValueError, match="last_active"):
+        quality.ingest_tables(spark, folder, _scratch(), names=["users"])
+
+
+def test_json_shards_load_like_parquet(spark, odd_dir):
+    folder, a, b = _scratch(), _scratch(), _scratch()
+    rows = read_table(spark, odd_dir, "sessions").select(F.to_json(F.struct("*"), {
+        "ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})).collect()
+    for i in range(2):
+        with open(f"{folder}/sessions_{i}.json", "w") as f:
+            f.write("[" + ",\n".join(r[0] for r in rows[i::2]) + "]")
+    quality.ingest_tables(spark, folder, a, read_json_table, ["sessions"])
+    quality.ingest_tables(spark, odd_dir, b, names=["sessions"])
+    left, right = [sorted(map(repr, spark.read.parquet(f"{d}/sessions.parquet").collect())) for d in (a, b)]
+    assert left == right
 
 
 def test_load_marked_failed_when_key_repeats_with_different_content(spark):
@@ -301,8 +335,7 @@ def test_load_marked_failed_when_key_repeats_with_different_content(spark):
 
 @pytest.mark.parametrize("job", ["repeat_purchase_gaps", "stock_ledger", "co_view", "user_history"])
 def test_partition_count_changes_no_result(spark, odd_dir, job):
-    from shopwise.plans import catalog, customers
-    from shopwise.plans import affinity as affinity_jobs
+    from shopwise.plans import catalog
     jobs = {"repeat_purchase_gaps": customers.repeat_purchase_gaps, "stock_ledger": catalog.stock_ledger,
             "co_view": affinity_jobs.co_view, "user_history": serving_jobs.user_history}
     before = spark.conf.get("spark.sql.shuffle.partitions")

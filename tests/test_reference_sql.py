@@ -65,6 +65,7 @@ CASES = [
     (serving.product_history, serving.PRODUCT_HISTORY_SQL),
     (serving.product_summary, serving.PRODUCT_SUMMARY_SQL),
     (serving.session_key_scan, serving.SESSION_KEY_SCAN_SQL),
+    (serving.lookup_stored_history, serving.LOOKUP_STORED_HISTORY_SQL),
     (sql_reports.sql_reports, sql_reports.SQL_REPORTS_SQL),
     (quality.ingest_shop_files, quality.INGEST_SHOP_FILES_SQL),
     (quality.null_profile, quality.NULL_PROFILE_SQL),

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwise.operators.ordered import numbered
+from shopwise.sources.tables import read_table
 from shopwise.streaming import jobs
 from shopwise.streaming.tables import KeyedDeltaTable
 
@@ -17,6 +18,7 @@ CASES = [
     (jobs.stream_product_daily_metrics, jobs.STREAM_PRODUCT_DAILY_METRICS_SQL),
     (jobs.stream_hourly_revenue, jobs.STREAM_HOURLY_REVENUE_SQL),
     (jobs.stream_user_visits, jobs.STREAM_USER_VISITS_SQL),
+    (jobs.stream_user_visits_incremental, jobs.STREAM_USER_VISITS_SQL),
     (jobs.stream_assemble_sessions, jobs.STREAM_ASSEMBLE_SESSIONS_SQL),
     (jobs.stream_merge_session_updates, jobs.STREAM_MERGE_SESSION_UPDATES_SQL),
     (jobs.stream_product_views, jobs.STREAM_PRODUCT_VIEWS_SQL),
@@ -42,9 +44,23 @@ def _split_in_file_order(spark, src_file, out_dir, parts):
          .drop("_row", "_pos").coalesce(1).write.parquet(os.path.join(out_dir, f"part-{i:03d}")))
 
 
-def test_restart_continues_without_loss_or_double_count(spark, odd_dir):
+def _validate(spark, feed, root):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return jobs.stream_validate_purchases_into(spark, feed, root, *[read_table(spark, odd, t) for t in ("products", "users", "sessions")])
+
+
+@pytest.mark.parametrize("run,table,sql", [
+    (jobs.stream_product_daily_metrics_into, "purchases", jobs.STREAM_PRODUCT_DAILY_METRICS_SQL),
+    (jobs.stream_hourly_revenue_into, "purchases", jobs.STREAM_HOURLY_REVENUE_SQL),
+    (_validate, "purchases", jobs.STREAM_VALIDATE_PURCHASES_SQL),
+    (jobs.stream_user_visits_into, "page_hits", jobs.STREAM_USER_VISITS_SQL),
+    (jobs.stream_user_visits_incremental_into, "page_hits", jobs.STREAM_USER_VISITS_SQL),
+    (jobs.stream_assemble_sessions_into, "page_hits", jobs.STREAM_ASSEMBLE_SESSIONS_SQL),
+], ids=["product_daily_metrics", "hourly_revenue", "validate_purchases", "user_visits", "user_visits_incremental",
+        "assemble_sessions"])
+def test_restart_continues_without_loss_or_double_count(spark, odd_dir, run, table, sql):
     staging = tempfile.mkdtemp(prefix="shopwise-stream-src-")
-    _split_in_file_order(spark, os.path.join(odd_dir, "purchases.parquet"), staging, 4)
+    _split_in_file_order(spark, os.path.join(odd_dir, f"{table}.parquet"), staging, 4)
     feed = tempfile.mkdtemp(prefix="shopwise-stream-feed-")
     root = tempfile.mkdtemp(prefix="shopwise-stream-out-")
     parts = sorted(os.listdir(staging))
@@ -56,12 +72,10 @@ def test_restart_continues_without_loss_or_double_count(spark, odd_dir):
 
     for name in parts[:2]:
         land(name)
-    jobs.stream_product_daily_metrics_into(spark, feed, root)
+    run(spark, feed, root)
     for name in parts[2:]:
         land(name)
-    final = jobs.stream_product_daily_metrics_into(spark, feed, root)
-    want = duckdb_views(odd_dir).sql(jobs.STREAM_PRODUCT_DAILY_METRICS_SQL)
-    assert_same(final, want)
+    assert_same(run(spark, feed, root), duckdb_views(odd_dir).sql(sql))
 
 
 def test_replayed_batch_is_ignored(spark):
@@ -95,7 +109,7 @@ def test_session_merge_stream_over_several_batches(spark, odd_dir):
 
 def test_long_running_stream_can_be_started_and_stopped(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="shopwise-live-")
-    hits = jobs.distinct_hit_stream(spark, jobs.table_files(odd_dir, "page_hits"), None, 1)
+    hits = jobs.distinct_hit_stream(spark, jobs.table_files(odd_dir, "page_hits"), 1)
     table = KeyedDeltaTable(spark, f"{root}/table", ["session_id"])
     per_session = hits.groupBy("session_id").agg(F.count("*").alias("hits"))
     q = jobs.start_stream(per_session, table, f"{root}/_checkpoint", every="1 second")
@@ -106,16 +120,3 @@ def test_long_running_stream_can_be_started_and_stopped(spark, odd_dir):
     want = duckdb_views(odd_dir).sql(
         "SELECT session_id, COUNT(*) AS hits FROM (SELECT DISTINCT ON (hit_id) * FROM page_hits) GROUP BY 1")
     assert_same(table.current().select("session_id", "hits"), want)
-
-
-@pytest.mark.parametrize("run,table,sql", [
-    (jobs.stream_hourly_revenue_into, "purchases", jobs.STREAM_HOURLY_REVENUE_SQL),
-    (jobs.stream_product_views_into, "page_hits", jobs.STREAM_PRODUCT_VIEWS_SQL),
-    (jobs.stream_product_daily_metrics_into, "purchases", jobs.STREAM_PRODUCT_DAILY_METRICS_SQL),
-    (jobs.stream_assemble_sessions_into, "page_hits", jobs.STREAM_ASSEMBLE_SESSIONS_SQL),
-], ids=["hourly_revenue", "product_views", "product_daily_metrics", "assemble_sessions"])
-def test_bounded_lateness_streams(spark, sf001, run, table, sql):
-    # sf0.01 files deliver records at most about four days late, within the bound
-    root = tempfile.mkdtemp(prefix="shopwise-bounded-")
-    got = run(spark, jobs.table_files(sf001, table), root, lateness="7 days")
-    assert_same(got, duckdb_views(sf001).sql(sql))

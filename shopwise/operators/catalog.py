@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwise.functions.money import cents
+from shopwise.functions.money import MONEY, cents
 from shopwise.operators.dimensions import category_names
 from shopwise.operators.orders import order_lines
 from shopwise.operators.ordered import running_total
@@ -126,3 +126,16 @@ def price_change_effect(products: DataFrame, purchases: DataFrame, days: int = 1
                  F.coalesce(F.sum(F.when(after, F.col("units"))), zero).alias("units_after"),
                  F.coalesce(F.sum(F.when(before, F.col("lines"))), zero).alias("lines_before"),
                  F.coalesce(F.sum(F.when(after, F.col("lines"))), zero).alias("lines_after")))
+
+
+def price_audit(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines charged at another price than the catalogue listed when the order was placed:
+    that of the product's last price-history entry until then."""
+    dated = F.filter("price_history", lambda e: e["date"].isNotNull() & e["price"].isNotNull())
+    listed = products.select("product_id", sorted_history(dated).alias("h")).distinct()
+    until_order = F.filter("h", lambda e: e["date"] <= F.col("order_time"))
+    lines = (order_lines(purchases).join(listed, "product_id")
+             .withColumn("listed_price", cents(F.try_element_at(until_order, F.lit(-1))["price"]))
+             .where(F.col("unit_price") != F.col("listed_price")))
+    return lines.select("transaction_id", "line_no", "order_time", "product_id", "quantity", "unit_price", "listed_price",
+                        ((F.col("unit_price") - F.col("listed_price")) * F.col("quantity")).cast(MONEY).alias("difference"))

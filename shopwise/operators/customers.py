@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwise.functions.dates import month_label, months_since, whole_seconds_between
-from shopwise.functions.money import cents, exact_mean_double, mean_half_up, money_sum
+from shopwise.functions.money import MONEY, cents, exact_mean_double, mean_half_up, money_sum
+from shopwise.operators.catalog import current_price
 from shopwise.operators.dimensions import user_registrations
 from shopwise.operators.orders import distinct_orders
 from shopwise.operators.ordered import previous_in_key
@@ -126,3 +127,27 @@ def repeat_purchase_gaps(purchases: DataFrame) -> DataFrame:
     return with_prev.select(
         "transaction_id", "user_id", "previous_transaction_id",
         whole_seconds_between(F.col("previous_timestamp"), F.col("timestamp")).alias("gap_seconds"))
+
+
+def cart_reminders(sessions: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Per shopper whose last cart was abandoned: its products that they have not ordered since and
+    could still buy.  ``sessions`` holds each session once."""
+    cart = F.filter(F.map_entries("cart_contents"), lambda e: e["value"]["quantity"] > 0)
+    carts = (sessions.where(F.col("user_id").isNotNull())
+             .select("user_id", "session_id", "start_time", "end_time", "conversion_status", cart.alias("cart"))
+             .where(F.size("cart") > 0))
+    last = carts.groupBy("user_id").agg(F.max_by(
+        F.struct("session_id", "start_time", "end_time", "conversion_status", "cart"),
+        F.struct("start_time", "session_id")).alias("s")).where(F.col("s.conversion_status") == "abandoned")
+    items = last.select("user_id", "s.session_id", "s.start_time", F.col("s.end_time").alias("abandoned_at"),
+                        F.explode("s.cart").alias("e")).select("*", F.col("e.key").alias("product_id"))
+    ordered = (purchases.select("user_id", "timestamp", F.explode("items.product_id").alias("product_id"))
+               .groupBy("user_id", "product_id").agg(F.max("timestamp").alias("ordered_at")))
+    on_sale = current_price(products.where(F.col("is_active") & (F.col("current_stock") > 0)))
+    quantity = F.col("e.value.quantity")
+    return (items.join(ordered, ["user_id", "product_id"], "left")
+            .where(F.col("ordered_at").isNull() | (F.col("ordered_at") < F.col("start_time")))
+            .join(on_sale, "product_id")
+            .select("user_id", "product_id", "session_id", "abandoned_at", quantity.alias("quantity"),
+                    cents(F.col("e.value.price")).alias("cart_price"), "current_price",
+                    (F.col("current_price") * quantity).cast(MONEY).alias("value")))

@@ -159,6 +159,25 @@ def products_with_category(products: DataFrame, categories: DataFrame) -> DataFr
         F.when(first.isNotNull(), F.size(first["subcategories"])).cast("int").alias("subcategory_count"))
 
 
+def margin_report(purchases: DataFrame, product_subcategories: DataFrame, categories: DataFrame) -> DataFrame:
+    """Units, revenue before discount and profit per product subcategory.  Lines whose product has
+    no listed subcategory form the row ``none``, so units and revenue add up to those of all lines.
+    Sales are rolled up per product before any join."""
+    sold = order_lines(purchases).groupBy("product_id").agg(
+        F.sum("quantity").alias("units"), F.sum("line_subtotal").alias("revenue"))
+    entry = F.struct("category_id", "pos", F.col("s.name").alias("subcategory_name"),
+                     F.col("name").alias("category_name"), F.col("s.profit_margin").cast("decimal(9,4)").alias("margin"))
+    listed = (categories.select("category_id", "name", F.posexplode("subcategories").alias("pos", "s"))
+              .groupBy(F.col("s.subcategory_id").alias("subcategory_id")).agg(F.min(entry).alias("e"))
+              .select("subcategory_id", "e.*"))
+    filed = product_subcategories.distinct().join(listed, "subcategory_id")
+    keys = ["subcategory_id", "subcategory_name", "category_id", "category_name"]
+    totals = (sold.join(filed, "product_id", "left")
+              .groupBy(*keys, "margin").agg(F.sum("units").cast("long").alias("units"), money_sum("revenue").alias("revenue")))
+    return totals.withColumn("subcategory_id", F.coalesce("subcategory_id", F.lit("none"))).select(
+        *keys, "units", "revenue", F.round(F.col("revenue") * F.col("margin"), 2).cast(MONEY).alias("profit"))
+
+
 def order_totals(purchases: DataFrame, rate_pct=None) -> DataFrame:
     """Order totals recomputed from the lines, in exact cents: subtotal = sum
     of line subtotals, discount = subtotal x rate rounded half-up to cents,

@@ -120,3 +120,20 @@ SELECT c.product_id, c.seq, c.changed_at, c.previous_price, c.price, c.change_pc
 FROM c LEFT JOIN d ON c.product_id = d.product_id
 GROUP BY 1, 2, 3, 4, 5, 6
 """
+
+
+def price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.price_audit(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "products"))
+
+
+PRICE_AUDIT_SQL = """
+WITH p AS (SELECT DISTINCT product_id, price_history FROM products),
+e AS (SELECT product_id, unnest(price_history) AS h, generate_subscripts(price_history, 1) AS pos FROM p),
+o AS (SELECT DISTINCT ON (transaction_id) * FROM purchases),
+l AS (SELECT transaction_id, timestamp AS order_time, unnest(items) AS i, generate_subscripts(items, 1) AS line_no FROM o),
+r AS (SELECT l.*, h.price AS listed, row_number() OVER (PARTITION BY transaction_id, line_no ORDER BY h.date DESC, pos DESC) AS rn
+      FROM l JOIN e ON l.i.product_id = e.product_id AND h.date <= order_time AND h.price IS NOT NULL),
+q AS (SELECT transaction_id, CAST(line_no AS INTEGER) AS line_no, order_time, i.product_id AS product_id, i.quantity AS quantity,
+             CAST(i.unit_price AS DECIMAL(18,2)) AS unit_price, CAST(listed AS DECIMAL(18,2)) AS listed_price FROM r WHERE rn = 1)
+SELECT *, CAST((unit_price - listed_price) * quantity AS DECIMAL(18,2)) AS difference FROM q WHERE unit_price != listed_price
+"""

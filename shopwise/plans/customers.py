@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwise.operators import clickstream, customers as ops
+from shopwise.plans.quality import merge_session_versions
 from shopwise.sources.tables import read_table
 
 
@@ -152,3 +153,30 @@ SELECT CAST(start_time AS DATE) AS day, COUNT(*) AS sessions,
        COUNT(*) FILTER (WHERE conversion_status = 'converted') AS converted
 FROM s GROUP BY 1
 """
+
+
+def cart_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in each shopper's last abandoned cart, for a reminder campaign; re-delivered
+    sessions count in their newest version."""
+    newest = merge_session_versions(read_table(spark, data_dir, "sessions"), read_table(spark, data_dir, "session_updates"))
+    return ops.cart_reminders(newest, read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "products"))
+
+
+CART_REMINDERS_SQL = """
+WITH v AS (SELECT *, NULL::TIMESTAMP AS delivered_at FROM sessions UNION ALL BY NAME SELECT * FROM session_updates),
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY delivered_at DESC NULLS LAST) AS rn FROM v) WHERE rn = 1),
+c AS (SELECT *, list_filter(map_entries(cart_contents), lambda e: e.value.quantity > 0) AS cart FROM s WHERE user_id IS NOT NULL),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY start_time DESC, session_id DESC) AS last
+                     FROM c WHERE len(cart) > 0) WHERE last = 1 AND conversion_status = 'abandoned'),
+i AS (SELECT user_id, session_id, start_time, end_time, unnest(cart) AS e FROM l),
+o AS (SELECT user_id, timestamp, unnest(items).product_id AS product_id FROM purchases),
+h AS (SELECT product_id, unnest(price_history) AS h, generate_subscripts(price_history, 1) AS pos
+      FROM (SELECT DISTINCT product_id, price_history FROM products WHERE is_active AND current_stock > 0)),
+p AS (SELECT product_id, CAST(h.price AS DECIMAL(18,2)) AS current_price
+      FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY h.date DESC, pos DESC) AS rn FROM h) WHERE rn = 1)
+SELECT user_id, e.key AS product_id, session_id, end_time AS abandoned_at, e.value.quantity AS quantity,
+       CAST(e.value.price AS DECIMAL(18,2)) AS cart_price, current_price,
+       CAST(current_price * e.value.quantity AS DECIMAL(18,2)) AS value
+FROM i JOIN p ON i.e.key = p.product_id
+WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.user_id = i.user_id AND o.product_id = i.e.key AND o.timestamp >= i.start_time)
+"""

@@ -283,7 +283,55 @@ def append_session_shards(spark: SparkSession, data_dir: str, root: str | None =
                  F.max(F.size("page_views")).cast("int").alias("page_count")))
 
 
+# ---------------------------------------------------------------- privacy requests
+
+PERSONAL_TABLES = ("users", "sessions", "session_updates", "purchases", "page_hits")
+#: Account that a request without a list of users erases, besides those never seen active.
+DEFAULT_ERASED = "user_00000007"
+
+
+def erase_user_data(spark: SparkSession, data_dir: str, user_ids: DataFrame | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Write the personal tables anew without the rows of ``user_ids`` and without guest rows of
+    sessions that those users' rows name; reports rows before, erased and after per table."""
+    out = out_dir or new_output_dir(spark, "erased")
+    tables = {t: read_table(spark, data_dir, t) for t in PERSONAL_TABLES}
+    if user_ids is None:
+        user_ids = (tables["users"].where(F.col("last_active").isNull()).select("user_id")
+                    .unionByName(spark.createDataFrame([(DEFAULT_ERASED,)], "user_id string")))
+    gone = user_ids.where(F.col("user_id").isNotNull()).distinct()
+    theirs = reduce(DataFrame.unionByName, [
+        df.select("user_id", "session_id").where(F.col("session_id").isNotNull()).distinct()
+        .join(gone, "user_id", "left_semi").select("session_id")
+        for t, df in tables.items() if t != "users"]).distinct()
+    theirs.write.mode("errorifexists").parquet(f"{out}/sessions_of_erased")
+    theirs = spark.read.parquet(f"{out}/sessions_of_erased").withColumnRenamed("session_id", "_session")
+    rows = []
+    for name, df in tables.items():
+        kept = df.join(gone, "user_id", "left_anti").select(df.columns)
+        if name != "users":
+            guest = F.col("user_id").isNull() & (F.col("session_id") == F.col("_session"))
+            kept = kept.join(theirs, guest, "left_anti")
+        kept.write.mode("errorifexists").parquet(table_path(out, name))
+        before, after = df.count(), spark.read.schema(df.schema).parquet(table_path(out, name)).count()
+        rows.append((name, before, before - after, after))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint")
+
+
 # Reference SQL (DuckDB) used by the tests.
+ERASE_USER_DATA_SQL = """
+WITH g AS (SELECT user_id FROM users WHERE last_active IS NULL AND user_id IS NOT NULL UNION SELECT 'user_00000007'),
+r AS (SELECT 'users' AS t, user_id, NULL AS session_id FROM users
+      UNION ALL SELECT 'sessions', user_id, session_id FROM sessions
+      UNION ALL SELECT 'session_updates', user_id, session_id FROM session_updates
+      UNION ALL SELECT 'purchases', user_id, session_id FROM purchases
+      UNION ALL SELECT 'page_hits', user_id, session_id FROM page_hits),
+s AS (SELECT DISTINCT session_id FROM r WHERE user_id IN (FROM g) AND session_id IS NOT NULL),
+m AS (SELECT t, coalesce(user_id IN (FROM g), false) OR (user_id IS NULL AND coalesce(session_id IN (FROM s), false)) AS erased FROM r)
+SELECT t AS table_name, COUNT(*) AS rows_before, COUNT(*) FILTER (WHERE erased) AS rows_erased,
+       COUNT(*) FILTER (WHERE NOT erased) AS rows_after FROM m GROUP BY 1
+"""
+
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
     f"COUNT(*) FILTER (WHERE \"{f.name}\" IS NULL) AS null_count, COUNT(*) AS row_count FROM {t}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopwise.operators import revenue as ops
 from shopwise.session import new_output_dir
-from shopwise.sources.tables import read_table
+from shopwise.sources.tables import read_table, table_path
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,3 +210,25 @@ SELECT transaction_id, subtotal, rate_pct, discount, recorded_total,
        CAST(subtotal - discount AS DECIMAL(18,2)) = recorded_total AS agrees
 FROM y
 """
+
+
+def margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and profit per product subcategory, by the profit margins that the categories list."""
+    filed = spark.read.schema("product_id string, subcategory_id string").parquet(
+        table_path(data_dir, "product_subcategories"))
+    return ops.margin_report(read_table(spark, data_dir, "purchases"), filed, read_table(spark, data_dir, "categories"))
+
+
+MARGIN_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT ON (transaction_id) * FROM purchases),
+l AS (SELECT unnest(items) AS i FROM o),
+e AS (SELECT category_id, name, unnest(subcategories) AS s, generate_subscripts(subcategories, 1) AS pos FROM categories),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY s.subcategory_id ORDER BY category_id, pos) AS rn FROM e) WHERE rn = 1),
+p AS (SELECT DISTINCT product_id, subcategory_id FROM product_subcategories),
+j AS (SELECT i.quantity AS q, CAST(i.subtotal AS DECIMAL(18,2)) AS r, c.* FROM l
+      LEFT JOIN p ON i.product_id = p.product_id LEFT JOIN c ON p.subcategory_id = c.s.subcategory_id)
+SELECT coalesce(s.subcategory_id, 'none') AS subcategory_id, s.name AS subcategory_name, category_id, name AS category_name,
+       CAST(SUM(q) AS BIGINT) AS units, CAST(SUM(r) AS DECIMAL(18,2)) AS revenue,
+       CAST(round(CAST(SUM(r) AS DECIMAL(18,2)) * CAST(s.profit_margin AS DECIMAL(9,4)), 2) AS DECIMAL(18,2)) AS profit
+FROM j GROUP BY s.subcategory_id, s.name, category_id, name, s.profit_margin
+"""

@@ -36,6 +36,9 @@ def read_json_array_files(spark: SparkSession, path: str, schema: StructType) ->
             .option("mode", "FAILFAST").json(path))
 
 
-def read_json_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw table from its JSON array files: ``name.json``, or all shards ``name_*.json``."""
-    return read_json_array_files(spark, f"{folder.rstrip('/')}/{name}{{,_*}}.json", SHOP_TABLES[name])
+def read_json_table(spark: SparkSession, folder: str, name: str, shards: list[int] | None = None) -> DataFrame:
+    """A raw table from its JSON array files: ``name.json`` and all shards ``name_*.json``, or only
+    the ``shards`` of the given numbers."""
+    chosen = ",_*" if shards is None else ",".join(f"_{i}" for i in shards)
+    path = f"{folder.rstrip('/')}/{name}{{{chosen}}}.json"
+    return read_json_array_files(spark, path, SHOP_TABLES[name])

@@ -6,7 +6,7 @@ import pytest
 from shopwise.session import build_session
 
 SHOP_TABLES = ["categories", "products", "users", "sessions", "session_updates", "purchases",
-               "page_hits"]
+               "page_hits", "product_subcategories"]
 
 
 def data_root() -> str:

@@ -317,6 +317,10 @@ def test_json_shards_load_like_parquet(spark, odd_dir):
     quality.ingest_tables(spark, odd_dir, b, names=["sessions"])
     left, right = [sorted(map(repr, spark.read.parquet(f"{d}/sessions.parquet").collect())) for d in (a, b)]
     assert left == right
+    sample = read_json_table(spark, folder, "sessions", shards=[0])
+    assert sample.count() == len(rows[0::2])
+    light = clickstream.ops.light_sessions(sample)
+    assert {"page_views", "cart_contents", "viewed_products"}.isdisjoint(light.columns) and "geo_data" in light.columns
 
 
 def test_load_marked_failed_when_key_repeats_with_different_content(spark):

@@ -79,6 +79,10 @@ CASES = [
     (clickstream.session_attribution, clickstream.SESSION_ATTRIBUTION_SQL),
     (catalog.price_change_effect, catalog.PRICE_CHANGE_EFFECT_SQL),
     (revenue.order_totals, revenue.ORDER_TOTALS_SQL),
+    (revenue.margin_report, revenue.MARGIN_REPORT_SQL),
+    (catalog.price_audit, catalog.PRICE_AUDIT_SQL),
+    (customers.cart_reminders, customers.CART_REMINDERS_SQL),
+    (quality.erase_user_data, quality.ERASE_USER_DATA_SQL),
 ]
 
 

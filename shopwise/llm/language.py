@@ -156,13 +156,13 @@ def _pooled(model: Model, data: np.ndarray, bounds: np.ndarray, at_once: int = 2
     text_of = np.repeat(np.arange(len(sizes)), counts)
     starts = bounds[text_of] + WINDOW * (np.arange(len(text_of)) - np.repeat(np.cumsum(counts) - counts, counts))
     lengths = np.minimum(WINDOW, bounds[text_of + 1] - starts)
-    padded = np.concatenate([data, np.full(WINDOW, 32, np.uint8)]).astype(np.intp)
+    padded = np.concatenate([data, np.full(WINDOW, 32, np.uint8)])
     sums = np.zeros((len(sizes), len(model.languages)))
     steps = np.arange(WINDOW)[:, None]
     for i in range(0, len(starts), at_once):
         part = slice(i, i + at_once)
         inside = steps < lengths[part]
-        windows = np.where(inside, padded[starts[part] + steps], 32)
+        windows = np.where(inside, padded[starts[part] + steps], 32).astype(np.intp)
         labels = np.einsum("twl,tw->wl", _label(model, windows)[1], inside.astype(np.float32))
         np.add.at(sums, text_of[part], labels)
     return sums / np.maximum(sizes, 1)[:, None]

@@ -35,7 +35,7 @@ def _powers(size: int, base: int) -> np.ndarray:
 
 def powers(size: int, base: int = _BASE) -> tuple[np.ndarray, np.ndarray]:
     """(base**i, base**-i) modulo 2**64 for i up to ``size`` at least."""
-    size = 1 << max(22, int(size).bit_length())
+    size = 1 << max(21, int(size).bit_length())
     return _powers(size, base), _powers(size, pow(base, -1, 2**64))
 
 

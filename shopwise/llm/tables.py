@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwise.session import new_output_dir
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,3 +48,4 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
             yield (batch.slice(start, stop - start), data[bounds[start]:bounds[stop]],
                    bounds[start:stop + 1] - bounds[start])
             start = stop
+    pa.default_memory_pool().release_unused()  # the worker waits for its next task without it

@@ -33,7 +33,8 @@ def skewed_dir(spark, sf001):
     (p.withColumn("user_id", F.when(third, F.lit(HOT_USER)).otherwise(F.col("user_id")))
      .withColumn("items", items)
      .coalesce(1).write.parquet(os.path.join(out, "purchases.parquet")))
-    for t in ("products", "users", "sessions", "categories", "session_updates", "page_hits"):
+    for t in ("products", "users", "sessions", "categories", "session_updates", "page_hits",
+              "product_subcategories"):
         shutil.copy(os.path.join(sf001, f"{t}.parquet"), os.path.join(out, f"{t}.parquet"))
     return out
 

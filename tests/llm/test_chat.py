@@ -35,3 +35,19 @@ def test_long_dialogues_are_cut_by_turn_number(spark):
     got = render(spark, [(1, i, f"p{i % 2}", str(i)) for i in range(25)], turns_per_row=10)
     assert sorted(got) == [(1, part, who) for part in range(3) for who in ("p0", "p1")]
     assert sum(r.n_turns for r in got.values()) == 50
+
+
+def test_parts_of_a_perspective_join_up_to_the_whole_dialogue(spark):
+    # a made-up dialogue: cy speaks only in the first part, dan only in the last
+    rows = [(1, 0, "system", "Be kind"), (1, 1, "cy", "Hello"), (1, 12, "system", "Be brief"), (1, None, "ann", "Bye")]
+    rows += [(1, i, "ann" if i % 2 else "ben", str(i)) for i in range(2, 30) if i != 12] + [(1, 29, "dan", "Me too")]
+    whole, cut = render(spark, rows), render(spark, rows, turns_per_row=10)
+    people, parts = ("ann", "ben", "cy", "dan"), (0, 1, 2, None)
+    assert set(cut) == {(1, part, who) for part in parts for who in people}
+    for who in people:
+        own = [cut[1, part, who] for part in parts]
+        want = [whole[1, part, who] for part in (0, None)]
+        assert "".join(r.rendered[r.carried:] for r in own) == "".join(r.rendered[r.carried:] for r in want)
+        assert sum(r.n_turns for r in own) == sum(r.n_turns for r in want)
+        assert [r.rendered[a:b] for r in own for a, b in r.mask] == [r.rendered[a:b] for r in want for a, b in r.mask]
+        assert [r.rendered[:r.carried].count("<|im_start|>system\n") for r in own] == [0, 1, 2, 2]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,14 @@ FORMS = {
 }
 #: Kind of the spans that only their context gives away.
 FOUND = "found"
+#: Score from which an instance counts as sure.
+SURE = 0.99
 
 SPAN = "array<struct<start: int, end: int, kind: string, words: string>>"
 
+#: Punctuation that ends a word and is no part of an identifier.
+ENDING = r"(?<![\s\p{Punct}&&[^%#*)]])[\p{Punct}&&[^%#*)]]++(?=\s|\z)"
+
 
 def spans(body: Column, pattern: str, kind: str) -> Column:
     """Leftmost, non-overlapping matches of ``pattern`` with their code-point bounds."""
@@ -61,52 +68,106 @@ def known_forms(docs: DataFrame, text: str = "text") -> DataFrame:
         s["start"], s["end"], s["kind"], s["words"])))
 
 
+def word_contexts(docs: DataFrame) -> DataFrame:
+    """(key, content, place, words, pattern, instance): each word of ``body`` from the third on, and its
+    place in the text split at white space.
+
+    ``instance`` hashes the word without the punctuation at its end, ``pattern`` the two words before
+    it in lower case and with every digit as 0."""
+    lists = docs.where("body is not null").select(
+        "key", "content", F.split(F.regexp_replace(F.lower("body"), "[1-9]", "0"), r"\s+").alias("first"),
+        F.split(F.regexp_replace("body", ENDING, ""), r"\s+").alias("words"))
+    return (lists.select("key", "content", "first", F.expr("slice(first, 2, size(first))").alias("second"),
+                         F.expr("slice(words, 3, size(words))").alias("words"))
+            .select("key", "content", F.posexplode(F.arrays_zip("first", "second", "words")).alias("place", "w"))
+            .where("w.words <> '' and w.first <> ''")
+            .select("key", "content", (F.col("place") + 2).alias("place"), "w.words",
+                    F.xxhash64("w.first", "w.second").alias("pattern"), F.xxhash64("w.words").alias("instance")))
+
+
+def known_places(docs: DataFrame) -> DataFrame:
+    """(key, content, place, opens, instance): the words of ``body`` that identifiers of known form touch.
+
+    ``opens`` tells that one starts in the word, and only there ``instance`` has the word's hash."""
+    held = (known_forms(docs, "body").where(F.size("base") > 0)
+            .select("key", "content", "body", F.explode("base").alias("span"))
+            .withColumn("before", F.split(F.expr("left(body, span.start)"), r"\s+"))
+            .withColumn("first", F.size("before") - 1)
+            .withColumn("last", F.col("first") + F.size(F.split("span.words", r"\s+")) - 1)
+            .withColumn("rest", F.split(F.expr("substring(body, span.start + 1)"), r"\s", 2)[0])
+            .withColumn("word", F.regexp_replace(F.concat(F.element_at("before", -1), "rest"), ENDING, "")))
+    return (held.select("key", "content", "first", "word", F.explode(F.sequence("first", "last")).alias("place"))
+            .groupBy("key", "content", "place")
+            .agg(F.max(F.col("place") == F.col("first")).alias("opens"),
+                 F.max(F.when(F.col("place") == F.col("first"), F.xxhash64("word"))).alias("instance")))
+
+
 def find_personal_data(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text",
                        rounds: int = 3, least_seeds: int = 10, confidence: float = 0.9) -> DataFrame:
     """(row, content, base, found) for every row, itself in ``row``: spans (start, end, kind, words) in each whole text.
 
     ``base`` has the identifiers of known form.  They seed a search for others: the two words
-    before an identifier are a pattern, and patterns and the words with digits that follow them
-    (instances) score each other for ``rounds`` rounds.  A pattern scores the mean of its different
-    instances, an instance the best of its patterns, and a seed always 1.  Where patterns with at
-    least ``least_seeds`` sure instances and a score of ``confidence`` stand before other words with digits, these are
-    ``found``; they never overlap base spans.
+    before an identifier are a pattern, and patterns and all words that follow them (instances)
+    score each other for ``rounds`` rounds.  A pattern scores the mean of its different instances, an
+    instance the best of its patterns, and a seed always 1.  Only patterns with at least
+    ``least_seeds`` sure instances count.  Where such patterns with a score of ``confidence``
+    stand before other words, these are ``found``; they never overlap base spans.
 
     ``content`` is the text's ``xxhash64``.  A null text is empty; repeated rows get equal spans;
     an empty table gives no rows."""
-    named = docs.select(F.col(key), F.xxhash64(text).alias("content"), F.col(text).alias("body"))
-    tokens = spans(F.col("body"), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FOUND)
-    numbered = (known_forms(named.where(F.col("body").rlike("[0-9]")), "body")
-                .withColumn("token", F.explode(tokens))
-                .withColumn("words", F.regexp_replace("token.words", r"[\p{Punct}&&[^%#*)]]+$", ""))
-                .withColumn("end", F.col("token.start") + F.length("words")))
-    before = F.expr("substring(body, greatest(token.start - 60, 0) + 1, least(token.start, 60))")
-    context = F.regexp_replace(F.lower(F.regexp_extract(before, r"(\S+\s+\S+)\s+$", 1)), r"\d", "0")
-    touched = F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("token.start")))
-    opens = F.exists("base", lambda s: s["start"].between(F.col("token.start"), F.col("end") - 1))
-    seen = stored(spark, numbered.where(opens | (F.size(touched) == 0)).select(
-        F.col(key).alias("key"), "content", F.col("token.start").alias("start"), "end", "words",
-        context.alias("pattern"), opens.alias("seed")).where("pattern <> ''").distinct(), "contexts")
-
-    links = seen.groupBy("pattern", F.xxhash64("words").alias("instance")).agg(F.max("seed").alias("seed"))
-    links = stored(spark, links.withColumn("score", F.col("seed").cast("double")), "links")
-    for _ in range(rounds):
-        patterns = _scores(links)
-        best = (links.join(patterns.where(F.col("sure") >= least_seeds), "pattern", "left").groupBy("instance")
-                .agg(F.max(F.when(F.col("seed"), 1.0).otherwise(F.coalesce("mean", F.lit(0.0)))).alias("score")))
-        links = stored(spark, links.drop("score").join(best, "instance"), "links")
-    trusted = _scores(links).where((F.col("sure") >= least_seeds) & (F.col("mean") >= confidence)).select("pattern")
-    found = (seen.where("not seed").join(trusted, "pattern").groupBy("key", "content")
-             .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.lit(FOUND).alias("kind"), "words"))).alias("found")))
+    named = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.col(text).alias("body"))
+    words = word_contexts(named)
+    places = stored(spark, known_places(named), "places")
+
+    def read(chosen: DataFrame, column: str, but: DataFrame) -> DataFrame:
+        """The words whose ``column`` is in ``chosen``, without those at the places of ``but``."""
+        met = words.join(chosen, column, "left_semi")
+        but = but.select(F.col("key").alias("k"), F.col("content").alias("c"), F.col("place").alias("p"))
+        return met.join(but, F.col("key").eqNullSafe(F.col("k")) & (F.col("content") == F.col("c"))
+                        & (F.col("place") == F.col("p")), "left_anti")
+
+    inner = places.where("not opens")
+    seeds = stored(spark, places.where("opens").select("instance").distinct(), "seeds")
+    fresh, scores = seeds, seeds.withColumn("score", F.lit(1.0))
+    pairs, known, seen, trusted = [], [], [], None
+    for turn in range(rounds + 1):
+        # all words after a pattern are read once enough sure instances follow it; most patterns never come so far
+        if not fresh.isEmpty():
+            pairs.append(stored(spark, read(fresh, "instance", inner).select("pattern", "instance").distinct(), "pairs"))
+            enough = (reduce(DataFrame.unionAll, pairs).groupBy("pattern").agg(F.count("*").alias("n"))
+                      .where(F.col("n") >= least_seeds).select("pattern"))
+            known.append(stored(spark, reduce(lambda new, old: new.join(old, "pattern", "left_anti"), known, enough), "patterns"))
+            if not known[-1].isEmpty():
+                seen.append(stored(spark, read(known[-1], "pattern", inner).select("pattern", "instance").distinct(), "links"))
+        if not seen:
+            break
+        links = reduce(DataFrame.unionAll, seen)
+        means = links.join(scores, "instance", "left").groupBy("pattern").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("mean"))
+        trusted = means.where(F.col("mean") >= confidence).select("pattern")
+        if turn < rounds:
+            best = links.join(means, "pattern").groupBy("instance").agg(F.max("mean").alias("score"))
+            best = best.join(seeds, "instance", "left_anti").unionAll(seeds.withColumn("score", F.lit(1.0)))
+            before, scores = scores, stored(spark, best, "scores")
+            fresh = (scores.where(F.col("score") >= SURE).join(before.where(F.col("score") >= SURE), "instance", "left_anti")
+                     .select("instance"))
+
     base = known_forms(docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("content"), F.col(text).alias("body")), "body")
+    none = F.expr(f"cast(array() as {SPAN})")
+    if trusted is None:
+        return base.select("row", "content", "base", none.alias("found"))
+    # stored, so that few finds are known to be few and the texts need not move to meet them
+    trusted = stored(spark, trusted, "trusted")
+    found = stored(spark, read(trusted, "pattern", places).groupBy("key", "content")
+                   .agg(F.sort_array(F.collect_set(F.struct("place", "words"))).alias("hits")), "hits")
     same = F.col(f"row.{key}").eqNullSafe(found["key"]) & (base["content"] == found["content"])
-    return (base.join(found, same, "left")
-            .select("row", base["content"], "base", F.coalesce("found", F.expr(f"cast(array() as {SPAN})")).alias("found")))
-
-
-def _scores(links: DataFrame) -> DataFrame:
-    """Each pattern's mean score over its instances, and how many of them are sure."""
-    return links.groupBy("pattern").agg(F.avg("score").alias("mean"), F.sum((F.col("score") >= 0.99).cast("int")).alias("sure"))
+    # each piece is a word with the space after it, so the pieces before a word tell where it starts
+    pieces = F.when(F.col("hits").isNotNull(), F.split("body", r"(?<=\s)(?=\S)"))
+    start = lambda hit: F.length(F.array_join(F.slice("pieces", F.lit(1), F.least(hit["place"], F.size("pieces"))), ""))
+    return (base.join(found, same, "left").select("row", base["content"], "base", "hits", pieces.alias("pieces"))
+            .withColumn("found", F.transform("hits", lambda hit: F.struct(start(hit).alias("start"), hit["words"].alias("words"))))
+            .select("row", "content", "base", F.coalesce(F.transform("found", lambda s: F.struct(
+                s["start"], (s["start"] + F.length(s["words"])).alias("end"), F.lit(FOUND).alias("kind"), s["words"])), none)
+                .alias("found")))
 
 
 def redacted(body: Column, found: Column) -> Column:

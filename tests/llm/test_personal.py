@@ -57,3 +57,14 @@ def test_contexts_of_known_identifiers_reveal_others(spark):
     frame = find_personal_data(spark, documents(spark, rows)).where("row.doc_id = 100")
     assert frame.select(redacted(F.col("row.text"), F.col("found"))).first()[0] == (
         "Now reach me at [FOUND], please, and see chapter number 12.")
+
+
+def test_identifiers_without_digits_teach_and_are_found(spark):
+    # made-up addresses and user names, all without digits
+    names = [a + b for a in ("an", "be", "cy", "do") for b in ("na", "ra", "la", "ta", "sa")]
+    rows = [(i, f"You can write to {n}@example.org, or see the {n} page.") for i, n in enumerate(names)]
+    rows += [(100, " Please\twrite  to anna[at]example.org. Then see the other page."), (101, "No one else is here")]
+    found = {r.row.doc_id: r for r in find_personal_data(spark, documents(spark, rows)).collect()}
+    assert {i: [s.words for s in r.found] for i, r in found.items() if r.found} == {100: ["anna[at]example.org"]}
+    span = found[100].found[0]
+    assert found[100].row.text[span.start:span.end] == "anna[at]example.org"

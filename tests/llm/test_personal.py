@@ -68,3 +68,11 @@ def test_identifiers_without_digits_teach_and_are_found(spark):
     assert {i: [s.words for s in r.found] for i, r in found.items() if r.found} == {100: ["anna[at]example.org"]}
     span = found[100].found[0]
     assert found[100].row.text[span.start:span.end] == "anna[at]example.org"
+
+
+def test_contexts_of_any_length_count(spark):
+    # made-up addresses after a long made-up link
+    link = "https://example.org/" + "a/" * 60
+    rows = [(i, f"see {link} or{' ' * 80}user{i}@mail.example") for i in range(40)] + [(100, f"see {link} or @user77")]
+    found = {r.row.doc_id: [s.words for s in r.found] for r in find_personal_data(spark, documents(spark, rows)).collect()}
+    assert {i: words for i, words in found.items() if words} == {100: ["@user77"]}

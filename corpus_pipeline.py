@@ -11,6 +11,8 @@ from shopwise.llm.tables import stored
 
 #: A text whose likeliest language has a smaller share of it is no prose in a known language.
 LEAST_SCORE = 0.4
+#: Documents that share at least so many hundredths of their shingles are near-identical.
+NEAR_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-identical ones."""
-    chosen = (neardup.near_duplicates(spark, docs).where("stays")
+    chosen = (neardup.near_duplicates(spark, docs, percent=NEAR_PERCENT).where("stays")
               .select(F.col("doc_id").alias("id"), "content").distinct())
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("content"))
     return docs.dropDuplicates(["doc_id", "text"]).join(chosen, same, "left_semi")

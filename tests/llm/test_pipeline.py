@@ -11,3 +11,11 @@ def test_stages_after_the_first_take_odd_rows(spark):
         assert docs.columns == columns
         assert docs.count() == len(set(ODD_TEXTS))
     assert stages[-1](spark, docs, "").count() >= len(set(ODD_TEXTS))
+
+
+def test_copies_that_share_four_fifths_are_one_group(spark):
+    # made-up texts: 82 of the 100 different shingles are in both
+    words = [f"w{i}" for i in range(95)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:86] + [f"v{i}" for i in range(9)]))]
+    docs = documents(spark, rows).select("doc_id", "text", "lang", "source", "n_chars")
+    assert [r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()] == [1]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwise.llm import bpe, chat, language, neardup, packing, personal, quality, repeats, topk, urls
+from shopwise.llm import audit, bpe, chat, language, neardup, packing, personal, quality, repeats, topk, urls, vectorcodes
 from shopwise.llm.tables import read_table
 
 SITE_RULES = """
@@ -91,3 +91,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", "doc_id", "text", "lang")
     model = language.fit(docs.where(~held_out()))
     return language.predict(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every language, at each step of every order they could run in."""
+    rows = audit.text_failures(read_table(spark, data_dir, "documents", "doc_id", "text", "lang"))
+    labels = read_table(spark, data_dir, "labels", "doc_id", "quality", "toxic")
+    return audit.audit_orders(spark, audit.count_failures(rows, labels))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as eight codebook indexes, with its error and that of its label."""
+    coded, codebooks = vectorcodes.compress(spark, read_table(spark, data_dir, "embeddings", "vec_id", "embedding", "label"),
+                                            returned=["vec_id", "label"])
+    return (vectorcodes.code_digests(coded, codebooks)
+            .select("vec_id", "code", "error", "label_error", "codebooks_sha256"))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwise.llm import audit, bpe, chat, language, neardup, packing, personal, quality, repeats, topk, urls, vectorcodes
+from shopwise.llm import (audit, bpe, chat, language, licenses, neardup, packing, personal, quality, repeats, topk,
+                          urls, vectorcodes)
 from shopwise.llm.tables import read_table
 
 SITE_RULES = """
@@ -106,3 +107,8 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
                                             returned=["vec_id", "label"])
     return (vectorcodes.code_digests(coded, codebooks)
             .select("vec_id", "code", "error", "label_error", "codebooks_sha256"))
+
+
+def license_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases in every document, and the licenses whose notices it repeats in most words."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents", "doc_id", "text"))

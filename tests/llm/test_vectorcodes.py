@@ -61,7 +61,7 @@ def test_ties_repeats_and_odd_vectors(spark):
 
 
 def test_very_large_components_stay_exact(spark):
-    rows = [(i, [1e18 * (i > 5), -3.0, i / 7, 0.5 * i], 0 if i < 5 else 1) for i in range(12)] + [(20, [0.25] * 4, 2), (21, [0.5] * 4, 2)]
+    rows = [(i, [1e18 * i * (i > 5), -3.0, i / 7, 0.5 * i], 0 if i < 5 else 1) for i in range(12)] + [(20, [0.25] * 4, 2), (21, [0.5] * 4, 2)]
     got = compress(spark, rows, parts=2, entries=3)
     assert got == brute_force(rows, parts=2, entries=3)
     assert None in {r[2] for r in got} and any(r[2] for r in got)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwise.operators import affinity as ops
+from shopwise.operators import recommend
+from shopwise.operators.serving import write_keyed
 from shopwise.session import new_output_dir
 from shopwise.sources.tables import read_table
 
@@ -157,3 +159,28 @@ FROM e GROUP BY 1
 def read_pair_csv_export(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Export the pair table to ``out_dir`` and read it back."""
     return ops.read_pair_csv(spark, export_view_vs_buy(spark, data_dir, out_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Up to ten products for every buyer, stored sorted by user; returns the stored table."""
+    found = recommend.product_recommendations(spark, read_table(spark, data_dir, "purchases"),
+                                              read_table(spark, data_dir, "products"))
+    path = out_dir or new_output_dir(spark, "product_recommendations")
+    write_keyed(found, path, "user_id")
+    return spark.read.parquet(path)
+
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH cp AS ({CO_PURCHASE_SQL}),
+pair AS (SELECT product_1 AS a, product_2 AS b, times_bought_together AS n FROM cp
+         UNION ALL SELECT product_2, product_1, times_bought_together FROM cp),
+bought AS (SELECT DISTINCT user_id, p FROM (SELECT user_id, unnest(items).product_id AS p FROM purchases)
+           WHERE p IS NOT NULL AND user_id IS NOT NULL),
+offered AS (SELECT DISTINCT product_id FROM products WHERE is_active AND current_stock > 0),
+s AS (SELECT user_id, b AS product_id, CAST(SUM(n) AS BIGINT) AS score
+      FROM bought JOIN pair ON p = a WHERE b IN (SELECT product_id FROM offered) GROUP BY 1, 2),
+r AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS INTEGER) AS rank,
+             product_id, score
+      FROM s WHERE NOT EXISTS (SELECT 1 FROM bought x WHERE x.user_id = s.user_id AND x.p = s.product_id))
+SELECT * FROM r WHERE rank <= 10
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwise.operators import catalog as ops
+from shopwise.operators import elasticity
 from shopwise.sources.tables import read_table
 
 
@@ -137,3 +138,8 @@ q AS (SELECT transaction_id, CAST(line_no AS INTEGER) AS line_no, order_time, i.
              CAST(i.unit_price AS DECIMAL(18,2)) AS unit_price, CAST(listed AS DECIMAL(18,2)) AS listed_price FROM r WHERE rn = 1)
 SELECT *, CAST((unit_price - listed_price) * quantity AS DECIMAL(18,2)) AS difference FROM q WHERE unit_price != listed_price
 """
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each product's daily units follow its price."""
+    return elasticity.price_elasticity(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "purchases"))

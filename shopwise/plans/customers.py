@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwise.operators import clickstream, customers as ops
+from shopwise.operators import clickstream, customers as ops, spending
 from shopwise.plans.quality import merge_session_versions
+from shopwise.session import new_output_dir
 from shopwise.sources.tables import read_table
 
 
@@ -53,6 +54,19 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickstream.daily_active_users(read_table(spark, data_dir, "sessions"))
 
 
+def customer_spend_forecast(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """What each buyer will spend in the next ``days``, and the same forecast made ``days`` before the
+    latest order next to what was spent since."""
+    purchases = read_table(spark, data_dir, "purchases")
+    span = spending.order_span(purchases)
+    if span is None:
+        return spark.createDataFrame([], "user_id string, past_spent decimal(18,2), actual_spent decimal(18,2),"
+                                         " backtest_spent double, next_spent double")
+    path = new_output_dir(spark, "purchase_histories")
+    spending.purchase_histories(purchases, span, days).write.parquet(path)
+    return spending.spend_forecast(spark.read.parquet(path), span, days)
+
+
 # Reference SQL (DuckDB) used by the tests.
 DISTINCT_ORDERS_CTE = "o AS (SELECT DISTINCT ON (transaction_id) * FROM purchases)"
 

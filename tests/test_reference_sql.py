@@ -39,6 +39,7 @@ CASES = [
     (affinity.category_co_purchase, affinity.CATEGORY_CO_PURCHASE_SQL),
     (affinity.product_view_conversion, affinity.PRODUCT_VIEW_CONVERSION_SQL),
     (affinity.abandoned_cart_value, affinity.ABANDONED_CART_VALUE_SQL),
+    (affinity.product_recommendations, affinity.PRODUCT_RECOMMENDATIONS_SQL),
     (clickstream.assemble_sessions, clickstream.ASSEMBLE_SESSIONS_SQL),
     (clickstream.page_dwell, clickstream.PAGE_DWELL_SQL),
     (clickstream.page_transitions, clickstream.PAGE_TRANSITIONS_SQL),

@@ -202,12 +202,16 @@ def merge_session_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
     broken on content, so merging the same updates again changes nothing."""
     cur = as_versioned(current)
     upd = updates.withColumn("source", F.lit("update"))
-    both = cur.unionByName(upd.select(*cur.columns))
+    return newest_versions(cur.unionByName(upd.select(*cur.columns)))
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Of each session's versions, stored or delivered, the one that ``merge_session_versions`` keeps."""
     order = [F.col("delivered_at").desc_nulls_last(), F.col("end_time").desc(),
              F.col("duration_seconds").desc(), F.size("page_views").desc(),
              F.col("conversion_status").desc(), F.col("source").desc()]
     w = Window.partitionBy("session_id").orderBy(*order)
-    return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return versions.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def merge_summary(merged: DataFrame) -> DataFrame:

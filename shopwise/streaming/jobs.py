@@ -10,12 +10,16 @@ from shopwise.functions.money import MONEY, cents
 from shopwise.operators import quality
 from shopwise.operators.clickstream import merge_visits, visit_pieces, visit_summary
 from shopwise.plans.clickstream import ASSEMBLE_SESSIONS_SQL
-from shopwise.plans.quality import (MERGE_SESSION_UPDATES_SQL, VALIDATE_PURCHASES_SQL,
-                                    merge_session_versions, merge_summary)
+from shopwise.plans.quality import (MERGE_SESSION_UPDATES_SQL, VALIDATE_PURCHASES_SQL, as_versioned, merge_summary,
+                                    newest_versions)
 from shopwise.schemas import PAGE_HITS, PURCHASES, SESSION_UPDATES
 from shopwise.session import new_output_dir
 from shopwise.sources.tables import read_table, table_path
-from shopwise.streaming.tables import AppendOnlyTable, KeyedDeltaTable
+from shopwise.streaming.tables import AppendOnlyTable, KeyedDeltaTable, StreamTable
+
+#: Tables that every batch or reader has to merge are folded after so many batches.
+COMPACT_EVERY = 20
+
 
 def table_files(data_dir: str, name: str) -> str:
     """Stream source pattern for a raw table stored as one file or a folder of
@@ -47,7 +51,7 @@ def start_stream(stream_df: DataFrame, sink, checkpoint: str, mode: str = "updat
                  every: str = "1 minute"):
     """Start a long-running query that hands a micro-batch to ``sink`` every
     ``every``; returns the StreamingQuery (stop it with ``.stop()``)."""
-    write = sink.write_batch if isinstance(sink, KeyedDeltaTable) else sink
+    write = sink.write_batch if isinstance(sink, StreamTable) else sink
     return (stream_df.writeStream.outputMode(mode).foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
 
@@ -55,7 +59,7 @@ def start_stream(stream_df: DataFrame, sink, checkpoint: str, mode: str = "updat
 def run_to_end(stream_df: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
     """Process everything available now in micro-batches, then stop.  The
     checkpoint makes a later run continue where this one ended."""
-    write = sink.write_batch if isinstance(sink, KeyedDeltaTable) else sink
+    write = sink.write_batch if isinstance(sink, StreamTable) else sink
     (stream_df.writeStream.outputMode(mode).foreachBatch(write)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()).awaitTermination()
 
@@ -80,9 +84,17 @@ def stream_product_daily_metrics_into(spark, source: str, root: str,
              .agg(F.sum("it.quantity").cast("long").alias("units_sold"),
                   F.sum(cents("it.subtotal")).cast(MONEY).alias("revenue"),
                   F.count("*").alias("order_count")))
-    table = KeyedDeltaTable(spark, f"{root}/table", ["product_id", "date"])
+    table = daily_metrics_table(spark, root)
     run_to_end(daily, table, f"{root}/_checkpoint")
-    return table.current().select("product_id", "date", "units_sold", "revenue", "order_count")
+    return read_daily_metrics(table)
+
+
+def daily_metrics_table(spark: SparkSession, root: str) -> KeyedDeltaTable:
+    return KeyedDeltaTable(spark, f"{root}/table", ["product_id", "date"])
+
+
+def read_daily_metrics(table: StreamTable) -> DataFrame:
+    return table.read().select("product_id", "date", "units_sold", "revenue", "order_count")
 
 
 def stream_product_daily_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -95,9 +107,17 @@ def stream_hourly_revenue_into(spark, source: str, root: str, max_files: int = 1
     orders = distinct_order_stream(spark, source, max_files)
     per_buyer = (orders.groupBy(hour_start("timestamp").alias("window_start"), "user_id")
                  .agg(F.count("*").alias("orders"), F.sum(cents("total")).cast(MONEY).alias("net")))
-    table = KeyedDeltaTable(spark, f"{root}/table", ["window_start", "user_id"])
+    table = hourly_revenue_table(spark, root)
     run_to_end(per_buyer, table, f"{root}/_checkpoint")
-    return (table.current().groupBy("window_start")
+    return read_hourly_revenue(table)
+
+
+def hourly_revenue_table(spark: SparkSession, root: str) -> KeyedDeltaTable:
+    return KeyedDeltaTable(spark, f"{root}/table", ["window_start", "user_id"])
+
+
+def read_hourly_revenue(table: StreamTable) -> DataFrame:
+    return (table.read().groupBy("window_start")
             .agg(F.sum("orders").cast("long").alias("orders"), F.sum("net").cast(MONEY).alias("net"),
                  F.count("*").alias("buyers")))
 
@@ -112,8 +132,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str, root: str | None =
 def stream_validate_purchases_into(spark, source: str, root: str, products: DataFrame, users: DataFrame,
                                    sessions: DataFrame, max_files: int = 1) -> DataFrame:
     orders = distinct_order_stream(spark, source, max_files)
-    quarantine = AppendOnlyTable(spark, f"{root}/quarantine")
-    clean = AppendOnlyTable(spark, f"{root}/clean")
+    quarantine, clean = quarantine_table(spark, root), clean_orders_table(spark, root)
     ids = AppendOnlyTable(spark, f"{root}/known_ids")
     ids.write_batch(quality.known_ids(products, users, sessions), 0)  # once: later runs find it stored
     known = ids.read()
@@ -125,9 +144,22 @@ def stream_validate_purchases_into(spark, source: str, root: str, products: Data
         checked.unpersist()
 
     run_to_end(orders, sink, f"{root}/_checkpoint", mode="append")
-    found = quarantine.read()
+    return read_quarantine(quarantine)
+
+
+def quarantine_table(spark: SparkSession, root: str) -> AppendOnlyTable:
+    return AppendOnlyTable(spark, f"{root}/quarantine")
+
+
+def clean_orders_table(spark: SparkSession, root: str) -> AppendOnlyTable:
+    """The orders that passed, one row each."""
+    return AppendOnlyTable(spark, f"{root}/clean")
+
+
+def read_quarantine(table: StreamTable) -> DataFrame:
+    found = table.read()
     if found is None:
-        return spark.createDataFrame([], "transaction_id string, problem string")
+        return table.spark.createDataFrame([], "transaction_id string, problem string")
     return quality.problem_rows(found, "transaction_id")
 
 
@@ -154,9 +186,17 @@ def stream_product_views_into(spark, source: str, root: str, max_files: int = 1)
                                 "session_id")
                    .agg(F.count("*").alias("views"),
                         F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units")))
-    table = KeyedDeltaTable(spark, f"{root}/table", ["product_id", "window_start", "session_id"])
+    table = product_views_table(spark, root)
     run_to_end(per_session, table, f"{root}/_checkpoint")
-    return (table.current().groupBy("product_id", "window_start")
+    return read_product_views(table)
+
+
+def product_views_table(spark: SparkSession, root: str) -> KeyedDeltaTable:
+    return KeyedDeltaTable(spark, f"{root}/table", ["product_id", "window_start", "session_id"])
+
+
+def read_product_views(table: StreamTable) -> DataFrame:
+    return (table.read().groupBy("product_id", "window_start")
             .agg(F.sum("views").cast("long").alias("views"), F.count("*").alias("sessions"),
                  F.sum("cart_units").cast("long").alias("cart_units")))
 
@@ -180,9 +220,17 @@ def stream_assemble_sessions_into(spark, source: str, root: str, max_files: int
         F.count("*").alias("page_count"),
         F.collect_set(detail).alias("_products"),
         F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units"))
-    table = KeyedDeltaTable(spark, f"{root}/table", ["session_id"])
+    table = assembled_sessions_table(spark, root)
     run_to_end(sessions, table, f"{root}/_checkpoint")
-    return table.current().select(
+    return read_assembled_sessions(table)
+
+
+def assembled_sessions_table(spark: SparkSession, root: str) -> KeyedDeltaTable:
+    return KeyedDeltaTable(spark, f"{root}/table", ["session_id"])
+
+
+def read_assembled_sessions(table: StreamTable) -> DataFrame:
+    return table.read().select(
         "session_id", F.col("_first.user_id").alias("user_id"),
         F.col("_first.ts").alias("start_time"), F.col("_last.ts").alias("end_time"),
         whole_seconds_between(F.col("_first.ts"), F.col("_last.ts")).alias("duration_seconds"),
@@ -202,13 +250,21 @@ def stream_user_visits_into(spark, source: str, root: str, max_files: int = 1) -
     hits = (distinct_hit_stream(spark, source, max_files)
             .where(F.col("user_id").isNotNull())
             .select("hit_id", "user_id", "session_id", "ts"))
-    stored = AppendOnlyTable(spark, f"{root}/hits")
-    run_to_end(hits, stored.write_batch, f"{root}/_checkpoint", mode="append")
-    all_hits = stored.read()
-    if all_hits is None:
-        return spark.createDataFrame([], "user_id string, visit_start timestamp_ntz, "
-                                         "visit_end timestamp_ntz, hits bigint, sessions bigint")
-    return visit_summary(merge_visits(visit_pieces(all_hits)))
+    stored = signed_in_hits_table(spark, root)
+    run_to_end(hits, stored, f"{root}/_checkpoint", mode="append")
+    return read_user_visits(stored)
+
+
+def signed_in_hits_table(spark: SparkSession, root: str) -> AppendOnlyTable:
+    return AppendOnlyTable(spark, f"{root}/hits")
+
+
+def read_user_visits(table: StreamTable) -> DataFrame:
+    hits = table.read()
+    if hits is None:
+        return table.spark.createDataFrame([], "user_id string, visit_start timestamp_ntz, "
+                                               "visit_end timestamp_ntz, hits bigint, sessions bigint")
+    return visit_summary(merge_visits(visit_pieces(hits)))
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -222,7 +278,8 @@ def stream_user_visits(spark: SparkSession, data_dir: str, root: str | None = No
 
 def stream_user_visits_incremental_into(spark, source: str, root: str, max_files: int = 1) -> DataFrame:
     hits = distinct_hit_stream(spark, source, max_files).where(F.col("user_id").isNotNull())
-    table = KeyedDeltaTable(spark, f"{root}/visits", ["user_id"])
+    # every batch reads the visits stored so far, so they are folded often
+    table = KeyedDeltaTable(spark, f"{root}/visits", ["user_id"], compact_every=COMPACT_EVERY)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         pieces = visit_pieces(batch)
@@ -251,15 +308,18 @@ def stream_user_visits_incremental(spark: SparkSession, data_dir: str, root: str
 
 def stream_merge_session_updates_into(spark, stored: DataFrame, source: str, root: str,
                                       max_files: int = 1) -> DataFrame:
-    """Commit every micro-batch of updates once, as the sessions it changes; a reader takes each
-    session's newest delivery, or else the stored row.  Nothing stored is rewritten."""
+    """Keep sessions current under ``root``: the table starts as ``stored``, and every micro-batch of
+    updates is committed once.  A reader takes each session's newest version, and replaced ones
+    are folded away after every ``COMPACT_EVERY`` batches."""
     updates = read_stream(spark, source, SESSION_UPDATES, max_files)
-    changed = AppendOnlyTable(spark, f"{root}/updates")
-    run_to_end(updates, changed.write_batch, f"{root}/_checkpoint", mode="append")
-    delivered = changed.read()
-    if delivered is None:
-        delivered = spark.createDataFrame([], SESSION_UPDATES)
-    return merge_summary(merge_session_versions(stored, delivered))
+    table = session_versions_table(spark, root)
+    table.start_with(as_versioned(stored))
+    run_to_end(updates.withColumn("source", F.lit("update")), table, f"{root}/_checkpoint", mode="append")
+    return merge_summary(table.read())
+
+
+def session_versions_table(spark: SparkSession, root: str) -> AppendOnlyTable:
+    return AppendOnlyTable(spark, f"{root}/sessions", newest_versions, COMPACT_EVERY)
 
 
 def stream_merge_session_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -271,6 +331,39 @@ def stream_merge_session_updates(spark: SparkSession, data_dir: str, root: str |
         _root(spark, "stream_merge_session_updates", root))
 
 
+# ------------------------------------------------------------------ upkeep
+
+#: Stored streaming tables: how to open them under the folder of their stream, and what readers get.
+STORED = {
+    "stream_product_daily_metrics": (daily_metrics_table, read_daily_metrics),
+    "stream_hourly_revenue": (hourly_revenue_table, read_hourly_revenue),
+    "stream_user_visits": (signed_in_hits_table, read_user_visits),
+    "stream_assemble_sessions": (assembled_sessions_table, read_assembled_sessions),
+    "stream_merge_session_updates": (session_versions_table, StreamTable.read),
+    "stream_product_views": (product_views_table, read_product_views),
+    "stream_validate_purchases": (quarantine_table, read_quarantine),
+    "clean_purchases": (clean_orders_table, StreamTable.read),
+}
+
+
+def compact_stream_tables(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
+    """Fold the committed batches of stored streaming tables into new bases.
+
+    ``roots`` has the folder of the stream that feeds each table.  Streams and readers may go on
+    meanwhile.  Returns (table_name, rows_before, rows_after, files_before, files_after): the rows
+    that readers of the table get, and the data files they open."""
+    report = []
+    for name, root in roots.items():
+        open_table, read = STORED[name]
+        table = open_table(spark, root)
+        rows = lambda: read(table).count() if table.data_files() else 0
+        before = rows(), table.data_files()
+        table.compact()
+        after = rows(), table.data_files()
+        report.append((name, before[0], after[0], before[1], after[1]))
+    return spark.createDataFrame(report, "table_name string, rows_before long, rows_after long, files_before long, files_after long")
+
+
 # Reference SQL (DuckDB) used by the tests: the final tables equal these.
 STREAM_PRODUCT_DAILY_METRICS_SQL = """
 WITH o AS (SELECT DISTINCT ON (transaction_id) * FROM purchases),

@@ -1,8 +1,8 @@
-"""Keyed tables fed by micro-batches, exactly once."""
+"""Stored tables fed by micro-batches, exactly once, and folded while their streams go on."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,77 +10,107 @@ from pyspark.sql import functions as F
 from shopwise.sources.storage import CommitLog
 
 BATCH = "_batch"
+#: Size that files of a new base aim at.
+FILE_BYTES = 128 << 20
 
 
-class KeyedDeltaTable:
-    """A table whose rows are upserted by key, one committed delta per batch.
+class StreamTable:
+    """Committed micro-batches, and bases that each stand for all batches up to a number.
 
-    ``write_batch`` stores the changed keys of micro-batch ``batch_id``, each with all its rows,
-    in a new folder and commits it; a batch id already committed is ignored.
-    ``current`` reads the newest base (see ``compact``) plus later deltas and
-    keeps, per key, the rows of the latest batch.
-    """
+    A batch is written to a new folder and then committed; a number already committed is ignored,
+    so a restarted stream repeats nothing.  Readers take the newest base and the batches after it.
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    ``compact`` may run at any time, also while a stream writes: it folds the batches it finds into
+    a new base, and its single commit makes readers switch.  Stopped before that, it leaves only a
+    folder that nobody reads.  Folders it replaces stay, since readers may be using them."""
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = None):
         self.spark = spark
-        self.keys = list(keys)
         self.log = CommitLog(spark, root)
+        self.compact_every = compact_every
+
+    def _tagged(self, df: DataFrame, batch_id: int) -> DataFrame:
+        return df
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those that later ones replace."""
+        return rows
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         unit = f"batch-{batch_id:012d}"
         if self.log.holds(unit):
             return
         path = self.log.new_unit_path(unit)
-        df.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(path)
+        self._tagged(df, batch_id).write.mode("errorifexists").parquet(path)
         self.log.commit(unit, batch_id, path, None)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
+
+    def start_with(self, df: DataFrame) -> None:
+        """Put ``df`` before all batches, unless the table has rows already."""
+        if not self.log.entries():
+            self._write_base(self._tagged(df, -1), -1)
+
+    def _write_base(self, rows: DataFrame, last: int) -> None:
+        unit = f"base-{last:012d}"
+        path = self.log.new_unit_path(unit)
+        rows.write.mode("errorifexists").parquet(path)
+        self.log.commit(unit, last, path, None)
 
-    def _live_paths(self) -> list[str]:
+    def _live(self) -> list[dict]:
         entries = self.log.entries()
         bases = [e for e in entries if e["unit"].startswith("base-")]
-        start = max((e["seq"] for e in bases), default=-1)
-        paths = [bases[-1]["path"]] if bases else []
-        return paths + [e["path"] for e in entries
-                        if e["unit"].startswith("batch-") and e["seq"] > start]
-
-    def _latest(self) -> DataFrame | None:
-        paths = self._live_paths()
-        if not paths:
-            return None
-        newest = F.max(BATCH).over(Window.partitionBy(*self.keys))
-        return (self.spark.read.parquet(*paths).withColumn("_newest", newest)
-                .where(F.col(BATCH) == F.col("_newest")).drop("_newest"))
+        return bases[-1:] + [e for e in entries if e["unit"].startswith("batch-") and (not bases or e["seq"] > bases[-1]["seq"])]
 
-    def current(self) -> DataFrame | None:
-        rows = self._latest()
-        return None if rows is None else rows.drop(BATCH)
+    def _rows(self, units: list[dict]) -> DataFrame:
+        return self.spark.read.parquet(*(e["path"] for e in units))
+
+    def read(self) -> DataFrame | None:
+        """The table's rows; None before the first commit."""
+        units = self._live()
+        return self._merged(self._rows(units)).drop(BATCH) if units else None
+
+    def data_files(self) -> int:
+        """How many files a reader has to open."""
+        units = self._live()
+        return len(self._rows(units).inputFiles()) if units else 0
 
     def compact(self) -> None:
-        """Fold all deltas into a new base so reads stay cheap; run it when no stream writes."""
-        entries = self.log.entries()
-        if not entries:
+        """Fold all committed batches into a new base, in no more files than before."""
+        units = self._live()  # one look at the log: batches committed from now on come after the base
+        if len(units) < 2:
             return
-        last = max(e["seq"] for e in entries)
-        unit = f"base-{last:012d}"
-        path = self.log.new_unit_path(unit)
-        self._latest().write.mode("errorifexists").parquet(path)
-        self.log.commit(unit, last, path, None)
+        rows = self._rows(units)
+        size = rows.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0] or 0
+        self._write_base(self._merged(rows).coalesce(min(len(rows.inputFiles()), 1 + size // FILE_BYTES)), units[-1]["seq"])
 
 
-class AppendOnlyTable:
-    """A table that only grows, one committed part per batch."""
+class KeyedDeltaTable(StreamTable):
+    """A table upserted by key: a batch holds its changed keys, each with all its rows, and replaces
+    what earlier batches say of them."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.log = CommitLog(spark, root)
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int | None = None):
+        super().__init__(spark, root, compact_every)
+        self.keys = list(keys)
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        unit = f"batch-{batch_id:012d}"
-        if self.log.holds(unit):
-            return
-        path = self.log.new_unit_path(unit)
-        df.write.mode("errorifexists").parquet(path)
-        self.log.commit(unit, batch_id, path, None)
+    def _tagged(self, df: DataFrame, batch_id: int) -> DataFrame:
+        return df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
 
-    def read(self) -> DataFrame | None:
-        paths = self.log.paths()
-        return self.spark.read.parquet(*paths) if paths else None
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        newest = F.max(BATCH).over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")).drop("_newest")
+
+    def current(self) -> DataFrame | None:
+        return self.read()
+
+
+class AppendOnlyTable(StreamTable):
+    """A table that only grows; ``merge`` may leave out rows that others replace, whatever their batches."""
+
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame] | None = None,
+                 compact_every: int | None = None):
+        super().__init__(spark, root, compact_every)
+        self.merge = merge
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows) if self.merge else rows

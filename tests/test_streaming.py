@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopwise.operators.ordered import numbered
 from shopwise.sources.tables import read_table
 from shopwise.streaming import jobs
-from shopwise.streaming.tables import KeyedDeltaTable
+from shopwise.streaming.tables import AppendOnlyTable, KeyedDeltaTable
 
 from .compare import assert_same
 from .conftest import duckdb_views
@@ -120,3 +120,54 @@ def test_long_running_stream_can_be_started_and_stopped(spark, odd_dir):
     want = duckdb_views(odd_dir).sql(
         "SELECT session_id, COUNT(*) AS hits FROM (SELECT DISTINCT ON (hit_id) * FROM page_hits) GROUP BY 1")
     assert_same(table.current().select("session_id", "hits"), want)
+
+
+def test_compaction_while_a_stream_writes(spark, monkeypatch):
+    table = KeyedDeltaTable(spark, tempfile.mkdtemp(prefix="shopwise-delta-"), ["k"])
+    rows = lambda: sorted((r.k, r.v) for r in table.read().collect())
+    batch = lambda *pairs: spark.createDataFrame(pairs, "k string, v int").coalesce(1)
+    for i in range(3):
+        table.write_batch(batch(("a", i), (f"b{i}", i)), i)
+    before, files = rows(), table.data_files()
+
+    with monkeypatch.context() as m:  # stopped after the new base was written, before its commit
+        m.setattr(table.log, "commit", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            table.compact()
+    assert rows() == before and table.data_files() == files == 3
+
+    write_base = table._write_base
+    with monkeypatch.context() as m:  # a batch is committed while the base is being written
+        m.setattr(table, "_write_base", lambda *a: (table.write_batch(batch(("a", 9), ("c", 9)), 3), write_base(*a)))
+        table.compact()
+    assert rows() == [("a", 9), ("b0", 0), ("b1", 1), ("b2", 2), ("c", 9)] and table.data_files() == 2
+    table.write_batch(batch(("a", 1)), 2)  # replayed, and folded long ago
+    table.compact()
+    table.compact()
+    assert rows() == [("a", 9), ("b0", 0), ("b1", 1), ("b2", 2), ("c", 9)] and table.data_files() == 1
+
+
+def test_tables_fold_by_themselves_after_some_batches(spark):
+    table = AppendOnlyTable(spark, tempfile.mkdtemp(prefix="shopwise-append-"), compact_every=3)
+    for i in range(7):
+        table.write_batch(spark.range(i, i + 1).coalesce(1), i)
+    assert sorted(r.id for r in table.read().collect()) == list(range(7)) and table.data_files() <= 4
+
+
+@pytest.mark.parametrize("run,name,table,sql", [
+    (jobs.stream_hourly_revenue_into, "stream_hourly_revenue", "purchases", jobs.STREAM_HOURLY_REVENUE_SQL),
+    (_validate, "stream_validate_purchases", "purchases", jobs.STREAM_VALIDATE_PURCHASES_SQL),
+], ids=["hourly_revenue", "validate_purchases"])
+def test_streams_continue_on_a_new_base(spark, odd_dir, run, name, table, sql):
+    feed, root, staging = (tempfile.mkdtemp(prefix="shopwise-fold-") for _ in range(3))
+    _split_in_file_order(spark, os.path.join(odd_dir, f"{table}.parquet"), staging, 4)
+    for i, part in enumerate(sorted(os.listdir(staging))):
+        for f in os.listdir(os.path.join(staging, part)):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(staging, part, f), os.path.join(feed, f"{part}.parquet"))
+        if i % 2:
+            result = run(spark, feed, root)
+            row, = jobs.compact_stream_tables(spark, {name: root}).collect()
+            assert row.rows_before == row.rows_after == result.count() and row.files_after < row.files_before
+    open_table, read = jobs.STORED[name]
+    assert_same(read(open_table(spark, root)), duckdb_views(odd_dir).sql(sql))

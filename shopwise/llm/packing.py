@@ -7,68 +7,81 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from shopwise.llm.bpe import SPLIT
 from shopwise.llm.tables import stored
 
-#: Words whose ids a worker remembers, about 200 bytes each.
-MEMO_ENTRIES = 800_000
 BATCH = 256
+#: A task remembers the ids of up to twice so many words, about 200 bytes each.
+MEMO_ENTRIES = 150_000
 #: White space around a space: only there may ids depend on what stands beyond a single space.
 WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
+#: Left to the slower encoder: letters whose class may differ between Unicode versions, and very
+#: long runs, for which the time of the faster one is not linear.
+UNUSUAL = re.compile(r"[^\x00-\u024f]|\S{500}|\s{500}")
 
 PIECE = "`{}` {}, piece int, start long, length long, ids binary"
 
 
+class WordEncoder(dict):
+    """The ids of words with a space before them, as little-endian unsigned 32-bit integers.
+
+    Ids are those of the tokenizer file.  Ordinary texts go to an encoder over the same vocabulary
+    that is several times faster.  It needs the bytes of each token: the file writes printable ones as
+    themselves and the others as the letters from 256 on.  Ids are in the order of merges."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.earlier: dict[str, bytes] = {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and more threads hold more memory
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in shown]
+        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {bytes(byte[c] for c in token): i for token, i in self.tokenizer.get_vocab().items() if token not in special}
+        self.fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def plain(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids if UNUSUAL.search(text) else self.fast.encode_ordinary(text)
+        return array("I", ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.earlier.get(word) or self.plain(" " + word)
+        if len(word) < 100:
+            if len(self) >= MEMO_ENTRIES:  # from now on, only words that come up again are kept
+                self.earlier = self.copy()
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def forget(self) -> None:
+        self.clear()
+        self.earlier = {}
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text.
+
+        A byte-level vocabulary never joins a space to what stands before it, so each word is looked
+        up with its space.  Texts with wider gaps are encoded as they are."""
+        if WIDE_GAP.search(text):
+            return self.plain(text)
+        first, *words = text.split(" ")
+        return self.plain(first) + b"".join(map(self.__getitem__, words))
+
+
 @cache
-def _tokenizer(path: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
-    """The tokenizer, the bytes in each of its tokens (which it writes as one letter each), and known words."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and more threads hold more memory
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
-    for token, i in tokenizer.get_vocab().items():
-        sizes[i] = len(token)
-    return tokenizer, sizes, {}
-
-
-def _encode_words(tokenizer: Tokenizer, sizes: np.ndarray, words: list[str]) -> Iterator[bytes]:
-    """Ids of each word with a space before it; words go to the tokenizer in lines, which is faster."""
-    lines = [words[i:i + 200] for i in range(0, len(words), 200)]
-    for line, coded in zip(lines, tokenizer.encode_batch_fast([" " + " ".join(x) for x in lines], add_special_tokens=False)):
-        ids = np.array(coded.ids, "<u4")
-        ends = np.cumsum([len(w.encode()) + 1 for w in line])
-        cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends, "right")).tolist()
-        data = ids.tobytes()
-        yield from (data[a:b] for a, b in zip([0, *cuts], cuts))
-
-
-def encode_all(path: str, texts: list[str]) -> list[bytes]:
-    """Each text's ids as little-endian unsigned 32-bit integers.
-
-    A byte-level vocabulary never joins a space to what stands before it, so each word is encoded
-    once, with its space, and remembered.  Texts with wider gaps are encoded as they are."""
-    tokenizer, sizes, known = _tokenizer(path)
-    words = [None if WIDE_GAP.search(t) else t.split(" ") for t in texts]
-    starts = [w.pop(0) if w else t for w, t in zip(words, texts)]
-    if len(known) > MEMO_ENTRIES:
-        known.clear()
-    new = list(set(chain.from_iterable(filter(None, words))).difference(known))
-    # words with white space at an end would join their neighbours' in a line
-    plain = [w for w in new if w.strip() == w != ""]
-    known.update(zip(plain, _encode_words(tokenizer, sizes, plain)))
-    rest = [w for w in new if w not in known]
-    coded = tokenizer.encode_batch_fast([*(f" {w}" for w in rest), *starts], add_special_tokens=False)
-    ids = [array("I", c.ids).tobytes() for c in coded]
-    known.update(zip(rest, ids))
-    return [start + b"".join(map(known.__getitem__, own or ())) for start, own in zip(ids[len(rest):], words)]
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0,
@@ -80,11 +93,12 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: in
     pieces of that length, but for the first, which takes what is left over.  A null text is
     empty, hence one piece that holds only ``end``; repeated rows each give their own pieces."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), BATCH):
                 keys, texts = batch.slice(at, BATCH).columns
                 rows: list[tuple[int, int, int, int, bytes]] = []
-                for i, ids in enumerate(encode_all(tokenizer, [t or "" for t in texts.to_pylist()])):
+                for i, ids in enumerate(encoder.encode(t or "") for t in texts.to_pylist()):
                     ids += end.to_bytes(4, "little")
                     n = len(ids) // 4
                     bounds = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
@@ -93,6 +107,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: in
                 yield pa.record_batch([keys.take(pa.array(i)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                                        pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
                                       [key, "piece", "start", "length", "ids"])
+        encoder.forget()  # the worker outlives the task
 
     return docs.select(key, text).mapInArrow(cut, PIECE.format(key, docs.schema[key].dataType.simpleString()))
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
+def _unmarked(text: Column) -> Column:
+    """``text`` with a space inside the markers it quotes, so that no speaker can open or close a turn."""
+    return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
+
+
 def render_perspectives(turns: DataFrame, conversation: str = "conv_id", position: str = "turn",
                         speaker: str = "role", text: str = "text", instructions: str = "system",
                         turns_per_row: int = 1000) -> DataFrame:
@@ -25,13 +30,14 @@ def render_perspectives(turns: DataFrame, conversation: str = "conv_id", positio
     code points of ``rendered``, not counted in ``n_turns``.  Without them, the parts of one
     perspective join up to the whole dialogue.
 
-    Turns are ordered by number, then speaker and text; turns without a number form a part that comes
+    Turn markers that a text or a speaker's name quotes get a space after ``<|``, and line ends in names
+    become spaces.  Turns are ordered by number, then speaker and text; turns without a number form a part that comes
     last (null).  A repeated turn (equal in all of these) counts once.  A null text is empty, a
     turn without speaker belongs to an unnamed user, who is no participant, and turns without conversation form one of
     their own.  An empty table gives no rows, and other columns are ignored."""
     part_of = lambda at: F.floor(at / turns_per_row)
     said = F.struct(F.col(position).alias("at"), F.col(speaker).alias("who"),
-                    F.coalesce(F.col(text), F.lit("")).alias("words"))
+                    _unmarked(F.coalesce(F.col(text), F.lit(""))).alias("words"))
     placed = turns.select(F.col(conversation).alias("key"), part_of(F.col(position)).alias("part"), said.alias("said"))
     dialogues = placed.groupBy("key", "part").agg(F.sort_array(F.collect_set("said")).alias("turns"))
     instructs = F.col("said.who") == instructions
@@ -50,7 +56,7 @@ def render_perspectives(turns: DataFrame, conversation: str = "conv_id", positio
     def message(turn):
         own = F.coalesce(turn["who"] == F.col("perspective"), F.lit(False))
         head = (F.when(own, "assistant").when(turn["who"] == instructions, instructions)
-                .when(turn["who"].isNull(), "user").otherwise(F.concat(F.lit("user name="), turn["who"])))
+                .when(turn["who"].isNull(), "user").otherwise(F.concat(F.lit("user name="), F.replace(_unmarked(turn["who"]), F.lit("\n"), F.lit(" ")))))
         return F.struct(F.concat(F.lit(OPEN), head, F.lit("\n")).alias("head"),
                         F.concat(turn["words"], F.lit(CLOSE)).alias("body"), own.alias("own"))
 

@@ -100,17 +100,15 @@ def _gradients(model: Model, windows: np.ndarray, target: np.ndarray) -> list[np
 
 
 def training_sample(labelled: DataFrame, per_language: int = 300, key: str = "doc_id", text: str = "text",
-                    language: str = "lang", most_languages: int = 200) -> DataFrame:
-    """About ``per_language`` rows of each of the ``most_languages`` commonest languages, chosen by a
-    hash of the key: the bound on what is fitted, whatever the size of the corpus.  Rows without
-    text or language are left out."""
+                    language: str = "lang") -> DataFrame:
+    """About ``per_language`` rows of each language, chosen by a hash of the key: the bound on what is
+    fitted, whatever the size of the corpus.  Every language is learned; of one with up to
+    ``per_language`` rows, all are taken.  Rows without text or language are left out."""
     usable = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    counts = usable.groupBy(language).agg(F.count("*").alias("n")).orderBy(F.desc("n"), language).limit(most_languages).collect()
-    share = F.lit(0.0)
-    for r in counts:
-        share = F.when(F.col(language) == r[language], per_language / r["n"]).otherwise(share)
+    counts = usable.groupBy(F.col(language).alias("_language")).agg((per_language / F.count("*")).alias("_share"))
     chance = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(17)), F.lit(1_000_003)) / 1_000_003.0
-    return usable.where(chance < share).select(text, language)
+    return (usable.select(text, language, chance.alias("_chance")).join(counts, F.col(language) == F.col("_language"))
+            .where("_chance < _share").select(text, language))
 
 
 def fit(labelled: DataFrame, per_language: int = 300, windows_per_text: int = 8, passes: int = 300,

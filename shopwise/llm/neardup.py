@@ -86,12 +86,14 @@ def spanning_links(blocks: np.ndarray, linked: Callable[[int, np.ndarray], np.nd
 
 
 def _near(sizes: np.ndarray, registers: np.ndarray, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
-    """Tells which sketches may belong to sets of the wanted similarity: four standard errors are allowed for."""
+    """Tells which sketches may belong to sets of the wanted similarity.
+
+    Seven standard errors are allowed for, so one link in 10**11 at most is missed."""
     def linked(x: int, others: np.ndarray) -> np.ndarray:
         small, large = np.minimum(sizes[x], sizes[others]), np.maximum(sizes[x], sizes[others])
         near = 100 * small >= percent * large
         similarity, used = estimated_similarity(registers[x], registers[others[near]], sizes[x])
-        near[near] = similarity >= percent / 100 - 4 * np.sqrt(percent / 100 * (1 - percent / 100) / used)
+        near[near] = similarity >= percent / 100 - 7 * np.sqrt(percent / 100 * (1 - percent / 100) / used)
         return near
     return linked
 

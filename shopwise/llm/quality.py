@@ -68,8 +68,8 @@ def depleted_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     apart documents that share a key; repeated rows are one.  Texts without words, and hosts that
     are null, are treated as any other value; documents without frequent lines have no row."""
     lines = document_lines(docs, key, text, host)
-    documents = (docs.where(F.col(text).isNotNull()).groupBy(F.col(host).alias("host"))
-                 .agg(F.approx_count_distinct(F.xxhash64(text), 0.02).alias("documents")))
+    documents = (docs.where(F.col(text).isNotNull()).select(F.col(host).alias("host"), F.xxhash64(text).alias("content"))
+                 .distinct().groupBy("host").agg(F.count("*").alias("documents")))
     counted = (lines.select("host", "line", "content").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
                .where(F.col("n") > least_documents))
     frequent = (counted.join(documents, counted["host"].eqNullSafe(documents["host"]))

@@ -54,10 +54,13 @@ def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> Da
 
     Reads ``<link rel=canonical href=...>`` and ``<meta http-equiv=refresh content="0; url=...">``.
     Addresses relative to the page's host or folder are completed."""
-    tags = F.expr(rf"regexp_extract_all(`{html}`, '(?is)<(?:link|meta)\\b[^>]*\\b(?:canonical|refresh)\\b[^>]*>', 0)")
+    # only the value of the attribute that names a tag's purpose counts, not a word elsewhere in it
+    tags = F.regexp_extract_all(html, F.lit(
+        r"""(?is)<(?:link\b[^>]*\srel\s*=\s*(?:"[^">]*\bcanonical\b|'[^'>]*\bcanonical\b|canonical\b)"""
+        r"""|meta\b[^>]*\shttp-equiv\s*=\s*["']?refresh\b)[^>]*>"""), F.lit(0))
     tag = F.col("tag")
-    target = F.trim(F.when(tag.rlike(r"(?i)^<link\b"), F.regexp_extract(tag, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1))
-                    .otherwise(F.regexp_extract(tag, r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1)))
+    target = F.trim(F.regexp_replace(F.when(tag.rlike(r"(?i)^<link\b"), F.regexp_extract(tag, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1))
+                    .otherwise(F.regexp_extract(tag, r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1)), "(?i)&(amp|#38|#x26);", "&"))
     site = F.regexp_extract("source", r"(?s)^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract("source", r"(?s)^(.*?://[^/?#]*(?:/(?:[^?#]*/)?)?)", 1)
     full = (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)

@@ -47,3 +47,11 @@ def test_gradients_match_differences():
             difference = (up - loss()) / 2e-3
             weight[at] = before
             assert abs(difference - slope[at]) < 2e-3 + 0.02 * abs(difference)
+
+
+def test_every_language_is_learned(spark):
+    # made-up labels: 300 rare languages beside a common one
+    rows = [(i, f"text {i}", "common" if i >= 600 else f"l{i % 300}") for i in range(5000)]
+    sample = language.training_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=100)
+    counts = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
+    assert len(counts) == 301 and counts.pop("common") < 160 and set(counts.values()) == {2}

@@ -33,3 +33,14 @@ def test_other_addresses_share_a_block_unless_one_is_allowed(spark):
 
 def test_empty_table(spark):
     assert judge(spark, []) == []
+
+
+def test_only_declared_purposes_are_links(spark):
+    # made-up pages: the words stand in file names, other attributes and other tags
+    blocked = "http://x.com/de/1"
+    rows = [(f"http://p{i}.net/", html) for i, html in enumerate([
+        f'<link rel="stylesheet" href="{blocked}/refresh.css">', f'<link rel=icon title=canonical href="{blocked}">',
+        f'<meta name="refresh" content="0; url={blocked}">', f'<a rel="canonical" href="{blocked}">',
+        f"<link rel='nofollow canonical' href='{blocked}'>", f'<link href="{blocked}" REL=canonical>',
+        '<link rel="canonical" href="http://q.net/?a=1&amp;b=2">'])] + [("http://q.net/?a=1&b=2", f'<meta http-equiv="Refresh" content="0;URL={blocked}">')]
+    assert [r[-1] for r in judge(spark, rows)] == ["allow"] * 4 + ["block"] * 4

@@ -1,4 +1,9 @@
-"""Prepares a document table for model training, in stages that each build on the stored result of the one before."""
+"""Prepares a document table for model training, in stages that each build on the stored result of the one before.
+
+Every stage takes tables with any further columns, whatever their names, and keeps them up to the last
+stage.  A null text counts as empty; language identification drops both, as they are in no language.
+Of repeated rows (equal id and text) near-duplicate removal keeps one, and ties between documents go to
+the smaller id.  An empty table stays empty."""
 
 from __future__ import annotations
 
@@ -17,28 +22,28 @@ NEAR_PERCENT = 80
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; a missing label is filled in."""
-    judged = language.predict(docs, language.fit(docs), returned=docs.columns)
+    judged = language.predict(docs.select("text", F.struct("*").alias("row")), language.fit(docs), returned=["row"])
     return (judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+            .select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-identical ones."""
     chosen = (neardup.near_duplicates(spark, docs, percent=NEAR_PERCENT).where("stays")
-              .select(F.col("doc_id").alias("id"), "content").distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("content"))
+              .select(F.col("doc_id").alias("_chosen_id"), F.col("content").alias("_chosen_text")).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("_chosen_id")) & (F.xxhash64("text") == F.col("_chosen_text"))
     return docs.dropDuplicates(["doc_id", "text"]).join(chosen, same, "left_semi")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that stand earlier; characters cut in two go as well."""
     left = repeats.remove_repeats(spark, docs).select(
-        F.col("doc_id").alias("id"), "checksum", F.expr("make_valid_utf8(cast(kept as string))").alias("left"))
+        F.col("doc_id").alias("_id"), F.col("checksum").alias("_of"), F.expr("make_valid_utf8(cast(kept as string))").alias("_left"))
     # only the other columns are looked up, so the texts before the removal need not move again
     rest = (docs.withColumn("_checksum", F.crc32(F.coalesce("text", F.lit("")).cast("binary"))).drop("text")
             .dropDuplicates(["doc_id", "_checksum"]))
-    return (left.join(rest, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("_checksum") == F.col("checksum")))
-            .withColumn("text", F.col("left"))
+    return (left.join(rest, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_checksum") == F.col("_of")))
+            .withColumn("text", F.col("_left"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 

@@ -52,7 +52,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     found = personal.find_personal_data(spark, docs)
     text = F.when(F.size("base") + F.size("found") == 0, F.col("row.text")).otherwise(
         personal.redacted(F.col("row.text"), F.concat("base", "found")))
-    return (found.select("row.*", text.alias("_clean")).withColumn("text", F.col("_clean"))
+    return (found.select("row", text.alias("_clean")).select("row.*", "_clean").withColumn("text", F.col("_clean"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 

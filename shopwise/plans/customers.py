@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwise.operators import clickstream, customers as ops, spending
+from shopwise.operators import clickstream, customers as ops, segments, spending
 from shopwise.plans.quality import merge_session_versions
 from shopwise.session import new_output_dir
 from shopwise.sources.tables import read_table
@@ -54,6 +54,11 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickstream.daily_active_users(read_table(spark, data_dir, "sessions"))
 
 
+def fitted_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers of low, medium and high purchase frequency, with bounds fitted to their order counts."""
+    return segments.fitted_segments(spark, read_table(spark, data_dir, "purchases"))
+
+
 def customer_spend_forecast(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """What each buyer will spend in the next ``days``, and the same forecast made ``days`` before the
     latest order next to what was spent since."""

@@ -103,14 +103,17 @@ def known_places(docs: DataFrame) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text",
-                       rounds: int = 3, least_seeds: int = 10, confidence: float = 0.9) -> DataFrame:
+                       rounds: int = 3, least_seeds: int = 10, confidence: float = 0.9,
+                       least_share: float = 0.5) -> DataFrame:
     """(row, content, base, found) for every row, itself in ``row``: spans (start, end, kind, words) in each whole text.
 
     ``base`` has the identifiers of known form.  They seed a search for others: the two words
     before an identifier are a pattern, and patterns and all words that follow them (instances)
     score each other for ``rounds`` rounds.  A pattern scores the mean of its different instances, an
     instance the best of its patterns, and a seed always 1.  Only patterns with at least
-    ``least_seeds`` sure instances count.  Where such patterns with a score of ``confidence``
+    ``least_seeds`` different sure instances count, and only if these make up ``least_share`` of
+    all words after them: so the words that a round reads are at most 1 / ``least_share`` times the
+    sure ones, while common word pairs, which some identifier follows in any large corpus, stay unread.  Where such patterns with a score of ``confidence``
     stand before other words, these are ``found``; they never overlap base spans.
 
     ``content`` is the text's ``xxhash64``.  A null text is empty; repeated rows get equal spans;
@@ -130,12 +133,17 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, key: str = "doc_id"
     seeds = stored(spark, places.where("opens").select("instance").distinct(), "seeds")
     fresh, scores = seeds, seeds.withColumn("score", F.lit(1.0))
     pairs, known, seen, trusted = [], [], [], None
+    totals = stored(spark, words.groupBy("pattern").agg(F.count("*").alias("total"))
+                    .where(F.col("total") >= least_seeds), "totals")
     for turn in range(rounds + 1):
-        # all words after a pattern are read once enough sure instances follow it; most patterns never come so far
+        # all words after a pattern are read once enough of them are sure; most patterns never come so far
         if not fresh.isEmpty():
-            pairs.append(stored(spark, read(fresh, "instance", inner).select("pattern", "instance").distinct(), "pairs"))
-            enough = (reduce(DataFrame.unionAll, pairs).groupBy("pattern").agg(F.count("*").alias("n"))
-                      .where(F.col("n") >= least_seeds).select("pattern"))
+            pairs.append(stored(spark, read(fresh, "instance", inner).groupBy("pattern", "instance")
+                                .agg(F.count("*").alias("n")), "pairs"))
+            enough = (reduce(DataFrame.unionAll, pairs).groupBy("pattern")
+                      .agg(F.count("*").alias("different"), F.sum("n").alias("sure"))
+                      .where(F.col("different") >= least_seeds).join(totals, "pattern")
+                      .where(F.col("sure") >= least_share * F.col("total")).select("pattern"))
             known.append(stored(spark, reduce(lambda new, old: new.join(old, "pattern", "left_anti"), known, enough), "patterns"))
             if not known[-1].isEmpty():
                 seen.append(stored(spark, read(known[-1], "pattern", inner).select("pattern", "instance").distinct(), "links"))

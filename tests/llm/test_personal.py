@@ -76,3 +76,12 @@ def test_contexts_of_any_length_count(spark):
     rows = [(i, f"see {link} or{' ' * 80}user{i}@mail.example") for i in range(40)] + [(100, f"see {link} or @user77")]
     found = {r.row.doc_id: [s.words for s in r.found] for r in find_personal_data(spark, documents(spark, rows)).collect()}
     assert {i: words for i, words in found.items() if words} == {100: ["@user77"]}
+
+
+def test_common_word_pairs_are_not_followed(spark):
+    # made-up sentences: addresses follow "of the" too, but far more ordinary words do
+    rows = [(i, f"Please reach me at user{i}@mail.example or owner of the user{i}@mail.example") for i in range(40)]
+    rows += [(100 + i, f"The end of the chapter{i} was long.") for i in range(400)]
+    rows += [(900, "Now reach me at @user77 because of the @user78 page.")]
+    found = {r.row.doc_id: [s.words for s in r.found] for r in find_personal_data(spark, documents(spark, rows)).collect()}
+    assert {i: words for i, words in found.items() if words} == {900: ["@user77"]}

@@ -16,18 +16,37 @@ from shopwise.llm.tables import stored
 QUERY_BLOCK = 4096
 BINS = 1024
 ROWS_AT_ONCE = 4096
+#: Scores further from zero than this count as this.
+LIMIT = 2**61
+#: Whole numbers up to here are exact as doubles.
+EXACT = 2**53
 
 
 def whole_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embedding",
                   steps: int = 256) -> DataFrame:
-    """(key, vector) with every component x as floor(steps * x), for exact integer scores.
+    """(key, vector) with every component x as floor(steps * x), a whole number held as a double,
+    for exact integer scores.
 
-    Leaves out rows without id and vectors that are null, empty, or hold a null or non-finite
-    component."""
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    Leaves out rows without id and vectors that are null, empty, or hold a component that is null
+    or, once multiplied, not finite.  Doubles from ``EXACT`` up are whole as they are."""
+    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * steps) < float("inf")))
+    whole = lambda y: F.when(F.abs(y) < EXACT, F.floor(y).cast("double")).otherwise(y)
     return (table.where(F.col(key).isNotNull() & (F.size(vector) > 0) & usable)
             .select(F.col(key).cast("long").alias("key"),
-                    F.transform(vector, lambda x: F.floor(x.cast("double") * steps)).alias("vector")))
+                    F.transform(vector, lambda x: whole(x.cast("double") * steps)).alias("vector")))
+
+
+def products(asked: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Inner product of each row of ``asked`` with each of ``table``, exact and then held within ``LIMIT``.
+
+    Doubles do where no sum can pass ``EXACT``; Python's integers take the rest."""
+    small = np.abs(asked).sum(axis=1) * np.abs(table).max(initial=1) < EXACT / 2
+    scores = np.empty((len(asked), len(table)), np.int64)
+    scores[small] = asked[small] @ table.T
+    if not small.all():
+        integers = np.vectorize(int, otypes=[object])
+        scores[~small] = np.clip(integers(asked[~small]) @ integers(table).T, -LIMIT, LIMIT)
+    return scores
 
 
 def top_k(spark: SparkSession, vectors: DataFrame, asked: Column, k: int = 5) -> DataFrame:
@@ -37,7 +56,7 @@ def top_k(spark: SparkSession, vectors: DataFrame, asked: Column, k: int = 5) ->
     ``vectors`` has the columns of ``whole_vectors``.  Ids name vectors: a query is never compared
     with rows of its own id, and a repeated row (equal id and vector) counts once.  Ties
     go to the smaller id, a query with fewer partners gets them all, and only vectors of equal
-    length are compared.
+    length are compared.  A score beyond ``LIMIT`` either way is given as that limit.
 
     Queries are taken in blocks of ``QUERY_BLOCK``.  For a block every vector is scored, and each
     task counts its scores per query in bins; the summed bins say which one holds the k-th best
@@ -63,16 +82,14 @@ def top_k(spark: SparkSession, vectors: DataFrame, asked: Column, k: int = 5) ->
     return reduce(DataFrame.unionAll, found)
 
 
-def _search_block(vectors: DataFrame, queries: DataFrame, largest: int, k: int) -> DataFrame:
+def _search_block(vectors: DataFrame, queries: DataFrame, largest: float, k: int) -> DataFrame:
     rows = queries.collect()
     ids = np.array([r["key"] for r in rows], np.int64)
     by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for length in {len(r["vector"]) for r in rows}:
         places = np.array([i for i, r in enumerate(rows) if len(r["vector"]) == length])
-        by_length[length] = places, np.array([rows[i]["vector"] for i in places], np.int64)
-    reach = np.array([sum(map(abs, r["vector"])) * largest for r in rows], np.int64) + 1
-    # products and sums below 2**53 are exact as doubles, whose matrix product is the fast one
-    kind = np.float64 if len(reach) and reach.max() < 2**53 else np.int64
+        by_length[length] = places, np.array([rows[i]["vector"] for i in places], np.float64)
+    reach = np.array([min(LIMIT, sum(abs(int(x)) for x in r["vector"]) * int(largest)) for r in rows], np.int64) + 1
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(places of queries, ids, scores of each query and id) in blocks; the own id gets none."""
@@ -87,7 +104,7 @@ def _search_block(vectors: DataFrame, queries: DataFrame, largest: int, k: int)
                     places, asked = by_length[length]
                     here = np.flatnonzero(lengths == length)
                     table = flat[(ends[here] - length)[:, None] + np.arange(length)]
-                    scores = (asked.astype(kind) @ table.astype(kind).T).astype(np.int64)
+                    scores = products(asked, table)
                     scores[ids[places][:, None] == keys[here]] = np.iinfo(np.int64).min
                     yield places, keys[here], scores
 

@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ def brute_force(rows, k):
         if i % 50 == 0:
             asked.setdefault(i, v)
     return {(q, n + 1, i, -s) for q, v in asked.items() for n, (s, i) in enumerate(sorted(
-        (-sum(a * b for a, b in zip(v, w)), i) for i, w in whole if i != q and len(w) == len(v))[:k])}
+        (-max(-topk.LIMIT, min(topk.LIMIT, sum(a * b for a, b in zip(v, w)))), i) for i, w in whole if i != q and len(w) == len(v))[:k])}
 
 
 @pytest.mark.parametrize("data_dir", test_dirs())
@@ -43,3 +44,10 @@ def test_blocks_of_queries(spark, monkeypatch):
     draw = random.Random(3)
     rows = [(i, [draw.gauss(0, 1) for _ in range(4)]) for i in range(0, 1000, 10)]
     assert search(spark, rows, 7) == brute_force(rows, 7)
+
+
+def test_very_large_components(spark):
+    rows = [(0, [1e18, 1.0]), (1, [1e18, -1.0]), (2, [-1e18, 0.5]), (3, [0.25, 2.0]), (50, [1e30, -1e30]),
+            (51, [1e30, 1e30]), (52, [3e38, 3e38]), (100, [0.0, 0.5]), (150, [3.0, -2.0])]
+    rows = [(i, [float(np.float32(x)) for x in v]) for i, v in rows]
+    assert search(spark, rows, 4) == brute_force(rows, 4)

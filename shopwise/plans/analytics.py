@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwise.operators import approximate, flow, models
+from shopwise.operators import approximate, flow, forecast, models
 from shopwise.session import new_output_dir
 from shopwise.sources.tables import read_table
 
@@ -47,6 +47,11 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.product_demand_forecast(read_table(spark, data_dir, "purchases"))
 
 
+def next_page_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each next page of the last week's sessions from their earlier pages."""
+    return forecast.next_page_forecast(spark, read_table(spark, data_dir, "sessions"))
+
+
 # Reference SQL (DuckDB) used by the tests.
 APPROX_CO_VIEW_SQL = """
 WITH s AS (SELECT DISTINCT ON (session_id) session_id, viewed_products FROM sessions),

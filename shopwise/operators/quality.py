@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from shopwise.functions.dates import whole_seconds_between
 
@@ -33,11 +33,19 @@ def drop_exact_copies(df: DataFrame) -> DataFrame:
     return out.select(*df.columns)
 
 
+def _one_leaf(field: StructField) -> Column:
+    """A column that is null where ``field`` is.  Of a list of records it is one of their fields, so
+    that a scan need not read the others."""
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StructType):
+        return F.col(field.name)[field.dataType.elementType.names[0]]
+    return F.col(field.name)
+
+
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Nulls in each top-level column and the row count, in one pass.  Empty
     lists, maps and strings, all-null structs and NaN are not null."""
     aggs = [F.count("*").alias("_rows")] + [
-        F.count_if(F.col(c).isNull()).cast("long").alias(f"_n{i}") for i, c in enumerate(df.columns)]
+        F.count_if(_one_leaf(f).isNull()).cast("long").alias(f"_n{i}") for i, f in enumerate(df.schema.fields)]
     one = df.agg(*aggs)
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"))
                       for i, c in enumerate(df.columns)])

@@ -5,6 +5,7 @@ import pytest
 
 from shopwise.operators import serving
 from shopwise.operators.customers import repeat_purchase_gaps
+from shopwise.operators.quality import null_profile
 from shopwise.plans import affinity, catalog, clickstream, customers, revenue
 from shopwise.session import new_output_dir
 from shopwise.sources.tables import read_table
@@ -38,6 +39,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "items" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_null_profile_reads_one_field_of_listed_records(spark, sf001):
+    pages = read_table(spark, sf001, "sessions").select("page_views")
+    scan = plan_text(null_profile(pages, "sessions")).split("ReadSchema")[1].split("\n")[0]
+    assert "timestamp" in scan and "page_type" not in scan
+
+
 def test_key_and_prefix_filters_reach_parquet(spark, sf001):
     path = new_output_dir(spark, "plan_keyed")
     serving.write_keyed(serving.user_sessions(read_table(spark, sf001, "sessions")), path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopwise.functions.dates import whole_seconds_between
 from shopwise.functions.money import MONEY, cents
@@ -19,6 +20,15 @@ from shopwise.streaming.tables import AppendOnlyTable, KeyedDeltaTable, StreamTa
 
 #: Tables that every batch or reader has to merge are folded after so many batches.
 COMPACT_EVERY = 20
+#: Size of the files that a micro-batch takes.  Every batch opens and commits all partitions of the
+#: state, so a backlog of many files is worked off in few batches.
+BATCH_BYTES = 1 << 30
+#: Ids and groups seen so far are kept on disk, and a commit writes only what a batch changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def table_files(data_dir: str, name: str) -> str:
@@ -27,11 +37,12 @@ def table_files(data_dir: str, name: str) -> str:
     return table_path(data_dir, name) + "*"
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """The files under ``path`` (a folder or a glob) as a stream, oldest files
-    first."""
+    first.  A micro-batch takes ``BATCH_BYTES`` of files, or as many files as given."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option(*limit)
             .option("latestFirst", False)
             .parquet(path))
 
@@ -47,21 +58,33 @@ def hour_start(ts: str):
     return F.window(ts, "1 hour").start
 
 
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query with ``STATE_STORE``: it keeps the settings that the session has at its start."""
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    try:
+        for key, value in STATE_STORE.items():
+            spark.conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def start_stream(stream_df: DataFrame, sink, checkpoint: str, mode: str = "update",
                  every: str = "1 minute"):
     """Start a long-running query that hands a micro-batch to ``sink`` every
     ``every``; returns the StreamingQuery (stop it with ``.stop()``)."""
     write = sink.write_batch if isinstance(sink, StreamTable) else sink
-    return (stream_df.writeStream.outputMode(mode).foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+    return _start(stream_df.writeStream.outputMode(mode).foreachBatch(write)
+                  .option("checkpointLocation", checkpoint).trigger(processingTime=every), stream_df.sparkSession)
 
 
 def run_to_end(stream_df: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
     """Process everything available now in micro-batches, then stop.  The
     checkpoint makes a later run continue where this one ended."""
     write = sink.write_batch if isinstance(sink, StreamTable) else sink
-    (stream_df.writeStream.outputMode(mode).foreachBatch(write)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()).awaitTermination()
+    _start(stream_df.writeStream.outputMode(mode).foreachBatch(write)
+           .option("checkpointLocation", checkpoint).trigger(availableNow=True), stream_df.sparkSession).awaitTermination()
 
 
 def _root(spark, name, root):
@@ -70,13 +93,13 @@ def _root(spark, name, root):
 
 # ------------------------------------------------------------------ orders
 
-def distinct_order_stream(spark, source: str, max_files: int) -> DataFrame:
+def distinct_order_stream(spark, source: str, max_files: int | None) -> DataFrame:
     orders = read_stream(spark, source, PURCHASES, max_files)
     return distinct_by(orders, "transaction_id")
 
 
 def stream_product_daily_metrics_into(spark, source: str, root: str,
-                                      max_files: int = 1) -> DataFrame:
+                                      max_files: int | None = None) -> DataFrame:
     orders = distinct_order_stream(spark, source, max_files)
     lines = orders.select("timestamp", F.explode("items").alias("it"))
     daily = (lines.groupBy(F.col("it.product_id").alias("product_id"),
@@ -103,7 +126,7 @@ def stream_product_daily_metrics(spark: SparkSession, data_dir: str, root: str |
                                              _root(spark, "stream_product_daily", root))
 
 
-def stream_hourly_revenue_into(spark, source: str, root: str, max_files: int = 1) -> DataFrame:
+def stream_hourly_revenue_into(spark, source: str, root: str, max_files: int | None = None) -> DataFrame:
     orders = distinct_order_stream(spark, source, max_files)
     per_buyer = (orders.groupBy(hour_start("timestamp").alias("window_start"), "user_id")
                  .agg(F.count("*").alias("orders"), F.sum(cents("total")).cast(MONEY).alias("net")))
@@ -130,7 +153,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def stream_validate_purchases_into(spark, source: str, root: str, products: DataFrame, users: DataFrame,
-                                   sessions: DataFrame, max_files: int = 1) -> DataFrame:
+                                   sessions: DataFrame, max_files: int | None = None) -> DataFrame:
     orders = distinct_order_stream(spark, source, max_files)
     quarantine, clean = quarantine_table(spark, root), clean_orders_table(spark, root)
     ids = AppendOnlyTable(spark, f"{root}/known_ids")
@@ -174,12 +197,12 @@ def stream_validate_purchases(spark: SparkSession, data_dir: str, root: str | No
 
 # ------------------------------------------------------------------ hits
 
-def distinct_hit_stream(spark, source: str, max_files: int) -> DataFrame:
+def distinct_hit_stream(spark, source: str, max_files: int | None) -> DataFrame:
     hits = read_stream(spark, source, PAGE_HITS, max_files)
     return distinct_by(hits, "hit_id")
 
 
-def stream_product_views_into(spark, source: str, root: str, max_files: int = 1) -> DataFrame:
+def stream_product_views_into(spark, source: str, root: str, max_files: int | None = None) -> DataFrame:
     hits = distinct_hit_stream(spark, source, max_files).where(
         (F.col("page_type") == "product_detail") & F.col("product_id").isNotNull())
     per_session = (hits.groupBy("product_id", hour_start("ts").alias("window_start"),
@@ -209,7 +232,7 @@ def stream_product_views(spark: SparkSession, data_dir: str, root: str | None =
                                      _root(spark, "stream_product_views", root))
 
 
-def stream_assemble_sessions_into(spark, source: str, root: str, max_files: int = 1) -> DataFrame:
+def stream_assemble_sessions_into(spark, source: str, root: str, max_files: int | None = None) -> DataFrame:
     """Sessions from the hit stream: first and last hit (by ts, then hit_id), page count,
     products seen on detail pages and cart units."""
     hits = distinct_hit_stream(spark, source, max_files)
@@ -246,7 +269,7 @@ def stream_assemble_sessions(spark: SparkSession, data_dir: str, root: str | Non
                                          _root(spark, "stream_assemble_sessions", root))
 
 
-def stream_user_visits_into(spark, source: str, root: str, max_files: int = 1) -> DataFrame:
+def stream_user_visits_into(spark, source: str, root: str, max_files: int | None = None) -> DataFrame:
     hits = (distinct_hit_stream(spark, source, max_files)
             .where(F.col("user_id").isNotNull())
             .select("hit_id", "user_id", "session_id", "ts"))
@@ -276,7 +299,7 @@ def stream_user_visits(spark: SparkSession, data_dir: str, root: str | None = No
                                    _root(spark, "stream_user_visits", root))
 
 
-def stream_user_visits_incremental_into(spark, source: str, root: str, max_files: int = 1) -> DataFrame:
+def stream_user_visits_incremental_into(spark, source: str, root: str, max_files: int | None = None) -> DataFrame:
     hits = distinct_hit_stream(spark, source, max_files).where(F.col("user_id").isNotNull())
     # every batch reads the visits stored so far, so they are folded often
     table = KeyedDeltaTable(spark, f"{root}/visits", ["user_id"], compact_every=COMPACT_EVERY)
@@ -307,7 +330,7 @@ def stream_user_visits_incremental(spark: SparkSession, data_dir: str, root: str
 # ------------------------------------------------------------------ sessions
 
 def stream_merge_session_updates_into(spark, stored: DataFrame, source: str, root: str,
-                                      max_files: int = 1) -> DataFrame:
+                                      max_files: int | None = None) -> DataFrame:
     """Keep sessions current under ``root``: the table starts as ``stored``, and every micro-batch of
     updates is committed once.  A reader takes each session's newest version, and replaced ones
     are folded away after every ``COMPACT_EVERY`` batches."""

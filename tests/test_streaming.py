@@ -1,6 +1,7 @@
 """Streaming jobs: final tables against reference SQL, restarts and replays."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -44,9 +45,10 @@ def _split_in_file_order(spark, src_file, out_dir, parts):
          .drop("_row", "_pos").coalesce(1).write.parquet(os.path.join(out_dir, f"part-{i:03d}")))
 
 
-def _validate(spark, feed, root):
+def _validate(spark, feed, root, max_files=None):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    return jobs.stream_validate_purchases_into(spark, feed, root, *[read_table(spark, odd, t) for t in ("products", "users", "sessions")])
+    known = [read_table(spark, odd, t) for t in ("products", "users", "sessions")]
+    return jobs.stream_validate_purchases_into(spark, feed, root, *known, max_files)
 
 
 @pytest.mark.parametrize("run,table,sql", [
@@ -72,10 +74,21 @@ def test_restart_continues_without_loss_or_double_count(spark, odd_dir, run, tab
 
     for name in parts[:2]:
         land(name)
-    run(spark, feed, root)
+    run(spark, feed, root, max_files=1)
     for name in parts[2:]:
         land(name)
+    assert_same(run(spark, feed, root, max_files=1), duckdb_views(odd_dir).sql(sql))
+
+
+@pytest.mark.parametrize("run,table,sql", [
+    (jobs.stream_assemble_sessions_into, "page_hits", jobs.STREAM_ASSEMBLE_SESSIONS_SQL),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_backlog_of_small_files_is_one_batch(spark, odd_dir, run, table, sql):
+    feed, root = tempfile.mkdtemp(prefix="shopwise-backlog-"), tempfile.mkdtemp(prefix="shopwise-backlog-out-")
+    for i in range(3):  # the same records delivered three times
+        shutil.copyfile(os.path.join(odd_dir, f"{table}.parquet"), os.path.join(feed, f"part-{i}.parquet"))
     assert_same(run(spark, feed, root), duckdb_views(odd_dir).sql(sql))
+    assert [f for f in os.listdir(f"{root}/_checkpoint/commits") if f.isdigit()] == ["0"]
 
 
 def test_replayed_batch_is_ignored(spark):
@@ -100,8 +113,8 @@ def test_session_merge_stream_over_several_batches(spark, odd_dir):
                 os.link(os.path.join(staging, name, f), os.path.join(feed, f"{name}.parquet"))
     root = tempfile.mkdtemp(prefix="shopwise-upd-out-")
     stored = spark.read.parquet(os.path.join(odd_dir, "sessions.parquet"))
-    first = jobs.stream_merge_session_updates_into(spark, stored, feed, root)
-    again = jobs.stream_merge_session_updates_into(spark, stored, feed, root)
+    first = jobs.stream_merge_session_updates_into(spark, stored, feed, root, max_files=1)
+    again = jobs.stream_merge_session_updates_into(spark, stored, feed, root, max_files=1)
     want = duckdb_views(odd_dir).sql(jobs.STREAM_MERGE_SESSION_UPDATES_SQL)
     assert_same(first, want)
     assert sorted(again.collect()) == sorted(first.collect())

@@ -303,7 +303,9 @@ def erase_user_data(spark: SparkSession, data_dir: str, user_ids: DataFrame | No
     if user_ids is None:
         user_ids = (tables["users"].where(F.col("last_active").isNull()).select("user_id")
                     .unionByName(spark.createDataFrame([(DEFAULT_ERASED,)], "user_id string")))
-    gone = user_ids.where(F.col("user_id").isNotNull()).distinct()
+    # stored, so that its size is known: a short list is sent to the tables instead of shuffling them
+    user_ids.where(F.col("user_id").isNotNull()).distinct().write.mode("errorifexists").parquet(f"{out}/erased_users")
+    gone = spark.read.schema("user_id string").parquet(f"{out}/erased_users")
     theirs = reduce(DataFrame.unionByName, [
         df.select("user_id", "session_id").where(F.col("session_id").isNotNull()).distinct()
         .join(gone, "user_id", "left_semi").select("session_id")
@@ -312,10 +314,11 @@ def erase_user_data(spark: SparkSession, data_dir: str, user_ids: DataFrame | No
     theirs = spark.read.parquet(f"{out}/sessions_of_erased").withColumnRenamed("session_id", "_session")
     rows = []
     for name, df in tables.items():
-        kept = df.join(gone, "user_id", "left_anti").select(df.columns)
+        # guests apart: only they are looked up by session, so the other rows are not shuffled for it
+        guests = df.where(F.col("user_id").isNull())
         if name != "users":
-            guest = F.col("user_id").isNull() & (F.col("session_id") == F.col("_session"))
-            kept = kept.join(theirs, guest, "left_anti")
+            guests = guests.join(theirs, F.col("session_id") == F.col("_session"), "left_anti")
+        kept = df.where(F.col("user_id").isNotNull()).join(gone, "user_id", "left_anti").select(df.columns).unionByName(guests)
         kept.write.mode("errorifexists").parquet(table_path(out, name))
         before, after = df.count(), spark.read.schema(df.schema).parquet(table_path(out, name)).count()
         rows.append((name, before, before - after, after))

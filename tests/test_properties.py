@@ -351,3 +351,10 @@ def test_partition_count_changes_no_result(spark, odd_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_erasing_users_leaves_the_other_orders_in_place(spark, odd_dir, tmp_path):
+    users = spark.createDataFrame([("user_00000007",)], "user_id string")
+    quality.erase_user_data(spark, odd_dir, users, str(tmp_path / "erased"))
+    ids = lambda folder: [(r.user_id, r.transaction_id) for r in read_table(spark, folder, "purchases").select("user_id", "transaction_id").collect()]
+    assert ids(str(tmp_path / "erased")) == [r for r in ids(odd_dir) if r[0] != "user_00000007"]

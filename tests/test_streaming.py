@@ -51,6 +51,11 @@ def _validate(spark, feed, root, max_files=None):
     return jobs.stream_validate_purchases_into(spark, feed, root, *known, max_files)
 
 
+def _merge(spark, feed, root, max_files=None):
+    stored = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), "sessions")
+    return jobs.stream_merge_session_updates_into(spark, stored, feed, root, max_files)
+
+
 @pytest.mark.parametrize("run,table,sql", [
     (jobs.stream_product_daily_metrics_into, "purchases", jobs.STREAM_PRODUCT_DAILY_METRICS_SQL),
     (jobs.stream_hourly_revenue_into, "purchases", jobs.STREAM_HOURLY_REVENUE_SQL),
@@ -87,6 +92,7 @@ def test_restart_continues_without_loss_or_double_count(spark, odd_dir, run, tab
     (jobs.stream_product_views_into, "page_hits", jobs.STREAM_PRODUCT_VIEWS_SQL),
     (jobs.stream_user_visits_incremental_into, "page_hits", jobs.STREAM_USER_VISITS_SQL),
     (_validate, "purchases", jobs.STREAM_VALIDATE_PURCHASES_SQL),
+    (_merge, "session_updates", jobs.STREAM_MERGE_SESSION_UPDATES_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_backlog_of_small_files_is_one_batch(spark, odd_dir, run, table, sql):
     feed, root = tempfile.mkdtemp(prefix="shopwise-backlog-"), tempfile.mkdtemp(prefix="shopwise-backlog-out-")

@@ -161,10 +161,12 @@ def stream_validate_purchases_into(spark, source: str, root: str, products: Data
     known = ids.read()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = quality.check_purchases(batch, known).persist()
+        orders = batch.persist()  # the check reads them several times, and each time would go through the state store
+        checked = quality.check_purchases(orders, known).persist()
         quarantine.write_batch(checked.where(F.size("problems") > 0), batch_id)
         clean.write_batch(checked.where(F.size("problems") == 0), batch_id)
         checked.unpersist()
+        orders.unpersist()
 
     run_to_end(orders, sink, f"{root}/_checkpoint", mode="append")
     return read_quarantine(quarantine)

@@ -103,6 +103,19 @@ def test_backlog_of_small_files_is_one_batch(spark, odd_dir, run, table, sql):
     assert [f for f in os.listdir(f"{root}/_checkpoint/commits") if f.isdigit()] == ["0"]
 
 
+@pytest.mark.parametrize("run,table", [(_validate, "purchases"), (jobs.stream_user_visits_incremental_into, "page_hits")],
+                         ids=["validate_purchases", "user_visits_incremental"])
+def test_each_batch_is_computed_once(spark, odd_dir, monkeypatch, run, table):
+    feed, root = tempfile.mkdtemp(prefix="shopwise-once-"), tempfile.mkdtemp(prefix="shopwise-once-out-")
+    for i in range(2):
+        shutil.copyfile(os.path.join(odd_dir, f"{table}.parquet"), os.path.join(feed, f"part-{i}.parquet"))
+    start, started = jobs._start, []
+    monkeypatch.setattr(jobs, "_start", lambda *a: started.append(start(*a)) or started[-1])
+    run(spark, feed, root, max_files=1)
+    rows = spark.read.parquet(f"{odd_dir}/{table}.parquet").count()
+    assert [p["numInputRows"] for p in started[0].recentProgress if p["numInputRows"]] == [rows, rows]
+
+
 def test_replayed_batch_is_ignored(spark):
     root = tempfile.mkdtemp(prefix="shopwise-delta-")
     table = KeyedDeltaTable(spark, root, ["k"])

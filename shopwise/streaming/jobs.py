@@ -307,12 +307,13 @@ def stream_user_visits_incremental_into(spark, source: str, root: str, max_files
     table = KeyedDeltaTable(spark, f"{root}/visits", ["user_id"], compact_every=COMPACT_EVERY)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        pieces = visit_pieces(batch)
+        new = pieces = visit_pieces(batch).persist()  # read twice, and each time would go through the state store
         stored = table.current()
         if stored is not None:
-            touched = stored.join(pieces.select("user_id").distinct(), "user_id", "left_semi")
-            pieces = pieces.unionByName(touched.select(*pieces.columns))
+            touched = stored.join(new.select("user_id").distinct(), "user_id", "left_semi")
+            pieces = new.unionByName(touched.select(*new.columns))
         table.write_batch(merge_visits(pieces), batch_id)
+        new.unpersist()
 
     run_to_end(hits, sink, f"{root}/_checkpoint", mode="append")
     visits = table.current()

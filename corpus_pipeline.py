@@ -58,7 +58,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens, each piece with its place in a sequence of 2048."""
-    return packing.pack(spark, packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json")))
+    pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), compressed=True)
+    return packing.pack(spark, pieces, compressed=True)
 
 
 STAGES = [

@@ -75,3 +75,14 @@ def test_plans_place_every_piece_once(seed):
         assert sum(x > capacity // 3 for _, x in own) <= 2
         assert all(a + x == b for (a, x), (b, _) in zip(sorted(own), sorted(own)[1:]))
         assert sum(x for _, x in own) <= capacity
+
+
+def test_compressed_ids_come_back_whole(spark):
+    docs = documents(spark, ODD_TEXTS)
+    plain, small = (cut_documents(docs, MODEL, capacity=64, compressed=c) for c in (False, True))
+    size = lambda pieces: pieces.selectExpr("sum(length(ids))").first()[0]
+    assert 2 * size(small) < size(plain)
+    rows = [pack(spark, pieces, capacity=64, compressed=c).collect() for c, pieces in enumerate((plain, small))]
+    assert all(check_places(r, 64) for r in rows)
+    places = [Counter((r.doc_id, r.piece, r.start, r.length, bytes(r.ids)) for r in found) for found in rows]
+    assert places[0] == places[1]

@@ -33,6 +33,12 @@ def drop_exact_copies(df: DataFrame) -> DataFrame:
     return out.select(*df.columns)
 
 
+def row_hash(df: DataFrame) -> Column:
+    """Equal for rows equal in every column, and rarely so for others."""
+    return F.xxhash64(*(F.array_sort(F.map_entries(f.name)) if isinstance(f.dataType, MapType) else F.col(f.name)
+                        for f in df.schema.fields))
+
+
 def _one_leaf(field: StructField) -> Column:
     """A column that is null where ``field`` is.  Of a list of records it is one of their fields, so
     that a scan need not read the others."""
@@ -53,13 +59,18 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
                       F.col("_rows").alias("row_count"))
 
 
-def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """(key_value, n): key values held by two or more rows, and by how many."""
+    return (df.groupBy(F.col(key).cast("string").alias("key_value")).agg(F.count("*").alias("n"))
+            .where(F.col("n") > 1))
+
+
+def duplicate_keys(df: DataFrame, table_name: str, key: str, repeated: DataFrame | None = None) -> DataFrame:
     """Key values held by two or more rows, with how many rows and how many
-    different rows carry each.  Only repeated keys are compared row by row."""
-    k = F.col(key).cast("string")
-    repeated = (df.groupBy(k.alias("key_value")).agg(F.count("*").alias("n"))
-                .where(F.col("n") > 1))
-    cmp, _ = _comparable(df.withColumn("key_value", k))
+    different rows carry each.  Only repeated keys are compared row by row.  ``repeated`` may be
+    their stored list (``repeated_keys``): if short, it is sent to the rows, which then need not move."""
+    repeated = repeated_keys(df, key) if repeated is None else repeated
+    cmp, _ = _comparable(df.withColumn("key_value", F.col(key).cast("string")))
     distinct_rows = (cmp.join(repeated.select("key_value"), "key_value", "left_semi")
                      .distinct().groupBy("key_value").agg(F.count("*").alias("distinct_rows")))
     return repeated.join(distinct_rows, "key_value").select(

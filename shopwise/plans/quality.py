@@ -19,6 +19,23 @@ KEY_CHECKS = [("products", "product_id"), ("users", "user_id"), ("sessions", "se
               ("purchases", "transaction_id"), ("page_hits", "hit_id")]
 
 
+#: Up to so many hashes of repeated rows, 8 bytes each, are sent to all tasks.
+MOST_HASHES = 2_000_000
+
+
+def without_copies(df: DataFrame, scratch: str) -> DataFrame:
+    """``df`` with exact repeated rows dropped.  Only rows whose hash repeats are shuffled to be
+    compared; the hashes are stored under ``scratch``.  Where very many repeat, all rows are."""
+    rows = df.withColumn("_hash", ops.row_hash(df))
+    rows.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash").write.mode("errorifexists").parquet(scratch)
+    repeated = df.sparkSession.read.schema("_hash long").parquet(scratch)
+    if repeated.count() > MOST_HASHES:
+        return ops.drop_exact_copies(df)
+    alone = rows.join(F.broadcast(repeated), "_hash", "left_anti")
+    copies = rows.join(F.broadcast(repeated), "_hash", "left_semi")
+    return alone.select(df.columns).unionByName(ops.drop_exact_copies(copies.select(df.columns)))
+
+
 def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str, read=read_complete_table,
                   names=tuple(SHOP_TABLES)) -> DataFrame:
     """Load raw tables with their declared schemas, drop exact
@@ -29,7 +46,7 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str, read=read_co
     for name in names:
         raw = read(spark, data_dir, name)
         target = table_path(out_dir, name)
-        ops.drop_exact_copies(raw).write.mode("errorifexists").parquet(target)
+        without_copies(raw, f"{out_dir}/_repeated/{name}").write.mode("errorifexists").parquet(target)
         rows.append((name, raw.count(), spark.read.parquet(target).count()))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_kept bigint")
 
@@ -78,7 +95,11 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values held by more than one row in tables whose key should be unique."""
-    parts = [ops.duplicate_keys(read_table(spark, data_dir, t), t, k) for t, k in KEY_CHECKS]
+    out, parts = new_output_dir(spark, "repeated_keys"), []
+    for name, key in KEY_CHECKS:
+        table = read_table(spark, data_dir, name)
+        ops.repeated_keys(table, key).write.mode("errorifexists").parquet(f"{out}/{name}")
+        parts.append(ops.duplicate_keys(table, name, key, spark.read.schema("key_value string, n long").parquet(f"{out}/{name}")))
     return reduce(DataFrame.unionByName, parts)
 
 

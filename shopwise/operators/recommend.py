@@ -3,8 +3,8 @@
 The scores are a matrix product: which products each buyer bought, times how often two products
 share an order.  Joining the two tables would make a row for every purchase and partner of its
 product, and best-sellers have very many of both.  Buyers and suggested products are dealt into
-groups instead.  A task takes one group of buyers and one of products, adds up their scores in
-memory and hands on only the best few for each buyer.
+groups instead.  A task takes one group of buyers and one of products, reads the partners of what they
+bought from the most frequent on, and hands on only the best few for each buyer.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from shopwise.operators.affinity import co_purchase
 from shopwise.operators.ordered import numbered
 from shopwise.session import new_output_dir
 
-#: Scores that a task holds at once.
+#: Numbers that a task adds up at once.
 CELLS = 2_000_000
+#: Partners of a product that most buyers need at most; only used to estimate the work.
+USUAL_PARTNERS = 100
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -38,43 +40,78 @@ def numbered_products(spark: SparkSession, purchases: DataFrame, products: DataF
             .fillna(False, ["offered"]))
 
 
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of all spans, one span after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 def best_scores(baskets: pa.Table, partners: pa.Table, k: int) -> pa.Table:
     """(user_id, number, score): up to ``k`` products with the highest scores for each basket.
 
     ``baskets`` (user_id, numbers) holds what each buyer bought; ``partners`` (number, partner, n) how
     often a product was bought with each partner.  A score is the sum of ``n`` over the basket;
-    products of the basket and scores of 0 are left out, equal scores go to the smaller number."""
+    products of the basket and scores of 0 are left out, equal scores go to the smaller number.
+
+    Partners are read from the most frequent on, and those met get their full scores.  A buyer is done
+    when no partner further down can reach the best ``k``; the others read on, in the end everything."""
     number, partner, n = (partners[c].to_numpy() for c in ("number", "partner", "n"))
-    order = np.argsort(number, kind="stable")
-    number, n = number[order], n[order]
-    columns, column = np.unique(partner[order], return_inverse=True)
+    order = np.lexsort((partner, -n, number))
+    number, partner, n = number[order], partner[order], n[order]
     lists = baskets["numbers"].combine_chunks()
     bought, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
     buyer = np.repeat(np.arange(len(sizes)), sizes)
+    width = 1 + max(partner.max(initial=0), bought.max(initial=0))
+    owned = np.sort(buyer * width + bought)
+    pair = number * width + partner
+    by_pair = np.argsort(pair)
+    pair, times = pair[by_pair], n[by_pair]
     first = np.searchsorted(number, bought)
     found = np.searchsorted(number, bought, "right") - first
-    # consecutive buyers share a slice as long as their scores, and the numbers to add, fit in memory
-    cost = np.maximum(np.bincount(buyer, found, len(sizes)), len(columns))
-    slices = np.searchsorted(buyer, np.flatnonzero(np.diff(np.cumsum(cost) // CELLS, prepend=-1)))
+    left, depth = np.flatnonzero(found), 2 * k
     users, numbers, scores = [], [], []
-    for start, end in zip(slices, [*slices[1:], len(buyer)]):
-        if start == end or not len(columns):
-            continue
-        low, own = buyer[start], slice(start, end)
-        rows, row = buyer[end - 1] - low + 1, buyer[own] - low
-        taken = np.repeat(first[own] - np.cumsum(found[own]) + found[own], found[own]) + np.arange(found[own].sum())
-        score = np.bincount(np.repeat(row, found[own]) * len(columns) + column[taken], n[taken], rows * len(columns))
-        score = score.reshape(rows, -1).astype(np.int64)
-        place = np.minimum(np.searchsorted(columns, bought[own]), len(columns) - 1)
-        known = columns[place] == bought[own]
-        score[row[known], place[known]] = 0
-        rank = score * len(columns) + np.arange(len(columns))[::-1]  # no two are equal within a row
-        best = np.argpartition(-rank, k - 1, axis=1)[:, :k] if k < len(columns) else np.tile(np.arange(len(columns)), (rows, 1))
-        value = np.take_along_axis(score, best, axis=1)
-        at, which = np.nonzero(value)
-        users.append(at + low)
-        numbers.append(columns[best[at, which]])
-        scores.append(value[at, which])
+    while len(left):
+        who, length = buyer[left], found[left]
+        items = np.bincount(who, minlength=len(sizes))
+        read = np.minimum(length, depth)
+        # adding up whole lists is no more work than looking up each partner met for each product bought
+        whole = np.bincount(who, read, len(sizes)) * items >= np.bincount(who, length, len(sizes))
+        read = np.where(whole[who], length, read)
+        # consecutive buyers share a slice as long as the numbers to add fit in memory
+        cost = np.bincount(who, np.where(whole[who], read, read * items[who]), len(sizes))
+        slices = np.searchsorted(who, np.flatnonzero(np.diff(np.cumsum(cost) // CELLS, prepend=-1)))
+        unfinished = []
+        for start, end in zip(slices, [*slices[1:], len(left)]):
+            if start == end:
+                continue
+            own, row, taken = left[start:end], who[start:end], read[start:end]
+            at = _spans(first[own], taken)
+            met, place = np.unique(np.repeat(row, taken) * width + partner[at], return_inverse=True)
+            score = np.bincount(place, n[at], len(met)).astype(np.int64)
+            new = owned[np.minimum(np.searchsorted(owned, met), len(owned) - 1)] != met
+            met, score = met[new], score[new]
+            partly = np.flatnonzero(~whole[met // width])
+            with_items = items[met[partly] // width]
+            item = bought[own][_spans(np.searchsorted(row, met[partly] // width), with_items)]
+            wanted = item * width + np.repeat(met[partly] % width, with_items)
+            place = np.minimum(np.searchsorted(pair, wanted), len(pair) - 1)
+            score[partly] = np.bincount(np.repeat(np.arange(len(partly)), with_items),
+                                        np.where(pair[place] == wanted, times[place], 0), len(partly))
+            order = np.lexsort((met, -score, met // width))
+            met, score = met[order], score[order]
+            rank = np.arange(len(met)) - np.searchsorted(met // width, met // width)
+            # what a partner not met yet can score at most, and what it has to beat
+            unread = np.where(taken < length[start:end], n[np.minimum(first[own] + taken, len(n) - 1)], 0)
+            low, of = row[0], met // width - row[0]
+            most = np.bincount(row - low, unread)
+            least = np.zeros(len(most), np.int64)
+            least[of[rank == k - 1]] = score[rank == k - 1]
+            done = (most == 0) | (least > most)
+            best = (rank < k) & done[of]
+            users.append(met[best] // width)
+            numbers.append(met[best] % width)
+            scores.append(score[best])
+            unfinished.append(own[~done[row - low]])
+        left, depth = np.concatenate(unfinished), 4 * depth
     join = lambda parts: np.concatenate([*parts, np.zeros(0, np.int64)]).astype(np.int64)
     return pa.table({"user_id": baskets["user_id"].combine_chunks().take(pa.array(join(users))),
                      "number": join(numbers), "score": join(scores)})
@@ -100,7 +137,7 @@ def product_recommendations(spark: SparkSession, purchases: DataFrame, products:
                      .where("user_id is not null").distinct().join(ids, "product_id").select("user_id", "number"), "bought")
     size = (bought.groupBy("number").agg(F.count("*").alias("buyers"))
             .join(pairs.groupBy("number").agg(F.count("*").alias("partners")), "number")
-            .agg(*(F.coalesce(F.sum(F.expr(x)), F.lit(0)).cast("double") for x in ("buyers", "partners", "double(buyers) * partners")))
+            .agg(*(F.coalesce(F.sum(F.expr(x)), F.lit(0)).cast("double") for x in ("buyers", "partners", f"double(buyers) * least(partners, {USUAL_PARTNERS})")))
             .first())
     product_groups = int(1 + size[1] // pairs_per_group)
     buyer_groups = int(1 + max(size[0] // bought_per_group, size[2] / product_groups // sums_per_group))

@@ -34,3 +34,16 @@ def test_best_scores_equal_plain_sums(monkeypatch):
     assert set(zip(*got.to_pydict().values())) == want
     none = pa.table({c: pa.array([], pa.int64()) for c in ("number", "partner", "n")})
     assert recommend.best_scores(table, none, 4).num_rows == 0
+
+
+def test_many_buyers_of_a_best_seller_do_not_add_up_its_whole_list(monkeypatch):
+    added, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *rest, **named: added.append(len(x)) or bincount(x, *rest, **named))
+    buyers, products = 500, 20_000
+    baskets = pa.table({"user_id": [f"u{i}" for i in range(buyers)], "numbers": pa.array([[0, 1]] * buyers, pa.list_(pa.int64()))})
+    partner = np.arange(2, products)
+    n = np.where(partner < 50, 1_000 - partner, 1)
+    partners = pa.table({"number": np.repeat([0, 1], len(partner)), "partner": np.tile(partner, 2), "n": np.tile(n, 2)})
+    got = recommend.best_scores(baskets, partners, 3).to_pydict()
+    assert set(zip(*got.values())) == {(f"u{i}", p, 2 * (1_000 - p)) for i in range(buyers) for p in (2, 3, 4)}
+    assert sum(added) < buyers * products / 10

@@ -229,10 +229,12 @@ def merge_session_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
 def newest_versions(versions: DataFrame) -> DataFrame:
     """Of each session's versions, stored or delivered, the one that ``merge_session_versions`` keeps."""
     order = [F.col("delivered_at").desc_nulls_last(), F.col("end_time").desc(),
-             F.col("duration_seconds").desc(), F.size("page_views").desc(),
+             F.col("duration_seconds").desc(), F.col("_pages").desc(),
              F.col("conversion_status").desc(), F.col("source").desc()]
     w = Window.partitionBy("session_id").orderBy(*order)
-    return versions.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    # pages are counted before the shuffle, so readers that need no more do not shuffle the pages
+    return (versions.withColumn("_pages", F.size("page_views"))
+            .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_pages"))
 
 
 def merge_summary(merged: DataFrame) -> DataFrame:

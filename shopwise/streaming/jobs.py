@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,6 +24,8 @@ from shopwise.streaming.tables import AppendOnlyTable, KeyedDeltaTable, StreamTa
 
 #: Tables that every batch or reader has to merge are folded after so many batches.
 COMPACT_EVERY = 20
+#: So many stored tables are folded side by side.
+TABLES_AT_ONCE = 3
 #: Size of the files that a micro-batch takes.  Every batch opens and commits all partitions of the
 #: state, so a backlog of many files is worked off in few batches.
 BATCH_BYTES = 1 << 30
@@ -28,6 +34,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # counting the rows of the state would look up every key once more
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -58,16 +66,21 @@ def hour_start(ts: str):
     return F.window(ts, "1 hour").start
 
 
+_starting = Lock()
+
+
 def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
-    """Start a query with ``STATE_STORE``: it keeps the settings that the session has at its start."""
-    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
-    try:
-        for key, value in STATE_STORE.items():
-            spark.conf.set(key, value)
-        return writer.start()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    """Start a query with ``STATE_STORE``: it keeps the settings that the session has at its start.
+    Streams may be started from several threads, so one at a time changes the settings."""
+    with _starting:
+        before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+        try:
+            for key, value in STATE_STORE.items():
+                spark.conf.set(key, value)
+            return writer.start()
+        finally:
+            for key, value in before.items():
+                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def start_stream(stream_df: DataFrame, sink, checkpoint: str, mode: str = "update",
@@ -87,6 +100,12 @@ def run_to_end(stream_df: DataFrame, sink, checkpoint: str, mode: str = "update"
            .option("checkpointLocation", checkpoint).trigger(availableNow=True), stream_df.sparkSession).awaitTermination()
 
 
+def summaries_into(table: StreamTable, summary: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Sink that stores the ``summary`` of each batch's own rows.  The table adds them up when it is
+    read or folded, so the stream's state holds only the ids seen, not every group."""
+    return lambda batch, batch_id: table.write_batch(summary(batch), batch_id)
+
+
 def _root(spark, name, root):
     return root or new_output_dir(spark, name)
 
@@ -101,19 +120,24 @@ def distinct_order_stream(spark, source: str, max_files: int | None) -> DataFram
 def stream_product_daily_metrics_into(spark, source: str, root: str,
                                       max_files: int | None = None) -> DataFrame:
     orders = distinct_order_stream(spark, source, max_files)
-    lines = orders.select("timestamp", F.explode("items").alias("it"))
-    daily = (lines.groupBy(F.col("it.product_id").alias("product_id"),
-                           F.to_date("timestamp").alias("date"))
-             .agg(F.sum("it.quantity").cast("long").alias("units_sold"),
-                  F.sum(cents("it.subtotal")).cast(MONEY).alias("revenue"),
-                  F.count("*").alias("order_count")))
     table = daily_metrics_table(spark, root)
-    run_to_end(daily, table, f"{root}/_checkpoint")
+    run_to_end(orders, summaries_into(table, daily_metrics), f"{root}/_checkpoint", mode="append")
     return read_daily_metrics(table)
 
 
-def daily_metrics_table(spark: SparkSession, root: str) -> KeyedDeltaTable:
-    return KeyedDeltaTable(spark, f"{root}/table", ["product_id", "date"])
+def daily_metrics(orders: DataFrame) -> DataFrame:
+    lines = orders.select("timestamp", F.explode("items").alias("it"))
+    return (lines.groupBy(F.col("it.product_id").alias("product_id"),
+                          F.to_date("timestamp").alias("date"))
+            .agg(F.sum("it.quantity").cast("long").alias("units_sold"),
+                 F.sum(cents("it.subtotal")).cast(MONEY).alias("revenue"),
+                 F.count("*").alias("order_count")))
+
+
+def daily_metrics_table(spark: SparkSession, root: str) -> AppendOnlyTable:
+    return AppendOnlyTable(spark, f"{root}/table", lambda parts: parts.groupBy("product_id", "date").agg(
+        F.sum("units_sold").alias("units_sold"), F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("order_count").alias("order_count")))
 
 
 def read_daily_metrics(table: StreamTable) -> DataFrame:
@@ -128,15 +152,19 @@ def stream_product_daily_metrics(spark: SparkSession, data_dir: str, root: str |
 
 def stream_hourly_revenue_into(spark, source: str, root: str, max_files: int | None = None) -> DataFrame:
     orders = distinct_order_stream(spark, source, max_files)
-    per_buyer = (orders.groupBy(hour_start("timestamp").alias("window_start"), "user_id")
-                 .agg(F.count("*").alias("orders"), F.sum(cents("total")).cast(MONEY).alias("net")))
     table = hourly_revenue_table(spark, root)
-    run_to_end(per_buyer, table, f"{root}/_checkpoint")
+    run_to_end(orders, summaries_into(table, hourly_revenue_per_buyer), f"{root}/_checkpoint", mode="append")
     return read_hourly_revenue(table)
 
 
-def hourly_revenue_table(spark: SparkSession, root: str) -> KeyedDeltaTable:
-    return KeyedDeltaTable(spark, f"{root}/table", ["window_start", "user_id"])
+def hourly_revenue_per_buyer(orders: DataFrame) -> DataFrame:
+    return (orders.groupBy(hour_start("timestamp").alias("window_start"), "user_id")
+            .agg(F.count("*").alias("orders"), F.sum(cents("total")).cast(MONEY).alias("net")))
+
+
+def hourly_revenue_table(spark: SparkSession, root: str) -> AppendOnlyTable:
+    return AppendOnlyTable(spark, f"{root}/table", lambda parts: parts.groupBy("window_start", "user_id").agg(
+        F.sum("orders").alias("orders"), F.sum("net").cast(MONEY).alias("net")))
 
 
 def read_hourly_revenue(table: StreamTable) -> DataFrame:
@@ -147,7 +175,7 @@ def read_hourly_revenue(table: StreamTable) -> DataFrame:
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Orders, revenue after discount and buyers per hour from the order
-    stream.  State is kept per (hour, buyer), so buyers stay an exact count."""
+    stream.  Sums are stored per (hour, buyer), so buyers stay an exact count."""
     return stream_hourly_revenue_into(spark, table_files(data_dir, "purchases"),
                                       _root(spark, "stream_hourly_revenue", root))
 
@@ -199,25 +227,29 @@ def stream_validate_purchases(spark: SparkSession, data_dir: str, root: str | No
 
 # ------------------------------------------------------------------ hits
 
-def distinct_hit_stream(spark, source: str, max_files: int | None) -> DataFrame:
+def distinct_hit_stream(spark, source: str, max_files: int | None, wanted: Column | None = None) -> DataFrame:
+    """Each hit once; of hits that are not ``wanted`` no id is kept in the state."""
     hits = read_stream(spark, source, PAGE_HITS, max_files)
-    return distinct_by(hits, "hit_id")
+    return distinct_by(hits if wanted is None else hits.where(wanted), "hit_id")
 
 
 def stream_product_views_into(spark, source: str, root: str, max_files: int | None = None) -> DataFrame:
-    hits = distinct_hit_stream(spark, source, max_files).where(
-        (F.col("page_type") == "product_detail") & F.col("product_id").isNotNull())
-    per_session = (hits.groupBy("product_id", hour_start("ts").alias("window_start"),
-                                "session_id")
-                   .agg(F.count("*").alias("views"),
-                        F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units")))
+    hits = distinct_hit_stream(spark, source, max_files,
+                               (F.col("page_type") == "product_detail") & F.col("product_id").isNotNull())
     table = product_views_table(spark, root)
-    run_to_end(per_session, table, f"{root}/_checkpoint")
+    run_to_end(hits, summaries_into(table, product_views_per_session), f"{root}/_checkpoint", mode="append")
     return read_product_views(table)
 
 
-def product_views_table(spark: SparkSession, root: str) -> KeyedDeltaTable:
-    return KeyedDeltaTable(spark, f"{root}/table", ["product_id", "window_start", "session_id"])
+def product_views_per_session(hits: DataFrame) -> DataFrame:
+    return (hits.groupBy("product_id", hour_start("ts").alias("window_start"), "session_id")
+            .agg(F.count("*").alias("views"),
+                 F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units")))
+
+
+def product_views_table(spark: SparkSession, root: str) -> AppendOnlyTable:
+    return AppendOnlyTable(spark, f"{root}/table", lambda parts: parts.groupBy("product_id", "window_start", "session_id").agg(
+        F.sum("views").alias("views"), F.sum("cart_units").alias("cart_units")))
 
 
 def read_product_views(table: StreamTable) -> DataFrame:
@@ -228,7 +260,7 @@ def read_product_views(table: StreamTable) -> DataFrame:
 
 def stream_product_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Product detail views, distinct sessions and cart units per product and
-    hour from the hit stream.  State is kept per (product, hour, session), so
+    hour from the hit stream.  Sums are stored per (product, hour, session), so
     sessions stay an exact count without holding a set per product."""
     return stream_product_views_into(spark, table_files(data_dir, "page_hits"),
                                      _root(spark, "stream_product_views", root))
@@ -238,20 +270,26 @@ def stream_assemble_sessions_into(spark, source: str, root: str, max_files: int
     """Sessions from the hit stream: first and last hit (by ts, then hit_id), page count,
     products seen on detail pages and cart units."""
     hits = distinct_hit_stream(spark, source, max_files)
+    table = assembled_sessions_table(spark, root)
+    run_to_end(hits, summaries_into(table, session_parts), f"{root}/_checkpoint", mode="append")
+    return read_assembled_sessions(table)
+
+
+def session_parts(hits: DataFrame) -> DataFrame:
     detail = F.when(F.col("page_type") == "product_detail", F.col("product_id"))
-    sessions = hits.groupBy("session_id").agg(
+    return hits.groupBy("session_id").agg(
         F.min(F.struct("ts", "hit_id", "page_type", "user_id")).alias("_first"),
         F.max(F.struct("ts", "hit_id", "page_type")).alias("_last"),
         F.count("*").alias("page_count"),
         F.collect_set(detail).alias("_products"),
         F.coalesce(F.sum("cart_quantity"), F.lit(0)).cast("long").alias("cart_units"))
-    table = assembled_sessions_table(spark, root)
-    run_to_end(sessions, table, f"{root}/_checkpoint")
-    return read_assembled_sessions(table)
 
 
-def assembled_sessions_table(spark: SparkSession, root: str) -> KeyedDeltaTable:
-    return KeyedDeltaTable(spark, f"{root}/table", ["session_id"])
+def assembled_sessions_table(spark: SparkSession, root: str) -> AppendOnlyTable:
+    return AppendOnlyTable(spark, f"{root}/table", lambda parts: parts.groupBy("session_id").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("page_count").alias("page_count"),
+        F.array_distinct(F.flatten(F.collect_list("_products"))).alias("_products"),
+        F.sum("cart_units").alias("cart_units")))
 
 
 def read_assembled_sessions(table: StreamTable) -> DataFrame:
@@ -265,15 +303,14 @@ def read_assembled_sessions(table: StreamTable) -> DataFrame:
 
 
 def stream_assemble_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Sessions assembled continuously from the hit feed and upserted into a
-    stored table; a session may be emitted early and updated by later hits."""
+    """Sessions assembled continuously from the hit feed into a stored table;
+    a session may be there early and grow by later hits."""
     return stream_assemble_sessions_into(spark, table_files(data_dir, "page_hits"),
                                          _root(spark, "stream_assemble_sessions", root))
 
 
 def stream_user_visits_into(spark, source: str, root: str, max_files: int | None = None) -> DataFrame:
-    hits = (distinct_hit_stream(spark, source, max_files)
-            .where(F.col("user_id").isNotNull())
+    hits = (distinct_hit_stream(spark, source, max_files, F.col("user_id").isNotNull())
             .select("hit_id", "user_id", "session_id", "ts"))
     stored = signed_in_hits_table(spark, root)
     run_to_end(hits, stored, f"{root}/_checkpoint", mode="append")
@@ -302,7 +339,7 @@ def stream_user_visits(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def stream_user_visits_incremental_into(spark, source: str, root: str, max_files: int | None = None) -> DataFrame:
-    hits = distinct_hit_stream(spark, source, max_files).where(F.col("user_id").isNotNull())
+    hits = distinct_hit_stream(spark, source, max_files, F.col("user_id").isNotNull())
     # every batch reads the visits stored so far, so they are folded often
     table = KeyedDeltaTable(spark, f"{root}/visits", ["user_id"], compact_every=COMPACT_EVERY)
 
@@ -377,16 +414,19 @@ def compact_stream_tables(spark: SparkSession, roots: dict[str, str]) -> DataFra
 
     ``roots`` has the folder of the stream that feeds each table.  Streams and readers may go on
     meanwhile.  Returns (table_name, rows_before, rows_after, files_before, files_after): the rows
-    that readers of the table get, and the data files they open."""
-    report = []
-    for name, root in roots.items():
+    that readers of the table get, and the data files they open.  Several tables are folded at
+    once, so that small ones do not leave the cluster idle."""
+    def fold(name: str) -> tuple[str, int, int, int, int]:
         open_table, read = STORED[name]
-        table = open_table(spark, root)
+        table = open_table(spark, roots[name])
         rows = lambda: read(table).count() if table.data_files() else 0
         before = rows(), table.data_files()
         table.compact()
         after = rows(), table.data_files()
-        report.append((name, before[0], after[0], before[1], after[1]))
+        return name, before[0], after[0], before[1], after[1]
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        report = list(pool.map(fold, roots))
     return spark.createDataFrame(report, "table_name string, rows_before long, rows_after long, files_before long, files_after long")
 
 

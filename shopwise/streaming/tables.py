@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shopwise.sources.storage import CommitLog
 
 BATCH = "_batch"
-#: Size that files of a new base aim at.
-FILE_BYTES = 128 << 20
+#: Size that files of a new base aim at.  One task merges and writes each, so they are not larger.
+FILE_BYTES = 32 << 20
 
 
 class StreamTable:
@@ -33,7 +33,7 @@ class StreamTable:
         return df
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without those that later ones replace."""
+        """``rows`` without those that later ones replace, or added up."""
         return rows
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
@@ -68,7 +68,12 @@ class StreamTable:
     def read(self) -> DataFrame | None:
         """The table's rows; None before the first commit."""
         units = self._live()
-        return self._merged(self._rows(units)).drop(BATCH) if units else None
+        if not units:
+            return None
+        # a folded base alone was merged when it was written; what a table started with was not
+        folded = len(units) == 1 and units[0]["unit"].startswith("base-") and units[0]["seq"] >= 0
+        rows = self._rows(units)
+        return (rows if folded else self._merged(rows)).drop(BATCH)
 
     def data_files(self) -> int:
         """How many files a reader has to open."""
@@ -78,7 +83,7 @@ class StreamTable:
     def compact(self) -> None:
         """Fold all committed batches into a new base, in no more files than before."""
         units = self._live()  # one look at the log: batches committed from now on come after the base
-        if len(units) < 2:
+        if not units or units[-1]["unit"].startswith("base-"):
             return
         rows = self._rows(units)
         size = rows.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0] or 0
@@ -105,7 +110,8 @@ class KeyedDeltaTable(StreamTable):
 
 
 class AppendOnlyTable(StreamTable):
-    """A table that only grows; ``merge`` may leave out rows that others replace, whatever their batches."""
+    """A table that only grows; ``merge`` may leave out rows that others replace, or add rows up,
+    whatever their batches.  Merging its own result with further rows must give the same as all at once."""
 
     def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame] | None = None,
                  compact_every: int | None = None):

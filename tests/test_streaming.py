@@ -209,3 +209,34 @@ def test_streams_continue_on_a_new_base(spark, odd_dir, run, name, table, sql):
             assert row.rows_before == row.rows_after == result.count() and row.files_after < row.files_before
     open_table, read = jobs.STORED[name]
     assert_same(read(open_table(spark, root)), duckdb_views(odd_dir).sql(sql))
+
+
+@pytest.mark.parametrize("run,table,ids", [
+    (jobs.stream_product_daily_metrics_into, "purchases", "SELECT DISTINCT transaction_id FROM purchases"),
+    (jobs.stream_hourly_revenue_into, "purchases", "SELECT DISTINCT transaction_id FROM purchases"),
+    (jobs.stream_assemble_sessions_into, "page_hits", "SELECT DISTINCT hit_id FROM page_hits"),
+    (jobs.stream_user_visits_into, "page_hits", "SELECT DISTINCT hit_id FROM page_hits WHERE user_id IS NOT NULL"),
+    (jobs.stream_product_views_into, "page_hits",
+     "SELECT DISTINCT hit_id FROM page_hits WHERE page_type = 'product_detail' AND product_id IS NOT NULL"),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_state_holds_only_the_ids_that_count(spark, odd_dir, monkeypatch, run, table, ids):
+    start, started = jobs._start, []
+    monkeypatch.setattr(jobs, "_start", lambda *a: started.append(start(*a)) or started[-1])
+    run(spark, jobs.table_files(odd_dir, table), tempfile.mkdtemp(prefix="shopwise-state-"))
+    updated = [[op["numRowsUpdated"] for op in p["stateOperators"]] for p in started[0].recentProgress if p["numInputRows"]]
+    assert updated == [[duckdb_views(odd_dir).sql(f"SELECT COUNT(*) FROM ({ids})").fetchall()[0][0]]]
+
+
+def test_a_folded_table_is_not_merged_again(spark):
+    merged = []
+    table = AppendOnlyTable(spark, tempfile.mkdtemp(prefix="shopwise-merged-"),
+                            lambda parts: merged.append(1) or parts.groupBy("k").agg(F.sum("v").alias("v")))
+    rows = lambda: sorted(tuple(r) for r in table.read().collect())
+    table.start_with(spark.createDataFrame([("a", 1), ("a", 2)], "k string, v long"))
+    assert rows() == [("a", 3)]
+    table.write_batch(spark.createDataFrame([("a", 4), ("b", 5)], "k string, v long"), 0)
+    table.compact()
+    merged.clear()
+    assert rows() == [("a", 7), ("b", 5)] and not merged
+    table.write_batch(spark.createDataFrame([("b", 1)], "k string, v long"), 1)
+    assert rows() == [("a", 7), ("b", 6)] and merged
